@@ -1,0 +1,115 @@
+"""Encoders that turn a text into a vector of length 1."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+from typing import Any, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketloom.functions.vectors import as_lists, unit_rows
+
+EMBEDDING_SIZE = 384
+
+# Sentence models read at most this many tokens at once. Longer texts are read window by window.
+WINDOW_TOKENS = 256
+
+_WINDOWS_PER_RUN = 64
+
+
+class Encoder(Protocol):
+    """Anything that adds an `embedding` for `problem_detail`. Equal names promise equal vectors."""
+
+    name: str
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Add `embedding`, an array of floats of length 1."""
+
+
+class SentenceEncoder:
+    """A pretrained sentence model in ONNX form, with mean pooling over all tokens of a text.
+
+    The executors need the packages onnxruntime and tokenizers.
+    """
+
+    def __init__(self, model: bytes, tokenizer: bytes, window: int = WINDOW_TOKENS):
+        self._parts = (model, tokenizer.decode(), window)
+        self.name = f"onnx-{hashlib.sha256(model + tokenizer).hexdigest()[:12]}-{window}"
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Add `embedding`. Each task loads the model once."""
+        parts = texts.sparkSession.sparkContext.broadcast(self._parts)
+
+        @F.arrow_udf("array<float>")
+        def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            session, tokenizer = _load(*parts.value)
+            for batch in batches:
+                yield as_lists(_encode(session, tokenizer, batch.to_pylist()).astype(np.float32))
+
+        return texts.withColumn("embedding", embedding("problem_detail"))
+
+
+class TrigramEncoder:
+    """A stand-in for when there is no pretrained model: hashed counts of character trigrams.
+
+    It brings together texts that are spelled alike, but it knows nothing about meaning.
+    """
+
+    name = f"hashed-trigrams-{EMBEDDING_SIZE}"
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Add `embedding`."""
+        padded = F.concat(F.lit("  "), F.lower("problem_detail"), F.lit(" "))
+        rows = texts.withColumn("_trigrams", F.regexp_extract_all(padded, F.lit("(?s)(?=(.{3}))")))
+        counts = HashingTF(inputCol="_trigrams", outputCol="_counts", numFeatures=EMBEDDING_SIZE)
+        rows = Normalizer(inputCol="_counts", outputCol="_unit").transform(counts.transform(rows))
+        return rows.select(*texts.columns, vector_to_array(F.col("_unit"), "float32").alias("embedding"))
+
+
+def _load(model: bytes, tokenizer_json: str, window: int) -> tuple[Any, Any]:
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    wanted = ("CUDAExecutionProvider", "CPUExecutionProvider")
+    providers = [name for name in wanted if name in onnxruntime.get_available_providers()]
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_padding()
+    tokenizer.enable_truncation(window)
+    return onnxruntime.InferenceSession(model, options, providers), tokenizer
+
+
+def _encode(session: Any, tokenizer: Any, texts: list[str]) -> np.ndarray:
+    windows = [
+        (row, window.ids)
+        for row, encoded in enumerate(map(tokenizer.encode, texts))
+        for window in (encoded, *encoded.overflowing)
+    ]
+    # Windows of like length share a run, so that little of it is padding.
+    windows.sort(key=lambda window: len(window[1]))
+    pooled = np.concatenate(
+        [
+            _summed_states(session, [ids for _, ids in windows[start : start + _WINDOWS_PER_RUN]])
+            for start in range(0, len(windows), _WINDOWS_PER_RUN)
+        ]
+    )
+    sums = np.zeros((len(texts), pooled.shape[1]))
+    np.add.at(sums, [row for row, _ in windows], pooled)
+    return unit_rows(sums)
+
+
+def _summed_states(session: Any, windows: list[list[int]]) -> np.ndarray:
+    lengths = np.array([len(window) for window in windows])
+    mask = np.arange(max(1, lengths.max())) < lengths[:, None]
+    ids = np.zeros(mask.shape, np.int64)
+    ids[mask] = [token for window in windows for token in window]
+    feeds = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * ids}
+    states = session.run(None, {entry.name: feeds[entry.name] for entry in session.get_inputs()})[0]
+    return (states * mask[:, :, None]).sum(axis=1)
