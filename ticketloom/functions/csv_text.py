@@ -1,8 +1,8 @@
 """Expressions for whole CSV documents that are held in a string column.
 
 `from_csv` reads a single record and forgives broken ones, so records are cut out and checked with
-patterns first. All repeats are possessive: matching is linear and needs no stack, however long a
-document is.
+patterns first. Their groups repeat possessively, so matching is linear and needs no stack, however
+long a document is.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+"'
-_RECORD = rf'(?:[^"\n]++|{_QUOTED})*+\n'
-_FIELD = rf'((?:[^",\n]++|{_QUOTED})*+)[,\n]'
+_QUOTED = r'"[^"]*"'
+_RECORD = rf'(?:[^"\n]+|{_QUOTED})*+\n'
+_FIELD = rf'((?:[^",\n]+|{_QUOTED})*+)[,\n]'
 
 
 def records(document: Column | str) -> Column:
@@ -38,7 +38,7 @@ def unquote(field: Column) -> Column:
 
 def skeleton(document: Column | str) -> Column:
     """The document without its values: commas, line feeds and any quote that is never closed."""
-    return F.regexp_replace(document, rf'{_QUOTED}|[^",\n]++', "")
+    return F.regexp_replace(document, rf'{_QUOTED}|[^",\n]+', "")
 
 
 def defect(document: Column, its_skeleton: Column) -> Column:

@@ -53,3 +53,20 @@ def polygon_contains(x: Column, y: Column, rings: Column) -> Column:
         lambda ring: ring_position(x, y, ring.edges)
         == F.when(ring.is_hole, OUTSIDE).otherwise(INSIDE),
     )
+
+
+def widest_gap(spans: Column) -> Column:
+    """The widest struct(west, east) between an array of such spans; of no width if there is none."""
+
+    def state(covered_to: Column, west: Column, east: Column) -> Column:
+        gap = F.struct(west.alias("west"), east.alias("east"))
+        return F.struct(covered_to.alias("covered_to"), gap.alias("gap"))
+
+    def step(so_far: Column, span: Column) -> Column:
+        is_wider = span.west - so_far.covered_to > so_far.gap.east - so_far.gap.west
+        covered_to = F.greatest(so_far.covered_to, span.east)
+        unchanged = state(covered_to, so_far.gap.west, so_far.gap.east)
+        return F.when(is_wider, state(covered_to, so_far.covered_to, span.west)).otherwise(unchanged)
+
+    start = F.array_min(spans).west
+    return F.aggregate(F.sort_array(spans), state(start, start, start), step).gap

@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+class SparseRows(NamedTuple):
+    """A sparse matrix of `height` rows, given by its entries in row order."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+
+    @classmethod
+    def from_arrow(cls, vectors: pa.StructArray) -> SparseRows:
+        """From MLlib's sparse vectors, unwrapped to struct(indices, values)."""
+        indices, values = vectors.field("indices"), vectors.field("values")
+        parts = (indices.value_parent_indices(), indices.flatten(), values.flatten())
+        return cls(*(part.to_numpy() for part in parts), len(vectors))
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        """The matrix product, column by column, so that long texts need no large buffer."""
+        product = np.empty((self.height, dense.shape[1]), order="F")
+        for position, column in enumerate(dense.T):
+            terms = column[self.columns] * self.values
+            product[:, position] = np.bincount(self.rows, terms, self.height)
+        return product
+
+
 def packed(vector: Column | str) -> Column:
     """An array of numbers as the bytes of its float32 values.
 
@@ -69,19 +95,6 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
-def sparse_product(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, dense: np.ndarray
-) -> np.ndarray:
-    """Multiply a sparse matrix, given by its entries, with a dense one.
-
-    It goes column by column, so memory stays in proportion to the entries even for long texts.
-    """
-    product = np.empty((height, dense.shape[1]))
-    for position, column in enumerate(dense.T):
-        product[:, position] = np.bincount(rows, column[columns] * values, height)
-    return product
-
-
 def largest(scores: np.ndarray, count: int) -> np.ndarray:
     """Per row, the columns of the highest finite scores, best first and ties to the left."""
     remaining, rows = scores.copy(), np.arange(len(scores))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import once
+from ticketloom.functions.expressions import constant, once
 from ticketloom.operators.joins import collect_bounded
 from ticketloom.operators.ranking import highest_first, ranked_list, top_per_group
 
@@ -42,15 +42,24 @@ def predict_by_keywords(tickets: DataFrame, keywords: DataFrame) -> DataFrame:
     rule_book = keywords.groupBy("label", "train_rows").agg(ranked_list("keyword").alias("words"))
     rules = collect_bounded(rule_book, MAX_RULES, "labels with keywords")
     rules.sort(key=lambda rule: (-rule.train_rows, rule.label))
-    bids = [
-        F.struct(
-            sum(F.array_contains("tokens", word).cast("int") for word in rule.words),
-            F.lit(-place),
-            F.lit(rule.label),
-        ).cast("struct<overlap: int, precedence: int, label: string>")
-        for place, rule in enumerate(rules)
-    ]
-    no_bid = F.lit(None).cast("struct<overlap: int, precedence: int, label: string>")
-    return tickets.select("*", once(F.array_max(F.array(no_bid, *bids))).alias("_best")).select(
-        *tickets.columns, F.col("_best.label").alias("predicted_category"), "_best.overlap"
+    voters: dict[str, list[int]] = {}
+    for place, rule in enumerate(rules):
+        for word in rule.words:
+            voters.setdefault(word, []).append(place)
+
+    # Each keyword in a text votes for the places of its labels. Without votes, place 0 wins.
+    present = F.array_distinct(F.filter("tokens", lambda token: token.isin(list(voters))))
+    places = constant(voters, "map<string,array<int>>")
+    voted = tickets.withColumn("_votes", once(F.flatten(F.transform(present, lambda w: places[w]))))
+
+    def standing(place: Column) -> Column:
+        against = F.size(F.array_remove("_votes", place))
+        return F.struct(against.alias("against"), place.alias("place"))
+
+    winner = F.array_min(F.transform(F.array_append("_votes", 0), standing))
+    labels = constant([rule.label for rule in rules], "array<string>")
+    return voted.withColumn("_winner", once(winner)).select(
+        *tickets.columns,
+        F.get(labels, "_winner.place").alias("predicted_category"),
+        (F.size("_votes") - F.col("_winner.against")).alias("overlap"),
     )

@@ -23,7 +23,8 @@ from ticketloom.operators.ranking import top_per_group
 # About the most rows of either side in one block, and the most query rows that are broadcast.
 BLOCK_ROWS = 8_192
 
-_QUERIES_PER_PRODUCT = 512
+_QUERIES_PER_PRODUCT = 256
+_SINGLE_PRECISION_ERROR = 1e-4
 _NO_MATCH = -2.0
 
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
@@ -58,41 +59,38 @@ class Matcher:
         return top_per_group(matches, self.query_keys, order, self.top)
 
     def _best_in_block(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
+        targets = targets.combine_chunks()
+        offered = unit_rows(as_matrix(targets["vector"], np.float32))
+        parts = queries.combine_chunks().to_batches(_QUERIES_PER_PRODUCT)
+        return pa.concat_tables(self._best_for(pa.table(part), targets, offered) for part in parts)
+
+    def _best_for(self, queries: pa.Table, targets: pa.Table, offered: np.ndarray) -> pa.Table:
+        asked = unit_rows(as_matrix(queries["vector"]))
+        scores = self._allowed(asked.astype(np.float32) @ offered.T, queries, targets)
         if self.ties:
+            last = np.take_along_axis(scores, largest(scores, self.top)[:, -1:], axis=1)
+            targets = targets.filter((scores >= last - _SINGLE_PRECISION_ERROR).any(axis=0))
             targets = targets.sort_by([(name, "ascending") for name in self.ties])
-        asked, offered = (unit_rows(as_matrix(side["vector"])) for side in (queries, targets))
-        rows, columns = self._best_positions(asked, offered, *self._owners(queries, targets))
-        similarity = np.einsum("ij,ij->i", asked[rows], offered[columns]).clip(-1, 1)
-        left, right = queries.drop("vector").take(rows), targets.drop("vector").take(columns)
+            # Unlike BLAS, einsum gives equal vectors equal scores wherever they stand.
+            exact = np.einsum("qd,td->qt", asked, unit_rows(as_matrix(targets["vector"])))
+            scores = self._allowed(exact, queries, targets)
+
+        best = largest(scores, self.top)
+        rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > _NO_MATCH)
+        found = targets.take(best[rows, places])
+        similarity = np.einsum("ij,ij->i", asked[rows], unit_rows(as_matrix(found["vector"])))
+        left, right = queries.drop("vector").take(rows), found.drop("vector")
         names = [*left.column_names, *right.column_names, "similarity"]
-        return pa.table([*left.columns, *right.columns, similarity], names)
-
-    def _best_positions(
-        self, asked: np.ndarray, offered: np.ndarray, asked_by: np.ndarray, offered_by: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rough = offered.T.astype(np.float32)
-        rows, columns = [], []
-        for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
-            some = slice(start, start + _QUERIES_PER_PRODUCT)
-            if self.ties:
-                # Unlike BLAS, einsum gives equal vectors equal scores wherever they stand.
-                scores = np.einsum("qd,td->qt", asked[some], offered)
-            else:
-                scores = asked[some].astype(np.float32) @ rough
-            if self.apart:
-                scores[asked_by[some, None] == offered_by] = _NO_MATCH
-            best = largest(scores, self.top)
-            row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) > _NO_MATCH)
-            rows.append(start + row)
-            columns.append(best[row, place])
-        return np.concatenate(rows), np.concatenate(columns)
-
-    def _owners(self, queries: pa.Table, targets: pa.Table) -> list[np.ndarray | None]:
-        """The `apart` columns of both sides as numbers that are equal where the values are."""
-        if not self.apart:
-            return [None, None]
-        sides = [queries[self.apart[0]], targets[self.apart[1]]]
-        return [pc.index_in(side, sides[1]).fill_null(-1).to_numpy() for side in sides]
+        return pa.table([*left.columns, *right.columns, similarity.clip(-1, 1)], names)
+
+    def _allowed(self, scores: np.ndarray, queries: pa.Table, targets: pa.Table) -> np.ndarray:
+        if self.apart:
+            sides = [queries[self.apart[0]], targets[self.apart[1]]]
+            asker, owner = (pc.index_in(side, sides[0]).fill_null(-1).to_numpy() for side in sides)
+            suspects = np.flatnonzero(owner >= 0)
+            rows, places = np.nonzero(asker[:, None] == owner[suspects])
+            scores[rows, suspects[places]] = _NO_MATCH
+        return scores
 
 
 def meet_by_shuffle(

@@ -49,7 +49,8 @@ def page_records(downloads: DataFrame) -> DataFrame:
         *DOWNLOAD, "positions", F.posexplode(csv_text.records("body")).alias("record_no", "line")
     )
     records = lines.where(F.col("record_no") > 0).withColumn("fields", once(csv_text.fields("line")))
-    values = [_value(index).alias(column) for index, column in enumerate(TICKET_COLUMNS)]
+    records = records.withColumn("values", once(F.transform("positions", _value)))
+    values = [F.col("values")[index].alias(name) for index, name in enumerate(TICKET_COLUMNS)]
     return records.select(*DOWNLOAD, "record_no", *values)
 
 
@@ -59,7 +60,7 @@ def _position(column: str) -> Column:
     return F.coalesce(*found).cast("int")
 
 
-def _value(index: int) -> Column:
-    field = F.try_element_at("fields", F.col("positions")[index])
+def _value(position: Column) -> Column:
+    field = F.try_element_at("fields", position)
     is_missing = field.isin(*MISSING_VALUES, *(f'"{value}"' for value in MISSING_VALUES))
     return F.when(~is_missing, csv_text.unquote(field))

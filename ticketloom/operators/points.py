@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +11,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.hashing import uniform
 from ticketloom.functions.vectors import as_matrix, packed
+from ticketloom.operators.batch_sums import sum_over_batches
 from ticketloom.operators.ranking import top_per_group
 
-# The most partial sums that are added up in one place.
-_FAN_IN = 64
-
 
 class Points:
     """The different vectors of a column, as `rows` (vector, copies), ready for many passes.
@@ -29,23 +26,12 @@ class Points:
         copies = F.sum(weight) if weight else F.count("*")
         vectors = source.withColumn("vector", packed(vector))
         self.rows = vectors.groupBy("vector").agg(copies.alias("copies")).checkpoint()
-        self._partitions = self.rows.rdd.getNumPartitions()
 
     def sum(self, summand: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
         """Add up `summand(matrix, copies)` over all batches, flattened; None without points."""
-
-        def from_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(summand(as_matrix(b["vector"]), b["copies"].to_numpy()) for b in batches)
-
-        def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(np.frombuffer(part) for b in batches for part in b["sum"].to_pylist())
-
-        sums, parts = self.rows.mapInArrow(from_points, "sum binary"), self._partitions
-        while parts > _FAN_IN:
-            parts = math.ceil(parts / _FAN_IN)
-            sums = sums.repartition(parts).mapInArrow(from_sums, "sum binary")
-        collected = [np.frombuffer(row.sum) for row in sums.collect()]
-        return np.sum(collected, axis=0) if collected else None
+        return sum_over_batches(
+            self.rows, lambda batch: summand(as_matrix(batch["vector"]), batch["copies"].to_numpy())
+        )
 
 
 def weighted_sample(
@@ -69,9 +55,3 @@ def weighted_sample(
         return matrix, np.maximum([row.copies for row in rows[:size]], threshold)
 
     return {key: estimate(rows) for key, rows in drawn.items()}
-
-
-def _added(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    first = next(parts, None)
-    if first is not None:
-        yield pa.record_batch({"sum": [sum(parts, first).astype(np.float64).tobytes()]})

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import constant
+from ticketloom.functions.expressions import constant, once
 from ticketloom.functions.hashing import SEED, fingerprint, uniform
 from ticketloom.operators.joins import collect_bounded, join_lookup
 
@@ -24,8 +24,12 @@ MAX_STRATA = 1_000
 
 def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """Keep every row with the same chance, which keeps the proportions of every grouping."""
-    drawn = _count_copies(rows, seed).select("_row", _copies_below(F.lit(fraction)).alias("drawn"))
-    return _fetch(rows, drawn.where(F.col("drawn") > 0))
+    # A row without copies can decide for itself, so only repeated rows have to be looked up.
+    repeated = _count_copies(rows, seed).where(F.col("copies") > 1)
+    drawn = repeated.select("_row", _copies_below(F.lit(fraction)).alias("_drawn"))
+    marked = _with_drawn(rows, drawn.where(F.col("_drawn") > 0), "left")
+    by_itself = F.when(uniform("_row", seed=seed) < fraction, 1)
+    return _repeated(marked.withColumn("_drawn", F.coalesce("_drawn", by_itself)))
 
 
 def sample_exactly(
@@ -69,7 +73,8 @@ def sample_exactly(
         .where(F.col("place") <= open_places)
     )
     entries = near.where(F.col("sure") > 0).select("_row", "sure").union(late_entries.select("_row", F.lit(1)))
-    return _fetch(rows, entries.groupBy("_row").agg(F.sum("sure").alias("drawn")))
+    drawn = entries.groupBy("_row").agg(F.sum("sure").alias("_drawn"))
+    return _repeated(_with_drawn(rows, drawn, "inner"))
 
 
 def _count_copies(rows: DataFrame, seed: int, *carried: Column) -> DataFrame:
@@ -85,9 +90,12 @@ def _copies_below(priority: Column) -> Column:
     return F.ceil(F.col("copies") * priority - F.col("draw"))
 
 
-def _fetch(rows: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The rows behind the fingerprints, each as often as it was drawn."""
-    marked = rows.withColumn("_row", fingerprint(*rows.columns))
-    wanted = drawn.withColumnRenamed("drawn", "_drawn").checkpoint()
-    found = join_lookup(marked, wanted, ["_row"], "inner").distinct()
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn"))).select(rows.columns)
+def _with_drawn(rows: DataFrame, drawn: DataFrame, how: str) -> DataFrame:
+    marked = rows.withColumn("_row", once(fingerprint(*rows.columns)))
+    return join_lookup(marked, drawn.checkpoint(), ["_row"], how)
+
+
+def _repeated(marked: DataFrame) -> DataFrame:
+    """Each different row as often as it was `_drawn`."""
+    chosen = marked.where(F.col("_drawn") > 0).drop("_row").distinct()
+    return chosen.withColumn("_drawn", F.explode(F.sequence(F.lit(1), "_drawn"))).drop("_drawn")

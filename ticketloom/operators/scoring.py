@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import once, total
-from ticketloom.functions.vectors import as_lists, as_matrix, largest, sparse_product
+from ticketloom.functions.vectors import SparseRows, as_lists, as_matrix, largest
 from ticketloom.operators.tfidf import with_buckets
 
 # The answer of the live views for a text in which nothing is left to classify.
@@ -91,11 +91,8 @@ class TableClassifier:
 
 
 def _scores(buckets: pa.StructArray, weights: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
-    indices = buckets.field("indices")
-    rows, columns = indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy()
-    counts = buckets.field("values").flatten().to_numpy()
     # A model that was fitted to a single class has an infinite intercept.
-    return np.nan_to_num(sparse_product(rows, columns, counts, len(buckets), weights) + intercepts)
+    return np.nan_to_num(SparseRows.from_arrow(buckets).times(weights) + intercepts)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

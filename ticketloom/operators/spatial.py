@@ -1,8 +1,9 @@
 """Placing tickets in districts with an equi-join instead of a test of every pair.
 
 The map is cut into thin east-west strips, and each district is listed under every strip that it
-reaches, with only the few edges that it has there. A ticket joins on its strip and is tested
-against those edges. The join needs no aggregation afterwards, so it also works on streams.
+reaches, with the few edges that it has there and a core that lies wholly inside it. A ticket joins
+on its strip, and only one outside the core is tested against edges. The join needs no aggregation
+afterwards, so it also works on streams.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.geometry import polygon_contains, upward_edge
+from ticketloom.functions.expressions import once
+from ticketloom.functions.geometry import polygon_contains, upward_edge, widest_gap
 from ticketloom.operators.joins import join_lookup
 
 
@@ -19,36 +21,24 @@ class DistrictMap:
 
     def __init__(self, districts: DataFrame):
         edges = _edges(districts)
-        # With strips as high as the mean edge, the list has at most three entries per edge.
-        self._height = edges.agg(F.avg(F.col("edge.y2") - F.col("edge.y1"))).first()[0] or 1.0
+        # With strips a third as high as the mean edge, the list has at most five entries per edge.
+        mean_height = edges.agg(F.avg(F.col("edge.y2") - F.col("edge.y1"))).first()[0]
+        self._height = (mean_height or 1.0) / 3
         reached = F.sequence(self._strip(F.col("edge.y1")), self._strip(F.col("edge.y2")))
-        rings = (
-            edges.withColumn("_strip", F.explode(reached))
-            .repartition("_strip", "district")
-            .groupBy("_strip", "district", "polygon", "ring")
-            .agg(
-                F.collect_list("edge").alias("edges"),
-                F.min(F.least("edge.x1", "edge.x2")).alias("_west"),
-                F.max(F.greatest("edge.x1", "edge.x2")).alias("_east"),
-            )
-        )
-        extent = [F.min("_west").alias("_west"), F.max("_east").alias("_east")]
-        ring = F.struct((F.col("ring") > 0).alias("is_hole"), "edges")
-        self._strips = (
-            rings.groupBy("_strip", "district", "polygon")
-            .agg(F.collect_list(ring).alias("rings"), F.min("ring").alias("first_ring"), *extent)
-            .where(F.col("first_ring") == 0)
-            .groupBy("_strip", "district")
-            .agg(F.collect_list("rings").alias("_polygons"), *extent)
-            .checkpoint()
-        )
+        strips = _by_strip(edges.withColumn("_strip", F.explode(reached)))
+
+        # No edge runs through a gap, so its middle decides for all of it.
+        gap = F.col("gap")
+        middle = ((gap.west + gap.east) / 2, (F.col("_strip") + 0.5) * self._height)
+        core = F.when(_district_contains(*middle), gap)
+        self._strips = strips.withColumn("_core", core).drop("gap").checkpoint()
 
     def place(self, tickets: DataFrame) -> DataFrame:
         """Add `district`: one row per district that strictly contains a ticket, else one null."""
         x, y = F.col("longitude"), F.col("latitude")
-        contains = x.between(F.col("_west"), F.col("_east")) & F.exists(
-            "_polygons", lambda rings: polygon_contains(x, y, rings)
-        )
+        is_near = x.between(F.col("_west"), F.col("_east"))
+        in_core = (F.col("_core.west") < x) & (x < F.col("_core.east"))
+        contains = is_near & (in_core | _district_contains(x, y))
         points = tickets.withColumn("_strip", self._strip(y))
         placed = join_lookup(points, self._strips, ["_strip"], where=contains)
         return placed.select(*tickets.columns, "district")
@@ -57,6 +47,36 @@ class DistrictMap:
         return F.floor(y / self._height)
 
 
+def _district_contains(x: Column, y: Column) -> Column:
+    return F.exists("_polygons", lambda rings: polygon_contains(x, y, rings))
+
+
+def _by_strip(edges: DataFrame) -> DataFrame:
+    """Per strip and district: its `_polygons` there, their extent, and their widest `gap`."""
+    ends = ("edge.x1", "edge.x2")
+    span = F.struct(F.least(*ends).alias("west"), F.greatest(*ends).alias("east"))
+    spans = F.flatten(F.collect_list("spans")).alias("spans")
+    ring = F.struct((F.col("ring") > 0).alias("is_hole"), "edges")
+    return (
+        edges.repartition("_strip", "district")
+        .groupBy("_strip", "district", "polygon", "ring")
+        .agg(F.collect_list("edge").alias("edges"), F.collect_list(span).alias("spans"))
+        .groupBy("_strip", "district", "polygon")
+        .agg(F.collect_list(ring).alias("rings"), F.min("ring").alias("first_ring"), spans)
+        .where(F.col("first_ring") == 0)
+        .groupBy("_strip", "district")
+        .agg(F.collect_list("rings").alias("_polygons"), spans)
+        .select(
+            "_strip",
+            "district",
+            "_polygons",
+            F.array_min("spans.west").alias("_west"),
+            F.array_max("spans.east").alias("_east"),
+            once(widest_gap(F.col("spans"))).alias("gap"),
+        )
+    )
+
+
 def _edges(districts: DataFrame) -> DataFrame:
     """One row (district, polygon, ring, edge) per edge. Ring 0 is a polygon's outline."""
     polygons = districts.select(

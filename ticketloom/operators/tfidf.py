@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.expressions import once, total
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.ranking import highest_first, top_rows
+from ticketloom.operators.tokens import term_frequencies
 
 # Widths of the hashed feature spaces, and the fewest documents that give a term any weight.
 CLASSIFIER_BUCKETS = 16_384
@@ -105,12 +106,11 @@ def text_feature_idf(stages: list[Transformer]) -> tuple[int, dict[int, float]]:
     return hashing.getNumFeatures(), dict(zip(slicer.getIndices(), idf))
 
 
-def vocabulary(tickets: DataFrame, size: int, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def vocabulary(
+    tickets: DataFrame, size: int, min_documents: int = MIN_DOCUMENTS, weight: Column | None = None
+) -> DataFrame:
     """The most used terms among those that enough tickets hold, numbered from 0."""
-    counts = term_counts(tickets).groupBy("term").agg(
-        F.sum("tf").alias("occurrences"), F.count("*").alias("documents")
-    )
-    common = counts.where(F.col("documents") >= min_documents)
+    common = term_frequencies(tickets, weight).where(F.col("documents") >= min_documents)
     return top_rows(common, highest_first("occurrences", "term"), size).select(
         "term", (F.col("rank") - 1).alias("term_index"), "occurrences", "documents"
     )

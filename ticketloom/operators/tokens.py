@@ -103,6 +103,21 @@ def terms(tickets: DataFrame, *carried: Column | str) -> DataFrame:
     return tickets.select(*carried, F.explode("tokens").alias("term"))
 
 
+def term_frequencies(tickets: DataFrame, weight: Column | None = None) -> DataFrame:
+    """(term, occurrences, documents) over `tokens`. With `weight`, a row counts that many times."""
+    # A text's different tokens go in front of all its tokens, so that one pass counts both.
+    uses = tickets.withColumn("different", once(F.array_distinct("tokens"))).select(
+        (F.lit(1) if weight is None else weight).alias("weight"),
+        F.size("different").alias("in_front"),
+        F.posexplode(F.concat("different", "tokens")).alias("position", "term"),
+    )
+    is_in_front = F.col("position") < F.col("in_front")
+    return uses.groupBy("term").agg(
+        F.sum(F.when(~is_in_front, F.col("weight"))).alias("occurrences"),
+        F.sum(F.when(is_in_front, F.col("weight"))).alias("documents"),
+    )
+
+
 def english_lexicon(spark: SparkSession, domain_words: Iterable[str] = ()) -> DataFrame:
     """A lexicon to start from: Spark's English stop words and the caller's, without base forms."""
     stops = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *domain_words})
@@ -115,17 +130,8 @@ def english_lexicon(spark: SparkSession, domain_words: Iterable[str] = ()) -> Da
 
 def word_fates(tickets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every word of the texts with its counts, its `fate` and the `token` that it becomes."""
-    # A text's different words go in front of all its words, so that one pass counts both.
-    lists = tickets.select(once(words("problem_detail")).alias("words"))
-    lists = lists.withColumn("different", once(F.array_distinct("words")))
-    uses = lists.select(
-        F.size("different").alias("different"),
-        F.posexplode(F.concat("different", "words")).alias("position", "word"),
-    )
-    counts = uses.groupBy("word").agg(
-        F.count_if(F.col("position") >= F.col("different")).alias("occurrences"),
-        F.count_if(F.col("position") < F.col("different")).alias("tickets"),
-    )
+    all_words = tickets.select(once(words("problem_detail")).alias("tokens"))
+    counts = term_frequencies(all_words).toDF("word", "occurrences", "tickets")
     fate = (
         F.when(F.length("word") < MIN_WORD_LENGTH, "short")
         .when(F.col("is_stop"), "stop")

@@ -1,84 +1,133 @@
-"""Topics of the ticket texts, by latent Dirichlet allocation."""
+"""Topics of the ticket texts, by latent Dirichlet allocation.
+
+MLlib's LDA takes no weights, so it would infer a menu phrase's mixture again for each of its
+millions of copies. Here Spark first folds the tickets into their different bags of terms, and every
+iteration is one weighted sum over those.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import constant, once
-from ticketloom.functions.hashing import SEED, fingerprint
+from ticketloom.functions.expressions import once
+from ticketloom.functions.hashing import SEED, fingerprint, uniform
+from ticketloom.functions.mixtures import infer, term_odds
+from ticketloom.functions.vectors import SparseRows, as_lists, largest
+from ticketloom.operators.batch_sums import sum_over_batches
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
 
-# MLlib's default of 1024 damps early updates so much that twenty iterations barely leave the start.
-_LEARNING_OFFSET = 1.0
-
-# On a small corpus, an iteration sees at least about this many documents.
-_MIN_BATCH = 2_000
+ITERATIONS = 20
 
-
-def topic_terms(documents: DataFrame, size: int, min_documents: int = MIN_DOCUMENTS) -> list[str]:
-    """The at most `size` terms to model, most used first."""
-    chosen = vocabulary(documents, size, min_documents).select("term_index", "term")
-    return [row.term for row in sorted(chosen.collect())]
+# An iteration takes at least about this many bags, and a task at least this many of them.
+MIN_BAGS_PER_ITERATION = 5_000
+MIN_BAGS_PER_TASK = 500
 
 
 class TopicModel:
-    """Topics fitted to the `tokens` of documents, over a vocabulary that is not empty.
+    """Topics fitted to the `tokens` of a table of documents.
 
-    The fit is online: each iteration takes a share of the documents, and together they make at
-    least one pass over the corpus.
+    The early iterations take turns through the documents, an even share each, and the last takes
+    them all. The prior on mixtures starts flat and falls to 1 / topics; a sparse one from the start
+    would pin each short text to whichever topic it happened to meet first.
     """
 
-    def __init__(self, documents: DataFrame, terms: list[str], topics: int, iterations: int):
-        self._terms = terms
-        self._counter = CountVectorizerModel.from_vocabulary(terms, "tokens", "features")
-        self._model = LDA(
-            k=topics,
-            maxIter=iterations,
-            seed=SEED,
-            learningOffset=_LEARNING_OFFSET,
-            subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH / documents.count())),
-            topicDistributionCol="mixture",
-        ).fit(self._counter.transform(documents))
+    def __init__(
+        self,
+        documents: DataFrame,
+        topics: int,
+        vocabulary_size: int,
+        min_documents: int = MIN_DOCUMENTS,
+        iterations: int = ITERATIONS,
+    ):
+        texts = documents.groupBy("tokens").agg(F.count("*").alias("copies")).checkpoint()
+        chosen = vocabulary(texts, vocabulary_size, min_documents, F.col("copies"))
+        self.terms = [row.term for row in sorted(chosen.select("term_index", "term").collect())]
+        self._prior = 1 / topics
+        self._texts = _with_bags(texts, self.terms)
+        self._term_counts = np.random.default_rng(SEED).exponential(size=(len(self.terms), topics))
+        if self.terms:
+            self._fit(iterations)
 
     def top_terms(self, count: int) -> DataFrame:
         """(topic_id, rank, term, weight), with ranks from 0."""
-        described = self._model.describeTopics(count).select(
-            F.col("topic").alias("topic_id"),
-            F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "entry"),
-        )
-        term = constant(self._terms, "array<string>")[F.col("entry.termIndices")]
-        return described.select(
-            "topic_id", "rank", term.alias("term"), F.col("entry.termWeights").alias("weight")
-        )
+        weights = (self._term_counts / self._term_counts.sum(axis=0)).T
+        best = largest(weights, count)
+        topic_ids, ranks = np.indices(best.shape, np.int32)
+        columns = {
+            "topic_id": topic_ids.ravel(),
+            "rank": ranks.ravel(),
+            "term": pa.array(self.terms, pa.string()).take(best.ravel()),
+            "weight": weights[topic_ids, best].ravel(),
+        }
+        return self._texts.sparkSession.createDataFrame(pa.table(columns))
 
-    def shares(self, documents: DataFrame) -> DataFrame:
+    def shares(self) -> DataFrame:
         """(topic_id, share): each topic's portion of the documents' summed mixtures."""
-        parts = self._mixtures(documents).select("count", F.posexplode("mixture").alias("topic_id", "part"))
-        masses = parts.groupBy("topic_id").agg(F.sum(F.col("count") * F.col("part")).alias("mass"))
+        parts = self._texts.select("copies", F.posexplode(self._mixture()).alias("topic_id", "part"))
+        masses = parts.groupBy("topic_id").agg(F.sum(F.col("copies") * F.col("part")).alias("mass"))
         share = F.col("mass") / F.sum("mass").over(Window.partitionBy(F.lit(0)))
         return masses.select("topic_id", share.alias("share"))
 
-    def tag(self, tickets: DataFrame) -> DataFrame:
-        """Add `known_tokens` and, where there are any, the leading `topic_id` and `topic_weight`."""
+    def tag(self, documents: DataFrame) -> DataFrame:
+        """Add to the fitted documents `known_tokens` and, if any, `topic_id` and `topic_weight`."""
         text_id, weight = fingerprint("tokens").alias("_text_id"), F.array_max("mixture")
-        leading = self._mixtures(tickets).select(
+        known = F.aggregate("bag.values", F.lit(0.0), lambda so_far, count: so_far + count)
+        leading = self._texts.withColumn("mixture", once(self._mixture())).select(
             text_id,
-            "known_tokens",
+            known.cast("int").alias("known_tokens"),
             (F.array_position("mixture", weight) - 1).cast("int").alias("topic_id"),
             weight.alias("topic_weight"),
         )
-        tagged = join_lookup(tickets.select("*", text_id), leading.checkpoint(), ["_text_id"])
+        tagged = join_lookup(documents.select("*", text_id), leading.checkpoint(), ["_text_id"])
         return tagged.drop("_text_id").fillna(0, ["known_tokens"])
 
-    def _mixtures(self, documents: DataFrame) -> DataFrame:
-        """Inference is the costly step, so it runs once per different text."""
-        counted = self._counter.transform(documents.groupBy("tokens").count())
-        known = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda a, b: a + b)
-        usable = counted.withColumn("known_tokens", once(known.cast("int"))).where("known_tokens > 0")
-        mixed = self._model.transform(usable)
-        return mixed.withColumn("mixture", once(vector_to_array(F.col("mixture"))))
+    def _fit(self, iterations: int) -> None:
+        bags = self._texts.groupBy("bag").agg(F.sum("copies").alias("copies")).checkpoint()
+        count = bags.count()
+        tasks = min(bags.sparkSession.sparkContext.defaultParallelism, count // MIN_BAGS_PER_TASK)
+        if bags.rdd.getNumPartitions() < tasks:
+            bags = bags.repartition(tasks).checkpoint()
+        share = min(1.0, max(1 / iterations, MIN_BAGS_PER_ITERATION / count))
+        for turn, prior in enumerate(np.linspace(self._prior, 1.0, iterations)[::-1], start=1):
+            batch = bags if turn == iterations else _share_of(bags, share, turn)
+            summand = partial(_expected_counts, odds=term_odds(self._term_counts), prior=prior)
+            counts = sum_over_batches(batch, summand)
+            self._term_counts = self._prior + counts.reshape(self._term_counts.shape)
+
+    def _mixture(self) -> Column:
+        odds, prior = term_odds(self._term_counts) if self.terms else None, self._prior
+
+        @F.arrow_udf("array<double>")
+        def mixture(bags: pa.Array) -> pa.Array:
+            return as_lists(infer(SparseRows.from_arrow(bags), odds, prior)[0])
+
+        return mixture("bag")
+
+
+def _with_bags(texts: DataFrame, terms: list[str]) -> DataFrame:
+    """The texts that hold any of the terms, with a `bag` of their positions and counts."""
+    counter = CountVectorizerModel.from_vocabulary(terms or [""], "tokens", "bag")
+    counted = counter.transform(texts).withColumn("bag", once(F.unwrap_udt("bag")))
+    return counted.where(F.size("bag.indices") > 0)
+
+
+def _share_of(bags: DataFrame, share: float, turn: int) -> DataFrame:
+    """The copies whose turn it is. Over 1 / share turns, each copy comes exactly once."""
+
+    def seen_after(turns: int) -> Column:
+        return F.floor(F.col("copies") * (share * turns) + uniform("bag"))
+
+    return bags.withColumn("copies", seen_after(turn) - seen_after(turn - 1)).where("copies > 0")
+
+
+def _expected_counts(batch: pa.RecordBatch, odds: np.ndarray, prior: float) -> np.ndarray:
+    bags = SparseRows.from_arrow(batch["bag"])
+    weighted = infer(bags, odds, prior)[1].T * batch["copies"].to_numpy()[bags.rows]
+    return np.column_stack([np.bincount(bags.columns, topic, len(odds)) for topic in weighted])

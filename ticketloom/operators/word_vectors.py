@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import constant, once, total
+from ticketloom.functions.expressions import constant, total
 from ticketloom.functions.hashing import SEED, fingerprint, uniform
-from ticketloom.functions.vectors import as_lists, as_matrix, sparse_product
+from ticketloom.functions.vectors import SparseRows, as_lists, as_matrix
 from ticketloom.operators.joins import fits_broadcast, join_lookup
 from ticketloom.operators.matching import Matcher
 from ticketloom.operators.tfidf import term_counts
@@ -86,8 +88,22 @@ class WordVectors:
 
         A table that measures small is broadcast and needs no shuffle; a larger one is joined.
         """
-        embed = self._embed_by_broadcast if fits_broadcast(self._table) else self._embed_by_join
-        return embed(tickets)
+        if self._broadcast is None:
+            return self._embed_by_join(tickets)
+        shared = self._broadcast
+
+        @F.arrow_udf("int")
+        def known_tokens(tokens: pa.Array) -> pa.Array:
+            rows = _word_shares(tokens, shared.value[0]).rows
+            return pa.array(np.bincount(rows, minlength=len(tokens)), pa.int32())
+
+        @F.arrow_udf("array<double>")
+        def mean_vector(tokens: pa.Array) -> pa.Array:
+            words, matrix = shared.value
+            return as_lists(_word_shares(tokens, words).times(matrix))
+
+        added = {"known_tokens": known_tokens("tokens"), "vector": mean_vector("tokens")}
+        return tickets.withColumns(added)
 
     def synonyms(self, probes: Sequence[str], top: int) -> DataFrame:
         """(probe, rank, in_vocabulary, word, similarity). An unknown probe has one row, rank 0."""
@@ -104,23 +120,14 @@ class WordVectors:
             "similarity",
         )
 
-    def _embed_by_broadcast(self, tickets: DataFrame) -> DataFrame:
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        if not fits_broadcast(self._table):
+            return None
         table = self._table.toArrow()
         matrix = np.asfortranarray(as_matrix(table["vector"]).reshape(-1, self.size))
-        shared = tickets.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), matrix))
-
-        @F.arrow_udf("struct<known_tokens: int, vector: array<double>>")
-        def mean_vector(tokens: pa.Array) -> pa.Array:
-            words, vectors = shared.value
-            positions = pc.index_in(tokens.flatten(), words)
-            rows = tokens.value_parent_indices().filter(positions.is_valid()).to_numpy()
-            shares = 1 / tokens.value_lengths().to_numpy()[rows]
-            means = sparse_product(rows, positions.drop_null().to_numpy(), shares, len(tokens), vectors)
-            known = np.bincount(rows, minlength=len(tokens)).astype(np.int32)
-            return pa.StructArray.from_arrays([known, as_lists(means)], ["known_tokens", "vector"])
-
-        embedded = tickets.withColumn("_embedded", once(mean_vector("tokens")))
-        return embedded.select(*tickets.columns, "_embedded.*")
+        context = self._table.sparkSession.sparkContext
+        return context.broadcast((table["word"].combine_chunks(), matrix))
 
     def _embed_by_join(self, tickets: DataFrame) -> DataFrame:
         text_id = fingerprint("tokens").alias("_text_id")
@@ -142,6 +149,14 @@ class WordVectors:
         )
 
 
+def _word_shares(tokens: pa.ListArray, words: pa.Array) -> SparseRows:
+    """Per text, the share of its tokens that each use of a known word makes up."""
+    positions = pc.index_in(tokens.flatten(), words)
+    rows = tokens.value_parent_indices().filter(positions.is_valid()).to_numpy()
+    shares = 1 / tokens.value_lengths().to_numpy()[rows]
+    return SparseRows(rows, positions.drop_null().to_numpy(), shares, len(tokens))
+
+
 def _from_context(words: DataFrame, sentences: DataFrame, trained: WordVectors) -> DataFrame:
     contexts = trained.embed(sentences.groupBy("tokens").count())
     uses = contexts.select("count", "vector", F.explode("tokens").alias("word"))

@@ -9,12 +9,11 @@ from ticketloom.operators.ranking import ranked_list
 from ticketloom.operators.sampling import sample_exactly
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
 from ticketloom.operators.tokens import having_tokens
-from ticketloom.operators.topics import TopicModel, topic_terms
+from ticketloom.operators.topics import ITERATIONS, TopicModel
 from ticketloom.project import TEXT_INPUTS, Project
 from ticketloom.sources.workspace import Output
 
 VOCABULARY_SIZE = 2_000
-ITERATIONS = 20
 
 
 def topic_vocabulary(
@@ -59,17 +58,13 @@ def model_topics(
         documents = having_tokens(tickets, 2).select("tokens")
         if sample_size is not None:
             documents = sample_exactly(documents, sample_size)
-        documents = documents.checkpoint()
-        terms = topic_terms(documents, vocabulary_size, min_documents)
-        if not terms:
-            raise ValueError(f"No term occurs in {min_documents} tickets, so there are no topics.")
-        model = TopicModel(documents, terms, topics, iterations)
-        described = model.top_terms(top_terms).join(model.shares(documents), "topic_id")
+        model = TopicModel(documents, topics, vocabulary_size, min_documents, iterations)
+        described = model.top_terms(top_terms).join(model.shares(), "topic_id")
         stored = output.write_table("topic_terms", described.coalesce(1))
 
         listed = stored.groupBy("topic_id", "share").agg(ranked_list("term").alias("terms")).collect()
         listed.sort(key=lambda topic: (-topic.share, topic.topic_id))
-        output.facts.update(documents=documents.count(), terms=len(terms))
+        output.facts.update(documents=documents.count(), terms=len(model.terms))
         summary = {**output.facts, "settings": settings, "topics": [row.asDict() for row in listed]}
         output.write_json("summary", summary)
 
@@ -87,14 +82,6 @@ def ticket_topics(
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Fit topics to all tickets and tag each ticket with its leading one."""
-    project = Project(spark, data_dir, workspace)
-    tickets = project.corpus().select("unique_key", "label", "tokens").checkpoint()
-    terms = topic_terms(tickets, vocabulary_size)
-    if terms:
-        return TopicModel(tickets, terms, topics, iterations).tag(tickets).drop("tokens")
-    untagged = {
-        "known_tokens": F.lit(0),
-        "topic_id": F.lit(None).cast("int"),
-        "topic_weight": F.lit(None).cast("double"),
-    }
-    return tickets.drop("tokens").withColumns(untagged)
+    tickets = Project(spark, data_dir, workspace).corpus().select("unique_key", "label", "tokens")
+    model = TopicModel(tickets, topics, vocabulary_size, iterations=iterations)
+    return model.tag(tickets).drop("tokens")
