@@ -119,6 +119,10 @@ class Workspace:
         log.info("wrote %s%s to %s", name, rows, output.path)
         return output
 
+    def names(self) -> list[str]:
+        """The outputs of which any build was begun."""
+        return [name for name in self.files.children(self.root) if self._folders(name)]
+
     def latest(self, name: str) -> Output | None:
         """The newest complete version of an output, if there is one."""
         return next(self.versions(name), None)
