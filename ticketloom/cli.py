@@ -66,7 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     def add_command(name: str, description: str, job: Job | None) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         command.add_argument("--workspace", required=job is None, help="folder for stored outputs")

@@ -56,7 +56,7 @@ def polygon_contains(x: Column, y: Column, rings: Column) -> Column:
 
 
 def widest_gap(spans: Column) -> Column:
-    """The widest struct(west, east) between an array of such spans; of no width if there is none."""
+    """The widest struct(west, east) between an array of such spans. It may have no width."""
 
     def state(covered_to: Column, west: Column, east: Column) -> Column:
         gap = F.struct(west.alias("west"), east.alias("east"))
@@ -66,7 +66,8 @@ def widest_gap(spans: Column) -> Column:
         is_wider = span.west - so_far.covered_to > so_far.gap.east - so_far.gap.west
         covered_to = F.greatest(so_far.covered_to, span.east)
         unchanged = state(covered_to, so_far.gap.west, so_far.gap.east)
-        return F.when(is_wider, state(covered_to, so_far.covered_to, span.west)).otherwise(unchanged)
+        widened = state(covered_to, so_far.covered_to, span.west)
+        return F.when(is_wider, widened).otherwise(unchanged)
 
     start = F.array_min(spans).west
     return F.aggregate(F.sort_array(spans), state(start, start, start), step).gap

@@ -26,7 +26,7 @@ def term_odds(term_counts: np.ndarray) -> np.ndarray:
 
 
 def infer(bags: SparseRows, odds: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The topic mixture of each bag, none empty, and how each entry's count divides among topics."""
+    """Each bag's topic mixture, and each entry's count divided by topic. No bag may be empty."""
     starts = np.flatnonzero(np.diff(bags.rows, prepend=-1))
     entry_odds, leaning = odds[bags.columns], np.ones((bags.height, odds.shape[1]))
     for _ in range(_UPDATES):

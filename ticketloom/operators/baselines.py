@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant, once
-from ticketloom.operators.joins import collect_bounded
 from ticketloom.operators.ranking import highest_first, ranked_list, top_per_group
+from ticketloom.operators.small_tables import collect_bounded
 
 KEYWORDS_PER_LABEL = 3
 MAX_RULES = 1_000

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.expressions import constant
 from ticketloom.functions.vectors import as_lists
 from ticketloom.operators.examples import fold
-from ticketloom.operators.joins import collect_bounded
 from ticketloom.operators.scoring import MAX_WEIGHTS
+from ticketloom.operators.small_tables import collect_bounded, columns_table
 from ticketloom.operators.tfidf import CLASSIFIER_BUCKETS, fit_text_features, text_feature_idf
 
 # Strength of the L2 penalty, and the most iterations of the optimiser.
@@ -66,7 +65,7 @@ def classify(model: PipelineModel, tickets: DataFrame) -> DataFrame:
 
 
 def classifier_tables(spark: SparkSession, model: PipelineModel) -> dict[str, DataFrame]:
-    """A fitted classifier as the two tables that `TableClassifier`, or any other code, scores from."""
+    """A fitted classifier as the two plain tables that `TableClassifier` scores from."""
     buckets, used = text_feature_idf(model.stages)
     labels, regression = classifier_labels(model), model.stages[-2]
     coefs, idf = np.zeros((len(labels), buckets)), np.zeros(buckets)
@@ -77,7 +76,4 @@ def classifier_tables(spark: SparkSession, model: PipelineModel) -> dict[str, Da
         "served_model": {"label": labels, "intercept": intercepts, "coefs": as_lists(coefs)},
         "served_idf": {"bucket_no": np.arange(buckets), "idf": idf},
     }
-    return {
-        name: spark.createDataFrame(pa.table(columns)).coalesce(1)
-        for name, columns in tables.items()
-    }
+    return {name: columns_table(spark, columns) for name, columns in tables.items()}

@@ -28,7 +28,8 @@ def label_shares(counts: DataFrame) -> DataFrame:
     """Add each label's `fraction` of its cluster's labelled tickets."""
     labelled = counts.dropna(subset="label")
     fraction = F.col("tickets") / F.col("cluster_size")
-    return labelled.join(_sizes(labelled), "cluster_id").select(*counts.columns, fraction.alias("fraction"))
+    sized = labelled.join(_sizes(labelled), "cluster_id")
+    return sized.select(*counts.columns, fraction.alias("fraction"))
 
 
 def top_three_labels(counts: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def top_three_labels(counts: DataFrame) -> DataFrame:
 def overview(counts: DataFrame) -> DataFrame:
     """One row per cluster: its size, and its three `top_labels` as struct(label, tickets)."""
     listed = ranked_list(F.struct("label", "tickets")).alias("top_labels")
-    return _sizes(counts).join(_leading(counts).groupBy("cluster_id").agg(listed), "cluster_id", "left")
+    leading = _leading(counts).groupBy("cluster_id").agg(listed)
+    return _sizes(counts).join(leading, "cluster_id", "left")
 
 
 def label_entropy(counts: DataFrame) -> DataFrame:

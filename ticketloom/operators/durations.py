@@ -58,7 +58,8 @@ def median_hours(
     scope = Window.partitionBy("scope")
     middle_hours = (
         per_hour.withColumn("rows_used", F.sum("in_hour").over(scope))
-        .withColumn("before", F.sum("in_hour").over(scope.orderBy("whole_hours")) - F.col("in_hour"))
+        .withColumn("through", F.sum("in_hour").over(scope.orderBy("whole_hours")))
+        .withColumn("before", F.col("through") - F.col("in_hour"))
         .where((F.col("before") < upper_rank) & (F.col("before") + F.col("in_hour") >= lower_rank))
         .checkpoint()
     )

@@ -69,7 +69,8 @@ class TrigramEncoder:
         rows = texts.withColumn("_trigrams", F.regexp_extract_all(padded, F.lit("(?s)(?=(.{3}))")))
         counts = HashingTF(inputCol="_trigrams", outputCol="_counts", numFeatures=EMBEDDING_SIZE)
         rows = Normalizer(inputCol="_counts", outputCol="_unit").transform(counts.transform(rows))
-        return rows.select(*texts.columns, vector_to_array(F.col("_unit"), "float32").alias("embedding"))
+        embedding = vector_to_array(F.col("_unit"), "float32")
+        return rows.select(*texts.columns, embedding.alias("embedding"))
 
 
 def _load(model: bytes, tokenizer_json: str, window: int) -> tuple[Any, Any]:

@@ -1,10 +1,10 @@
-"""Joins and collects that check the size of the small side before they rely on it."""
+"""Joins that measure their small side before they rely on it being small."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -26,14 +26,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
-def collect_bounded(table: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """The rows of a table of model parameters, refusing one that is implausibly large."""
-    rows = table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"Expected at most {max_rows} {what}, but there are more.")
-    return rows
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

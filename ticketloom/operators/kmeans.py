@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.expressions import once
 from ticketloom.functions.hashing import SEED
 from ticketloom.functions.vectors import as_lists, as_matrix, squared_distances, squared_lengths
-from ticketloom.operators.joins import collect_bounded
 from ticketloom.operators.points import Points, weighted_sample
+from ticketloom.operators.small_tables import collect_bounded, columns_table
 
 ITERATIONS = 20
 MAX_CENTERS = 2_048
@@ -45,12 +45,13 @@ class Centers:
         rows = sorted(collect_bounded(table.select("cluster_id", "center"), MAX_CENTERS, "centres"))
         if not rows:
             raise ValueError("The table of cluster centres is empty.")
-        return cls(np.array([row.cluster_id for row in rows]), np.array([row.center for row in rows]))
+        ids, centers = zip(*rows)
+        return cls(np.array(ids), np.array(centers))
 
     def to_table(self, spark: SparkSession, **per_cluster: np.ndarray) -> DataFrame:
         """The table (cluster_id, center), with any further columns given."""
         columns = {"cluster_id": self.ids, "center": as_lists(self.matrix), **per_cluster}
-        return spark.createDataFrame(pa.table(columns)).coalesce(1)
+        return columns_table(spark, columns)
 
     def assign(self, rows: DataFrame, vector: str) -> DataFrame:
         """Add the nearest centre's `cluster_id`, ties to the lowest, and the `squared_distance`."""
@@ -65,7 +66,8 @@ class Centers:
                 ["cluster_id", "squared_distance"],
             )
 
-        return rows.withColumn("_closest", once(closest(vector))).select(*rows.columns, "_closest.*")
+        assigned = rows.withColumn("_closest", once(closest(vector)))
+        return assigned.select(*rows.columns, "_closest.*")
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,8 @@ def measure(points: Points, candidates: Sequence[Centers]) -> list[Clustering]:
     def moments(matrix: np.ndarray, copies: np.ndarray) -> np.ndarray:
         memberships = [np.arange(len(m))[:, None] == nearest(matrix, m) for m in matrices]
         weights = np.vstack(memberships) * copies.astype(np.float64)
-        return np.column_stack([weights.sum(axis=1), weights @ squared_lengths(matrix), weights @ matrix])
+        squares = weights @ squared_lengths(matrix)
+        return np.column_stack([weights.sum(axis=1), squares, weights @ matrix])
 
     ends = np.cumsum([len(matrix) for matrix in matrices])
     shape = (ends[-1], 2 + matrices[0].shape[1])
@@ -125,7 +128,9 @@ def measure(points: Points, candidates: Sequence[Centers]) -> list[Clustering]:
     ]
 
 
-def refine(points: Points, starts: Sequence[Centers], iterations: int = ITERATIONS) -> list[Clustering]:
+def refine(
+    points: Points, starts: Sequence[Centers], iterations: int = ITERATIONS
+) -> list[Clustering]:
     """Run Lloyd's algorithm from each start until it settles or has had `iterations` moves."""
     clusterings = measure(points, starts)
     for _ in range(iterations):
@@ -152,7 +157,8 @@ def starting_centers(points: Points, ks: Sequence[int]) -> list[Centers]:
     for _ in range(max(ks)):
         odds = weights if gaps is None or not gaps.any() else weights * gaps
         tries = random.choice(len(matrix), _SEED_TRIES, p=odds / odds.sum())
-        outcomes = np.minimum(squared_distances(matrix[tries], matrix), np.inf if gaps is None else gaps)
+        distances = squared_distances(matrix[tries], matrix)
+        outcomes = distances if gaps is None else np.minimum(distances, gaps)
         best = (outcomes @ weights).argmin()
         chosen.append(tries[best])
         gaps = outcomes[best]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketloom.functions.hashing import fingerprint
 from ticketloom.functions.vectors import as_matrix, largest, unit_rows
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.ranking import top_per_group
@@ -34,9 +35,9 @@ Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 class Matcher:
     """What to look for: the `top` targets for each query, told apart by its `query_keys`.
 
-    With `ties`, target columns that order equal similarities, the choice is exact to the last
-    digit; without, it is made in single precision, which is several times faster. `apart` names a
-    query column and a target column whose values must differ.
+    Targets are chosen in single precision. With `ties`, the target columns that order equal
+    similarities, close calls are then settled exactly. `apart` names a query column and a target
+    column whose values must differ.
     """
 
     top: int
@@ -46,18 +47,31 @@ class Matcher:
 
     def everywhere(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
         """Each query's best matches among all targets, with their `rank`."""
-        return self.within_cells(*(side.withColumn("cell", F.lit(0)) for side in (queries, targets)))
+        one_cell = F.lit(0).alias("cell")
+        return self.within_cells(
+            queries.select("*", one_cell), targets.drop("cell").select("*", one_cell)
+        )
 
     def within_cells(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
         """Each query's best matches among the targets of every `cell` it has a row for."""
-        fields = [field for side in (queries, targets) for field in side.drop("cell", "vector").schema]
-        schema = StructType(fields).add("similarity", "double")
-        are_few = queries.limit(BLOCK_ROWS + 1).count() <= BLOCK_ROWS
-        meet = _meet_by_broadcast if are_few else meet_by_shuffle
-        matches = meet(queries, targets, self._best_in_block, schema)
+        left, right = (side.drop("cell", "vector").schema for side in (queries, targets))
+        schema = StructType([*left, *right]).add("similarity", "double")
+        if queries.limit(BLOCK_ROWS + 1).count() <= BLOCK_ROWS:
+            matches = _meet_by_broadcast(queries, targets, self._best_in_block, schema)
+        else:
+            contenders = self._contenders(targets)
+            matches = meet_by_shuffle(queries, contenders, self._best_in_block, schema)
         order = [F.desc("similarity"), *map(F.asc_nulls_last, self.ties or matches.columns)]
         return top_per_group(matches, self.query_keys, order, self.top)
 
+    def _contenders(self, targets: DataFrame) -> DataFrame:
+        """Of rows with one vector only the first few can win, and the rest would swell a block."""
+        if self.apart or not self.ties:
+            return targets
+        order = [F.asc_nulls_last(name) for name in self.ties]
+        marked = targets.withColumn("_id", fingerprint("cell", "vector"))
+        return top_per_group(marked, ["_id"], order, self.top).select(targets.columns)
+
     def _best_in_block(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
         targets = targets.combine_chunks()
         offered = unit_rows(as_matrix(targets["vector"], np.float32))
@@ -78,7 +92,8 @@ class Matcher:
         best = largest(scores, self.top)
         rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > _NO_MATCH)
         found = targets.take(best[rows, places])
-        similarity = np.einsum("ij,ij->i", asked[rows], unit_rows(as_matrix(found["vector"])))
+        partners = unit_rows(as_matrix(found["vector"])).reshape(-1, asked.shape[1])
+        similarity = np.einsum("ij,ij->i", asked[rows], partners)
         left, right = queries.drop("vector").take(rows), found.drop("vector")
         names = [*left.column_names, *right.column_names, "similarity"]
         return pa.table([*left.columns, *right.columns, similarity.clip(-1, 1)], names)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant, ratio_or_zero, total
+from ticketloom.operators.small_tables import names_table
 
 # F1 below which a category is weak, from which it is strong, and the macro-F1 a model should reach.
 WEAK_F1 = 0.5
@@ -17,17 +18,16 @@ TARGET_MACRO_F1 = 0.75
 
 def confusion_counts(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """(groups, true_label, predicted_label, tickets). Every class measure derives from this."""
-    pair = [F.col("label").alias("true_label"), F.col("predicted_category").alias("predicted_label")]
-    return predictions.groupBy(*groups, *pair).agg(F.count("*").alias("tickets"))
+    pair = {"true_label": F.col("label"), "predicted_label": F.col("predicted_category")}
+    return predictions.withColumns(pair).groupBy(*groups, *pair).agg(F.count("*").alias("tickets"))
 
 
 def complete_confusion(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Confusion counts with 0 for absent pairs of `labels`, and each row's `fraction`."""
-    each_label = F.explode(constant(list(labels), "array<string>"))
-    zeros = (
-        counts.sparkSession.range(1, numPartitions=1)
-        .select(each_label.alias("true_label"))
-        .select("*", each_label.alias("predicted_label"), F.lit(0).alias("tickets"))
+    zeros = names_table(counts.sparkSession, "true_label", labels).select(
+        "true_label",
+        F.explode(constant(list(labels), "array<string>")).alias("predicted_label"),
+        F.lit(0).alias("tickets"),
     )
     cells = counts.unionByName(zeros).groupBy("true_label", "predicted_label")
     of_true_label = F.sum("tickets").over(Window.partitionBy("true_label"))
@@ -108,6 +108,5 @@ def value_of_model(model: str, measure: str) -> Column:
 
 def one_row_per_model(measures: DataFrame, models: Sequence[str]) -> DataFrame:
     """Complete (model, test_rows, ...) with the models that had no rows to be measured on."""
-    names = F.explode(constant(list(models), "array<string>")).alias("model")
-    listed = measures.sparkSession.range(1, numPartitions=1).select(names)
+    listed = names_table(measures.sparkSession, "model", models)
     return listed.join(measures, "model", "left").fillna(0, ["test_rows"])

@@ -88,10 +88,11 @@ class TicketIndex:
         holders = self.members.select("cell", "vector", F.inline("holders"))
         rows = holders.withColumn("problem_detail", F.explode("texts")).drop("texts")
         # Phrases lie further from the tickets than tickets do from each other.
-        return self._complete_search(Matcher(NEIGHBOURS, ["probe_id"]), queries, rows, 2 * self.reach)
+        reach = 2 * self.reach
+        return self._complete_search(Matcher(NEIGHBOURS, ["probe_id"]), queries, rows, reach)
 
     def neighbours(self, tickets: DataFrame) -> DataFrame:
-        """(unique_key, rank, neighbour_key, similarity) for each key and embedding it was built from.
+        """(unique_key, rank, neighbour_key, similarity) for each indexed key and embedding.
 
         Tickets that share their embedding with enough others need no search at all.
         """
@@ -106,11 +107,13 @@ class TicketIndex:
             .select("unique_key", (F.col("place") + 1).alias("rank"), "neighbour_key")
             .withColumn("similarity", F.lit(1.0))
         )
-        found = self._complete_search(_BETWEEN_TICKETS, self._own_queries(), self._entries(), self.reach)
+        queries = self._own_queries()
+        found = self._complete_search(_BETWEEN_TICKETS, queries, self._entries(), self.reach)
         return twins.union(found.select("query_key", "rank", "unique_key", "similarity"))
 
     def _entries(self) -> DataFrame:
-        return self.members.select("cell", "vector", F.explode("holders.unique_key").alias("unique_key"))
+        key = F.explode("holders.unique_key").alias("unique_key")
+        return self.members.select("cell", "vector", key)
 
     def _own_queries(self) -> DataFrame:
         """The entries with too few twins to fill their list of neighbours."""
@@ -120,7 +123,9 @@ class TicketIndex:
             "vector",
         )
 
-    def _search(self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
+    def _search(
+        self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int
+    ) -> DataFrame:
         if reach > MAX_REACH:
             return matcher.everywhere(queries, targets)
         return matcher.within_cells(self.tree.visits(queries, reach), targets)
@@ -135,7 +140,8 @@ class TicketIndex:
         short = queries.select(keys).join(filled, keys, "anti").checkpoint()
         if reach > MAX_REACH or short.isEmpty():
             return found
-        retried = self._complete_search(matcher, queries.join(short, keys).checkpoint(), targets, 8 * reach)
+        again = queries.join(short, keys).checkpoint()
+        retried = self._complete_search(matcher, again, targets, 8 * reach)
         return found.join(short, keys, "anti").unionByName(retried)
 
 
@@ -145,7 +151,8 @@ def exact_matches(probes: DataFrame, tickets: DataFrame, top: int = NEIGHBOURS)
     Ties go by the other columns of the tickets, from left to right.
     """
     queries, targets = (side.withColumnRenamed("embedding", "vector") for side in (probes, tickets))
-    return Matcher(top, ["probe_id"], ties=targets.drop("vector").columns).everywhere(queries, targets)
+    matcher = Matcher(top, ["probe_id"], ties=targets.drop("vector").columns)
+    return matcher.everywhere(queries, targets)
 
 
 def _with_vector_id(tickets: DataFrame) -> DataFrame:

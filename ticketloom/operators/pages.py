@@ -48,7 +48,8 @@ def page_records(downloads: DataFrame) -> DataFrame:
     lines = pages.select(
         *DOWNLOAD, "positions", F.posexplode(csv_text.records("body")).alias("record_no", "line")
     )
-    records = lines.where(F.col("record_no") > 0).withColumn("fields", once(csv_text.fields("line")))
+    records = lines.where(F.col("record_no") > 0)
+    records = records.withColumn("fields", once(csv_text.fields("line")))
     records = records.withColumn("values", once(F.transform("positions", _value)))
     values = [F.col("values")[index].alias(name) for index, name in enumerate(TICKET_COLUMNS)]
     return records.select(*DOWNLOAD, "record_no", *values)

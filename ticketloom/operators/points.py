@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.hashing import uniform
@@ -42,11 +42,12 @@ def weighted_sample(
     This is priority sampling (Duffield, Lund and Thorup, 2007): heavy points are always in, and
     weighted sums over the sample are unbiased. Without a group, the one key is None.
     """
-    priority: Column = F.col("copies") / uniform("vector")
-    ranked = points.select(*([group] if group else []), "vector", "copies", priority.alias("priority"))
+    groups = [group] if group else []
+    priority = F.col("copies") / uniform("vector")
+    candidates = points.select(*groups, "vector", "copies", priority.alias("priority"))
+    ranked = top_per_group(candidates, groups, [F.desc("priority"), "vector"], size + 1)
     drawn: dict[object, list] = {}
-    order = [F.desc("priority"), "vector"]
-    for row in sorted(top_per_group(ranked, [group] if group else [], order, size + 1).collect()):
+    for row in sorted(ranked.collect()):
         drawn.setdefault(row[group] if group else None, []).append(row)
 
     def estimate(rows: list) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant
 from ticketloom.operators.examples import fold
-from ticketloom.operators.joins import collect_bounded
 from ticketloom.operators.ranking import most_frequent
+from ticketloom.operators.small_tables import collect_bounded, columns_table
 from ticketloom.operators.tfidf import (
     REGRESSOR_BUCKETS,
     fit_text_features,
@@ -103,10 +102,9 @@ def regressor_tables(spark: SparkSession, model: PipelineModel) -> dict[str, Dat
     indexer, regression = model.stages[3], model.stages[-1]
     weights = [*regression.coefficients.toArray().tolist(), regression.intercept]
     by_bucket = dict(zip(idf, weights))
-    features = [
-        *((name, value) for name, values in zip(indexer.getInputCols(), indexer.labelsArray) for value in values),
-        *((name, None) for name in (*NUMBERS, "intercept")),
-    ]
+    categories = zip(indexer.getInputCols(), indexer.labelsArray)
+    features = [(name, value) for name, values in categories for value in values]
+    features += [(name, None) for name in (*NUMBERS, "intercept")]
     tables = {
         "text_weights": {
             "bucket_no": range(buckets),
@@ -119,10 +117,7 @@ def regressor_tables(spark: SparkSession, model: PipelineModel) -> dict[str, Dat
             "weight": weights[len(idf) :],
         },
     }
-    return {
-        name: spark.createDataFrame(pa.table(columns)).coalesce(1)
-        for name, columns in tables.items()
-    }
+    return {name: columns_table(spark, columns) for name, columns in tables.items()}
 
 
 def predict_from_tables(
@@ -131,7 +126,7 @@ def predict_from_tables(
     """Like `predict`, but from `regressor_tables` alone, as one SQL expression."""
     by_bucket = sorted(collect_bounded(text_weights, _MAX_TABLE_ROWS, "text weights"))
     per_token = constant([row.idf * row.weight for row in by_bucket], "array<double>")
-    products = F.zip_with("_text.indices", "_text.values", lambda bucket, tf: per_token[bucket] * tf)
+    products = F.zip_with("_text.indices", "_text.values", lambda at, tf: per_token[at] * tf)
     prediction = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
     categories: dict[str, dict[str, float]] = {}

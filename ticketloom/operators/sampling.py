@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant, once
 from ticketloom.functions.hashing import SEED, fingerprint, uniform
-from ticketloom.operators.joins import collect_bounded, join_lookup
+from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.small_tables import collect_bounded
 
 MAX_STRATA = 1_000
 
@@ -52,34 +53,40 @@ def sample_exactly(
     share = min(1, Fraction(size(population) if callable(size) else size) / population)
     quotas = {key: round(count * share) for key, count in sizes.items()}
 
-    def threshold(direction: int) -> Column:
-        """Ten standard deviations from each stratum's share; a miss has odds below 1e-20."""
-        counts = {key: quota + direction * (10 * math.sqrt(quota) + 50) for key, quota in quotas.items()}
-        return _per_stratum({key: min(1, max(0, counts[key] / sizes[key])) for key in sizes})
+    def copies_by(margin: int) -> Column:
+        """The copies up to ten standard deviations off the share. A miss has odds below 1e-20."""
+        limits = {}
+        for key, quota in quotas.items():
+            expected = quota + margin * (10 * math.sqrt(quota) + 50)
+            limits[key] = min(1, max(0, expected / sizes[key]))
+        return _copies_below(_per_stratum(limits))
 
     near = (
         _count_copies(rows, seed, stratum)
-        .withColumns({"sure": _copies_below(threshold(-1)), "possible": _copies_below(threshold(1))})
+        .withColumns({"sure": copies_by(-1), "possible": copies_by(+1)})
         .where(F.col("possible") > 0)
         .checkpoint()
     )
     taken = dict(near.groupBy("stratum").sum("sure").collect())
     open_places = _per_stratum({key: quota - taken[key] for key, quota in quotas.items()})
     priority = (F.col("copy") + F.col("draw")) / F.col("copies")
+    waiting_list = Window.partitionBy("stratum").orderBy(priority, "_row")
     late_entries = (
         near.where(F.col("possible") > F.col("sure"))
         .withColumn("copy", F.explode(F.sequence("sure", F.col("possible") - 1)))
-        .withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy(priority, "_row")))
+        .withColumn("place", F.row_number().over(waiting_list))
         .where(F.col("place") <= open_places)
+        .select("_row", F.lit(1))
     )
-    entries = near.where(F.col("sure") > 0).select("_row", "sure").union(late_entries.select("_row", F.lit(1)))
+    entries = near.where(F.col("sure") > 0).select("_row", "sure").union(late_entries)
     drawn = entries.groupBy("_row").agg(F.sum("sure").alias("_drawn"))
     return _repeated(_with_drawn(rows, drawn, "inner"))
 
 
 def _count_copies(rows: DataFrame, seed: int, *carried: Column) -> DataFrame:
     different = rows.groupBy(fingerprint(*rows.columns).alias("_row"), *carried)
-    return different.agg(F.count("*").alias("copies")).withColumn("draw", uniform("_row", seed=seed))
+    counted = different.agg(F.count("*").alias("copies"))
+    return counted.withColumn("draw", uniform("_row", seed=seed))
 
 
 def _per_stratum(values: Mapping[int, float]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +40,8 @@ class TableClassifier:
         scale = np.zeros(self._buckets)
         scale[listed["bucket_no"].to_numpy()] = listed["idf"].to_numpy()
         parameters = ((coefs * scale).T, classes["intercept"].to_numpy())
+        content = b"".join([repr(self.labels).encode(), *(part.tobytes() for part in parameters)])
+        self.fingerprint = hashlib.sha256(content).hexdigest()
         self._parameters = model.sparkSession.sparkContext.broadcast(parameters)
 
     def rank(self, tickets: DataFrame, top: int) -> DataFrame:
@@ -55,7 +59,8 @@ class TableClassifier:
             )
             return pa.ListArray.from_arrays(as_lists(best).offsets, entries)
 
-        return self._hashed(tickets).withColumn("ranking", once(ranking("_buckets"))).drop("_buckets")
+        ranked = self._hashed(tickets).withColumn("ranking", once(ranking("_buckets")))
+        return ranked.drop("_buckets")
 
     def predict(self, tickets: DataFrame, without_tokens: str | None = None) -> DataFrame:
         """Add `predicted_category` and its probability as `confidence`.

@@ -68,7 +68,8 @@ class Tokenizer(Transformer):
         text_id = fingerprint(self._text).alias("_text_id")
         split = F.posexplode_outer(words(self._text, MIN_WORD_LENGTH)).alias("position", "word")
         uses = tickets.select(self._text).distinct().select(text_id, split)
-        placed = F.struct("position", F.coalesce("replacement", "word", F.lit(_DROPPED)).alias("token"))
+        token = F.coalesce("replacement", "word", F.lit(_DROPPED))
+        placed = F.struct("position", token.alias("token"))
         in_order = F.sort_array(F.collect_list(placed))["token"]
         tokens = (
             join_lookup(uses, self._replacements, ["word"])

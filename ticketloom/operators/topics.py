@@ -21,6 +21,7 @@ from ticketloom.functions.mixtures import infer, term_odds
 from ticketloom.functions.vectors import SparseRows, as_lists, largest
 from ticketloom.operators.batch_sums import sum_over_batches
 from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.small_tables import columns_table
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
 
 ITERATIONS = 20
@@ -66,11 +67,12 @@ class TopicModel:
             "term": pa.array(self.terms, pa.string()).take(best.ravel()),
             "weight": weights[topic_ids, best].ravel(),
         }
-        return self._texts.sparkSession.createDataFrame(pa.table(columns))
+        return columns_table(self._texts.sparkSession, columns)
 
     def shares(self) -> DataFrame:
         """(topic_id, share): each topic's portion of the documents' summed mixtures."""
-        parts = self._texts.select("copies", F.posexplode(self._mixture()).alias("topic_id", "part"))
+        each_topic = F.posexplode(self._mixture()).alias("topic_id", "part")
+        parts = self._texts.select("copies", each_topic)
         masses = parts.groupBy("topic_id").agg(F.sum(F.col("copies") * F.col("part")).alias("mass"))
         share = F.col("mass") / F.sum("mass").over(Window.partitionBy(F.lit(0)))
         return masses.select("topic_id", share.alias("share"))

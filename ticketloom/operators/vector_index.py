@@ -73,7 +73,9 @@ def _draw_pivots(rows: DataFrame, crowded: DataFrame, level: int) -> DataFrame:
     wanted = F.least(F.ceil(F.sqrt("count") / 2), F.lit(MAX_PIVOTS))
     members = join_lookup(rows.select("cell", "vector"), crowded, ["cell"], "inner")
     draw = uniform("vector", seed=level)
-    hopefuls = members.withColumn("draw", draw).where(F.col("draw") * F.col("count") < 2 * wanted + 50)
+    # Only rows with a chance of being among the lowest draws are shuffled.
+    is_hopeful = F.col("draw") * F.col("count") < 2 * wanted + 50
+    hopefuls = members.withColumn("draw", draw).where(is_hopeful)
     drawn = top_per_group(hopefuls, ["cell"], ["draw"], MAX_PIVOTS).where(F.col("rank") <= wanted)
     child = F.xxhash64("cell", "rank").alias("child")
     return drawn.select(F.lit(level).alias("level"), "cell", child, "vector").checkpoint()

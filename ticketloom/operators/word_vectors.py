@@ -16,11 +16,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import constant, total
+from ticketloom.functions.expressions import total
 from ticketloom.functions.hashing import SEED, fingerprint, uniform
 from ticketloom.functions.vectors import SparseRows, as_lists, as_matrix
 from ticketloom.operators.joins import fits_broadcast, join_lookup
 from ticketloom.operators.matching import Matcher
+from ticketloom.operators.small_tables import names_table
 from ticketloom.operators.tfidf import term_counts
 
 # Skip-gram settings: values per vector, words of context on each side, fewest uses of a word.
@@ -31,8 +32,9 @@ MIN_OCCURRENCES = 5
 # MLlib holds all trained vectors in every task, so their number needs a bound.
 MAX_TRAINED_WORDS = 250_000
 
-# Tasks train apart and are then averaged. Too few words each blur the vectors; too many take long.
-_MIN_TASK_WORDS = 100_000
+# Tasks train apart and are then averaged, which blurs the vectors if each sees little. So their
+# number grows only with the square root of the text, until a task would take too long.
+_WORDS_FOR_ONE_TASK = 50_000
 _MAX_TASK_WORDS = 20_000_000
 
 
@@ -44,11 +46,11 @@ def learn_word_vectors(
     If there are more than `max_trained_words` of them, the most frequent are trained, and each of
     the others gets the mean vector of the sentences that it occurs in.
     """
-    sentences = sentences.select("tokens").checkpoint()
+    texts = sentences.groupBy("tokens").agg(F.count("*").alias("copies")).checkpoint()
     counts = (
-        sentences.select(F.explode("tokens").alias("word"))
+        texts.select("copies", F.explode("tokens").alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("copies").alias("occurrences"))
         .where(F.col("occurrences") >= MIN_OCCURRENCES)
         .checkpoint()
     )
@@ -60,19 +62,19 @@ def learn_word_vectors(
         frequent = counts.orderBy(F.desc("occurrences")).limit(max_trained_words + 1)
         min_count = frequent.agg(F.min("occurrences")).first()[0] + 1
 
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(math.sqrt(uses / _WORDS_FOR_ONE_TASK), uses / _MAX_TASK_WORDS))
     model = Word2Vec(
         inputCol="tokens",
         vectorSize=size,
         windowSize=WINDOW,
         minCount=min_count,
-        numPartitions=max(min(cores, uses // _MIN_TASK_WORDS), math.ceil(uses / _MAX_TASK_WORDS)),
+        numPartitions=tasks,
         seed=SEED,
-    ).fit(sentences)
+    ).fit(_dealt(texts, tasks))
     vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
     if words > max_trained_words:
         rare = counts.where(F.col("occurrences") < min_count).select("word")
-        vectors = vectors.union(_from_context(rare, sentences, WordVectors(vectors, size)))
+        vectors = vectors.union(_from_context(rare, texts, WordVectors(vectors, size)))
     return counts.join(vectors, "word")
 
 
@@ -107,17 +109,14 @@ class WordVectors:
 
     def synonyms(self, probes: Sequence[str], top: int) -> DataFrame:
         """(probe, rank, in_vocabulary, word, similarity). An unknown probe has one row, rank 0."""
-        listed = F.explode(constant(sorted(set(probes)), "array<string>")).alias("probe")
         known = self._table.where(F.col("word").isin(list(probes))).toDF("probe", "vector")
         matcher = Matcher(top, ["probe"], ties=["word"], apart=("probe", "word"))
-        nearest = matcher.everywhere(known, self._table)
-        all_probes = self._table.sparkSession.range(1, numPartitions=1).select(listed)
-        return all_probes.join(nearest, "probe", "left").select(
-            "probe",
-            F.coalesce("rank", F.lit(0)).alias("rank"),
-            F.col("probe").isin([row.probe for row in known.select("probe").collect()]).alias("in_vocabulary"),
-            "word",
-            "similarity",
+        return (
+            names_table(known.sparkSession, "probe", sorted(set(probes)))
+            .join(known.select("probe", F.lit(True).alias("in_vocabulary")), "probe", "left")
+            .join(matcher.everywhere(known, self._table), "probe", "left")
+            .fillna({"rank": 0, "in_vocabulary": False})
+            .select("probe", "rank", "in_vocabulary", "word", "similarity")
         )
 
     @cached_property
@@ -131,7 +130,8 @@ class WordVectors:
 
     def _embed_by_join(self, tickets: DataFrame) -> DataFrame:
         text_id = fingerprint("tokens").alias("_text_id")
-        texts = tickets.select("tokens").distinct().select("*", text_id, F.size("tokens").alias("length"))
+        length = F.size("tokens").alias("length")
+        texts = tickets.select("tokens").distinct().select("tokens", text_id, length)
         uses = term_counts(texts, "_text_id", "length").withColumnRenamed("term", "word")
         means = (
             join_lookup(uses, self._table, ["word"], "inner")
@@ -157,13 +157,26 @@ def _word_shares(tokens: pa.ListArray, words: pa.Array) -> SparseRows:
     return SparseRows(rows, positions.drop_null().to_numpy(), shares, len(tokens))
 
 
-def _from_context(words: DataFrame, sentences: DataFrame, trained: WordVectors) -> DataFrame:
-    contexts = trained.embed(sentences.groupBy("tokens").count())
-    uses = contexts.select("count", "vector", F.explode("tokens").alias("word"))
+def _dealt(texts: DataFrame, tasks: int) -> DataFrame:
+    """All copies of the texts, dealt evenly over tasks and mixed, the same way for any layout."""
+    hand = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(tasks))))
+    hands = texts.withColumn("hand", hand)
+    task = (F.pmod(F.xxhash64("tokens"), tasks) + F.col("hand")) % tasks
+    return (
+        hands.repartitionById(tasks, task.cast("int"))
+        .withColumn("copy", F.explode(F.sequence("hand", "copies", F.lit(tasks))))
+        .sortWithinPartitions(F.xxhash64("tokens", "copy"))
+        .select("tokens")
+    )
+
+
+def _from_context(words: DataFrame, texts: DataFrame, trained: WordVectors) -> DataFrame:
+    uses = trained.embed(texts).select("copies", "vector", F.explode("tokens").alias("word"))
+    copies = F.col("copies").cast("double")
     sums = (
         join_lookup(uses, words, ["word"], "semi")
         .groupBy("word")
-        .agg(_weighted_sum(F.col("count").cast("double")).alias("sum"), F.sum("count").alias("uses"))
+        .agg(_weighted_sum(copies).alias("sum"), F.sum(copies).alias("uses"))
     )
 
     def coordinate(value: Column, position: Column) -> Column:

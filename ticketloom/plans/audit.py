@@ -37,7 +37,11 @@ def score_tickets(
 
 
 def confusion_matrix(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Show which categories the model takes for which, for every pair of its categories."""
     project = Project(spark, data_dir, workspace)
@@ -47,7 +51,11 @@ def confusion_matrix(
 
 
 def per_class_metrics(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give precision, recall and F1 per category, and flag the weak and the strong ones."""
     confusion = confusion_matrix(spark, data_dir, workspace, model_dir=model_dir)
@@ -55,7 +63,11 @@ def per_class_metrics(
 
 
 def headline_metrics(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give accuracy, macro-F1 and weighted F1, and say whether macro-F1 meets its target."""
     confusion = confusion_matrix(spark, data_dir, workspace, model_dir=model_dir)
@@ -95,7 +107,7 @@ def serve_batch_report(
     sample_size: int | None = None,
     limit: int = 5,
 ) -> DataFrame:
-    """Give the model's accuracy and its most frequent mistakes, on the tickets or another `table`."""
+    """Give the model's accuracy and its commonest mistakes, on the tickets or another `table`."""
     project = Project(spark, data_dir, workspace)
     model = project.served_classifier(model_dir)
     tickets = project.corpus_at(table) if table else project.corpus()

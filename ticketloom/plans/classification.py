@@ -29,7 +29,9 @@ def classifier_split(spark: SparkSession, data_dir: str, workspace: str | None =
     return _examples(Project(spark, data_dir, workspace)).drop("tokens")
 
 
-def majority_baseline(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def majority_baseline(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Score always answering the most frequent category."""
     examples = _examples(Project(spark, data_dir, workspace))
     majority = next(iter(leading_labels(examples, 1)), None)
@@ -59,18 +61,24 @@ def train_category_classifier(
     return ensure_classifier(Project(spark, data_dir, workspace)).table("predictions")
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def baseline_comparison(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Set the trained classifier beside both baselines, on the same tickets and measures."""
     comparison = ensure_classifier(Project(spark, data_dir, workspace)).table("comparison")
     return comparison.drop("weighted_f1")
 
 
-def trained_class_metrics(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def trained_class_metrics(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Give the newly trained classifier's held-out precision, recall and F1 per category."""
     return ensure_classifier(Project(spark, data_dir, workspace)).table("class_metrics")
 
 
-def export_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def export_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Publish the trained classifier as tables, and score the held-out tickets from both forms."""
     project = Project(spark, data_dir, workspace)
     examples, model = _ensure_model(project)
@@ -97,7 +105,8 @@ def ensure_classifier(project: Project) -> Output:
 
 
 def _examples(project: Project) -> DataFrame:
-    return classification_examples(project.corpus()).select("unique_key", "label", "tokens", "split")
+    examples = classification_examples(project.corpus())
+    return examples.select("unique_key", "label", "tokens", "split")
 
 
 def _by_keywords(examples: DataFrame) -> DataFrame:
@@ -134,7 +143,8 @@ def _write_report(examples: DataFrame, model: StoredModel, output: Output) -> No
         for name, table in answers.items()
     ]
     counts = metrics.confusion_counts(reduce(DataFrame.union, stacked), ["model"]).checkpoint()
-    confusion = metrics.complete_confusion(counts.where("model = 'classifier'").drop("model"), labels)
+    own_counts = counts.where(F.col("model") == "classifier").drop("model")
+    confusion = metrics.complete_confusion(own_counts, labels)
     output.write_tables(
         {
             "confusion": confusion,

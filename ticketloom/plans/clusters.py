@@ -22,7 +22,11 @@ from ticketloom.project import Project
 
 
 def assign_clusters(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, centers_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    centers_dir: str | None = None,
 ) -> DataFrame:
     """Put every embedded ticket into the nearest saved cluster, without fitting."""
     project = Project(spark, data_dir, workspace)
@@ -50,7 +54,8 @@ def refine_centers(
         "ticket_vectors", start=[start.ids.tolist(), start.matrix.tolist()], iterations=iterations
     )
     refined = project.workspace.ensure_table("saved_centers", stamp, rows).table("saved_centers")
-    return refined.select("cluster_id", F.posexplode("center").alias("position", "value"), "members")
+    coordinates = F.posexplode("center").alias("position", "value")
+    return refined.select("cluster_id", coordinates, "members")
 
 
 def cluster_top_terms(
@@ -67,28 +72,45 @@ def cluster_top_terms(
 
 
 def cluster_label_crosstab(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, centers_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    centers_dir: str | None = None,
 ) -> DataFrame:
     """Cross the clusters with the official categories, as shares of each cluster."""
     return profiles.label_shares(_label_counts(Project(spark, data_dir, workspace), centers_dir))
 
 
 def cluster_top_labels(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, centers_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    centers_dir: str | None = None,
 ) -> DataFrame:
     """Give each cluster's size and its three leading categories."""
-    return profiles.top_three_labels(_label_counts(Project(spark, data_dir, workspace), centers_dir))
+    counts = _label_counts(Project(spark, data_dir, workspace), centers_dir)
+    return profiles.top_three_labels(counts)
 
 
 def cluster_entropy(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, centers_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    centers_dir: str | None = None,
 ) -> DataFrame:
     """Measure how widely each cluster spreads over the categories, and mark the widest."""
     return profiles.label_entropy(_label_counts(Project(spark, data_dir, workspace), centers_dir))
 
 
 def cluster_silhouette(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, centers_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    centers_dir: str | None = None,
 ) -> DataFrame:
     """Measure exactly, under squared distances, how well the clusters are separated."""
     project = Project(spark, data_dir, workspace)
@@ -107,7 +129,11 @@ def cluster_silhouette(
 
 
 def cluster_silhouette_approx(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, centers_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    centers_dir: str | None = None,
 ) -> DataFrame:
     """Estimate the silhouette under plain distances, for which no exact shortcut exists."""
     project = Project(spark, data_dir, workspace)

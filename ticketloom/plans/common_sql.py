@@ -97,7 +97,8 @@ def buckets(tokens: str) -> str:
         letters = (f"ascii(substr(token, 4 * {number} + {i + 1}, 1)) * {256**i}" for i in range(4))
         return " + ".join(letters)
 
-    step = f"({rotated(f'''xor(state, {scrambled('piece')})''', 13)} * 5 + {0xE6546B64}) % 4294967296"
+    mixed = f"xor(state, {scrambled('piece')})"
+    step = f"({rotated(mixed, 13)} * 5 + {0xE6546B64}) % 4294967296"
     return f"""
 hashes AS (
     SELECT token, xor(third, third // 65536)::BIGINT AS hash

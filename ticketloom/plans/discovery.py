@@ -14,6 +14,7 @@ from ticketloom.operators.kmeans import Centers, refine, starting_centers
 from ticketloom.operators.points import Points
 from ticketloom.operators.ranking import ranked_list
 from ticketloom.operators.silhouette import silhouette_sums
+from ticketloom.operators.small_tables import columns_table
 from ticketloom.operators.word_vectors import WordVectors
 from ticketloom.plans.words import WORD_VECTORS, ensure_word_vectors, sentences
 from ticketloom.project import Project
@@ -26,10 +27,15 @@ CLUSTER_COUNTS = (5, 10, 15, 20, 25, 30)
 
 
 class Sweep:
-    """A stored k-means sweep: the table `sweep` (k, silhouette) and the best k's `saved_centers`."""
+    """A stored k-means sweep: the table `sweep` (k, silhouette) and the best `saved_centers`."""
 
     def __init__(
-        self, project: Project, name: str, stamp: str, points: Callable[[], Points], ks: Sequence[int]
+        self,
+        project: Project,
+        name: str,
+        stamp: str,
+        points: Callable[[], Points],
+        ks: Sequence[int],
     ):
         ks = sorted(set(ks))
 
@@ -40,9 +46,13 @@ class Sweep:
             scores = [float(sums.sum() / rows) for sums in silhouette_sums(data, fits)]
             best = scores.index(max(scores))
             output.facts.update(rows=rows, best_k=ks[best], silhouette=scores[best])
-            sweep = project.spark.createDataFrame(pa.table({"k": pa.array(ks, pa.int32()), "silhouette": scores}))
-            centers = fits[best].centers.to_table(project.spark)
-            output.write_tables({"sweep": sweep.coalesce(1), "saved_centers": centers})
+            sweep = {"k": pa.array(ks, pa.int32()), "silhouette": scores}
+            output.write_tables(
+                {
+                    "sweep": columns_table(project.spark, sweep),
+                    "saved_centers": fits[best].centers.to_table(project.spark),
+                }
+            )
 
         self.output = project.workspace.ensure(name, digest(stamp, ks), build)
 
@@ -135,14 +145,17 @@ def embedding_space_comparison(
     *,
     ks: Sequence[int] = CLUSTER_COUNTS,
 ) -> DataFrame:
-    """Compare how well word vectors and sentence embeddings cluster, by one and the same measure."""
+    """Compare how well word vectors and sentence embeddings cluster, by the same measure."""
     project = Project(spark, data_dir, workspace)
     by_words, by_sentences = concurrently(
-        spark, lambda: _WordSpace(project, ks).sweep.output, lambda: _sentence_sweep(project, ks).output
+        spark,
+        lambda: _WordSpace(project, ks).sweep.output,
+        lambda: _sentence_sweep(project, ks).output,
     )
     words = by_words.table("sweep").toDF("k", "word_silhouette")
     advantage = F.col("sentence_silhouette") - F.col("word_silhouette")
-    return words.join(by_sentences.table("sweep").toDF("k", "sentence_silhouette"), "k").withColumns(
+    both = words.join(by_sentences.table("sweep").toDF("k", "sentence_silhouette"), "k")
+    return both.withColumns(
         {
             "advantage": advantage,
             "advantage_pct": 100 * F.try_divide(advantage, "word_silhouette"),
@@ -196,7 +209,9 @@ def _ensure_sentence_space(project: Project, ks: Sequence[int]) -> tuple[Sweep,
             lambda: project.add_label(project.table("ticket_vectors")),
         )
 
-    stored, sweep = concurrently(project.spark, store_embeddings, lambda: _sentence_sweep(project, ks))
+    stored, sweep = concurrently(
+        project.spark, store_embeddings, lambda: _sentence_sweep(project, ks)
+    )
 
     def build(output: Output) -> None:
         assigned = sweep.assign(stored.table("sentence_vectors"), "embedding")

@@ -35,19 +35,16 @@ def consolidate_export_pages(
     """
     project = Project(spark, data_dir, workspace)
     downloads = project.table("export_pages")
-    chosen = ensure_page_audit(project).table("pages").where(F.col("records") > 0).select(*DOWNLOAD, "records")
+    audit = ensure_page_audit(project).table("pages")
+    chosen = audit.where(F.col("records") > 0).select(*DOWNLOAD, "records")
 
-    def stored(table: str, like: DataFrame) -> DataFrame:
-        return reduce(DataFrame.union, (part.table(table) for part in parts), like.limit(0))
+    earlier = list(project.workspace.versions(RAW_TICKETS, project.stamp()))
+    done = _stacked(earlier, "downloads", like=chosen)
+    portions = _in_portions(chosen.join(done, list(DOWNLOAD), "anti"), pages_per_part)
+    added = [_store_part(project, downloads, pages) for pages in portions]
 
-    parts = [part for part in project.workspace.versions(RAW_TICKETS) if part.stamp == project.stamp()]
-    done = stored("downloads", chosen)
-    is_resumed = bool(parts)
-    for pages in _in_portions(chosen.join(done, list(DOWNLOAD), "anti"), pages_per_part):
-        parts.append(_store_part(project, downloads, pages))
-
-    records = stored("records", page_records(downloads))
-    if is_resumed:
+    records = _stacked(earlier + added, "records", like=page_records(downloads))
+    if earlier:
         superseded = done.join(chosen, list(DOWNLOAD), "anti").checkpoint()
         records = join_lookup(records, superseded, DOWNLOAD, "anti")
     return records.drop("attempt", "checksum")
@@ -72,6 +69,10 @@ def ensure_page_audit(project: Project) -> Output:
     return audit
 
 
+def _stacked(parts: list[Output], table: str, like: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (part.table(table) for part in parts), like.limit(0))
+
+
 def _in_portions(pages: DataFrame, size: int) -> list[DataFrame]:
     """Ranges of about `size` pages each."""
     count = math.ceil(pages.count() / size)

@@ -80,7 +80,9 @@ def district_fingerprints(
     return typical_terms(placed, "district", min_occurrences, limit)
 
 
-def district_profiles(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def district_profiles(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Profile each district by its volume, its leading category and its median time to close."""
     project = Project(spark, data_dir, workspace)
     districts = project.table("districts")
@@ -115,10 +117,11 @@ def ensure_borough_profiles(project: Project, boroughs: Sequence[str] = BOROUGHS
             lambda: typical_terms(tickets, "borough", PROFILE_MIN_OCCURRENCES, PROFILE_TERMS),
         )
         volumes = counts.groupBy("borough").agg(F.sum("count").alias("tickets"))
-        labels = most_frequent(counts.dropna(), "label", PROFILE_LABELS, ["borough"], weight="count")
-        entries = labels.select("*", F.lit(None), F.lit("label")).union(terms.select("*", F.lit("term")))
-        profiles = entries.toDF("borough", "rank", "name", "n", "lift", "kind").join(volumes, "borough")
-        output.write_table("profiles", profiles.select("borough", "kind", "rank", "name", "n", "lift", "tickets"))
+        labels = most_frequent(counts.dropna(), "label", PROFILE_LABELS, ["borough"], "n", "count")
+        entries = _entries(labels, "label").unionByName(
+            _entries(terms.withColumnRenamed("occurrences", "n"), "term"), allowMissingColumns=True
+        )
+        output.write_table("profiles", entries.join(volumes, "borough"))
         _write_profile_documents(dict(sorted(volumes.collect())), output)
 
     stamp = project.stamp(*CORPUS_INPUTS, boroughs=boroughs)
@@ -130,6 +133,11 @@ def _in_boroughs(corpus: DataFrame, boroughs: Sequence[str]) -> DataFrame:
     return named.where(F.col("borough").isNotNull())
 
 
+def _entries(ranked: DataFrame, kind: str) -> DataFrame:
+    named = ranked.withColumnRenamed(kind, "name")
+    return named.select("borough", F.lit(kind).alias("kind"), *named.drop("borough").columns)
+
+
 def _write_profile_documents(volumes: dict[str, int], output: Output) -> None:
     listed = {name: {"tickets": tickets, "top_categories": []} for name, tickets in volumes.items()}
     fingerprints: dict[str, list] = {name: [] for name in volumes}

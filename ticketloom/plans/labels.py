@@ -42,14 +42,18 @@ def label_rank_comparison(
     )
 
 
-def label_merge_summary(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def label_merge_summary(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Count the different categories, null among them, before and after merging spellings."""
     labels = _spellings(Project(spark, data_dir, workspace)).groupBy("label").count()
     counts = labels.agg(total("count").alias("raw_labels"), F.count("*").alias("canonical_labels"))
     return counts.withColumn("collapsed", F.col("raw_labels") - F.col("canonical_labels"))
 
 
-def label_spelling_audit(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def label_spelling_audit(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """List every spelling with its label and its use per source, to show what the map lacks."""
     project = Project(spark, data_dir, workspace)
 

@@ -28,7 +28,9 @@ PREPROCESSED_COLUMNS = (
 )
 
 
-def preprocess_tickets(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def preprocess_tickets(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Give every ticket its canonical label and its tokens, and store them for all later jobs."""
     return ensure_preprocessed(Project(spark, data_dir, workspace)).table(PREPROCESSED)
 
@@ -70,18 +72,22 @@ def missing_base_forms(
 
 
 def ensure_preprocessed(project: Project) -> Output:
-    """The stored preprocessed table with its `summary`."""
+    """The stored preprocessed table. Its summary is an output of its own, written afterwards."""
 
-    def build(output: Output) -> None:
+    def rows() -> DataFrame:
         corpus = project.add_tokens(project.add_label(ensure_tickets(project).table(TICKETS)))
-        corpus = corpus.withColumnRenamed("label", "label_canonical").select(*PREPROCESSED_COLUMNS)
-        summary = output.write_table(PREPROCESSED, corpus).agg(
+        return corpus.withColumnRenamed("label", "label_canonical").select(*PREPROCESSED_COLUMNS)
+
+    stored = project.workspace.ensure_table(PREPROCESSED, project.stamp(*CORPUS_INPUTS), rows)
+
+    def summarise(output: Output) -> None:
+        summary = stored.table(PREPROCESSED).agg(
             F.count("*").alias("rows"),
             F.count_if(F.size("tokens") == 0).alias("rows_without_tokens"),
             F.count_distinct("label_canonical").alias("distinct_labels"),
             F.avg(F.size("tokens")).alias("mean_tokens"),
         )
-        output.facts.update(summary.first().asDict())
-        output.write_json("summary", output.facts)
+        output.write_json("summary", summary.first().asDict())
 
-    return project.workspace.ensure(PREPROCESSED, project.stamp(*CORPUS_INPUTS), build)
+    project.workspace.ensure("preprocess_report", stored.stamp, summarise)
+    return stored

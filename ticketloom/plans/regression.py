@@ -75,7 +75,8 @@ class ResolutionModels:
 
     @cached_property
     def _training_data(self) -> RegressionData:
-        return RegressionData(train_side(self.examples), "log_resolution_hours", MODEL_CATEGORIES["v2"])
+        train = train_side(self.examples)
+        return RegressionData(train, "log_resolution_hours", MODEL_CATEGORIES["v2"])
 
     def _table(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         return self._project.workspace.ensure_table(name, self._stamp, rows).table(name)
@@ -93,26 +94,34 @@ def train_resolution_regressor(
     return ensure_regressor(Project(spark, data_dir, workspace)).table("predictions")
 
 
-def regression_comparison(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def regression_comparison(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Compare both models with the median baseline, and say whether they gain ten percent on it."""
     return ensure_regressor(Project(spark, data_dir, workspace)).table("comparison")
 
 
-def error_by_category(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def error_by_category(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Show in which categories the model beats the median, and in which it does worse."""
     return ensure_regressor(Project(spark, data_dir, workspace)).table("errors_by_label")
 
 
 def regress_on_predicted_category(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict hours from the classifier's category, as in service, and from the true one."""
     project = Project(spark, data_dir, workspace)
     stored = ResolutionModels(project)
     model = stored.model("v2").pipeline
     classified = project.served_classifier(model_dir).predict(held_out(stored.examples))
-    informed = _with_hours(model, classified, "hours_from_label").withColumnRenamed("label", "filed")
-    guessing = informed.withColumn("label", F.col("predicted_category"))
+    informed = _with_hours(model, classified, "hours_from_label")
+    guessing = informed.withColumns({"filed": F.col("label"), "label": F.col("predicted_category")})
     return _with_hours(model, guessing, "hours_from_prediction").select(
         "unique_key",
         F.col("filed").alias("label"),
@@ -138,7 +147,9 @@ def export_regressor(spark: SparkSession, data_dir: str, workspace: str | None =
     )
 
 
-def regress_raw_hours(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def regress_raw_hours(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Predict the hours themselves for tickets of every category. Errors go to a JSON summary."""
     project = Project(spark, data_dir, workspace)
     examples = timed_examples(project.corpus(labels=False), MAX_PLAUSIBLE_HOURS)
@@ -158,7 +169,8 @@ def regress_raw_hours(spark: SparkSession, data_dir: str, workspace: str | None
         output.facts.update(errors.first().asDict())
         output.write_json("summary", output.facts)
 
-    return project.workspace.ensure("raw_hours_report", digest(model.path), build).table("predictions")
+    report = project.workspace.ensure("raw_hours_report", digest(model.path), build)
+    return report.table("predictions")
 
 
 def ensure_regressor(project: Project) -> Output:
@@ -184,9 +196,10 @@ def ensure_regressor(project: Project) -> Output:
         scores = {row.model: row.asDict() for row in comparison}
         output.write_json("summary", {**output.facts, "models": scores})
 
+    stamp = digest(v1.path, v2.path)
     report, _ = concurrently(
         project.spark,
-        lambda: project.workspace.ensure("regressor_report", digest(v1.path, v2.path), write_report),
+        lambda: project.workspace.ensure("regressor_report", stamp, write_report),
         lambda: stored.export(v2),
     )
     return report
@@ -194,7 +207,9 @@ def ensure_regressor(project: Project) -> Output:
 
 def _examples(project: Project) -> DataFrame:
     examples = regression_examples(project.corpus(), leading_labels(project.corpus(tokens=False)))
-    return examples.select(*_TICKET, "log_resolution_hours", *NUMBERS, "split", "tokens", *CATEGORIES)
+    return examples.select(
+        *_TICKET, "log_resolution_hours", *NUMBERS, "split", "tokens", *CATEGORIES
+    )
 
 
 def _with_hours(model: PipelineModel, tickets: DataFrame, name: str) -> DataFrame:

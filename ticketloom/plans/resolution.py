@@ -32,7 +32,9 @@ def resolution_hours(
     )
 
 
-def category_median_hours(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def category_median_hours(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Give each category's exact median time to close, and its speed bracket."""
     tickets = resolved(Project(spark, data_dir, workspace).corpus(tokens=False))
     hours = F.col("median_hours")
@@ -48,7 +50,7 @@ def category_median_hours(spark: SparkSession, data_dir: str, workspace: str | N
 def category_median_approx(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, accuracy: int = 1_000
 ) -> DataFrame:
-    """Estimate the medians per category and overall in one pass, to a rank error of 1/`accuracy`."""
+    """Estimate the medians per category and overall in one pass, to 1/`accuracy` in rank."""
     tickets = resolved(Project(spark, data_dir, workspace).corpus(tokens=False))
     medians = tickets.where(F.col("label").isNotNull()).rollup("label").agg(
         F.count("*").alias("rows_used"),
@@ -59,7 +61,9 @@ def category_median_approx(
     return medians.where(F.col("label").isNotNull()).withColumn("overall_median_hours", overall)
 
 
-def median_baseline_error(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def median_baseline_error(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Score predicting each raw category's median hours, or the overall median if it has none."""
     examples = timed_examples(Project(spark, data_dir, workspace).tickets(), MAX_PLAUSIBLE_HOURS)
     medians = median_hours(train_side(examples), "problem", overall=True).checkpoint()

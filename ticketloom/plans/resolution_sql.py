@@ -20,7 +20,9 @@ label_medians AS (
 RESOLUTION_HOURS = query(_RESOLVED, " SELECT * FROM resolved")
 
 CATEGORY_MEDIAN_HOURS = query(
-    LABELLED, LABEL_MEDIANS, f" SELECT *, {SPEED.format('median_hours')} AS speed FROM label_medians"
+    LABELLED,
+    LABEL_MEDIANS,
+    f" SELECT *, {SPEED.format('median_hours')} AS speed FROM label_medians",
 )
 
 MEDIAN_BASELINE_ERROR = query(

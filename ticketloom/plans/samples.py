@@ -51,7 +51,7 @@ def encoder_sample(
     *,
     max_rows: int = ENCODER_SAMPLE_ROWS,
 ) -> DataFrame:
-    """Pick texts for the sentence encoder: a tenth of each leading category, or `max_rows` in all."""
+    """Pick texts to encode: a tenth of each leading category, or `max_rows` in all."""
     tickets = Project(spark, data_dir, workspace).corpus(tokens=False)
     pool = keep_leading_labels(tickets.where(F.length("problem_detail") >= MIN_TEXT_LENGTH))
     pool = pool.select("unique_key", "label", "problem_detail")

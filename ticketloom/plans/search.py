@@ -52,7 +52,8 @@ def encode_ticket_texts(
         output.write_table("texts", encoded.union(earlier.table("texts")) if earlier else encoded)
 
     encoded = project.workspace.ensure(name, digest(stored.path), build).table("texts")
-    return join_lookup(sample, encoded, ["problem_detail"]).withColumn("encoder", F.lit(encoder.name))
+    embedded = join_lookup(sample, encoded, ["problem_detail"])
+    return embedded.withColumn("encoder", F.lit(encoder.name))
 
 
 def probe_retrieval(
@@ -67,7 +68,9 @@ def probe_retrieval(
     )
 
 
-def probe_retrieval_approx(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def probe_retrieval_approx(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Find three tickets close in meaning to each search phrase, through the stored index."""
     project = Project(spark, data_dir, workspace)
     return ensure_ticket_index(project).search(project.table("probe_phrases"))

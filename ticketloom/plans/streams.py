@@ -1,17 +1,11 @@
 """Jobs that follow the ticket feed.
 
-Given a `folder`, a job watches it for CSV files, one file per batch, and either stops after the
-waiting files or keeps looking at every `interval`. Without one, it replays the table ticket_feed.
-Run again on the same workspace, it goes on from its checkpoint.
+Each watches a folder of CSV files or replays the table ticket_feed, as its `watch` says. Run again
+on the same workspace, it goes on from its checkpoint.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,111 +14,24 @@ from ticketloom.operators.scoring import UNCLASSIFIED
 from ticketloom.operators.spatial import DistrictMap
 from ticketloom.operators.spikes import SpikeRule
 from ticketloom.project import TEXT_INPUTS, Project
-from ticketloom.sources.feed import feed_schema, read_feed, watch_feed, write_feed
-from ticketloom.sources.files import digest
-from ticketloom.sources.workspace import Output
-from ticketloom.streaming import sinks
+from ticketloom.streaming.feed_job import FeedJob, Watch
 from ticketloom.streaming.monitors import LivePulse, daily_agreement, district_volume
 from ticketloom.streaming.spikes import LiveSpikes
 
-# A replay of more files than this takes several per batch, so that a backlog uses the whole cluster.
-_MAX_REPLAY_BATCHES = 4
-
-_SCORING_INPUTS = ("lexicon", "served_model", "served_idf")
-
-
-@dataclass(frozen=True)
-class Watch:
-    """Which folder to watch, how often, and how many of its files to take per batch."""
-
-    folder: str | None = None
-    interval: str | None = None
-    files_per_batch: int | None = None
-
-
-class FeedJob:
-    """A named stream over the feed, with its checkpoint and its output in the workspace.
-
-    On a watched folder, the job carries on across new models and lookup tables, and starts afresh
-    only for other `settings`. A replay also starts afresh when one of its `inputs` has changed.
-    """
-
-    def __init__(
-        self,
-        project: Project,
-        name: str,
-        watch: Watch,
-        inputs: Sequence[str],
-        *,
-        labelled: bool = True,
-        settings: object = None,
-    ):
-        self._project, self._name, self._interval = project, name, watch.interval
-        self._schema = feed_schema(labelled)
-        if watch.folder:
-            self._folder, self._replayed_rows, files = watch.folder, None, 1
-            self._stamp = digest(self._folder, settings)
-        else:
-            replay = self._ensure_replay("feed_files" if labelled else "unlabelled_feed_files")
-            self._folder, self._replayed_rows = f"{replay.path}/feed", replay.facts["rows"]
-            files = max(1, math.ceil(replay.facts["files"] / _MAX_REPLAY_BATCHES))
-            self._stamp = project.stamp(*inputs, folder=self._folder, settings=settings)
-        self.own_name = f"streams/{name}/{self._stamp}"
-        self.feed = watch_feed(project.spark, self._folder, self._schema, watch.files_per_batch or files)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Append one row per ticket to a table. Returns it, checked against the rows that came in."""
-        path = self._path("output.parquet")
-        rows_before = self._rows_in()
-        sinks.start(sinks.append_to_table(rows, path), self._path("checkpoint"), self._interval).awaitTermination()
-        table = self._project.spark.read.schema(rows.schema).parquet(path)
-        rows_out = table.count()
-        # In a watched folder, files may arrive during the run or be archived after an earlier one.
-        if rows_out < rows_before or (self._replayed_rows is not None and rows_out > rows_before):
-            raise RuntimeError(f"{self._name} was given {rows_before} rows but stored {rows_out}.")
-        return table
-
-    def maintain(self, rows: DataFrame, view: sinks.RunningView, *, stateful: bool = False) -> DataFrame:
-        """Publish the view after every batch. Returns its table as of the last one."""
-        workspace = self._project.workspace
-        writer = sinks.keep_current(rows, view, workspace, self._name, self._stamp)
-        with sinks.few_state_partitions(workspace.spark) if stateful else nullcontext():
-            query = sinks.start(writer, self._path("checkpoint"), self._interval)
-        query.awaitTermination()
-        versions = workspace.versions(self._name)
-        return next(output for output in versions if output.stamp == self._stamp).table(view.TABLE)
-
-    def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a streaming aggregate current in a table, and return that."""
-        return self.maintain(aggregate, sinks.CurrentRows(aggregate.schema, keys), stateful=True)
-
-    def _path(self, name: str) -> str:
-        return f"{self._project.workspace.root}/{self.own_name}/{name}"
-
-    def _rows_in(self) -> int:
-        if self._replayed_rows is not None:
-            return self._replayed_rows
-        return read_feed(self._project.spark, self._folder, self._schema).count()
-
-    def _ensure_replay(self, name: str) -> Output:
-        project = self._project
-
-        def build(output: Output) -> None:
-            folder = f"{output.path}/feed"
-            rows = write_feed(project.table("ticket_feed").select(self._schema.names), folder)
-            files = sum(name.endswith(".csv") for name in project.files.children(folder))
-            output.facts.update(rows=rows, files=files)
-
-        return project.workspace.ensure(name, project.stamp("ticket_feed"), build)
-
 
 def stream_classify_tickets(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, watch: Watch = Watch()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    watch: Watch = Watch(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Classify arriving tickets with the model in service, and store each exactly once."""
     project = Project(spark, data_dir, workspace)
-    model = project.served_classifier()
-    job = FeedJob(project, "classified_tickets", watch, _SCORING_INPUTS)
+    model = project.served_classifier(model_dir)
+    inputs = project.stamp("lexicon", model=model.fingerprint)
+    job = FeedJob(project, "classified_tickets", watch, inputs)
     classified = model.predict(project.add_tokens(job.feed)).select(
         "unique_key",
         F.col("problem_detail").alias("original_text"),
@@ -137,12 +44,18 @@ def stream_classify_tickets(
 
 
 def stream_class_probabilities(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, watch: Watch = Watch()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    watch: Watch = Watch(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Store tickets that arrive without a category, with the probability of every category."""
     project = Project(spark, data_dir, workspace)
-    model = project.served_classifier()
-    job = FeedJob(project, "class_probabilities", watch, _SCORING_INPUTS, labelled=False)
+    model = project.served_classifier(model_dir)
+    inputs = project.stamp("lexicon", model=model.fingerprint)
+    job = FeedJob(project, "class_probabilities", watch, inputs, labelled=False)
     return job.append(
         model.distribution(project.add_tokens(job.feed)).select(
             "unique_key",
@@ -164,37 +77,51 @@ def stream_live_pulse(
     workspace: str | None = None,
     *,
     watch: Watch = Watch(),
+    model_dir: str | None = None,
     size: int = PULSE_SIZE,
 ) -> DataFrame:
     """Keep the model's agreement on the newest tickets up to date."""
     project = Project(spark, data_dir, workspace)
-    model = project.served_classifier()
+    model = project.served_classifier(model_dir)
 
     def classify(tickets: DataFrame) -> DataFrame:
         return model.predict(project.add_tokens(project.add_label(tickets)), UNCLASSIFIED)
 
-    job = FeedJob(project, "live_pulse", watch, [*_SCORING_INPUTS, "label_map"], settings=size)
+    inputs = project.stamp("lexicon", "label_map", model=model.fingerprint)
+    job = FeedJob(project, "live_pulse", watch, inputs, settings=size)
     return job.maintain(job.feed, LivePulse(classify, size))
 
 
 def stream_daily_agreement(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, watch: Watch = Watch()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    watch: Watch = Watch(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Track volume, agreement and confidence per day and predicted category."""
     project = Project(spark, data_dir, workspace)
-    model = project.served_classifier()
-    job = FeedJob(project, "daily_agreement", watch, [*_SCORING_INPUTS, "label_map"])
+    model = project.served_classifier(model_dir)
+    inputs = project.stamp("lexicon", "label_map", model=model.fingerprint)
+    job = FeedJob(project, "daily_agreement", watch, inputs)
     classified = model.predict(project.add_tokens(project.add_label(job.feed)), UNCLASSIFIED)
     return job.upsert(daily_agreement(classified), ["day", "predicted_category"])
 
 
 def stream_district_volume(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, watch: Watch = Watch()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    watch: Watch = Watch(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Keep live counts of tickets per district and predicted category."""
     project = Project(spark, data_dir, workspace)
-    model = project.served_classifier()
-    job = FeedJob(project, "district_volume", watch, [*_SCORING_INPUTS, "districts"])
+    model = project.served_classifier(model_dir)
+    inputs = project.stamp("lexicon", "districts", model=model.fingerprint)
+    job = FeedJob(project, "district_volume", watch, inputs)
     classified = model.predict(project.add_tokens(job.feed), UNCLASSIFIED)
     placed = DistrictMap(project.table("districts")).place(classified)
     return job.upsert(district_volume(placed), ["district", "predicted_category"])
@@ -210,6 +137,6 @@ def stream_term_spikes(
 ) -> DataFrame:
     """Keep the spiking terms current as tickets arrive on top of the stored history."""
     project = Project(spark, data_dir, workspace)
-    job = FeedJob(project, "live_spikes", watch, TEXT_INPUTS, settings=repr(rule))
-    view = LiveSpikes(project.corpus(labels=False), rule, f"{job.own_name}/log")
+    job = FeedJob(project, "live_spikes", watch, project.stamp(*TEXT_INPUTS), settings=repr(rule))
+    view = LiveSpikes(project.corpus(labels=False), rule, f"{job.home}/log")
     return job.maintain(project.add_tokens(job.feed), view)

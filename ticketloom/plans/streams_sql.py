@@ -55,6 +55,9 @@ DISTRICT_VOLUME = query(
 FINAL_SPIKES = query(
     CORPUS,
     FEED,
-    spikes("(SELECT created_date, tokens FROM corpus UNION ALL SELECT created_date, tokens FROM feed)"),
+    """
+everything AS (
+    SELECT created_date, tokens FROM corpus UNION ALL SELECT created_date, tokens FROM feed)""",
+    spikes("everything"),
     " SELECT * EXCLUDE (area) FROM spikes",
 )

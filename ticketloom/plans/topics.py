@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketloom.operators.ranking import ranked_list
 from ticketloom.operators.sampling import sample_exactly
@@ -62,13 +61,14 @@ def model_topics(
         described = model.top_terms(top_terms).join(model.shares(), "topic_id")
         stored = output.write_table("topic_terms", described.coalesce(1))
 
-        listed = stored.groupBy("topic_id", "share").agg(ranked_list("term").alias("terms")).collect()
-        listed.sort(key=lambda topic: (-topic.share, topic.topic_id))
+        by_topic = stored.groupBy("topic_id", "share").agg(ranked_list("term").alias("terms"))
+        listed = sorted(by_topic.collect(), key=lambda topic: (-topic.share, topic.topic_id))
         output.facts.update(documents=documents.count(), terms=len(model.terms))
         summary = {**output.facts, "settings": settings, "topics": [row.asDict() for row in listed]}
         output.write_json("summary", summary)
 
-    stamp = project.stamp(*TEXT_INPUTS, table=table and project.files.fingerprint(table), **settings)
+    source = project.files.fingerprint(table) if table else project.stamp(*TEXT_INPUTS)
+    stamp = project.stamp(source=source, **settings)
     return project.workspace.ensure("topics", stamp, build).table("topic_terms")
 
 

@@ -13,7 +13,11 @@ from ticketloom.project import BOROUGHS, Project
 
 
 def term_spikes(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, rule: SpikeRule = SpikeRule()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    rule: SpikeRule = SpikeRule(),
 ) -> DataFrame:
     """Flag spiking terms, measured against the periods in which each term occurs at all."""
     project = Project(spark, data_dir, workspace)
@@ -21,7 +25,11 @@ def term_spikes(
 
 
 def term_spikes_zero_filled(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, *, rule: SpikeRule = SpikeRule()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    rule: SpikeRule = SpikeRule(),
 ) -> DataFrame:
     """Flag spiking terms with silent periods counted as zero, so that brand-new terms show too."""
     project = Project(spark, data_dir, workspace)
@@ -39,6 +47,7 @@ def borough_term_spikes(
 ) -> DataFrame:
     """Flag the terms that spike within a borough, which city-wide counts can hide."""
     project = Project(spark, data_dir, workspace)
-    tickets = project.corpus(labels=False).withColumn("borough", once(known_name("borough", boroughs)))
+    tickets = project.corpus(labels=False)
+    tickets = tickets.withColumn("borough", once(known_name("borough", boroughs)))
     span = time_span(project.tickets())
     return find_spikes(tickets.dropna(subset="borough"), span, rule, ["borough"], zero_fill=True)

@@ -45,7 +45,9 @@ def serve_text_report(
     answers = model.rank(_requests(project, text, table), 3).select("unique_key", *guesses)
 
     history = resolved(project.corpus(tokens=False).where(F.col("label").isin(model.labels)))
-    medians = median_hours(history, "label").select(F.col("label").alias("label_1"), "rows_used", "median_hours")
+    medians = median_hours(history, "label").select(
+        F.col("label").alias("label_1"), "rows_used", "median_hours"
+    )
     timed = join_lookup(answers, medians.checkpoint(), ["label_1"]).fillna(0, ["rows_used"])
     return timed.withColumn("median_days", F.col("median_hours") / HOURS_PER_DAY)
 
@@ -77,10 +79,14 @@ def triage_requests(
         F.get(ranking, 1).label.alias("runner_up"),
     )
     hours = F.when(F.col("predicted_category").isNotNull(), F.col("expected_hours"))
-    timed = with_typical_hours(
-        answers, medians.withColumnRenamed("label", "predicted_category"), "predicted_category", "expected_hours"
-    ).withColumns(
-        {"expected_hours": hours, "expected_days": hours / HOURS_PER_DAY, "speed": speed_bracket(hours)}
+    medians = medians.withColumnRenamed("label", "predicted_category")
+    timed = with_typical_hours(answers, medians, "predicted_category", "expected_hours")
+    timed = timed.withColumns(
+        {
+            "expected_hours": hours,
+            "expected_days": hours / HOURS_PER_DAY,
+            "speed": speed_bracket(hours),
+        }
     )
 
     kind, rank = F.col("kind"), F.col("rank")
@@ -100,9 +106,10 @@ def live_pulse(
     model_dir: str | None = None,
     size: int = PULSE_SIZE,
 ) -> DataFrame:
-    """Classify the newest tickets of the feed, and say how often the model agrees with the filing."""
+    """Classify the newest tickets, and say how often the model agrees with how they were filed."""
     project = Project(spark, data_dir, workspace)
-    newest = project.add_tokens(project.add_label(newest_tickets(project.table("ticket_feed"), size)))
+    newest = newest_tickets(project.table("ticket_feed"), size)
+    newest = project.add_tokens(project.add_label(newest))
     all_shown = Window.partitionBy(F.lit(0))
     return project.served_classifier(model_dir).predict(newest, UNCLASSIFIED).select(
         "rank",

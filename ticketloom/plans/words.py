@@ -23,7 +23,9 @@ def word_vectors(spark: SparkSession, data_dir: str, workspace: str | None = Non
     return ensure_word_vectors(Project(spark, data_dir, workspace)).table(WORD_VECTORS)
 
 
-def ticket_word_vectors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def ticket_word_vectors(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Give each ticket of two tokens or more the mean of its word vectors."""
     project = Project(spark, data_dir, workspace)
     vectors = WordVectors(ensure_word_vectors(project).table(WORD_VECTORS))

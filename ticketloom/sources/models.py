@@ -12,7 +12,9 @@ from ticketloom.sources.workspace import Output, Workspace
 class StoredModel:
     """A pipeline that is fitted and saved, unless a complete one with this stamp is there."""
 
-    def __init__(self, workspace: Workspace, name: str, stamp: str, fit: Callable[[], PipelineModel]):
+    def __init__(
+        self, workspace: Workspace, name: str, stamp: str, fit: Callable[[], PipelineModel]
+    ):
         self._pipeline: PipelineModel | None = None
 
         def build(output: Output) -> None:

@@ -127,11 +127,12 @@ class Workspace:
         """The newest complete version of an output, if there is one."""
         return next(self.versions(name), None)
 
-    def versions(self, name: str) -> Iterator[Output]:
-        """The versions whose files are all still as they were published, newest first."""
+    def versions(self, name: str, stamp: str | None = None) -> Iterator[Output]:
+        """The versions, of any or one stamp, whose files are still as published. Newest first."""
         for _, path in sorted(self._folders(name), reverse=True):
             manifest = self._manifest(path)
-            if manifest and manifest["content"] == self._content(path):
+            is_wanted = manifest is not None and stamp in (None, manifest["stamp"])
+            if is_wanted and manifest["content"] == self._content(path):
                 yield Output(self, path, manifest["stamp"], manifest["schemas"], manifest["facts"])
 
     def discard(self, output: Output) -> None:

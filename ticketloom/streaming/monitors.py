@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.pulse import PULSE_COLUMNS, PULSE_SIZE, agreeing, newest_tickets
+from ticketloom.operators.small_tables import empty_table
 from ticketloom.sources.feed import feed_schema
 from ticketloom.sources.workspace import Output
-from ticketloom.streaming.sinks import no_rows
 
 NO_DISTRICT = "none"
 
@@ -50,16 +50,18 @@ class LivePulse:
 
     def begin(self, output: Output) -> None:
         """Start with no tickets."""
-        self._publish(no_rows(output.workspace.spark, feed_schema()), 0, output)
+        self._publish(empty_table(output.workspace.spark, feed_schema()), 0, output)
 
     def advance(self, previous: Output, batch: DataFrame, output: Output) -> None:
         """Let the batch compete with the newest tickets so far."""
-        contenders = previous.table("newest").select(*PULSE_COLUMNS).union(batch.select(*PULSE_COLUMNS))
+        so_far = previous.table("newest").select(*PULSE_COLUMNS)
+        contenders = so_far.union(batch.select(*PULSE_COLUMNS))
         self._publish(contenders, previous.facts["rows_seen"] + batch.count(), output)
 
     def _publish(self, contenders: DataFrame, rows_seen: int, output: Output) -> None:
         output.facts["rows_seen"] = rows_seen
-        newest = output.write_table("newest", self._classify(newest_tickets(contenders, self._size)))
+        classified = self._classify(newest_tickets(contenders, self._size))
+        newest = output.write_table("newest", classified)
         pulse = newest.agg(
             F.lit(rows_seen).cast("long").alias("rows_seen"),
             F.count("*").alias("newest_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticketloom.operators.ranking import top_per_group
+from ticketloom.operators.small_tables import empty_table
 from ticketloom.sources.workspace import Output, Workspace
 
 # The counts that these streams keep have few keys and are summed before the shuffle, so their
@@ -43,7 +44,7 @@ class CurrentRows:
 
     def begin(self, output: Output) -> None:
         """Start with no rows."""
-        output.write_table(self.TABLE, no_rows(output.workspace.spark, self._schema))
+        output.write_table(self.TABLE, empty_table(output.workspace.spark, self._schema))
 
     def advance(self, previous: Output, batch: DataFrame, output: Output) -> None:
         """Keep the newer row for each key."""
@@ -53,11 +54,6 @@ class CurrentRows:
         output.write_table(self.TABLE, newest.select(self._schema.names))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-
-
 def append_to_table(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table, whose own log keeps a repeated batch from showing twice."""
     return rows.writeStream.outputMode("append").format("parquet").option("path", path)
@@ -73,7 +69,7 @@ def keep_current(
     """
 
     def version_after(batch_id: int) -> Output | None:
-        versions = (output for output in workspace.versions(name) if output.stamp == stamp)
+        versions = workspace.versions(name, stamp)
         return next((output for output in versions if output.facts["batch"] == batch_id), None)
 
     def begin(output: Output) -> None:

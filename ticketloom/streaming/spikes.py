@@ -49,7 +49,7 @@ class LiveSpikes:
         self._publish([previous.table("counts"), entry, *expired], output)
 
     def _log(self, name: str, tickets: DataFrame, output: Output) -> DataFrame:
-        """Count tickets into the log, and note where the window starts and which entries reach it."""
+        """Count tickets into the log; note where the window starts and which entries reach it."""
         if span := time_span(tickets):
             starts = [span[1] - self._rule.window, output.facts["since"]]
             since = max(start for start in starts if start is not None)
@@ -87,7 +87,8 @@ class LiveSpikes:
 
 
 def _summed(parts: list[DataFrame]) -> DataFrame:
-    rows = reduce(DataFrame.union, (part.select("term", "period", "uses", "recent") for part in parts))
+    columns = ["term", "period", "uses", "recent"]
+    rows = reduce(DataFrame.union, (part.select(columns) for part in parts))
     return rows.groupBy("term", "period").agg(
         F.sum("uses").alias("uses"), F.sum("recent").alias("recent")
     )
