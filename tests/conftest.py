@@ -11,7 +11,13 @@ from pyspark.sql import SparkSession
 from tests.support import data_folder, make_data, read
 from ticketloom.session import create_session
 
-GROWING_TABLES = ("tickets_current", "tickets_historic", "ticket_feed", "ticket_vectors")
+# The tables of tickets, each with the columns that it always fills.
+GROWING_TABLES = {
+    "tickets_current": ["unique_key"],
+    "tickets_historic": ["unique_key"],
+    "ticket_feed": [],
+    "ticket_vectors": ["unique_key", "problem_detail", "embedding"],
+}
 
 
 @pytest.fixture(scope="session")
@@ -42,14 +48,13 @@ def medium_data() -> str:
 def odd_data(tmp_path_factory: pytest.TempPathFactory, medium_data: str) -> str:
     """Tables with scattered nulls and shared keys, in which a third of the rows are one row."""
     chance, tables = random.Random(7), {}
-    for name in GROWING_TABLES:
+    for name, filled in GROWING_TABLES.items():
         rows = read(medium_data, name).to_pylist()[::2]
-        required = {"ticket_feed": (), "ticket_vectors": ("unique_key", "problem_detail", "embedding")}
         for row in rows:
             if chance.random() < 0.05:
                 row["unique_key"] = chance.choice(rows[:5])["unique_key"]
             for column in row:
-                if column not in required.get(name, ["unique_key"]) and chance.random() < 0.03:
+                if column not in filled and chance.random() < 0.03:
                     row[column] = None
         hot = next(row for row in rows[10:] if None not in row.values())
         tables[name] = rows + [hot] * (len(rows) // 2)

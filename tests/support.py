@@ -31,7 +31,7 @@ def read(folder: Path | str, table: str) -> pa.Table:
     return pq.read_table(f"{folder}/{table}.parquet")
 
 
-def make_data(folder: Path, **tables: list[dict] | pa.Table) -> str:
+def make_data(folder: Path, **tables: list[dict]) -> str:
     """A data folder like the smallest one, with the given tables in place of its own."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
@@ -40,8 +40,7 @@ def make_data(folder: Path, **tables: list[dict] | pa.Table) -> str:
         if rows is None:
             shutil.copyfile(source, target)
         else:
-            is_table = isinstance(rows, pa.Table)
-            pq.write_table(rows if is_table else pa.Table.from_pylist(rows, pq.read_schema(source)), target)
+            pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(source)), target)
     return str(folder)
 
 
@@ -66,7 +65,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         (f.name, _kind(f.type)) for f in expected.schema
     ]
     assert len(actual) == len(expected)
-    for got, wanted in zip(*(sorted(rows_of(table), key=_sort_key) for table in (actual, expected))):
+    in_order = [sorted(rows_of(table), key=_sort_key) for table in (actual, expected)]
+    for got, wanted in zip(*in_order):
         assert _close(got, wanted), f"{got} != {wanted}"
 
 

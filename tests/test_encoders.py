@@ -1,0 +1,94 @@
+"""Encoding texts. The sentence model here is a toy that is made up for the tests."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, rows_of, versions
+from ticketloom.operators.encoders import SentenceEncoder, TrigramEncoder
+from ticketloom.plans.samples import encoder_sample
+from ticketloom.plans.search import encode_ticket_texts
+
+VOCABULARY = {"?": 0, "leak": 1, "roof": 2}
+
+
+def message(*fields):
+    """Protocol buffer bytes of (field number, integer or bytes) pairs."""
+
+    def varint(number):
+        rest, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(rest) if rest else bytes([low])
+
+    return b"".join(
+        varint(8 * number) + varint(value)
+        if isinstance(value, int)
+        else varint(8 * number + 2) + varint(len(value)) + value
+        for number, value in fields
+    )
+
+
+def one_hot_model():
+    """An ONNX graph that looks up each token in a 3 x 3 identity matrix."""
+
+    def port(name, element_type, rank):
+        shape = message(*[(1, b"")] * rank)
+        return message((1, name), (2, message((1, message((1, element_type), (2, shape))))))
+
+    table = message((1, 3), (1, 3), (2, 1), (8, b"table"), (9, np.eye(3, dtype="<f4").tobytes()))
+    node = message((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
+    ports = [(11, port(b"input_ids", 7, 2)), (12, port(b"states", 1, 3))]
+    graph = message((1, node), (2, b"toy"), (5, table), *ports)
+    return message((1, 8), (8, message((2, 13))), (7, graph))
+
+
+@pytest.fixture
+def model_files():
+    pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(VOCABULARY, unk_token="?"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    return {"model.onnx": one_hot_model(), "tokenizer.json": tokenizer.to_str().encode()}
+
+
+def encode(spark, encoder, *texts):
+    rows = spark.createDataFrame([(text,) for text in texts], "problem_detail string")
+    return np.array([row.embedding for row in encoder.encode(rows.coalesce(1)).collect()])
+
+
+def test_sentence_model_pools_over_the_whole_text_without_padding(spark, model_files):
+    encoder = SentenceEncoder(*model_files.values(), window=4)
+    vectors = encode(spark, encoder, "leak", "leak " * 300 + "roof " * 400, "roof odd roof odd")
+    assert vectors == pytest.approx(np.array([[0, 1, 0], [0, 0.6, 0.8], [0.5**0.5, 0, 0.5**0.5]]))
+
+
+def test_trigram_vectors_follow_spelling(spark):
+    texts = ["Roof leak", "roof leaks", "🐭 mice", ""]
+    leak, leaks, other, blank = encode(spark, TrigramEncoder(), *texts)
+    assert leak @ leaks > 0.8 > 0.3 > leak @ other
+    assert (len(blank), blank @ blank) == (384, pytest.approx(1))
+
+
+def test_job_uses_the_given_model(spark, small_data, tmp_path, model_files):
+    for name, content in model_files.items():
+        (tmp_path / name).write_bytes(content)
+    row = encode_ticket_texts(spark, small_data, encoder_dir=str(tmp_path)).first()
+    assert (row.encoder[:5], len(row.embedding)) == ("onnx-", 3)
+
+
+def test_stored_texts_are_never_encoded_again(spark, small_data, workspace, monkeypatch):
+    first = encode_ticket_texts(spark, small_data, workspace, max_rows=60)
+    sample = encoder_sample(spark, small_data, max_rows=60)
+    assert_same_rows(first.drop("embedding", "encoder"), sample)
+    before = dict(rows_of(first.select("problem_detail", "embedding")))
+    assert np.linalg.norm(list(before.values()), axis=1) == pytest.approx(1)
+    encode_ticket_texts(spark, small_data, workspace, max_rows=60)
+    assert set(versions(workspace).values()) == {1}
+
+    def mark(_, texts):
+        return texts.withColumn("embedding", F.array(F.lit(9.0).cast("float")))
+
+    monkeypatch.setattr(TrigramEncoder, "encode", mark)
+    larger = encode_ticket_texts(spark, small_data, workspace, max_rows=120)
+    after = dict(rows_of(larger.select("problem_detail", "embedding")))
+    assert set(before) < set(after)
+    assert after == dict.fromkeys(after, (9.0,)) | before
