@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.sources.tables import RAW_SOURCES, SCHEMAS
+from ticketloom.sources.workspace import MANIFEST_SUFFIX
 
 TABLES = (*RAW_SOURCES, *SCHEMAS)
 
@@ -89,12 +90,17 @@ def purity_gain(pairs: list[tuple[int, str]]) -> float:
 
 def versions(workspace: Path | str) -> dict[str, int]:
     """How many builds of each output a workspace holds."""
-    return Counter(path.parent.name for path in Path(workspace).glob("*/v0*"))
+    return Counter(path.parent.name for path in Path(workspace).glob("*/v??????-????????"))
 
 
 def newest(workspace: Path | str, output: str) -> Path:
     """The folder of an output's last build."""
-    return max((Path(workspace) / output).glob("v0*"))
+    return max((Path(workspace) / output).glob("v??????-????????"))
+
+
+def manifest_of(build: Path) -> Path:
+    """The file that marks a build as finished."""
+    return Path(f"{build}{MANIFEST_SUFFIX}")
 
 
 @contextmanager

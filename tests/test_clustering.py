@@ -40,8 +40,8 @@ def test_sums_are_the_same_through_a_tree(spark):
         return np.array([len(batch), batch["id"].to_numpy().sum()])
 
     expected = [3_000, sum(range(1_000)) + sum(range(3_000, 5_000))]
-    assert sum_over_batches(numbers, count_and_sum, fan_in=2).tolist() == expected
-    assert sum_over_batches(numbers.where("id < 0"), count_and_sum) is None
+    assert sum_over_batches(numbers, 9, count_and_sum, fan_in=2).tolist() == expected
+    assert sum_over_batches(numbers.where("id < 0"), 9, count_and_sum) is None
 
 
 def test_ties_go_to_the_first_centre():

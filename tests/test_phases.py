@@ -4,11 +4,10 @@ import json
 
 import pytest
 
-from tests.support import assert_same_rows, newest, rows_of, run_sql, versions
+from tests.support import assert_same_rows, manifest_of, newest, rows_of, run_sql, versions
 from ticketloom.plans import regression
 from ticketloom.plans.phases import run_all_phases
 from ticketloom.plans.phases_sql import ROWS_PER_PHASE
-from ticketloom.sources.workspace import MANIFEST
 
 SUMMARIES = {
     "preprocess_report/summary": {"rows", "rows_without_tokens", "distinct_labels", "mean_tokens"},
@@ -56,7 +55,7 @@ def test_rerun_builds_only_what_was_lost_and_what_follows_from_it(spark, small_d
     assert versions(workspace) == before
 
     for lost in ("regressor_v1", "word_sweep"):
-        (newest(workspace, lost) / MANIFEST).unlink()
+        manifest_of(newest(workspace, lost)).unlink()
     assert_same_rows(run_all_phases(spark, small_data, workspace), report)
     rebuilt = set(versions(workspace) - before)
     assert rebuilt == {"regressor_v1", "regressor_report", "word_sweep", "latent_issues"}

@@ -6,11 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import make_data, newest, read, rows_of, versions
+from tests.support import make_data, manifest_of, newest, read, rows_of, versions
 from ticketloom.plans.ingest import ingest_tickets, tickets_per_year
 from ticketloom.plans.preprocess import preprocess_tickets, token_quality
-from ticketloom.sources.files import OwnFolder
-from ticketloom.sources.workspace import MANIFEST, Workspace
+from ticketloom.sources.files import Files
+from ticketloom.sources.workspace import Workspace
 
 
 def numbers(spark, workspace, count, stamp="same"):
@@ -33,8 +33,8 @@ def data_file(folder):
     [
         lambda folder: data_file(folder).unlink(),
         lambda folder: data_file(folder).write_bytes(b"PAR1"),
-        lambda folder: (folder / MANIFEST).unlink(),
-        lambda folder: (folder / MANIFEST).write_text('{"stamp": "sa'),
+        lambda folder: manifest_of(folder).unlink(),
+        lambda folder: manifest_of(folder).write_text('{"stamp": "sa'),
     ],
     ids=["short", "unreadable", "unfinished", "half a manifest"],
 )
@@ -63,7 +63,16 @@ def test_only_own_versions_can_be_removed(spark, workspace):
     first_run.discard(output)
     assert not Path(output.path).exists()
     with pytest.raises(FileExistsError):
-        OwnFolder(spark, workspace)
+        first_run.files.create_folder(workspace)
+
+
+def test_lost_file_is_noticed_among_thousands(spark, tmp_path):
+    for number in range(2_100):
+        (tmp_path / f"part-{number}").write_bytes(b"rows")
+    before = Files(spark).fingerprint(str(tmp_path))
+    assert Files(spark).fingerprint(str(tmp_path)) == before
+    (tmp_path / "part-7").unlink()
+    assert Files(spark).fingerprint(str(tmp_path)) != before
 
 
 def test_changed_source_is_noticed_and_the_other_reused(spark, tmp_path, small_data, workspace):

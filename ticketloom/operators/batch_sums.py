@@ -17,11 +17,14 @@ _SLICE_ROWS = 1_024
 
 
 def sum_over_batches(
-    table: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], fan_in: int = FAN_IN
+    table: DataFrame,
+    partitions: int,
+    summand: Callable[[pa.RecordBatch], np.ndarray],
+    fan_in: int = FAN_IN,
 ) -> np.ndarray | None:
-    """Add up `summand` over the batches of a checkpointed table, flattened; None if it is empty.
+    """Add up `summand` over the batches of a table, flattened; None if the table is empty.
 
-    Each task returns one array, and these are added up in a tree.
+    Each of the table's `partitions` returns one array, and these are added up in a tree.
     """
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,10 +34,10 @@ def sum_over_batches(
     def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _added(np.frombuffer(part) for batch in batches for part in batch["sum"].to_pylist())
 
-    sums, parts = table.mapInArrow(from_rows, "sum binary"), table.rdd.getNumPartitions()
-    while parts > fan_in:
-        parts = math.ceil(parts / fan_in)
-        sums = sums.repartition(parts).mapInArrow(from_sums, "sum binary")
+    sums = table.mapInArrow(from_rows, "sum binary")
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        sums = sums.repartition(partitions).mapInArrow(from_sums, "sum binary")
     collected = [np.frombuffer(row.sum) for row in sums.collect()]
     return np.sum(collected, axis=0) if collected else None
 

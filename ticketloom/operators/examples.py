@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticketloom.functions.hashing import holdout_side
@@ -19,6 +19,9 @@ from ticketloom.operators.durations import resolved
 from ticketloom.operators.labels import keep_leading_labels
 from ticketloom.operators.tokens import having_tokens
 
+# With fewer examples than this, starting a task takes longer than its part of an iteration.
+_MIN_EXAMPLES_PER_TASK = 30_000
+
 
 def with_split(tickets: DataFrame) -> DataFrame:
     """Add `split`. It goes by `unique_key`, so no ticket is on both sides."""
@@ -57,7 +60,6 @@ class FoldedExamples:
     """Different examples with their `copies`, and the factor that MLlib's penalty needs on them."""
 
     rows: DataFrame
-    tickets: int
     penalty_factor: float
 
 
@@ -68,26 +70,35 @@ def fold(examples: DataFrame, features: Sequence[str], target: str | None = None
     reads weights as reliabilities rather than counts. `penalty_factor` undoes both effects, so that
     the fit has the same optimum as on the unfolded rows.
     """
-    value = F.col(target) if target else F.lit(0.0)
-    mean = F.avg(value).alias(target or "_mean")
+    value, mean_name = (F.col(target), target) if target else (F.lit(0.0), "_mean")
     rows = examples.groupBy(*features).agg(
-        F.count("*").alias("copies"), mean, F.var_pop(value).alias("_variance")
+        F.count("*").alias("copies"),
+        F.avg(value).alias(mean_name),
+        F.var_pop(value).alias("_variance"),
     )
     rows = rows.checkpoint()
 
-    copies, mean = F.col("copies").cast("double"), F.col(target or "_mean")
-    tickets, squared_copies, within, first_moment, second_moment = rows.agg(
-        F.sum("copies"),
-        F.sum(copies * copies),
-        F.sum(copies * F.col("_variance")),
-        F.sum(copies * mean),
-        F.sum(copies * mean * mean),
+    copies, mean = F.col("copies").cast("double"), F.col(mean_name)
+    sums = rows.agg(
+        F.count("*").alias("examples"),
+        F.sum("copies").alias("tickets"),
+        F.sum(copies * copies).alias("squared_copies"),
+        F.sum(copies * F.col("_variance")).alias("within"),
+        F.sum(copies * mean).alias("means"),
+        F.sum(copies * mean * mean).alias("squared_means"),
     ).first()
-    if not tickets:
+    if not sums.examples:
         raise ValueError("There are no tickets to learn from.")
 
-    factor = (tickets - squared_copies / tickets) / max(1, tickets - 1)
-    between = second_moment - first_moment**2 / tickets
-    if between > 0:
-        factor = math.sqrt(factor * between / (between + within))
-    return FoldedExamples(rows.drop("_mean", "_variance"), tickets, factor)
+    tasks = math.ceil(sums.examples / _MIN_EXAMPLES_PER_TASK)
+    return FoldedExamples(rows.drop("_mean", "_variance").coalesce(tasks), _penalty_factor(sums))
+
+
+def _penalty_factor(sums: Row) -> float:
+    # MLlib divides sums of squares by this share of what it would on the unfolded rows.
+    divisor_share = (sums.tickets - sums.squared_copies / sums.tickets) / max(1, sums.tickets - 1)
+    # Of a target's squared deviations it sees only those between examples, not those within one.
+    between = sums.squared_means - sums.means**2 / sums.tickets
+    if between <= 0:
+        return divisor_share
+    return math.sqrt(divisor_share * between / (between + sums.within))

@@ -26,12 +26,15 @@ class Points:
         copies = F.sum(weight) if weight else F.count("*")
         vectors = source.withColumn("vector", packed(vector))
         self.rows = vectors.groupBy("vector").agg(copies.alias("copies")).checkpoint()
+        self._partitions = self.rows.rdd.getNumPartitions()
 
     def sum(self, summand: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
         """Add up `summand(matrix, copies)` over all batches, flattened; None without points."""
-        return sum_over_batches(
-            self.rows, lambda batch: summand(as_matrix(batch["vector"]), batch["copies"].to_numpy())
-        )
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return summand(as_matrix(batch["vector"]), batch["copies"].to_numpy())
+
+        return sum_over_batches(self.rows, self._partitions, of_batch)
 
 
 def weighted_sample(

@@ -57,8 +57,9 @@ def _by_strip(edges: DataFrame) -> DataFrame:
     span = F.struct(F.least(*ends).alias("west"), F.greatest(*ends).alias("east"))
     spans = F.flatten(F.collect_list("spans")).alias("spans")
     ring = F.struct((F.col("ring") > 0).alias("is_hole"), "edges")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     return (
-        edges.repartition("_strip", "district")
+        edges.repartition(cores, "_strip", "district")
         .groupBy("_strip", "district", "polygon", "ring")
         .agg(F.collect_list("edge").alias("edges"), F.collect_list(span).alias("spans"))
         .groupBy("_strip", "district", "polygon")

@@ -28,15 +28,15 @@ ITERATIONS = 20
 
 # An iteration takes at least about this many bags, and a task at least this many of them.
 MIN_BAGS_PER_ITERATION = 5_000
-MIN_BAGS_PER_TASK = 500
+MIN_BAGS_PER_TASK = 1_000
 
 
 class TopicModel:
     """Topics fitted to the `tokens` of a table of documents.
 
     The early iterations take turns through the documents, an even share each, and the last takes
-    them all. The prior on mixtures starts flat and falls to 1 / topics; a sparse one from the start
-    would pin each short text to whichever topic it happened to meet first.
+    them all. Topics start nearly alike, and the prior on mixtures starts flat and falls to
+    1 / topics. Otherwise each short text would stick to whichever topic it happened to meet first.
     """
 
     def __init__(
@@ -52,7 +52,7 @@ class TopicModel:
         self.terms = [row.term for row in sorted(chosen.select("term_index", "term").collect())]
         self._prior = 1 / topics
         self._texts = _with_bags(texts, self.terms)
-        self._term_counts = np.random.default_rng(SEED).exponential(size=(len(self.terms), topics))
+        self._term_counts = np.random.default_rng(SEED).uniform(0.9, 1.1, (len(self.terms), topics))
         if self.terms:
             self._fit(iterations)
 
@@ -93,14 +93,14 @@ class TopicModel:
     def _fit(self, iterations: int) -> None:
         bags = self._texts.groupBy("bag").agg(F.sum("copies").alias("copies")).checkpoint()
         count = bags.count()
-        tasks = min(bags.sparkSession.sparkContext.defaultParallelism, count // MIN_BAGS_PER_TASK)
-        if bags.rdd.getNumPartitions() < tasks:
-            bags = bags.repartition(tasks).checkpoint()
+        cores = bags.sparkSession.sparkContext.defaultParallelism
+        tasks = max(bags.rdd.getNumPartitions(), min(cores, count // MIN_BAGS_PER_TASK))
+        bags = bags.repartition(tasks, "bag").withColumn("draw", uniform("bag")).checkpoint()
         share = min(1.0, max(1 / iterations, MIN_BAGS_PER_ITERATION / count))
         for turn, prior in enumerate(np.linspace(self._prior, 1.0, iterations)[::-1], start=1):
             batch = bags if turn == iterations else _share_of(bags, share, turn)
             summand = partial(_expected_counts, odds=term_odds(self._term_counts), prior=prior)
-            counts = sum_over_batches(batch, summand)
+            counts = sum_over_batches(batch, tasks, summand)
             self._term_counts = self._prior + counts.reshape(self._term_counts.shape)
 
     def _mixture(self) -> Column:
@@ -124,7 +124,7 @@ def _share_of(bags: DataFrame, share: float, turn: int) -> DataFrame:
     """The copies whose turn it is. Over 1 / share turns, each copy comes exactly once."""
 
     def seen_after(turns: int) -> Column:
-        return F.floor(F.col("copies") * (share * turns) + uniform("bag"))
+        return F.floor(F.col("copies") * (share * turns) + F.col("draw"))
 
     return bags.withColumn("copies", seen_after(turn) - seen_after(turn - 1)).where("copies > 0")
 

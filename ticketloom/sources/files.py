@@ -5,17 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-
-class FileEntry(NamedTuple):
-    """A file below some root, which its name is relative to."""
-
-    name: str
-    size: int
-    modified: int
+# Beyond this many files, asking the JVM about each one would hold up the start of every job.
+_MAX_LISTED_FILES = 2_000
 
 
 def digest(*values: object) -> str:
@@ -29,6 +23,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -42,24 +37,30 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
-    def listing(self, path: str) -> list[FileEntry]:
-        """Every file at or below the path, sorted by name; none if it is missing."""
-        system, root = self._locate(path)
+    def fingerprint(self, path: str) -> str | None:
+        """A hash that changes when files at or below the path do; None if it is missing.
 
-        def walk(folder: object, prefix: str) -> Iterator[FileEntry]:
+        It covers each file's name, size and time. Of a very large table it covers the number of
+        files, their total size and the folder's own time.
+        """
+        system, root = self._locate(path)
+        if not system.exists(root):
+            return None
+        totals = system.getContentSummary(root)
+        if totals.getFileCount() > _MAX_LISTED_FILES:
+            changed = system.getFileStatus(root).getModificationTime()
+            return digest(totals.getFileCount(), totals.getLength(), changed)
+
+        def walk(folder: object, prefix: str) -> Iterator[tuple[str, int, int]]:
             for status in system.listStatus(folder):
                 child = status.getPath()
                 name = prefix + child.getName()
                 if status.isDirectory():
                     yield from walk(child, f"{name}/")
                 else:
-                    yield FileEntry(name, status.getLen(), status.getModificationTime())
+                    yield name, status.getLen(), status.getModificationTime()
 
-        return sorted(walk(root, "")) if system.exists(root) else []
-
-    def fingerprint(self, path: str) -> str:
-        """A hash that changes when any file below the path is added, lost or rewritten."""
-        return digest(self.listing(path))
+        return digest(sorted(walk(root, "")))
 
     def read(self, path: str) -> bytes:
         """The content of a small file."""
@@ -74,26 +75,27 @@ class Files:
         """Write a new small file. An existing one is an error, never replaced."""
         system, target = self._locate(path)
         stream = system.create(target, False)
+        self._made.add(path)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        """Make a new folder. An existing one is an error."""
+        system, target = self._locate(path)
+        if system.exists(target):
+            raise FileExistsError(path)
+        system.mkdirs(target)
+        self._made.add(path)
+
+    def remove_if_own(self, path: str) -> None:
+        """Remove a file or folder that this very object created. Any other is left alone."""
+        if path in self._made:
+            self._made.remove(path)
+            system, target = self._locate(path)
+            system.delete(target, True)
+
     def _locate(self, path: str) -> tuple:
         target = self._path_class(path)
         return target.getFileSystem(self._configuration), target
-
-
-class OwnFolder(Files):
-    """A folder that this run creates, and that it alone may therefore remove again."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark)
-        self._system, self._folder = self._locate(path)
-        if self._system.exists(self._folder):
-            raise FileExistsError(path)
-        self._system.mkdirs(self._folder)
-
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._system.delete(self._folder, True)

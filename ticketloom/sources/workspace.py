@@ -1,8 +1,8 @@
 """The folder in which jobs keep their tables, models and summaries.
 
 Every build of an output goes to a new folder, `<workspace>/<output>/v000001-<id>/`, and counts only
-once its manifest is there. So a newer build replaces an older one in a single step, a job that
-stops half-way leaves the older one in service, and nothing from an earlier run is ever deleted.
+once its manifest lies beside it. So a newer build replaces an older one in a single step, a job
+that stops half-way leaves the older one in service, and nothing from an earlier run is deleted.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketloom.session import concurrently
-from ticketloom.sources.files import Files, OwnFolder, digest
+from ticketloom.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "_manifest.json"
+MANIFEST_SUFFIX = ".manifest.json"
 _VERSION = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
@@ -81,7 +81,6 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
-        self._own_folders: dict[str, OwnFolder] = {}
 
     def ensure(self, name: str, stamp: str, build: Callable[[Output], object]) -> Output:
         """The stored output if it is complete and has this stamp, else a new build of it."""
@@ -105,16 +104,16 @@ class Workspace:
         """Let `build` fill a new version of the output, then put that version in service."""
         number = 1 + max((number for number, _ in self._folders(name)), default=0)
         output = Output(self, f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}", stamp)
-        self._own_folders[output.path] = OwnFolder(self.spark, output.path)
+        self.files.create_folder(output.path)
         build(output)
         manifest = {
             "stamp": stamp,
             "published_at": datetime.now(timezone.utc).isoformat(),
-            "content": self._content(output.path),
+            "content": self.files.fingerprint(output.path),
             "facts": output.facts,
             "schemas": output.schemas,
         }
-        self.files.create(f"{output.path}/{MANIFEST}", json.dumps(manifest).encode())
+        self.files.create(output.path + MANIFEST_SUFFIX, json.dumps(manifest).encode())
         rows = f" ({output.facts['rows']} rows)" if "rows" in output.facts else ""
         log.info("wrote %s%s to %s", name, rows, output.path)
         return output
@@ -132,13 +131,13 @@ class Workspace:
         for _, path in sorted(self._folders(name), reverse=True):
             manifest = self._manifest(path)
             is_wanted = manifest is not None and stamp in (None, manifest["stamp"])
-            if is_wanted and manifest["content"] == self._content(path):
+            if is_wanted and manifest["content"] == self.files.fingerprint(path):
                 yield Output(self, path, manifest["stamp"], manifest["schemas"], manifest["facts"])
 
     def discard(self, output: Output) -> None:
         """Remove a version that this object published. Those of other runs are left alone."""
-        if folder := self._own_folders.pop(output.path, None):
-            folder.remove()
+        self.files.remove_if_own(output.path + MANIFEST_SUFFIX)
+        self.files.remove_if_own(output.path)
 
     def _folders(self, name: str) -> list[tuple[int, str]]:
         folder = f"{self.root}/{name}"
@@ -146,13 +145,10 @@ class Workspace:
         return [(int(match[1]), f"{folder}/{match[0]}") for match in matches if match]
 
     def _manifest(self, path: str) -> dict | None:
-        if not self.files.exists(f"{path}/{MANIFEST}"):
+        if not self.files.exists(path + MANIFEST_SUFFIX):
             return None
         try:
-            return json.loads(self.files.read(f"{path}/{MANIFEST}"))
+            return json.loads(self.files.read(path + MANIFEST_SUFFIX))
         except (ValueError, Py4JJavaError):
             log.warning("ignoring %s, whose manifest cannot be read", path)
             return None
-
-    def _content(self, path: str) -> str:
-        return digest([entry for entry in self.files.listing(path) if entry.name != MANIFEST])
