@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ticketloom").setLevel(logging.INFO)
-    spark = create_session(arguments.master)
+    spark = create_session(arguments.master, dict(arguments.conf))
     if arguments.job is None:
         _print_status(Workspace(spark, arguments.workspace))
         return 0
@@ -70,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="Spark setting as KEY=VALUE"
+        )
         command.add_argument("--workspace", required=job is None, help="folder for stored outputs")
         return command
 
@@ -83,6 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _options(source: Callable) -> Iterator[_Option]:
     """The keyword-only arguments of a job, or the fields of a dataclass that is one of them."""
     kinds = get_type_hints(source)

@@ -11,6 +11,9 @@ from ticketloom.functions.vectors import SparseRows
 
 _UPDATES = 10
 
+# With very many topics, the odds of a term that was not seen would all underflow to zero.
+_LEAST_ODDS = 1e-100
+
 
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function to about six digits: four steps up, then its asymptotic series."""
@@ -22,7 +25,7 @@ def digamma(x: np.ndarray) -> np.ndarray:
 
 def term_odds(term_counts: np.ndarray) -> np.ndarray:
     """From smoothed counts (term, topic), how much each term speaks for each topic."""
-    return np.exp(digamma(term_counts) - digamma(term_counts.sum(axis=0)))
+    return np.exp(digamma(term_counts) - digamma(term_counts.sum(axis=0))) + _LEAST_ODDS
 
 
 def infer(bags: SparseRows, odds: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 FAN_IN = 64
 
 # Matrices of this many rows stay within the processor's cache.
-_SLICE_ROWS = 1_024
+SLICE_ROWS = 1_024
 
 
 def sum_over_batches(
@@ -28,7 +28,7 @@ def sum_over_batches(
     """
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (part for batch in batches for part in pa.table(batch).to_batches(_SLICE_ROWS))
+        slices = (part for batch in batches for part in pa.table(batch).to_batches(SLICE_ROWS))
         return _added(map(summand, slices))
 
     def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it fits. For joins whose keys cannot be hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -49,18 +54,14 @@ def join_lookup(
     # Structs are equal even where their fields are null, so a hot null key is split off as well.
     key = F.struct(*keys)
     frequent = facts.groupBy(key.alias("_hot")).count().orderBy(F.desc("count"), "_hot")
-    hot = _broadcast_if_small(frequent.limit(HOT_KEYS).select("_hot").checkpoint())
+    hot = broadcast_if_small(frequent.limit(HOT_KEYS).select("_hot").checkpoint())
     is_hot = key == F.col("_hot")
-    hot_lookup = _broadcast_if_small(lookup.join(hot, is_hot, "semi").checkpoint())
+    hot_lookup = broadcast_if_small(lookup.join(hot, is_hot, "semi").checkpoint())
     return _join(facts.join(hot, is_hot, "semi"), hot_lookup, keys, how, where).unionByName(
         _join(facts.join(hot, is_hot, "anti"), lookup, keys, how, where)
     )
 
 
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def _join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:

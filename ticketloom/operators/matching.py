@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketloom.functions.expressions import once
 from ticketloom.functions.hashing import fingerprint
 from ticketloom.functions.vectors import as_matrix, largest, unit_rows
 from ticketloom.operators.joins import join_lookup
@@ -47,7 +48,8 @@ class Matcher:
 
     def everywhere(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
         """Each query's best matches among all targets, with their `rank`."""
-        one_cell = F.lit(0).alias("cell")
+        # A plain constant would be folded away, and joins on it would lose their key.
+        one_cell = once(F.lit(0)).alias("cell")
         return self.within_cells(
             queries.select("*", one_cell), targets.drop("cell").select("*", one_cell)
         )
@@ -122,6 +124,7 @@ def meet_by_shuffle(
     block = ["cell", "_lane", "_shard"]
 
     def dealt(side: DataFrame, split: str, repeated: str) -> DataFrame:
+        # Fresh aliases keep the two sides apart when both come from the same table.
         return join_lookup(side, grid, ["cell"], "inner").select(
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.xxhash64(*side.columns), f"{split}s").alias(split),

@@ -19,7 +19,7 @@ from ticketloom.functions.expressions import once
 from ticketloom.functions.hashing import SEED, fingerprint, uniform
 from ticketloom.functions.mixtures import infer, term_odds
 from ticketloom.functions.vectors import SparseRows, as_lists, largest
-from ticketloom.operators.batch_sums import sum_over_batches
+from ticketloom.operators.batch_sums import SLICE_ROWS, sum_over_batches
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.small_tables import columns_table
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
@@ -30,13 +30,16 @@ ITERATIONS = 20
 MIN_BAGS_PER_ITERATION = 5_000
 MIN_BAGS_PER_TASK = 1_000
 
+_SEEDS_PER_TOPIC = 20
+_SEED_TILT = 10.0
+
 
 class TopicModel:
     """Topics fitted to the `tokens` of a table of documents.
 
     The early iterations take turns through the documents, an even share each, and the last takes
-    them all. Topics start nearly alike, and the prior on mixtures starts flat and falls to
-    1 / topics. Otherwise each short text would stick to whichever topic it happened to meet first.
+    them all. Each topic starts from a common text, and the prior on mixtures starts flat and falls
+    to 1 / topics. Otherwise a short text would stick to whichever topic it happened to meet first.
     """
 
     def __init__(
@@ -96,6 +99,7 @@ class TopicModel:
         cores = bags.sparkSession.sparkContext.defaultParallelism
         tasks = max(bags.rdd.getNumPartitions(), min(cores, count // MIN_BAGS_PER_TASK))
         bags = bags.repartition(tasks, "bag").withColumn("draw", uniform("bag")).checkpoint()
+        self._seed(bags)
         share = min(1.0, max(1 / iterations, MIN_BAGS_PER_ITERATION / count))
         for turn, prior in enumerate(np.linspace(self._prior, 1.0, iterations)[::-1], start=1):
             batch = bags if turn == iterations else _share_of(bags, share, turn)
@@ -103,12 +107,27 @@ class TopicModel:
             counts = sum_over_batches(batch, tasks, summand)
             self._term_counts = self._prior + counts.reshape(self._term_counts.shape)
 
+    def _seed(self, bags: DataFrame) -> None:
+        """Tilt each topic towards the terms of a bag of its own. Bags are drawn by their weight."""
+        topics = self._term_counts.shape[1]
+        drawn = bags.orderBy(F.col("draw") / F.col("copies")).limit(_SEEDS_PER_TOPIC * topics)
+        seeds: list[list[int]] = []
+        taken: set[int] = set()
+        for (terms,) in drawn.select("bag.indices").collect():
+            if taken.isdisjoint(terms):
+                seeds.append(terms)
+                taken.update(terms)
+        for topic, terms in enumerate(seeds[:topics]):
+            self._term_counts[terms, topic] *= _SEED_TILT
+
     def _mixture(self) -> Column:
         odds, prior = term_odds(self._term_counts) if self.terms else None, self._prior
 
         @F.arrow_udf("array<double>")
         def mixture(bags: pa.Array) -> pa.Array:
-            return as_lists(infer(SparseRows.from_arrow(bags), odds, prior)[0])
+            parts = (bags.slice(start, SLICE_ROWS) for start in range(0, len(bags), SLICE_ROWS))
+            mixtures = [infer(SparseRows.from_arrow(part), odds, prior)[0] for part in parts]
+            return as_lists(np.vstack(mixtures))
 
         return mixture("bag")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,6 @@ MAX_CELL_ROWS = BLOCK_ROWS
 # Enough for any table. Cells that are still too large then hold vectors of one direction.
 MAX_LEVELS = 6
 
-_ROOT = 0
-
 
 @dataclass(frozen=True)
 class CellTree:
@@ -45,64 +43,64 @@ class CellTree:
         Taking a cell's r-th best child multiplies the cost of a path by r, and every path that
         costs at most `reach` is followed.
         """
-        rows = _at_root(queries)
-        for level in range(self.levels):
-            rows = _descend(rows, self.pivots.where(F.col("level") == level), level, reach)
+        rows = _enter(queries, self.pivots.where(F.col("level") == 0), reach)
+        for level in range(1, self.levels):
+            rows = _descend(rows.checkpoint(), self.pivots.where(F.col("level") == level), reach)
         return rows.drop("_cost")
 
 
 def grow_tree(vectors: DataFrame, max_cell_rows: int = MAX_CELL_ROWS) -> tuple[CellTree, DataFrame]:
     """Build the tree for a stored table of different vectors, and give each row its `cell`."""
-    rows, levels = _at_root(vectors), []
+    levels = [_top_pivots(vectors)]
+    rows = _enter(vectors, levels[0], reach=1).checkpoint()
     while len(levels) < MAX_LEVELS:
-        sizes = rows.groupBy("cell").count()
-        crowded = sizes.where(F.col("count") > (max_cell_rows if levels else 0)).checkpoint()
-        if levels and crowded.isEmpty():
+        crowded = rows.groupBy("cell").count().where(F.col("count") > max_cell_rows).checkpoint()
+        if crowded.isEmpty():
             break
-        pivots = _draw_pivots(rows, crowded, len(levels))
-        rows = _descend(rows, pivots, len(levels), reach=1).checkpoint()
-        levels.append(pivots)
+        levels.append(_deeper_pivots(rows, crowded, len(levels)))
+        rows = _descend(rows, levels[-1], reach=1).checkpoint()
     return CellTree(reduce(DataFrame.union, levels), len(levels)), rows.drop("_cost")
 
 
-def _at_root(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"cell": F.lit(_ROOT).cast("long"), "_cost": F.lit(1).cast("long")})
+def _top_pivots(vectors: DataFrame) -> DataFrame:
+    sized = vectors.select(F.lit(0).cast("long").alias("cell"), "vector")
+    return _draw_pivots(sized.withColumn("count", F.lit(vectors.count())), 0)
+
 
+def _deeper_pivots(rows: DataFrame, crowded: DataFrame, level: int) -> DataFrame:
+    sized = join_lookup(rows.select("cell", "vector"), crowded, ["cell"], "inner")
+    return _draw_pivots(sized, level)
 
-def _draw_pivots(rows: DataFrame, crowded: DataFrame, level: int) -> DataFrame:
+
+def _draw_pivots(members: DataFrame, level: int) -> DataFrame:
+    """Random pivots for each cell of (cell, vector, count), more of them for a larger count."""
     wanted = F.least(F.ceil(F.sqrt("count") / 2), F.lit(MAX_PIVOTS))
-    members = join_lookup(rows.select("cell", "vector"), crowded, ["cell"], "inner")
-    draw = uniform("vector", seed=level)
     # Only rows with a chance of being among the lowest draws are shuffled.
     is_hopeful = F.col("draw") * F.col("count") < 2 * wanted + 50
-    hopefuls = members.withColumn("draw", draw).where(is_hopeful)
+    hopefuls = members.withColumn("draw", uniform("vector", seed=level)).where(is_hopeful)
     drawn = top_per_group(hopefuls, ["cell"], ["draw"], MAX_PIVOTS).where(F.col("rank") <= wanted)
     child = F.xxhash64("cell", "rank").alias("child")
     return drawn.select(F.lit(level).alias("level"), "cell", child, "vector").checkpoint()
 
 
-def _descend(rows: DataFrame, pivots: DataFrame, level: int, reach: int) -> DataFrame:
+def _enter(rows: DataFrame, top_pivots: DataFrame, reach: int) -> DataFrame:
+    """Put rows into top-level cells. Their at most MAX_PIVOTS pivots go to every task."""
+    pivots = top_pivots.toArrow()
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(BLOCK_ROWS // reach + 1):
+                yield from _choose_children(pa.table(part), pivots, reach).to_batches()
+
+    schema = rows.schema.toNullable().add("cell", "long").add("_cost", "long")
+    entering = rows if len(pivots) else rows.limit(0)
+    return entering.withColumn("_cost", F.lit(1).cast("long")).mapInArrow(route, schema)
+
+
+def _descend(rows: DataFrame, pivots: DataFrame, reach: int) -> DataFrame:
     """Move the rows of the cells that these pivots divide into the children of those cells."""
-    schema = rows.select(*rows.drop("cell", "_cost").columns, "cell", "_cost").schema.toNullable()
-    if level == 0:
-        # There are at most MAX_PIVOTS of them, so the first step needs no shuffle.
-        first = pivots.toArrow()
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in pa.table(batch).drop("cell").to_batches(BLOCK_ROWS // reach + 1):
-                    yield from _choose_children(pa.table(part), first, reach).to_batches()
-
-        return rows.mapInArrow(route, schema)
-
-    divided = pivots.select("cell").distinct()
-    moved = meet_by_shuffle(
-        join_lookup(rows, divided, ["cell"], "semi"),
-        pivots,
-        lambda visitors, its_pivots: _choose_children(visitors, its_pivots, reach),
-        schema,
-    )
-    return join_lookup(rows, divided, ["cell"], "anti").unionByName(moved)
+    moved = meet_by_shuffle(rows, pivots, partial(_choose_children, reach=reach), rows.schema)
+    return join_lookup(rows, pivots.select("cell").distinct(), ["cell"], "anti").unionByName(moved)
 
 
 def _choose_children(rows: pa.Table, pivots: pa.Table, reach: int) -> pa.Table:

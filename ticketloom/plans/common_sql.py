@@ -60,25 +60,23 @@ def tokenised(source: str) -> str:
 def scores(source: str) -> str:
     """`scores` (tokens, label, probability, rank) for every different token list of a table."""
     return f"""{buckets(f"(SELECT DISTINCT unnest(tokens) AS token FROM {source})")},
-texts AS (SELECT DISTINCT tokens FROM {source}),
+texts AS (SELECT DISTINCT tokens, tokens::VARCHAR AS text FROM {source}),
 weights AS (
     SELECT label, token, coef * idf AS weight
     FROM (SELECT label, unnest(coefs) AS coef, generate_subscripts(coefs, 1) - 1 AS bucket_no
           FROM served_model)
     JOIN served_idf USING (bucket_no) JOIN hashes ON hash % 16384 = bucket_no),
 evidence AS (
-    SELECT tokens, label, sum(weight) AS evidence
-    FROM (SELECT tokens, unnest(tokens) AS token FROM texts) JOIN weights USING (token)
-    GROUP BY ALL),
+    SELECT text, label, weight
+    FROM (SELECT text, unnest(tokens) AS token FROM texts) JOIN weights USING (token)
+    UNION ALL SELECT text, label, intercept FROM texts, served_model),
 odds AS (
-    SELECT tokens, label, score, exp(score - max(score) OVER (PARTITION BY tokens)) AS odds
-    FROM (SELECT tokens, label, intercept + coalesce(evidence, 0) AS score
-          FROM (SELECT tokens, label, intercept FROM texts, served_model)
-          LEFT JOIN evidence USING (tokens, label))),
+    SELECT text, label, score, exp(score - max(score) OVER (PARTITION BY text)) AS odds
+    FROM (SELECT text, label, sum(weight) AS score FROM evidence GROUP BY text, label)),
 scores AS (
-    SELECT tokens, label, odds / sum(odds) OVER (PARTITION BY tokens) AS probability,
-           row_number() OVER (PARTITION BY tokens ORDER BY score DESC, label)::INT AS rank
-    FROM odds)"""
+    SELECT tokens, label, odds / sum(odds) OVER (PARTITION BY text) AS probability,
+           row_number() OVER (PARTITION BY text ORDER BY score DESC, label)::INT AS rank
+    FROM odds JOIN texts USING (text))"""
 
 
 def buckets(tokens: str) -> str:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import math
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import total
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import broadcast_if_small, join_lookup
 from ticketloom.operators.pages import DOWNLOAD, audit_pages, page_records, with_checksum
 from ticketloom.project import Project
 from ticketloom.sources.workspace import Output
@@ -18,7 +19,9 @@ from ticketloom.sources.workspace import Output
 log = logging.getLogger(__name__)
 
 RAW_TICKETS = "raw_tickets"
-PAGES_PER_PART = 50_000_000
+
+# The most work that a stop can cost: some hundred gigabytes of typical pages.
+PAGES_PER_PART = 100_000_000
 
 
 def consolidate_export_pages(
@@ -78,11 +81,13 @@ def _in_portions(pages: DataFrame, size: int) -> list[DataFrame]:
     count = math.ceil(pages.count() / size)
     if count <= 1:
         return [pages] * count
+    pages, number = pages.checkpoint(), F.col("page_no")
     shares = [position / count for position in range(1, count)]
-    limits = sorted(set(pages.agg(F.percentile_approx("page_no", shares)).first()[0]))
-    portion = sum((F.col("page_no") > limit).cast("int") for limit in limits)
-    pages = pages.checkpoint()
-    return [pages.where(portion == number) for number in range(len(limits) + 1)]
+    first, inner, last = pages.agg(
+        F.min(number), F.percentile_approx(number, shares), F.max(number)
+    ).first()
+    limits = sorted({first - 1, *inner, last})
+    return [pages.where((number > low) & (number <= high)) for low, high in pairwise(limits)]
 
 
 def _store_part(project: Project, downloads: DataFrame, pages: DataFrame) -> Output:
@@ -90,7 +95,8 @@ def _store_part(project: Project, downloads: DataFrame, pages: DataFrame) -> Out
         listed = part.write_table("downloads", pages)
         first, last, rows = listed.agg(F.min("page_no"), F.max("page_no"), total("records")).first()
         in_range = with_checksum(downloads.where(F.col("page_no").between(first, last)))
-        part.write_table("records", page_records(join_lookup(in_range, listed, DOWNLOAD, "semi")))
+        bodies = in_range.join(broadcast_if_small(listed), list(DOWNLOAD), "semi")
+        part.write_table("records", page_records(bodies))
         part.facts["rows"] = rows
 
     return project.workspace.publish(RAW_TICKETS, project.stamp(), build)
