@@ -50,15 +50,18 @@ class CellTree:
 
 
 def grow_tree(vectors: DataFrame, max_cell_rows: int = MAX_CELL_ROWS) -> tuple[CellTree, DataFrame]:
-    """Build the tree for a stored table of different vectors, and give each row its `cell`."""
+    """Build the tree for a stored table of different vectors, and give each row its `cell`.
+
+    Within a partition the rows of a cell lie together, so that a search reads them in one piece.
+    """
     levels = [_top_pivots(vectors)]
-    rows = _enter(vectors, levels[0], reach=1).checkpoint()
+    rows = _enter(vectors, levels[0], reach=1).sortWithinPartitions("cell").checkpoint()
     while len(levels) < MAX_LEVELS:
         crowded = rows.groupBy("cell").count().where(F.col("count") > max_cell_rows).checkpoint()
         if crowded.isEmpty():
             break
         levels.append(_deeper_pivots(rows, crowded, len(levels)))
-        rows = _descend(rows, levels[-1], reach=1).checkpoint()
+        rows = _descend(rows, levels[-1], reach=1).sortWithinPartitions("cell").checkpoint()
     return CellTree(reduce(DataFrame.union, levels), len(levels)), rows.drop("_cost")
 
 

@@ -24,6 +24,11 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
 }
 
+# By default a batch of embeddings takes 15 MB. Sending such batches both ways at once can overrun
+# the socket buffers between the JVM and a Python worker, and on some kernels that stalls the task.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "1m"
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,8 +41,10 @@ def create_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make any session fit for the jobs: times are UTC, and checkpoints have a folder."""
+    """Make any session fit for the jobs: UTC, small Arrow batches, and a checkpoint folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return spark
