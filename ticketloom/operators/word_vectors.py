@@ -45,6 +45,9 @@ def learn_word_vectors(
 
     If there are more than `max_trained_words` of them, the most frequent are trained, and each of
     the others gets the mean vector of the sentences that it occurs in.
+
+    MLlib's tasks race on shared weights, so two fits differ unless the text is small enough for one
+    task. Store the result and build on that.
     """
     texts = sentences.groupBy("tokens").agg(F.count("*").alias("copies")).checkpoint()
     counts = (
@@ -70,7 +73,7 @@ def learn_word_vectors(
         minCount=min_count,
         numPartitions=tasks,
         seed=SEED,
-    ).fit(_dealt(texts, tasks))
+    ).fit(deal_sentences(texts, tasks))
     vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
     if words > max_trained_words:
         rare = counts.where(F.col("occurrences") < min_count).select("word")
@@ -78,6 +81,19 @@ def learn_word_vectors(
     return counts.join(vectors, "word")
 
 
+def deal_sentences(texts: DataFrame, tasks: int) -> DataFrame:
+    """All copies of the texts, dealt evenly over tasks and mixed, the same way for any layout."""
+    hand = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(tasks))))
+    hands = texts.withColumn("hand", hand)
+    task = (F.pmod(F.xxhash64("tokens"), tasks) + F.col("hand")) % tasks
+    return (
+        hands.repartitionById(tasks, task.cast("int"))
+        .withColumn("copy", F.explode(F.sequence("hand", "copies", F.lit(tasks))))
+        .sortWithinPartitions(F.xxhash64("tokens", "copy"))
+        .select("tokens")
+    )
+
+
 class WordVectors:
     """A stored table (word, vector), ready to be applied to tickets."""
 
@@ -157,19 +173,6 @@ def _word_shares(tokens: pa.ListArray, words: pa.Array) -> SparseRows:
     return SparseRows(rows, positions.drop_null().to_numpy(), shares, len(tokens))
 
 
-def _dealt(texts: DataFrame, tasks: int) -> DataFrame:
-    """All copies of the texts, dealt evenly over tasks and mixed, the same way for any layout."""
-    hand = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(tasks))))
-    hands = texts.withColumn("hand", hand)
-    task = (F.pmod(F.xxhash64("tokens"), tasks) + F.col("hand")) % tasks
-    return (
-        hands.repartitionById(tasks, task.cast("int"))
-        .withColumn("copy", F.explode(F.sequence("hand", "copies", F.lit(tasks))))
-        .sortWithinPartitions(F.xxhash64("tokens", "copy"))
-        .select("tokens")
-    )
-
-
 def _from_context(words: DataFrame, texts: DataFrame, trained: WordVectors) -> DataFrame:
     uses = trained.embed(texts).select("copies", "vector", F.explode("tokens").alias("word"))
     copies = F.col("copies").cast("double")
