@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import purity_gain, read, rows_of
+from tests.support import newest, purity_gain, read, rows_of
 from ticketloom.functions.vectors import as_matrix
 from ticketloom.operators.batch_sums import sum_over_batches
 from ticketloom.operators.kmeans import Centers, measure, nearest, refine, starting_centers
@@ -74,7 +74,7 @@ def test_more_clusters_than_different_points(spark):
     assert sorted(clustering.sizes) == [0, 0, 0, 2, 3]
 
 
-def test_refined_centres_are_those_of_lloyds_algorithm(spark, odd_data):
+def test_refined_centres_are_those_of_lloyds_algorithm(spark, odd_data, workspace):
     matrix = as_matrix(read(odd_data, "ticket_vectors")["embedding"])
     saved = read(odd_data, "saved_centers").sort_by("cluster_id")
     centers = as_matrix(saved["center"]).copy()
@@ -83,11 +83,15 @@ def test_refined_centres_are_those_of_lloyds_algorithm(spark, odd_data):
         for cluster in set(own):
             centers[cluster] = matrix[own == cluster].mean(axis=0)
 
-    rows = sorted(rows_of(clusters.refine_centers(spark, odd_data)))
+    rows = sorted(rows_of(clusters.refine_centers(spark, odd_data, workspace)))
     assert [row[2] for row in rows] == pytest.approx(centers.ravel(), abs=1e-12)
     sizes = np.bincount(assign(matrix, centers), minlength=len(centers))
     assert {row[0]: row[3] for row in rows} == dict(zip(saved["cluster_id"].to_pylist(), sizes))
 
+    folder = str(newest(workspace, "refined_centers"))
+    assigned = clusters.assign_clusters(spark, odd_data, centers_dir=folder).collect()
+    assert Counter(row.cluster_id for row in assigned) == Counter({row[0]: row[3] for row in rows})
+
 
 def test_plain_silhouette_of_the_saved_clustering(spark, odd_data):
     matrix = as_matrix(read(odd_data, "ticket_vectors")["embedding"])

@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.operators.ranking import highest_first, most_frequent, ranked_list, top_per_group
+from ticketloom.operators.ranking import (
+    all_rows,
+    highest_first,
+    most_frequent,
+    ranked_list,
+    top_per_group,
+)
 from ticketloom.operators.tokens import terms
 
 
@@ -58,7 +64,7 @@ def label_entropy(counts: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_labels"),
         F.sum(fraction * F.log2(1 / fraction)).alias("entropy"),
     )
-    widest_first = Window.partitionBy(F.lit(0)).orderBy(F.round("entropy", 9).desc(), "cluster_id")
+    widest_first = all_rows().orderBy(F.round("entropy", 9).desc(), "cluster_id")
     return clusters.withColumn("is_widest", F.row_number().over(widest_first) == 1)
 
 

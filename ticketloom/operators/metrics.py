@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant, ratio_or_zero, total
+from ticketloom.operators.ranking import all_rows
 from ticketloom.operators.small_tables import names_table
 
 # F1 below which a category is weak, from which it is strong, and the macro-F1 a model should reach.
@@ -103,7 +104,7 @@ def percent_below(baseline: Column, value: Column) -> Column:
 def value_of_model(model: str, measure: str) -> Column:
     """In a comparison with one row per `model`, that model's measure, on every row."""
     value = F.max(F.when(F.col("model") == model, F.col(measure)))
-    return value.over(Window.partitionBy(F.lit(0)))
+    return value.over(all_rows())
 
 
 def one_row_per_model(measures: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
 
+def all_rows() -> WindowSpec:
+    """A window over a whole table. It takes one task, so it is only for tables of a fixed size."""
+    return Window.partitionBy()
+
+
 def highest_first(measure: str, name: str) -> Order:
     """By falling measure, ties by name in code point order with null last."""
     return [F.desc(measure), F.asc_nulls_last(name)]
@@ -17,7 +22,7 @@ def highest_first(measure: str, name: str) -> Order:
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows with a `rank` from 1. Each task passes on only its own best."""
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    rank = F.row_number().over(all_rows().orderBy(*order))
     return rows.orderBy(*order).limit(limit).select(rank.alias("rank"), "*")
 
 

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import once
@@ -21,6 +21,7 @@ from ticketloom.functions.mixtures import infer, term_odds
 from ticketloom.functions.vectors import SparseRows, as_lists, largest
 from ticketloom.operators.batch_sums import SLICE_ROWS, sum_over_batches
 from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.ranking import all_rows
 from ticketloom.operators.small_tables import columns_table
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
 
@@ -77,7 +78,7 @@ class TopicModel:
         each_topic = F.posexplode(self._mixture()).alias("topic_id", "part")
         parts = self._texts.select("copies", each_topic)
         masses = parts.groupBy("topic_id").agg(F.sum(F.col("copies") * F.col("part")).alias("mass"))
-        share = F.col("mass") / F.sum("mass").over(Window.partitionBy(F.lit(0)))
+        share = F.col("mass") / F.sum("mass").over(all_rows())
         return masses.select("topic_id", share.alias("share"))
 
     def tag(self, documents: DataFrame) -> DataFrame:

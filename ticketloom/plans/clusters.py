@@ -19,6 +19,7 @@ from ticketloom.operators.silhouette import (
     silhouette_sums,
 )
 from ticketloom.project import Project
+from ticketloom.sources.workspace import Output
 
 
 def assign_clusters(
@@ -46,14 +47,16 @@ def refine_centers(
     project = Project(spark, data_dir, workspace)
     start = _centers(project, centers_dir)
 
-    def rows() -> DataFrame:
+    def build(output: Output) -> None:
         [fitted] = refine(_points(project), [start], iterations)
-        return fitted.centers.to_table(spark, members=fitted.sizes)
+        table = fitted.centers.to_table(spark, members=fitted.sizes)
+        output.write_tables({"saved_centers": table.drop("members"), "sizes": table.drop("center")})
 
     stamp = project.stamp(
         "ticket_vectors", start=[start.ids.tolist(), start.matrix.tolist()], iterations=iterations
     )
-    refined = project.workspace.ensure_table("saved_centers", stamp, rows).table("saved_centers")
+    stored = project.workspace.ensure("refined_centers", stamp, build)
+    refined = stored.table("saved_centers").join(stored.table("sizes"), "cluster_id")
     coordinates = F.posexplode("center").alias("position", "value")
     return refined.select("cluster_id", coordinates, "members")
 

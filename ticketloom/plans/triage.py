@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import known_name
@@ -12,7 +12,7 @@ from ticketloom.functions.times import HOURS_PER_DAY, speed_bracket
 from ticketloom.operators.durations import median_hours, resolved, with_typical_hours
 from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.pulse import PULSE_SIZE, agreeing, newest_tickets
-from ticketloom.operators.ranking import ranked_list
+from ticketloom.operators.ranking import all_rows, ranked_list
 from ticketloom.operators.scoring import UNCLASSIFIED
 from ticketloom.plans.geography import ensure_borough_profiles
 from ticketloom.plans.regression import ResolutionModels
@@ -110,7 +110,7 @@ def live_pulse(
     project = Project(spark, data_dir, workspace)
     newest = newest_tickets(project.table("ticket_feed"), size)
     newest = project.add_tokens(project.add_label(newest))
-    all_shown = Window.partitionBy(F.lit(0))
+    all_shown = all_rows()
     return project.served_classifier(model_dir).predict(newest, UNCLASSIFIED).select(
         "rank",
         "unique_key",

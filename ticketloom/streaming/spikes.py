@@ -27,6 +27,7 @@ class LiveSpikes:
 
     def __init__(self, history: DataFrame, rule: SpikeRule, log_name: str):
         self._history, self._rule, self._log_name = history, rule, log_name
+        self._written: dict[str, Output] = {}
 
     def begin(self, output: Output) -> None:
         """Start from the history."""
@@ -36,6 +37,8 @@ class LiveSpikes:
 
     def advance(self, previous: Output, batch: DataFrame, output: Output) -> None:
         """Add a batch with `tokens`, and move the window if it brings a later ticket."""
+        for spent in set(self._written) - {_HISTORY, *previous.facts["in_window"]}:
+            output.workspace.discard(self._written.pop(spent))
         output.facts.update(since=previous.facts["since"], in_window=previous.facts["in_window"])
         entry = self._log(f"batch-{output.facts['batch']}", batch, output)
         was, now = previous.facts["since"], output.facts["since"]
@@ -60,7 +63,7 @@ class LiveSpikes:
         recent_time = F.when(F.col("at") >= output.facts["since"], F.col("at")).alias("at")
         counts = term_uses(tickets).groupBy("term", self._rule.period(), recent_time).count()
         counts = counts.withColumn("age", F.when(F.isnull("at"), "older").otherwise("recent"))
-        output.workspace.publish(
+        self._written[name] = output.workspace.publish(
             f"{self._log_name}/{name}",
             output.stamp,
             lambda entry: entry.write_table("uses", counts, split_by=["age"]),
