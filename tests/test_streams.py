@@ -75,6 +75,18 @@ def test_replay_stamps_every_row_and_adds_nothing_when_repeated(spark, odd_data)
     assert_same_rows(streams.stream_classify_tickets(spark, odd_data), first)
 
 
+def test_superseded_versions_and_even_the_checkpoint_can_go(spark, data, workspace):
+    expected = run_sql(data, streams_sql.FINAL_PULSE)
+    streams.stream_live_pulse(spark, data, workspace)
+    for manifest in sorted(Path(workspace).glob("live_pulse/*.json"))[:-2]:
+        manifest.unlink()
+    assert_same_rows(streams.stream_live_pulse(spark, data, workspace), expected)
+
+    [checkpoint] = Path(workspace).glob("streams/live_pulse/*/checkpoint")
+    shutil.rmtree(checkpoint)
+    assert_same_rows(streams.stream_live_pulse(spark, data, workspace), expected)
+
+
 def test_stream_with_an_interval_picks_up_later_files(spark, tmp_path):
     (tmp_path / "watched").mkdir()
     feed = watch_feed(spark, f"{tmp_path}/watched", feed_schema())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -81,23 +80,21 @@ class Sweep:
 
 
 class _WordSpace:
-    """The tickets' mean word vectors, worked out once per different label and text."""
+    """The stored word vectors, and the sweep over the tickets' means of them."""
 
     def __init__(self, project: Project, ks: Sequence[int]):
-        self._project = project
         stored = ensure_word_vectors(project)
-        self.vectors = WordVectors(stored.table(WORD_VECTORS))
-        self.sweep = Sweep(project, "word_sweep", stored.path, self._points, ks)
+        self._vectors = WordVectors(stored.table(WORD_VECTORS))
 
-    @cached_property
-    def texts(self) -> DataFrame:
-        return sentences(self._project, labels=True).groupBy("label", "tokens").count().checkpoint()
+        def points() -> Points:
+            texts = sentences(project).groupBy("tokens").count()
+            return Points(self._vectors.embed(texts), "vector", weight="count")
 
-    def assign(self, tickets: DataFrame) -> DataFrame:
-        return self.sweep.assign(self.vectors.embed(tickets), "vector").drop("vector")
+        self.sweep = Sweep(project, "word_sweep", stored.path, points, ks)
 
-    def _points(self) -> Points:
-        return Points(self.vectors.embed(self.texts), "vector", weight="count")
+    def assign(self, tickets: DataFrame) -> DataFrame:
+        """Add the `cluster_id` of each row's `tokens`."""
+        return self.sweep.assign(self._vectors.embed(tickets), "vector").drop("vector")
 
 
 def discover_latent_issues(
@@ -177,7 +174,8 @@ def ensure_sentence_clusters(project: Project, ks: Sequence[int] = CLUSTER_COUNT
 
 def _ensure_issue_report(project: Project, space: _WordSpace) -> Output:
     def build(output: Output) -> None:
-        members = space.assign(space.texts).checkpoint()
+        texts = sentences(project, labels=True).groupBy("label", "tokens").count()
+        members = space.assign(texts).checkpoint()
         counts = profiles.label_counts(members, weight="count")
         terms = profiles.top_terms(members, weight="count").groupBy("cluster_id")
         spread = profiles.label_entropy(counts).select("cluster_id", "entropy", "is_widest")

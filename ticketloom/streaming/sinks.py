@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,32 +68,30 @@ def keep_current(
     A batch always builds on the version of the batch before it. If Spark repeats a batch after a
     crash, it therefore arrives at the same tables again instead of counting rows twice.
     """
+    published: list[Output] = []
 
-    def version_after(batch_id: int) -> Output | None:
-        versions = workspace.versions(name, stamp)
-        return next((output for output in versions if output.facts["batch"] == batch_id), None)
-
-    def begin(output: Output) -> None:
-        output.facts["batch"] = _BEFORE_FIRST_BATCH
-        view.begin(output)
+    def publish(batch_id: int, write: Callable[[Output], None]) -> Output:
+        def build(output: Output) -> None:
+            output.facts["batch"] = batch_id
+            write(output)
 
-    published: list[Output] = []
+        return workspace.publish(name, stamp, build)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = version_after(batch_id - 1)
-        if previous is None:
+    def version_before(batch_id: int) -> Output:
+        for output in workspace.versions(name, stamp):
+            if output.facts["batch"] == batch_id - 1:
+                return output
+        if batch_id > 0:
             raise RuntimeError(f"{name} has lost its version from before batch {batch_id}.")
+        return publish(_BEFORE_FIRST_BATCH, view.begin)
 
-        def advance(output: Output) -> None:
-            output.facts["batch"] = batch_id
-            view.advance(previous, batch, output)
-
-        published.append(workspace.publish(name, stamp, advance))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        published.append(publish(batch_id, partial(view.advance, version_before(batch_id), batch)))
         if len(published) > 2:
             workspace.discard(published.pop(0))
 
-    if version_after(_BEFORE_FIRST_BATCH) is None:
-        workspace.publish(name, stamp, begin)
+    if not any(workspace.versions(name, stamp)):
+        publish(_BEFORE_FIRST_BATCH, view.begin)
     return rows.writeStream.outputMode("update").foreachBatch(apply)
 
 

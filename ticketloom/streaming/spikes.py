@@ -15,7 +15,7 @@ _HISTORY = "history"
 
 
 class LiveSpikes:
-    """A running view of the `spikes`, which never tokenises or rewrites anything twice.
+    """A running view of the `spikes`, which tokenises each ticket only once.
 
     The history and each batch are counted once into an entry of a log, by period and, inside the
     recent window, by exact time. Each version holds only the running `counts` per term and period
