@@ -29,7 +29,8 @@ WIDTHS = (8, 2, 2, 4, 8, 8)
 
 RANK_BITS = 512
 
-_HEADER = struct.Struct(f"<4sI{len(WIDTHS)}I")
+_HEADER = f"<4sI{len(WIDTHS)}I"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _UINT32 = np.dtype("<u4")
 
 
@@ -51,7 +52,7 @@ def encode(ids: np.ndarray) -> bytes:
             (np.cumsum(marks) - marks).astype(_UINT32),
         ]
         numbers = numbers.compress(goes_on) >> width
-    return b"".join([_HEADER.pack(MAGIC, len(symbols), *sizes), *sections])
+    return b"".join([struct.pack(_HEADER, MAGIC, len(symbols), *sizes), *sections])
 
 
 class _Level(NamedTuple):
@@ -68,10 +69,10 @@ class CodeReader:
 
     def __init__(self, file: pa.NativeFile):
         self._file = file
-        magic, symbols, *sizes = _HEADER.unpack(file.read_at(_HEADER.size, 0))
+        magic, symbols, *sizes = struct.unpack(_HEADER, file.read_at(_HEADER_BYTES, 0))
         self._length = sizes[0]
         self._levels = []
-        position = _HEADER.size + _UINT32.itemsize * symbols
+        position = _HEADER_BYTES + _UINT32.itemsize * symbols
         for width, size in zip(WIDTHS, sizes):
             bitmap = position + _ceil(size * width, 8)
             ranks = bitmap + _ceil(size, 8)
@@ -79,7 +80,7 @@ class CodeReader:
             position = ranks + _UINT32.itemsize * _ceil(size, RANK_BITS)
         if magic != MAGIC or position != file.size():
             raise ValueError("This is not a complete file of directly addressable codes.")
-        self._ids = np.frombuffer(file.read_at(_UINT32.itemsize * symbols, _HEADER.size), _UINT32)
+        self._ids = np.frombuffer(file.read_at(_UINT32.itemsize * symbols, _HEADER_BYTES), _UINT32)
 
     def __len__(self) -> int:
         return self._length

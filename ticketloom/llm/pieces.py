@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from ticketloom.llm.storage import broadcast_with_code
 from ticketloom.llm.text import utf8
 from ticketloom.llm.word_cache import WordCache, offsets_of
 from ticketloom.session import prepare
@@ -48,9 +49,8 @@ class SentencePiece:
         model = PieceModel.parse(Files(spark).read(model_path))
         if len(model.pieces) > MAX_PIECES:
             raise ValueError(f"A model may have {MAX_PIECES} pieces at most.")
-        context = prepare(spark).sparkContext
-        self._encoder = context.broadcast(PieceEncoder(model))
-        self._decoder = context.broadcast(PieceDecoder(model))
+        self._encoder = broadcast_with_code(prepare(spark), PieceEncoder(model))
+        self._decoder = broadcast_with_code(spark, PieceDecoder(model))
 
     def encode(self, documents: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
         """Add the ids of each whole text, without begin or end ids. A null or empty text has none."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketloom.llm.storage import store
@@ -14,6 +14,11 @@ from ticketloom.operators.joins import HOT_KEYS, broadcast_if_small
 MIN_HOT_ROWS = 100
 
 
+def in_all_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows that are small for the work in them, so adaptive execution must merge no tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Store rows with a `_range` number that cuts their order into parts of a task's size."""
     return store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
@@ -109,5 +114,5 @@ def last_not_above(bounds: Sequence[Column], value: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance) if bounds else F.lit(0)
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

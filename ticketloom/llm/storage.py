@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.session import prepare, shared_folder
 from ticketloom.sources.files import Files
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a shared folder that does not exist yet."""
@@ -40,6 +44,32 @@ def store(rows: DataFrame, folder: str | None = None, split_by: Sequence[str] =
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let the writes in this block drop their shuffle files as they end, unless the session objects.
+
+    Otherwise the files stay until some garbage collection, and those of several passes add up.
+    """
+    is_ours = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this library, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce_ex__(self, protocol: int) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out, so that a task opens the place that Spark means."""
     context = spark.sparkContext

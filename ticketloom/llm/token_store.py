@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ticketloom.llm import direct_codes
-from ticketloom.llm.storage import store, task_uri
+from ticketloom.llm.spread import in_all_tasks
+from ticketloom.llm.storage import broadcast_with_code, store, task_uri
 from ticketloom.llm.text import utf8
 from ticketloom.llm.word_cache import WordCache, id_lists, offsets_of
 from ticketloom.session import prepare
@@ -68,9 +69,7 @@ class TokenStore:
                     ids = reader.read(run["offset"][0].as_py(), int(lengths.sum()))
                 yield run.append_column("ids", id_lists(ids, lengths))
 
-        # The rows are small but stand for much work, so adaptive execution must not merge them.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        by_file = spans.repartition(tasks, "file").sortWithinPartitions("file", "offset")
+        by_file = in_all_tasks(spans, "file").sortWithinPartitions("file", "offset")
         schema = spans.withColumn("ids", F.lit(None).cast("array<int>")).schema
         return by_file.mapInArrow(fetch, schema)
 
@@ -94,7 +93,7 @@ def write_tokens(
     definition = files.read(tokenizer_path)
     if len(definition) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"A tokenizer may take {MAX_TOKENIZER_BYTES} bytes at most.")
-    encoder = spark.sparkContext.broadcast(TextEncoder(definition.decode()))
+    encoder = broadcast_with_code(spark, TextEncoder(definition.decode()))
     files.create_folder(f"{folder}/codes")
     codes = task_uri(spark, f"{folder}/codes")
 
