@@ -18,8 +18,15 @@ from ticketloom.llm.word_cache import offsets_of
 # The symbol that fills up the only chunk of a short text.
 PADDING = 256
 
+# A filter is too narrow to see that a text repeats itself. So a byte is shown as ECHO if the four
+# bytes that end with it also stand at most _ECHO_REACH places earlier in the chunk.
+ECHO = 257
+_ECHO_REACH = 24
+
+_SYMBOLS = 258
+
 # The filter responses of this many chunks stay within the processor's cache.
-_CHUNKS_AT_ONCE = 48
+_CHUNKS_AT_ONCE = 64
 
 # A training step reads this many chunks, at random places, from this many texts of each class.
 _CHUNKS_PER_TEXT = 3
@@ -39,7 +46,7 @@ class NetworkSettings:
     filters: int = 32
     filter_bytes: int = 4
     hidden_units: int = 16
-    steps: int = 800
+    steps: int = 600
     learning_rate: float = 0.02
     weight_decay: float = 0.02
     seed: int = 0
@@ -59,9 +66,14 @@ class _Texts:
         self._windows = sliding_window_view(row, chunk_bytes)
 
     def chunks(self, text: np.ndarray, offset: np.ndarray, length: np.ndarray) -> np.ndarray:
-        symbols = self._windows[self._starts[text] + offset].astype(np.intp)
-        symbols[np.arange(symbols.shape[1]) >= length[:, None]] = PADDING
-        return symbols
+        by_place = self._windows[self._starts[text] + offset].T.astype(np.uint32, order="C")
+        fours = by_place[:-3] << 24 | by_place[1:-2] << 16 | by_place[2:-1] << 8 | by_place[3:]
+        is_echo = np.zeros(fours.shape, bool)
+        for lag in range(1, _ECHO_REACH + 1):
+            is_echo[lag:] |= fours[lag:] == fours[:-lag]
+        by_place[3:][is_echo] = ECHO
+        by_place[np.arange(len(by_place))[:, None] >= length] = PADDING
+        return by_place.astype(np.intp).T
 
 
 class ByteNetwork:
@@ -73,7 +85,7 @@ class ByteNetwork:
         window = settings.filter_bytes * settings.embedding_size
         hidden_shape = (settings.filters, settings.hidden_units)
         weights = {
-            "embedding": chance.normal(0, 0.3, (PADDING + 1, settings.embedding_size)),
+            "embedding": chance.normal(0, 0.3, (_SYMBOLS, settings.embedding_size)),
             "filters": chance.normal(0, window**-0.5, (window, settings.filters)),
             "hidden": chance.normal(0, settings.filters**-0.5, hidden_shape),
             "hidden_bias": np.zeros(settings.hidden_units),
@@ -127,7 +139,7 @@ class ByteNetwork:
         windows = weights["embedding"].take(symbols, axis=0).reshape(*pooled.shape, -1)
         d_symbols = (d_pooled * weights["filters"].T).reshape(len(symbols), -1)
         return loss, {
-            "embedding": np.stack([np.bincount(symbols, d, PADDING + 1) for d in d_symbols.T], 1),
+            "embedding": np.stack([np.bincount(symbols, d, _SYMBOLS) for d in d_symbols.T], 1),
             "filters": (windows * d_pooled).sum(axis=0).T,
             "hidden": pooled.T @ d_hidden,
             "hidden_bias": d_hidden.sum(axis=0),
