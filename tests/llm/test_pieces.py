@@ -88,7 +88,9 @@ def test_odd_rows_make_the_round_trip(spark, path, library, odd, empty):
     assert len(rows) == len(odd_rows()) and "Exchange" not in plan_of(result)
     for row in rows:
         assert row.ids == library.encode(row.text or "") and row.decoded == (row.text or "")
-    assert model.decode(model.encode(empty)).collect() == []
+    at_once = model.round_trip(odd)
+    assert at_once.collect() == rows and plan_of(at_once).count("there_and_back(") == 1
+    assert model.round_trip(empty).collect() == []
 
 
 def test_the_query_digests_the_whole_table(spark, library, small_data):

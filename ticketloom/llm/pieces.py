@@ -58,9 +58,7 @@ class SentencePiece:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cache = WordCache(_CACHED_WORDS)
-            for texts in batches:
-                yield encoder.value.encode(texts.to_pylist(), cache)
+            return encoder.value.encode_batches(batches)
 
         return documents.withColumn(output, encode(utf8(text)))
 
@@ -78,6 +76,18 @@ class SentencePiece:
 
         return rows.withColumn(output, decode(ids))
 
+    def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """Add `ids` and `decoded` as `encode` and then `decode` would, in one visit to Python."""
+        encoder, decoder = self._encoder, self._decoder
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in encoder.value.encode_batches(batches):
+                yield pa.StructArray.from_arrays([ids, decoder.value.decode(ids)], ["ids", "decoded"])
+
+        both = documents.withColumn("ids", there_and_back(utf8(text)))
+        return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+
 
 class PieceEncoder:
     """The merge table. A symbol is a piece's id, or beyond the ids a character without a piece."""
@@ -112,6 +122,11 @@ class PieceEncoder:
         """The ids of texts in UTF-8."""
         return cache.encode([self._words(text) for text in texts], self._encode_words)
 
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        """`encode` for each batch, with one cache for all."""
+        cache = WordCache(_CACHED_WORDS)
+        return (self.encode(texts.to_pylist(), cache) for texts in batches)
+
     def _words(self, text: bytes) -> list[str]:
         if not text:
             return []

@@ -63,7 +63,7 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every text with SentencePiece and decode it again, giving digests of both results."""
     model = SentencePiece(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return model.decode(model.encode(_documents(spark, data_dir))).select(
+    return model.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
