@@ -39,7 +39,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Replace each text with its `ids`, their number, and whether they decode to that very text."""
     model = SentencePiece(spark, tokenizer_file(PIECE_MODEL))
     facts = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == or_empty()}
-    return model.decode(model.encode(docs)).withColumns(facts).drop("text", "decoded")
+    return model.round_trip(docs).withColumns(facts).drop("text", "decoded")
 
 
 STAGES = [
