@@ -29,6 +29,7 @@ WIDTHS = (8, 2, 2, 4, 8, 8)
 
 RANK_BITS = 512
 
+_COUNTED_AT_ONCE = 2**18
 _HEADER = f"<4sI{len(WIDTHS)}I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _UINT32 = np.dtype("<u4")
@@ -36,19 +37,23 @@ _UINT32 = np.dtype("<u4")
 
 def encode(ids: np.ndarray) -> bytes:
     """The content of a file with these ids."""
-    frequencies = np.bincount(ids)
+    frequencies = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+    for first in range(0, len(ids), _COUNTED_AT_ONCE):
+        frequencies += np.bincount(ids[first : first + _COUNTED_AT_ONCE], minlength=len(frequencies))
     symbols = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
-    renumbered = np.zeros(len(frequencies), np.uint32)
+    renumbered = np.zeros(len(frequencies), np.uint16 if len(symbols) <= 2**16 else np.uint32)
     renumbered[symbols] = np.arange(len(symbols))
 
     numbers, sizes, sections = renumbered[ids], [], [symbols.astype(_UINT32)]
     for width in WIDTHS:
         sizes.append(len(numbers))
         goes_on = numbers >= 1 << width
-        marks = np.add.reduceat(goes_on, np.arange(0, len(numbers), RANK_BITS), dtype=np.uint32)
+        bitmap = np.packbits(goes_on, bitorder="little")
+        blocks = np.arange(0, len(bitmap), RANK_BITS // 8)
+        marks = np.add.reduceat(np.bitwise_count(bitmap), blocks, dtype=np.uint32)
         sections += [
             _pack(numbers.astype(np.uint8), width),
-            np.packbits(goes_on, bitorder="little"),
+            bitmap,
             (np.cumsum(marks) - marks).astype(_UINT32),
         ]
         numbers = numbers.compress(goes_on) >> width

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +90,8 @@ def stored_token_ids(
     """Write all token ids as directly addressable codes, and check each document from the files."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     stored = write_tokens(_documents(spark, data_dir), new_folder(spark, "tokens"), tokenizer, END_ID)
-
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists])
-
-    return stored.read().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return stored.read(packed=True).select("doc_id", "start", "n_tokens", checksum)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

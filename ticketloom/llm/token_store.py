@@ -28,7 +28,7 @@ from ticketloom.sources.files import Files
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 _TOKENS_PER_READ = 2**18
 _LOCATIONS = "doc_id bigint, file string, offset bigint, n_tokens bigint, part int, start bigint"
@@ -55,8 +55,11 @@ class TokenStore:
             return row.ids[0]
         raise IndexError(f"The corpus has no position {position}.")
 
-    def read(self, spans: DataFrame | None = None) -> DataFrame:
-        """Add the `ids` at each row's `file`, `offset` and `n_tokens`; by default, all documents."""
+    def read(self, spans: DataFrame | None = None, *, packed: bool = False) -> DataFrame:
+        """Add the `ids` at each row's `file`, `offset` and `n_tokens`; by default, all documents.
+
+        They come as an array, or `packed` as the bytes of little-endian 32-bit integers.
+        """
         spans = self.index() if spans is None else spans.drop("ids")
         codes = self._codes
 
@@ -67,10 +70,10 @@ class TokenStore:
                 with system.open_input_file(f"{folder}/{run['file'][0]}") as file:
                     reader = direct_codes.CodeReader(file)
                     ids = reader.read(run["offset"][0].as_py(), int(lengths.sum()))
-                yield run.append_column("ids", id_lists(ids, lengths))
+                yield run.append_column("ids", (_packed if packed else id_lists)(ids, lengths))
 
         by_file = in_all_tasks(spans, "file").sortWithinPartitions("file", "offset")
-        schema = spans.withColumn("ids", F.lit(None).cast("array<int>")).schema
+        schema = spans.withColumn("ids", F.lit(None).cast("binary" if packed else "array<int>")).schema
         return by_file.mapInArrow(fetch, schema)
 
 
@@ -195,6 +198,10 @@ class _PartWriter:
         return f"tokens-{self._part:06d}-{self._files:04d}-{self._attempt}.dac"
 
 
+def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.array([span.tobytes() for span in np.split(ids, np.cumsum(lengths)[:-1])], pa.binary())
+
+
 def _adjoining(spans: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of spans that follow one another in a file, and so can be read in one go."""
     files = spans["file"].dictionary_encode().indices.to_numpy()

@@ -25,7 +25,10 @@ def id_lists(ids: np.ndarray, lengths: Sequence[int] | np.ndarray) -> pa.ListArr
 
 
 class WordCache:
-    """The ids of words seen so far. It starts afresh once it holds more than `capacity`."""
+    """The ids of about `capacity` words.
+
+    Once it is full, the newest quarter goes: frequent words tend to be seen first.
+    """
 
     def __init__(self, capacity: int):
         self._capacity = capacity
@@ -35,7 +38,8 @@ class WordCache:
         """The ids of texts that are given as lists of words."""
         known = self._ids
         if len(known) > self._capacity:
-            known.clear()
+            for _ in range(len(known) - self._capacity * 3 // 4):
+                known.popitem()
         if new := list(set(filterfalse(known.__contains__, chain.from_iterable(texts)))):
             ids, lengths = encode_words(new)
             packed, edges = ids.astype(np.int32).tobytes(), offsets_of(lengths) * _ID_BYTES
