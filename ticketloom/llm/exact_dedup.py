@@ -63,7 +63,8 @@ class HashIndex:
         """Each `bucket` with its local `depth`, and the `generation` that holds its page."""
         if published := self._workspace.latest("buckets"):
             return published.table("buckets")
-        return self._spark.sql("SELECT 1L AS bucket, 0 AS depth, CAST(NULL AS STRING) AS generation")
+        root = ("id AS bucket", "0 AS depth", "CAST(NULL AS STRING) AS generation")
+        return self._spark.range(1, 2, numPartitions=1).selectExpr(*root)
 
     def entries(self, buckets: DataFrame | None = None) -> DataFrame:
         """The entries on the pages of these buckets, or of all."""
