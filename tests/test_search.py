@@ -1,13 +1,14 @@
 """Search by meaning, against comparing everything with everything."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, read, rows_of, run_sql
 from ticketloom.functions.vectors import as_matrix, unit_rows
-from ticketloom.operators import matching
+from ticketloom.operators import matching, neighbours
 from ticketloom.operators.neighbours import FIRST_REACH, TicketIndex
 from ticketloom.plans import search, search_sql
 
@@ -78,18 +79,40 @@ def test_crowded_cells_are_divided_again(spark, monkeypatch):
     assert_good_neighbours(index.neighbours(tickets), keys, matrix)
 
 
-def test_reach_grows_for_vectors_without_structure(spark):
+@pytest.fixture
+def pairs(monkeypatch):
+    """The number of vector pairs that each search compares."""
+    counted, search_cells = [], matching.Matcher.within_cells
+
+    def counting(matcher, queries, targets):
+        asked, held = (dict(side.groupBy("cell").count().collect()) for side in (queries, targets))
+        counted.append(sum(count * held.get(cell, 0) for cell, count in asked.items()))
+        return search_cells(matcher, queries, targets)
+
+    monkeypatch.setattr(matching.Matcher, "within_cells", counting)
+    return counted
+
+
+def test_reach_grows_for_vectors_without_structure_but_not_to_all_pairs(spark, pairs):
     matrix = np.random.default_rng(3).normal(size=(3_000, 48)).astype(np.float32)
     keys = [str(number) for number in range(len(matrix))]
     tickets = tickets_of(spark, keys, matrix)
-    index = TicketIndex.build(tickets).calibrated()
+    built = TicketIndex.build(tickets)
+    with pytest.raises(ValueError, match="Raise max_reach"):
+        replace(built, max_reach=FIRST_REACH).calibrated()
+    index = built.calibrated()
     assert index.reach > FIRST_REACH
+    pairs.clear()
     assert_good_neighbours(index.neighbours(tickets), keys, matrix)
+    assert sum(pairs) < len(matrix) ** 2 / 2
 
 
 @pytest.mark.parametrize("others", [["a", "b"], []], ids=["two other keys", "no other key"])
-def test_one_key_with_nearly_all_embeddings(spark, others):
+def test_one_key_with_nearly_all_embeddings(spark, others, pairs, monkeypatch):
+    monkeypatch.setattr(neighbours, "RESERVE_ROWS", 10)
     matrix = np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)
     keys = others + ["hot"] * (len(matrix) - len(others))
     tickets = tickets_of(spark, keys, matrix)
-    assert_good_neighbours(TicketIndex.build(tickets).neighbours(tickets), keys, matrix)
+    index = replace(TicketIndex.build(tickets), reach=2, max_reach=4)
+    assert_good_neighbours(index.neighbours(tickets), keys, matrix)
+    assert sum(pairs) < len(matrix) ** 2 / 4

@@ -21,11 +21,18 @@ NEIGHBOURS = 3
 # doubled until that holds for TARGET_RECALL of the matches of TRIAL_QUERIES tickets.
 TOLERANCE = 0.02
 TARGET_RECALL = 0.95
+LEAST_RECALL = 0.9
 TRIAL_QUERIES = 200
 FIRST_REACH = 6
 
-# Beyond this reach the index saves nothing, and queries are compared with every vector.
-MAX_REACH = 200
+# Unless the caller allows more, this bounds the vectors that a query meets, however many there are.
+MAX_REACH = 192
+
+# Phrases lie further from the tickets than tickets do from each other, and there are few of them.
+PHRASE_REACH = 32
+
+# A query whose cells hold nothing but its own key falls back on this many entries of many keys.
+RESERVE_ROWS = 1_000
 
 _BETWEEN_TICKETS = Matcher(NEIGHBOURS, ["query_key", "query_id"], apart=("query_key", "unique_key"))
 
@@ -42,6 +49,7 @@ class TicketIndex:
     tree: CellTree
     members: DataFrame
     reach: int = FIRST_REACH
+    max_reach: int = MAX_REACH
 
     @classmethod
     def build(cls, tickets: DataFrame, max_cell_rows: int = MAX_CELL_ROWS) -> TicketIndex:
@@ -63,7 +71,10 @@ class TicketIndex:
         return cls(*grow_tree(members, max_cell_rows))
 
     def calibrated(self) -> TicketIndex:
-        """The index with a reach that proves sufficient against an exhaustive search."""
+        """The index with the least reach that proves sufficient for a trial of exact searches.
+
+        If even `max_reach` misses LEAST_RECALL, that is an error.
+        """
         trial = self._own_queries().orderBy(uniform("query_key", "query_id")).limit(TRIAL_QUERIES)
         trial = trial.checkpoint()
         truth = (
@@ -73,23 +84,25 @@ class TicketIndex:
             .collect()
         )
         bars = {(row.query_key, row.query_id): row.worst - TOLERANCE for row in truth}
-        reach = self.reach
-        while reach <= MAX_REACH:
-            found = self._search(_BETWEEN_TICKETS, trial, self._entries(), reach).collect()
+        matches, reach = sum(row.matches for row in truth), self.reach
+        while True:
+            found = self._complete_search(_BETWEEN_TICKETS, trial, self._entries(), reach).collect()
             good = sum(row.similarity >= bars[row.query_key, row.query_id] for row in found)
-            if good >= TARGET_RECALL * sum(row.matches for row in truth):
-                break
-            reach *= 2
-        return replace(self, reach=reach)
+            if good >= (TARGET_RECALL if reach < self.max_reach else LEAST_RECALL) * matches:
+                return replace(self, reach=reach)
+            if reach >= self.max_reach:
+                raise ValueError(
+                    f"At a reach of {reach}, only {good / matches:.0%} of the matches are good. "
+                    "Raise max_reach to search further."
+                )
+            reach = min(2 * reach, self.max_reach)
 
     def search(self, probes: DataFrame) -> DataFrame:
         """(probe_id, rank, unique_key, problem_detail, similarity) for (probe_id, embedding)."""
         queries = probes.select("probe_id", packed("embedding").alias("vector")).checkpoint()
         holders = self.members.select("cell", "vector", F.inline("holders"))
         rows = holders.withColumn("problem_detail", F.explode("texts")).drop("texts")
-        # Phrases lie further from the tickets than tickets do from each other.
-        reach = 2 * self.reach
-        return self._complete_search(Matcher(NEIGHBOURS, ["probe_id"]), queries, rows, reach)
+        return self._complete_search(Matcher(NEIGHBOURS, ["probe_id"]), queries, rows, PHRASE_REACH)
 
     def neighbours(self, tickets: DataFrame) -> DataFrame:
         """(unique_key, rank, neighbour_key, similarity) for each indexed key and embedding.
@@ -123,25 +136,21 @@ class TicketIndex:
             "vector",
         )
 
-    def _search(
-        self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int
-    ) -> DataFrame:
-        if reach > MAX_REACH:
-            return matcher.everywhere(queries, targets)
-        return matcher.within_cells(self.tree.visits(queries, reach), targets)
-
     def _complete_search(
         self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int
     ) -> DataFrame:
-        """Search, and search ever wider for the queries whose cells held too few targets."""
+        """Search. Queries that find too few targets try the furthest reach, then the reserve."""
         keys = list(matcher.query_keys)
-        found = self._search(matcher, queries, targets, reach).checkpoint()
+        found = matcher.within_cells(self.tree.visits(queries, reach), targets).checkpoint()
         filled = found.where(F.col("rank") == matcher.top).select(keys)
         short = queries.select(keys).join(filled, keys, "anti").checkpoint()
-        if reach > MAX_REACH or short.isEmpty():
+        if short.isEmpty():
             return found
         again = queries.join(short, keys).checkpoint()
-        retried = self._complete_search(matcher, again, targets, 8 * reach)
+        if reach < self.max_reach:
+            retried = self._complete_search(matcher, again, targets, self.max_reach)
+        else:
+            retried = matcher.everywhere(again, _reserve(targets))
         return found.join(short, keys, "anti").unionByName(retried)
 
 
@@ -155,6 +164,13 @@ def exact_matches(probes: DataFrame, tickets: DataFrame, top: int = NEIGHBOURS)
     return matcher.everywhere(queries, targets)
 
 
+def _reserve(targets: DataFrame) -> DataFrame:
+    """RESERVE_ROWS targets at most: one of each key, then a second of each, and so on."""
+    draw = uniform("unique_key", "vector")
+    ranked = top_per_group(targets, ["unique_key"], [draw], RESERVE_ROWS)
+    return ranked.orderBy("rank", draw).limit(RESERVE_ROWS).select(targets.columns).checkpoint()
+
+
 def _with_vector_id(tickets: DataFrame) -> DataFrame:
     vectors = tickets.withColumn("vector", once(packed("embedding")))
     return vectors.withColumn("vector_id", fingerprint("vector"))

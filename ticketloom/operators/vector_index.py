@@ -77,7 +77,7 @@ def _deeper_pivots(rows: DataFrame, crowded: DataFrame, level: int) -> DataFrame
 
 def _draw_pivots(members: DataFrame, level: int) -> DataFrame:
     """Random pivots for each cell of (cell, vector, count), more of them for a larger count."""
-    wanted = F.least(F.ceil(F.sqrt("count") / 2), F.lit(MAX_PIVOTS))
+    wanted = F.least(F.ceil(2 * F.sqrt("count")), F.lit(MAX_PIVOTS))
     # Only rows with a chance of being among the lowest draws are shuffled.
     is_hopeful = F.col("draw") * F.col("count") < 2 * wanted + 50
     hopefuls = members.withColumn("draw", uniform("vector", seed=level)).where(is_hopeful)

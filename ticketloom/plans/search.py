@@ -1,60 +1,16 @@
-"""Sentence embeddings: making them, and finding tickets by meaning with them."""
+"""Finding tickets by meaning, with the embeddings of an outside sentence encoder."""
 
 from __future__ import annotations
 
-import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ticketloom.operators.encoders import Encoder, SentenceEncoder, TrigramEncoder
-from ticketloom.operators.joins import join_lookup
-from ticketloom.operators.neighbours import NEIGHBOURS, TicketIndex, exact_matches
+from ticketloom.operators.neighbours import MAX_REACH, NEIGHBOURS, TicketIndex, exact_matches
 from ticketloom.operators.vector_index import CellTree
-from ticketloom.plans.samples import ENCODER_SAMPLE_ROWS, encoder_sample
 from ticketloom.project import Project
-from ticketloom.sources.files import digest
-from ticketloom.sources.tables import RAW_SOURCES
 from ticketloom.sources.workspace import Output
 
-log = logging.getLogger(__name__)
-
-
-def encode_ticket_texts(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: str | None = None,
-    *,
-    encoder_dir: str | None = None,
-    max_rows: int = ENCODER_SAMPLE_ROWS,
-) -> DataFrame:
-    """Encode the sampled texts as unit vectors. No stored text is ever encoded again.
-
-    `encoder_dir` holds a pretrained sentence model as model.onnx and tokenizer.json. Without one,
-    a spelling-based stand-in is used; the column `encoder` says which made the vectors.
-    """
-    project = Project(spark, data_dir, workspace)
-    encoder = _encoder(project, encoder_dir)
-    stored = project.workspace.ensure_table(
-        "encoder_sample",
-        project.stamp(*RAW_SOURCES, "label_map", max_rows=max_rows),
-        lambda: encoder_sample(spark, data_dir, workspace, max_rows=max_rows),
-    )
-    sample, name = stored.table("encoder_sample"), f"encoded_texts_{encoder.name}"
-
-    def build(output: Output) -> None:
-        texts = sample.select("problem_detail").distinct()
-        earlier = project.workspace.latest(name)
-        if earlier:
-            texts = texts.join(earlier.table("texts"), "problem_detail", "anti")
-        # Texts are small and costly, so they are spread by the cores rather than by their bytes.
-        encoded = encoder.encode(texts.repartition(spark.sparkContext.defaultParallelism))
-        output.write_table("texts", encoded.union(earlier.table("texts")) if earlier else encoded)
-
-    encoded = project.workspace.ensure(name, digest(stored.path), build).table("texts")
-    embedded = join_lookup(sample, encoded, ["problem_detail"])
-    return embedded.withColumn("encoder", F.lit(encoder.name))
-
 
 def probe_retrieval(
     spark: SparkSession, data_dir: str, workspace: str | None = None, *, top: int = NEIGHBOURS
@@ -76,28 +32,32 @@ def probe_retrieval_approx(
     return ensure_ticket_index(project).search(project.table("probe_phrases"))
 
 
-def similar_tickets(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Find three like cases for every embedded ticket, through the stored index."""
+def similar_tickets(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, max_reach: int = MAX_REACH
+) -> DataFrame:
+    """Find three like cases for every embedded ticket, through the stored index.
+
+    Each ticket searches as many cells as a trial shows to be needed, and never more than
+    `max_reach`.
+    """
     project = Project(spark, data_dir, workspace)
-    return ensure_ticket_index(project).neighbours(project.table("ticket_vectors"))
+    index = replace(ensure_ticket_index(project), max_reach=max_reach)
+    trial = project.workspace.ensure(
+        "ticket_index_reach",
+        project.stamp("ticket_vectors", max_reach=max_reach),
+        lambda output: output.facts.update(reach=index.calibrated().reach),
+    )
+    return replace(index, reach=trial.facts["reach"]).neighbours(project.table("ticket_vectors"))
 
 
 def ensure_ticket_index(project: Project) -> TicketIndex:
     """The stored index over the ticket embeddings."""
 
     def build(output: Output) -> None:
-        index = TicketIndex.build(project.table("ticket_vectors")).calibrated()
+        index = TicketIndex.build(project.table("ticket_vectors"))
         output.write_tables({"pivots": index.tree.pivots, "members": index.members})
-        output.facts.update(levels=index.tree.levels, reach=index.reach)
+        output.facts["levels"] = index.tree.levels
 
     stored = project.workspace.ensure("ticket_index", project.stamp("ticket_vectors"), build)
     tree = CellTree(stored.table("pivots"), stored.facts["levels"])
-    return TicketIndex(tree, stored.table("members"), stored.facts["reach"])
-
-
-def _encoder(project: Project, folder: str | None) -> Encoder:
-    if folder is None:
-        log.warning("No sentence model was given, so vectors will reflect spelling, not meaning")
-        return TrigramEncoder()
-    read = project.files.read
-    return SentenceEncoder(read(f"{folder}/model.onnx"), read(f"{folder}/tokenizer.json"))
+    return TicketIndex(tree, stored.table("members"))
