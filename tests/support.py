@@ -24,6 +24,8 @@ TABLES = (*RAW_SOURCES, *SCHEMAS)
 
 def data_folder(name: str) -> Path:
     """One of the data sets below TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
 

@@ -9,6 +9,7 @@ import pytest
 from tests.support import make_data, manifest_of, newest, read, rows_of, versions
 from ticketloom.plans.ingest import ingest_tickets, tickets_per_year
 from ticketloom.plans.preprocess import preprocess_tickets, token_quality
+from ticketloom.sources import files
 from ticketloom.sources.files import Files
 from ticketloom.sources.workspace import Workspace
 
@@ -66,13 +67,35 @@ def test_only_own_versions_can_be_removed(spark, workspace):
         first_run.files.create_folder(workspace)
 
 
-def test_lost_file_is_noticed_among_thousands(spark, tmp_path):
-    for number in range(2_100):
-        (tmp_path / f"part-{number}").write_bytes(b"rows")
-    before = Files(spark).fingerprint(str(tmp_path))
-    assert Files(spark).fingerprint(str(tmp_path)) == before
-    (tmp_path / "part-7").unlink()
-    assert Files(spark).fingerprint(str(tmp_path)) != before
+def test_an_equal_size_change_among_thousands_of_files_forces_a_rebuild(
+    spark, workspace, monkeypatch
+):
+    def build(output):
+        (folder := Path(output.path, "table", "year=2020")).mkdir(parents=True)
+        for number in range(2_100):
+            (folder / f"part-{number}").write_bytes(b"rows")
+
+    first = Workspace(spark, workspace).ensure("many", "", build).path
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    assert Workspace(spark, workspace).ensure("many", "", build).path == first
+    assert len(calls) < 2_100
+
+    Path(first, "table", "year=2020", "part-1777").write_bytes(b"sown")
+    assert Workspace(spark, workspace).ensure("many", "", build).path != first
+
+
+def test_both_ways_of_listing_give_the_same_fingerprint(spark, tmp_path, monkeypatch):
+    root = tmp_path / "odd [é] 100%"
+    for name in ("a b", "x=1/c", "_y=2/d", "_SUCCESS", ".crc", "_temporary/e", "empty"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("" if name == "empty" else name)
+    direct = Files(spark).fingerprint(str(root))
+    monkeypatch.setattr(files, "MAX_DIRECT_ENTRIES", 0)
+    assert Files(spark).fingerprint(str(root)) == direct
+    (root / "x=1/c").unlink()
+    assert Files(spark).fingerprint(str(root)) != direct
 
 
 def test_changed_source_is_noticed_and_the_other_reused(spark, tmp_path, small_data, workspace):

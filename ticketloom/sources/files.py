@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-# Beyond this many files, asking the JVM about each one would hold up the start of every job.
-_MAX_LISTED_FILES = 2_000
+# Asking the JVM about this many files and folders takes as long as a Spark job that lists them all.
+MAX_DIRECT_ENTRIES = 100
+
+_MARK_DIGITS = 15
+
+# Names that Spark's readers pass over, such as _SUCCESS.
+_HIDDEN = re.compile(r"\..*|_[^=]*")
+
+
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it, so that they take no part for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def digest(*values: object) -> str:
@@ -21,6 +34,7 @@ class Files:
     """Local, HDFS and object-store paths, under the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._made: set[str] = set()
@@ -40,27 +54,33 @@ class Files:
     def fingerprint(self, path: str) -> str | None:
         """A hash that changes when files at or below the path do; None if it is missing.
 
-        It covers each file's name, size and time. Of a very large table it covers the number of
-        files, their total size and the folder's own time.
+        It covers the name, size and time of every file that is not empty or hidden. A few files
+        are looked at directly and many in a Spark job, with the same result.
         """
         system, root = self._locate(path)
         if not system.exists(root):
             return None
-        totals = system.getContentSummary(root)
-        if totals.getFileCount() > _MAX_LISTED_FILES:
-            changed = system.getFileStatus(root).getModificationTime()
-            return digest(totals.getFileCount(), totals.getLength(), changed)
 
-        def walk(folder: object, prefix: str) -> Iterator[tuple[str, int, int]]:
+        def walk(folder: object, prefix: str) -> Iterator[tuple[str, object]]:
             for status in system.listStatus(folder):
                 child = status.getPath()
-                name = prefix + child.getName()
-                if status.isDirectory():
-                    yield from walk(child, f"{name}/")
-                else:
-                    yield name, status.getLen(), status.getModificationTime()
-
-        return digest(sorted(walk(root, "")))
+                if not _HIDDEN.fullmatch(name := child.getName()):
+                    is_folder = status.isDirectory()
+                    yield f"{prefix}/{name}", None if is_folder else status
+                    if is_folder:
+                        yield from walk(child, f"{prefix}/{name}")
+
+        top = system.getFileStatus(root)
+        found = islice(walk(root, ""), MAX_DIRECT_ENTRIES + 1)
+        entries = list(found) if top.isDirectory() else [("", top)]
+        if len(entries) > MAX_DIRECT_ENTRIES:
+            return digest(self._sum_of_marks(top.getPath().toString()))
+        total = 0
+        for name, file in entries:
+            if file and (size := file.getLen()):
+                mark = hashlib.sha1(f"{name} {size} {file.getModificationTime()}".encode())
+                total += int(mark.hexdigest()[:_MARK_DIGITS], 16)
+        return digest(total)
 
     def read(self, path: str) -> bytes:
         """The content of a small file."""
@@ -96,6 +116,14 @@ class Files:
             system, target = self._locate(path)
             system.delete(target, True)
 
+    def _sum_of_marks(self, root: str) -> int:
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        name = F.substr("path", F.lit(len(root) + 1))
+        mark = F.sha1(F.concat_ws(" ", name, "length", F.unix_millis("modificationTime")))
+        number = F.conv(F.left(mark, F.lit(_MARK_DIGITS)), 16, 10).cast("decimal(28)")
+        files = reader.load(literal_path(root)).where("length > 0")
+        return int(files.agg(F.sum(number)).first()[0] or 0)
+
     def _locate(self, path: str) -> tuple:
         target = self._path_class(path)
         return target.getFileSystem(self._configuration), target
