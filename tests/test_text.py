@@ -6,7 +6,8 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
 
-from tests.support import rows_of
+from tests.support import rows_of, setting
+from ticketloom.operators.joins import BROADCAST_SETTING
 from ticketloom.operators.labels import with_label
 from ticketloom.operators.lift import typical_terms
 from ticketloom.operators.tfidf import bucket_counts, term_counts, with_tfidf
@@ -33,8 +34,12 @@ def lexicon(spark):
     return spark.createDataFrame(entries, SCHEMAS["lexicon"])
 
 
-@pytest.mark.parametrize("max_inline_words", [100, 0], ids=["inline", "joined"])
-def test_tokens(spark, lexicon, max_inline_words):
+@pytest.mark.parametrize(
+    ("max_inline_words", "limit"), [(100, 0), (0, 10**6), (0, 0)], ids=[
+        "inline", "broadcast", "joined"
+    ]
+)
+def test_tokens(spark, lexicon, max_inline_words, limit):
     expected = {
         None: (),
         "": (),
@@ -44,7 +49,8 @@ def test_tokens(spark, lexicon, max_inline_words):
         "doesn't façade abc1de": ("doesn", "ade", "abc"),
         "leak " * 5_000 + "end": ("leak",) * 5_000 + ("end",),
     }
-    tokenizer = Tokenizer(lexicon, max_inline_words=max_inline_words)
+    with setting(spark, BROADCAST_SETTING, limit):
+        tokenizer = Tokenizer(lexicon, max_inline_words=max_inline_words)
     rows = rows_of(tokenizer.transform(texts(spark, *expected, *expected)))
     assert dict(rows) == expected
     assert len(rows) == 2 * len(expected)

@@ -16,14 +16,22 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # Outside the HOT_KEYS most frequent keys, none can hold more than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
+# A stream's hot keys are not known beforehand, so each of its keys is split this many ways.
+STREAM_SALTS = 8
+
 _ROW_OVERHEAD_BYTES = 32
 
 
+def table_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of a table take."""
+    row_bytes = _bytes(F.struct(*table.columns), table.schema) + _ROW_OVERHEAD_BYTES
+    return table.agg(total(row_bytes)).first()[0]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether every executor may be sent a copy of it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = _bytes(F.struct(*table.columns), table.schema) + _ROW_OVERHEAD_BYTES
-    return table.agg(total(row_bytes)).first()[0] <= limit
+    return table_bytes(table) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -49,7 +57,9 @@ def join_lookup(
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
     if facts.isStreaming:
-        return _join(facts, lookup, keys, how, where)
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), STREAM_SALTS))
+        repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        return _join(salted, repeated, [*keys, "_salt"], how, where).drop("_salt")
 
     # Structs are equal even where their fields are null, so a hot null key is split off as well.
     key = F.struct(*keys)

@@ -1,9 +1,10 @@
-"""Tokenising ticket texts inside the JVM. Training, serving and streaming all use this one rule."""
+"""Tokenising ticket texts. Training, serving and streaming all use this one rule."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.expressions import constant, once
 from ticketloom.functions.hashing import fingerprint
 from ticketloom.functions.text import words
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import BROADCAST_SETTING, fits_broadcast, join_lookup
 from ticketloom.operators.ranking import top_per_group
 
 MIN_WORD_LENGTH = 3
@@ -39,7 +40,8 @@ class Tokenizer(Transformer):
     """Adds `tokens`: a text's words of three letters or more, less stop words, in base form.
 
     The lexicon is a table (word, is_stop, lemma). Up to `max_inline_words` entries it becomes a
-    constant of the query, which needs no shuffle and works on streams. A larger one is joined.
+    constant of the query. A larger one is broadcast if it measures small enough. Neither needs a
+    shuffle, and both work on streams. Beyond that it is joined.
     """
 
     def __init__(
@@ -54,13 +56,17 @@ class Tokenizer(Transformer):
         self._replacements = lexicon.select("word", replacement.alias("replacement")).dropna()
         hashed = self._replacements.withColumn("hash", F.hash("word"))
         entries = hashed.limit(max_inline_words + 1).collect()
-        self._inline = _inline_tokens(text, entries) if len(entries) <= max_inline_words else None
+        self._tokens = None
+        if len(entries) <= max_inline_words:
+            self._tokens = _inline_tokens(text, entries)
+        elif fits_broadcast(self._replacements):
+            self._tokens = _looked_up_tokens(text, self._replacements)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self._inline is not None:
-            return dataset.withColumn("tokens", once(self._inline))
+        if self._tokens is not None:
+            return dataset.withColumn("tokens", once(self._tokens))
         if dataset.isStreaming:
-            raise ValueError("The lexicon is too large for a stream; raise max_inline_words.")
+            raise ValueError(f"The lexicon is too large for a stream; raise {BROADCAST_SETTING}.")
         return self._joined_tokens(dataset.drop("tokens"))
 
     def _joined_tokens(self, tickets: DataFrame) -> DataFrame:
@@ -94,6 +100,27 @@ def _inline_tokens(text: str, entries: Sequence[Row]) -> Column:
     return F.array_remove(F.transform(words(text, MIN_WORD_LENGTH), token), _DROPPED)
 
 
+def _looked_up_tokens(text: str, replacements: DataFrame) -> Column:
+    entries = dict(zip(*replacements.toArrow().to_pydict().values()))
+    shared = replacements.sparkSession.sparkContext.broadcast(entries)
+
+    @F.arrow_udf("array<string>")
+    def replaced(lists: pa.Array) -> pa.Array:
+        coded = lists.values.dictionary_encode()
+        tokens = [shared.value.get(word, word) for word in coded.dictionary.to_pylist()]
+        values = pa.array(tokens, pa.string()).take(coded.indices)
+        return pa.ListArray.from_arrays(lists.offsets, values)
+
+    return F.array_remove(replaced(words(text, MIN_WORD_LENGTH)), _DROPPED)
+
+
+def join_by_tokens(tickets: DataFrame, per_text: DataFrame) -> DataFrame:
+    """Give each ticket the other columns of the one row, if any, that has its `tokens`."""
+    text_id = fingerprint("tokens").alias("_text_id")
+    lookup = per_text.select(text_id, "*").drop("tokens").checkpoint()
+    return join_lookup(tickets.select("*", text_id), lookup, ["_text_id"]).drop("_text_id")
+
+
 def having_tokens(tickets: DataFrame, at_least: int = 1) -> DataFrame:
     """The tickets with enough text to learn from."""
     return tickets.where(F.size("tokens") >= at_least)

@@ -61,6 +61,20 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="ticketloom-")
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory of the JVM in which the application runs."""
+    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like this one but for some settings, which other jobs therefore never see."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.ticketloom."):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's tasks fill the gaps of another."""
     with ThreadPoolExecutor(len(steps)) as pool:
