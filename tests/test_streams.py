@@ -1,5 +1,7 @@
 """Streams end where the batch SQL does, however files arrive and whenever they are restarted."""
 
+import itertools
+import os
 import random
 import shutil
 import time
@@ -7,12 +9,14 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, make_data, read, run_sql
 from ticketloom.plans import streams, streams_sql
+from ticketloom.sources import feed as feed_files
 from ticketloom.sources.feed import feed_schema, watch_feed, write_feed
 from ticketloom.sources.tables import SCHEMAS
-from ticketloom.streaming import sinks
+from ticketloom.streaming import sinks, spikes
 from ticketloom.streaming.feed_job import Watch
 
 SQL = {
@@ -40,9 +44,13 @@ def data(tmp_path_factory, small_data):
     return make_data(tmp_path_factory.mktemp("feed"), ticket_feed=[*feed, {}, feed[-1]])
 
 
+def commits(workspace):
+    return list(Path(workspace).glob("streams/*/*/checkpoint/commits/[0-9]*"))
+
+
 def forget_last_commit(workspace):
     """Leave the checkpoint as a crash would that came between writing a batch and noting it."""
-    last = max(Path(workspace).glob("streams/*/*/checkpoint/commits/[0-9]"))
+    last = max(commits(workspace), key=lambda commit: int(commit.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -75,6 +83,82 @@ def test_replay_stamps_every_row_and_adds_nothing_when_repeated(spark, odd_data)
     assert_same_rows(streams.stream_classify_tickets(spark, odd_data), first)
 
 
+def test_a_replay_takes_one_file_per_batch(spark, data, workspace, monkeypatch):
+    monkeypatch.setattr(feed_files, "_MIN_FILES", 7)
+    streams.stream_classify_tickets(spark, data, workspace)
+    assert len(commits(workspace)) == len(
+        list(Path(workspace).glob("feed_files/*/feed/*.csv"))
+    ) == 7
+
+
+def test_a_very_large_lexicon_streams(spark, tmp_path, small_data):
+    made_up = itertools.islice(itertools.product("bcdfghjk", repeat=6), 150_000)
+    lexicon = [{"word": "zq" + "".join(letters), "is_stop": True} for letters in made_up]
+    data = make_data(tmp_path, lexicon=lexicon + read(small_data, "lexicon").to_pylist())
+    result = streams.stream_classify_tickets(spark, data).drop("processed_at")
+    assert_same_rows(result, run_sql(data, streams_sql.CLASSIFIED_TICKETS))
+
+
+def test_archived_files_pass_the_row_check_and_a_doubled_row_fails_it(
+    spark, data, tmp_path, workspace, monkeypatch
+):
+    (watched := tmp_path / "in coming").mkdir()
+
+    def deliver(key):
+        (watched / f"{key}.csv").write_text(f"{','.join(feed_schema().names)}\n{key},,,,,,,\n")
+        return streams.stream_classify_tickets(spark, data, workspace, watch=Watch(str(watched)))
+
+    deliver("1")
+    (watched / "1.csv").unlink()
+    assert deliver("2").count() == 2
+    append = sinks.append_to_table
+    twice = F.explode(F.array_repeat("unique_key", 2))
+    monkeypatch.setattr(
+        sinks, "append_to_table", lambda rows, path: append(
+            rows.withColumn("unique_key", twice), path
+        )
+    )
+    with pytest.raises(RuntimeError, match="given 3 rows but stored 4"):
+        deliver("3")
+
+
+def test_spikes_read_a_bounded_number_of_tables_per_batch(spark, tmp_path, workspace, monkeypatch):
+    start, changes, tables_read = datetime(2026, 1, 1), spikes._changes, []
+
+    def counting(earlier, *others):
+        tables_read.append(len({file.partition(".parquet/")[0] for file in earlier.inputFiles()}))
+        return changes(earlier, *others)
+
+    monkeypatch.setattr(spikes, "_changes", counting)
+    monkeypatch.setattr(spikes, "MIN_ROWS_TO_SETTLE", 150)
+    days = [start + timedelta(days=2 * n) for n in range(30)]
+    batches = [[(at, "stereo " * n), (at - timedelta(40), "stereo")] for n, at in enumerate(days)]
+    feed = [{"created_date": at, "problem_detail": text} for rows in batches for at, text in rows]
+    history = [
+        {"unique_key": "1", "created_date": f"{year}-0{month}-01", "problem_detail": "stereo"}
+        for year in range(2021, 2026)
+        for month in (1, 4, 7)
+    ]
+    data = make_data(tmp_path, ticket_feed=feed, tickets_current=history, tickets_historic=[])
+    (watched := tmp_path / "watched").mkdir()
+    for number, rows in enumerate(batches):
+        lines = [",".join(feed_schema().names), *(f",{at},,,{text},,," for at, text in rows)]
+        (watched / f"{number:02}.csv").write_text("\n".join(lines))
+        os.utime(watched / f"{number:02}.csv", (time.time() + number,) * 2)
+        if number == 16:
+            streams.stream_term_spikes(spark, data, workspace, watch=Watch(str(watched)))
+            forget_last_commit(workspace)
+    result = streams.stream_term_spikes(spark, data, workspace, watch=Watch(str(watched)))
+    assert result.count() == 1 and len(tables_read) == 31 and max(tables_read) == 3
+    assert_same_rows(result, run_sql(data, streams_sql.FINAL_SPIKES))
+
+
+def test_state_partitions_are_an_option_of_the_stream_alone(spark, data, workspace):
+    streams.stream_daily_agreement(spark, data, workspace, state_partitions=2)
+    assert len(list(Path(workspace).glob("streams/*/*/checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_superseded_versions_and_even_the_checkpoint_can_go(spark, data, workspace):
     expected = run_sql(data, streams_sql.FINAL_PULSE)
     streams.stream_live_pulse(spark, data, workspace)

@@ -15,7 +15,7 @@ from ticketloom.functions.expressions import once
 from ticketloom.operators.ranking import top_per_group
 from ticketloom.operators.tokens import terms
 
-_MICROS_PER_DAY = 86_400 * 10**6
+MICROS_PER_DAY = 86_400 * 10**6
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class SpikeRule:
     @property
     def window(self) -> int:
         """The length of the recent window and of a period."""
-        return self.window_days * _MICROS_PER_DAY
+        return self.window_days * MICROS_PER_DAY
 
     def period(self) -> Column:
         """The period in which the column `at` falls, also before 1970."""
@@ -59,21 +59,25 @@ def period_counts(
     )
 
 
-def rank_spikes(
-    counts: DataFrame, rule: SpikeRule, groups: Sequence[str] = (), periods: int | None = None
+def term_histories(
+    counts: DataFrame, groups: Sequence[str] = (), periods: int | None = None
 ) -> DataFrame:
-    """The spikes in `period_counts`, as (groups, term, recent_count, hist_mean, hist_sd, z_score).
+    """From `period_counts`: each term's `recent_count`, `n` periods, and their `sum` and `squares`.
 
     A term's history is the periods in which it occurs, or, given their number, all `periods`.
     """
     # Whole-number sums make the variance of a perfectly steady term exactly 0, at any volume.
     uses = F.col("uses").cast("decimal(18,0)")
-    history = counts.groupBy(*groups, "term").agg(
+    return counts.groupBy(*groups, "term").agg(
         F.sum("recent").alias("recent_count"),
         (F.count("*") if periods is None else F.lit(periods).cast("long")).alias("n"),
         F.sum(uses).alias("sum"),
         F.sum(uses * uses).alias("squares"),
     )
+
+
+def rank_histories(history: DataFrame, rule: SpikeRule, groups: Sequence[str] = ()) -> DataFrame:
+    """The spikes in `term_histories`: (groups, term, recent_count, hist_mean, hist_sd, z_score)."""
     n = F.col("n")
     variance = (n * F.col("squares") - F.col("sum") * F.col("sum")).cast("double") / (n * (n - 1))
     scored = (
@@ -103,4 +107,5 @@ def find_spikes(
     earliest, latest = span or (0, 0)
     periods = latest // rule.window - earliest // rule.window + 1
     counts = period_counts(term_uses(tickets, groups), latest - rule.window, rule, groups)
-    return rank_spikes(counts, rule, groups, periods if zero_fill else None)
+    history = term_histories(counts, groups, periods if zero_fill else None)
+    return rank_histories(history, rule, groups)

@@ -14,7 +14,7 @@ from ticketloom.operators.scoring import UNCLASSIFIED
 from ticketloom.operators.spatial import DistrictMap
 from ticketloom.operators.spikes import SpikeRule
 from ticketloom.project import TEXT_INPUTS, Project
-from ticketloom.streaming.feed_job import FeedJob, Watch
+from ticketloom.streaming.feed_job import STATE_PARTITIONS, FeedJob, Watch
 from ticketloom.streaming.monitors import LivePulse, daily_agreement, district_volume
 from ticketloom.streaming.spikes import LiveSpikes
 
@@ -99,12 +99,13 @@ def stream_daily_agreement(
     *,
     watch: Watch = Watch(),
     model_dir: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Track volume, agreement and confidence per day and predicted category."""
     project = Project(spark, data_dir, workspace)
     model = project.served_classifier(model_dir)
     inputs = project.stamp("lexicon", "label_map", model=model.fingerprint)
-    job = FeedJob(project, "daily_agreement", watch, inputs)
+    job = FeedJob(project, "daily_agreement", watch, inputs, state_partitions=state_partitions)
     classified = model.predict(project.add_tokens(project.add_label(job.feed)), UNCLASSIFIED)
     return job.upsert(daily_agreement(classified), ["day", "predicted_category"])
 
@@ -116,12 +117,13 @@ def stream_district_volume(
     *,
     watch: Watch = Watch(),
     model_dir: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep live counts of tickets per district and predicted category."""
     project = Project(spark, data_dir, workspace)
     model = project.served_classifier(model_dir)
     inputs = project.stamp("lexicon", "districts", model=model.fingerprint)
-    job = FeedJob(project, "district_volume", watch, inputs)
+    job = FeedJob(project, "district_volume", watch, inputs, state_partitions=state_partitions)
     classified = model.predict(project.add_tokens(job.feed), UNCLASSIFIED)
     placed = DistrictMap(project.table("districts")).place(classified)
     return job.upsert(district_volume(placed), ["district", "predicted_category"])

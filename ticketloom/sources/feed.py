@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ticketloom.sources.files import Files, literal_path
 from ticketloom.sources.tables import CSV_DIALECT, SCHEMAS
 
 # An empty field is null and a quoted empty one is the empty text. Spark only tells them apart when
@@ -32,9 +34,20 @@ def watch_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All that lies in the folder now."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+def read_feed(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    """All that lies in a folder now, or in the given files."""
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(paths)
+
+
+def committed_files(spark: SparkSession, checkpoint: str, after: int) -> tuple[int, list[str]]:
+    """A stream's last committed batch, and the files of the batches from `after` up to it."""
+    commits = Files(spark).children(f"{checkpoint}/commits")
+    last = max((int(name) for name in commits if name.isdigit()), default=after)
+    if last <= after:
+        return last, []
+    taken = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+    files = taken.where(taken.batchId.between(after + 1, last)).select("path").distinct()
+    return last, [literal_path(unquote(file.path)) for file in files.collect()]
 
 
 def write_feed(tickets: DataFrame, folder: str) -> int:

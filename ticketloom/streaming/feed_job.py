@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,15 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketloom.project import Project
-from ticketloom.sources.feed import feed_schema, read_feed, watch_feed, write_feed
+from ticketloom.session import sibling_session
+from ticketloom.sources.feed import committed_files, feed_schema, read_feed, watch_feed, write_feed
 from ticketloom.sources.files import digest
 from ticketloom.sources.workspace import Output
 from ticketloom.streaming import sinks
 
 log = logging.getLogger(__name__)
 
-# A replay of more files than this takes several per batch, to keep a whole cluster busy.
-_MAX_REPLAY_BATCHES = 4
+# The counts that the streams keep have few keys and are summed before the shuffle, so their state
+# is small at any volume. Every further partition adds a commit to each batch.
+STATE_PARTITIONS = 4
+
+# How often a running stream notes the rows of the files it has taken.
+_COUNTING_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -51,9 +55,10 @@ class FeedJob:
         *,
         labelled: bool = True,
         settings: object = None,
+        state_partitions: int | None = None,
     ):
         self._project, self._name, self._interval = project, name, watch.interval
-        self._schema, files = feed_schema(labelled), watch.files_per_batch
+        self._schema = feed_schema(labelled)
         if watch.folder:
             self._folder, self._replayed_rows = watch.folder.rstrip("/"), None
             self._stamp = digest(self._folder, settings)
@@ -61,60 +66,62 @@ class FeedJob:
             replay = self._ensure_replay("feed_files" if labelled else "unlabelled_feed_files")
             self._folder, self._replayed_rows = f"{replay.path}/feed", replay.facts["rows"]
             self._stamp = digest(self._folder, settings, inputs)
-            files = max(files, math.ceil(replay.facts["files"] / _MAX_REPLAY_BATCHES))
         self.home = f"streams/{name}/{self._stamp}"
-        self.feed = watch_feed(project.spark, self._folder, self._schema, files)
+        spark = project.spark
+        if state_partitions:
+            spark = sibling_session(spark, {"spark.sql.shuffle.partitions": state_partitions})
+        self.feed = watch_feed(spark, self._folder, self._schema, watch.files_per_batch)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Append one row per ticket to a table, and return it if no row went missing."""
-        path, rows_in = self._path("output.parquet"), self._rows_in()
-        self._start(sinks.append_to_table(rows, path)).awaitTermination()
+        """Append one row per ticket to a table, and return it if rows out equal rows in."""
+        path = self._path("output.parquet")
+        query = self._start(sinks.append_to_table(rows, path))
+        while not query.awaitTermination(_COUNTING_SECONDS):
+            self._rows_in()
         table = self._project.spark.read.schema(rows.schema).parquet(path)
-        rows_out = table.count()
-        # In a watched folder, files may arrive during the run or be archived after an earlier one.
-        may_hold_more = self._replayed_rows is None
-        if rows_out < rows_in or (rows_out > rows_in and not may_hold_more):
+        rows_in, rows_out = self._rows_in(), table.count()
+        if rows_out != rows_in:
             raise RuntimeError(f"{self._name} was given {rows_in} rows but stored {rows_out}.")
-        log.info("%d rows came in, and %s holds %d", rows_in, path, rows_out)
+        log.info("%d rows came in, and %s holds as many", rows_in, path)
         return table
 
     def maintain(self, rows: DataFrame, view: sinks.RunningView) -> DataFrame:
         """Publish the view after every batch, and return its table as of the last one."""
-        return self._final_table(self._start(self._view_writer(rows, view)), view)
+        workspace = self._project.workspace
+        writer = sinks.keep_current(rows, view, workspace, self._name, self._stamp)
+        self._start(writer).awaitTermination()
+        return next(workspace.versions(self._name, self._stamp)).table(view.TABLE)
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a streaming aggregate current in a table, and return that."""
-        view = sinks.CurrentRows(aggregate.schema, keys)
-        writer = self._view_writer(aggregate, view)
-        with sinks.few_state_partitions(self._project.spark):
-            query = self._start(writer)
-        return self._final_table(query, view)
-
-    def _view_writer(self, rows: DataFrame, view: sinks.RunningView) -> DataStreamWriter:
-        return sinks.keep_current(rows, view, self._project.workspace, self._name, self._stamp)
+        return self.maintain(aggregate, sinks.CurrentRows(aggregate.schema, keys))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return sinks.start(writer, self._path("checkpoint"), self._interval)
 
-    def _final_table(self, query: StreamingQuery, view: sinks.RunningView) -> DataFrame:
-        query.awaitTermination()
-        return next(self._project.workspace.versions(self._name, self._stamp)).table(view.TABLE)
-
     def _path(self, name: str) -> str:
         return f"{self._project.workspace.root}/{self.home}/{name}"
 
     def _rows_in(self) -> int:
+        """The rows of all committed batches. Once counted, their files may be archived."""
         if self._replayed_rows is not None:
             return self._replayed_rows
-        return read_feed(self._project.spark, self._folder, self._schema).count()
+        workspace, name = self._project.workspace, f"{self.home}/rows_in"
+        earlier = workspace.latest(name)
+        counted, rows = (earlier.facts["batch"], earlier.facts["total"]) if earlier else (-1, 0)
+        committed, files = committed_files(workspace.spark, self._path("checkpoint"), counted)
+        if files:
+            rows += read_feed(workspace.spark, files, self._schema).count()
+            workspace.publish(name, "", lambda note: note.facts.update(batch=committed, total=rows))
+            if earlier:
+                workspace.discard(earlier)
+        return rows
 
     def _ensure_replay(self, name: str) -> Output:
         project = self._project
 
         def build(output: Output) -> None:
-            folder = f"{output.path}/feed"
-            rows = write_feed(project.table("ticket_feed").select(self._schema.names), folder)
-            files = sum(name.endswith(".csv") for name in project.files.children(folder))
-            output.facts.update(rows=rows, files=files)
+            tickets = project.table("ticket_feed").select(self._schema.names)
+            output.facts["rows"] = write_feed(tickets, f"{output.path}/feed")
 
         return project.workspace.ensure(name, project.stamp("ticket_feed"), build)

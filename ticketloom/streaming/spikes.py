@@ -2,96 +2,140 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.joins import join_lookup
-from ticketloom.operators.spikes import SpikeRule, rank_spikes, term_uses, time_span
+from ticketloom.operators.small_tables import empty_table
+from ticketloom.operators.spikes import (
+    MICROS_PER_DAY,
+    SpikeRule,
+    rank_histories,
+    term_histories,
+    term_uses,
+    time_span,
+)
 from ticketloom.sources.workspace import Output
 
+# Fewer fresh rows than this are cheaper to carry along than to settle.
+MIN_ROWS_TO_SETTLE = 100_000
+
 _HISTORY = "history"
 
 
 class LiveSpikes:
-    """A running view of the `spikes`, which tokenises each ticket only once.
+    """A running view of the `spikes`, whose work per batch does not grow with the batches before.
+
+    Each version holds every term's running sums in `terms`. A batch changes these by its own uses,
+    which takes the earlier counts of just the periods it touches, and by the uses that leave the
+    window, which lie in just the days that the window's edge crosses.
 
-    The history and each batch are counted once into an entry of a log, by period and, inside the
-    recent window, by exact time. Each version holds only the running `counts` per term and period
-    that the history's older part lacks. When the window moves on, the uses that drop out of it are
-    read from the few log entries that cover those instants and are subtracted.
+    Uses are kept in three tables at most: the history, the settled part of the feed, both with a
+    folder per period and recent day, and the `fresh` part of the feed in the version itself. That
+    one is settled whenever it has grown to about a day's share.
     """
 
     TABLE = "spikes"
 
     def __init__(self, history: DataFrame, rule: SpikeRule, log_name: str):
         self._history, self._rule, self._log_name = history, rule, log_name
-        self._written: dict[str, Output] = {}
+        self._opened: dict[str, tuple[Output, DataFrame]] = {}
 
     def begin(self, output: Output) -> None:
         """Start from the history."""
-        output.facts.update(since=None, in_window={})
-        entry = self._log(_HISTORY, self._history, output)
-        self._publish([entry.where("is_recent")], output)
+        span = time_span(self._history)
+        since = span and span[1] - self._rule.window
+        output.facts.update(since=since, entries=[_HISTORY], settled_rows=0)
+        counts = self._counted(self._history)
+        stored = self._settle(_HISTORY, counts, output)
+        output.write_table("fresh", empty_table(counts.sparkSession, counts.schema))
+        recent = F.when(F.col("at").isNotNull(), F.col("uses")).otherwise(0)
+        by_period = stored.groupBy("term", "period").agg(
+            F.sum("uses").alias("uses"), F.sum(recent).alias("recent")
+        )
+        self._publish(term_histories(by_period), output)
 
     def advance(self, previous: Output, batch: DataFrame, output: Output) -> None:
         """Add a batch with `tokens`, and move the window if it brings a later ticket."""
-        for spent in set(self._written) - {_HISTORY, *previous.facts["in_window"]}:
-            output.workspace.discard(self._written.pop(spent))
-        output.facts.update(since=previous.facts["since"], in_window=previous.facts["in_window"])
-        entry = self._log(f"batch-{output.facts['batch']}", batch, output)
-        was, now = previous.facts["since"], output.facts["since"]
-        expired = [
-            self._entry(name, output)
-            .where(F.col("is_recent") & (F.col("at") >= was) & (F.col("at") < now))
-            .withColumns({"uses": F.lit(0), "recent": -F.col("recent")})
-            for name, (first, _) in previous.facts["in_window"].items()
-            if first < now and was < now
-        ]
-        self._publish([previous.table("counts"), entry, *expired], output)
-
-    def _log(self, name: str, tickets: DataFrame, output: Output) -> DataFrame:
-        """Count tickets into the log; note where the window starts and which entries reach it."""
-        if span := time_span(tickets):
-            starts = [span[1] - self._rule.window, output.facts["since"]]
-            since = max(start for start in starts if start is not None)
-            entries = {**output.facts["in_window"], name: span}
-            in_window = {entry: times for entry, times in entries.items() if times[1] >= since}
-            output.facts.update(since=since, in_window=in_window)
-
-        recent_time = F.when(F.col("at") >= output.facts["since"], F.col("at")).alias("at")
-        counts = term_uses(tickets).groupBy("term", self._rule.period(), recent_time).count()
-        counts = counts.withColumn("age", F.when(F.isnull("at"), "older").otherwise("recent"))
-        self._written[name] = output.workspace.publish(
+        entries, was = previous.facts["entries"], previous.facts["since"]
+        for spent in set(self._opened) - set(entries):
+            output.workspace.discard(self._opened.pop(spent)[0])
+        times = batch.select(F.unix_micros("created_date").alias("at"))
+        since = F.greatest(F.max("at") - self._rule.window, F.lit(was))
+        now, periods = times.agg(since, F.collect_set(self._rule.period())).first()
+        output.facts.update(since=now, entries=entries, settled_rows=previous.facts["settled_rows"])
+
+        arrived = output.write_table("arrived", self._counted(batch))
+        earlier = fresh = previous.table("fresh")
+        for name in entries:
+            earlier = earlier.unionByName(self._entry(name, output))
+        terms = previous.table("terms")
+        changed = terms.unionByName(_changes(earlier, arrived, periods, was, now))
+        sums = (F.sum(name).alias(name) for name in terms.columns[1:])
+        self._publish(changed.groupBy("term").agg(*sums), output)
+        self._keep(fresh.unionByName(arrived), output)
+
+    def _counted(self, tickets: DataFrame) -> DataFrame:
+        day = F.expr(f"`at` div {MICROS_PER_DAY}").alias("day")
+        uses = term_uses(tickets).select("term", self._rule.period(), day, "at")
+        return uses.withColumn("uses", F.lit(1).cast("long"))
+
+    def _keep(self, fresh: DataFrame, output: Output) -> None:
+        days_share = output.facts["settled_rows"] // self._rule.window_days
+        if fresh.count() >= max(MIN_ROWS_TO_SETTLE, days_share):
+            for name in output.facts["entries"][1:]:
+                fresh = fresh.unionByName(self._entry(name, output))
+            name = f"through-{output.facts['batch']}"
+            rows = self._settle(name, fresh, output).count()
+            output.facts.update(entries=[_HISTORY, name], settled_rows=rows)
+            fresh = empty_table(fresh.sparkSession, fresh.schema)
+        output.write_table("fresh", fresh)
+
+    def _settle(self, name: str, counts: DataFrame, output: Output) -> DataFrame:
+        """Store uses by period, and by day and exact time only if they are still in the window."""
+        is_recent = F.col("at") >= output.facts["since"]
+        times = [F.when(is_recent, F.col(column)).alias(column) for column in ("day", "at")]
+        merged = counts.groupBy("term", "period", *times).agg(F.sum("uses").alias("uses"))
+        entry = output.workspace.publish(
             f"{self._log_name}/{name}",
             output.stamp,
-            lambda entry: entry.write_table("uses", counts, split_by=["age"]),
+            lambda entry: entry.write_table("uses", merged, split_by=["period", "day"]),
         )
+        self._opened[name] = entry, entry.table("uses")
         return self._entry(name, output)
 
     def _entry(self, name: str, output: Output) -> DataFrame:
-        entry = output.workspace.latest(f"{self._log_name}/{name}")
-        if entry is None:
-            raise RuntimeError(f"{self._log_name} has lost its entry {name}.")
-        is_recent = F.col("age") == "recent"
-        recent = F.when(is_recent, F.col("count")).otherwise(0)
-        return entry.table("uses").withColumns(
-            {"is_recent": is_recent, "uses": F.col("count"), "recent": recent}
-        )
-
-    def _publish(self, changes: list[DataFrame], output: Output) -> None:
-        counts = output.write_table("counts", _summed(changes))
-        recent = counts.groupBy("term").agg(F.sum("recent").alias("recent"))
-        candidates = recent.where(F.col("recent") >= self._rule.min_recent).select("term")
-        older = self._entry(_HISTORY, output).where(~F.col("is_recent"))
-        their_past = join_lookup(older, candidates, ["term"], "semi")
-        output.write_table(self.TABLE, rank_spikes(_summed([counts, their_past]), self._rule))
-
-
-def _summed(parts: list[DataFrame]) -> DataFrame:
-    columns = ["term", "period", "uses", "recent"]
-    rows = reduce(DataFrame.union, (part.select(columns) for part in parts))
-    return rows.groupBy("term", "period").agg(
-        F.sum("uses").alias("uses"), F.sum("recent").alias("recent")
+        if name not in self._opened:
+            entry = output.workspace.latest(f"{self._log_name}/{name}")
+            if entry is None:
+                raise RuntimeError(f"{self._log_name} has lost its entry {name}.")
+            self._opened[name] = entry, entry.table("uses")
+        return self._opened[name][1]
+
+    def _publish(self, terms: DataFrame, output: Output) -> None:
+        stored = output.write_table("terms", terms)
+        output.write_table(self.TABLE, rank_histories(stored, self._rule))
+
+
+def _changes(
+    earlier: DataFrame, arrived: DataFrame, periods: list[int], was: int | None, now: int | None
+) -> DataFrame:
+    """What to add to `term_histories` as uses arrive in `periods` and the window's start moves."""
+    at, uses, nothing = F.col("at"), F.col("uses"), F.lit(0)
+    edge_days = [F.expr(f"{start or 0} div {MICROS_PER_DAY}") for start in (was, now)]
+    expired = earlier.where(F.col("day").between(*edge_days) & (at >= was) & (at < now))
+    in_window = F.when(at >= now, uses).otherwise(0)
+    rows = (
+        earlier.where(F.col("period").isin(periods))
+        .select("term", "period", uses, nothing, nothing)
+        .union(arrived.select("term", "period", nothing, uses, in_window))
+        .union(expired.select("term", "period", nothing, nothing, -uses))
+        .toDF("term", "period", "before", "added", "recent")
+    )
+    before, added = (F.sum(name).cast("decimal(18,0)") for name in ("before", "added"))
+    changes = rows.groupBy("term", "period").agg(
+        F.sum("recent").alias("recent_count"),
+        ((before == 0) & (added > 0)).cast("long").alias("n"),
+        added.alias("sum"),
+        (added * (before + before + added)).alias("squares"),
     )
+    return changes.drop("period")
