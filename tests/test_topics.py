@@ -3,16 +3,20 @@
 import json
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import newest, purity_gain, rows_of, run_sql
-from ticketloom.functions.mixtures import digamma
+from tests.support import newest, purity_gain, rows_of, run_sql, versions
+from ticketloom.functions.mixtures import digamma, infer
+from ticketloom.functions.vectors import SparseRows
 from ticketloom.operators import topics
-from ticketloom.plans.common_sql import CORPUS, query
-from ticketloom.plans.topics import model_topics, ticket_topics
+from ticketloom.operators.batch_sums import sum_over_batches
+from ticketloom.plans.common_sql import CORPUS, FEED, query
+from ticketloom.plans.topics import model_topics, tag_feed_topics, ticket_topics
 from ticketloom.plans.topics_sql import TOPIC_VOCABULARY
 
 
@@ -22,24 +26,56 @@ def test_digamma_is_the_slope_of_log_gamma():
     assert digamma(places) == pytest.approx(slopes, abs=1e-5)
 
 
-@pytest.mark.parametrize("min_bags", [10**6, 100], ids=["all at once", "in turns"])
-def test_planted_topics_and_their_shares_are_recovered(spark, monkeypatch, min_bags):
-    monkeypatch.setattr(topics, "MIN_BAGS_PER_ITERATION", min_bags)
+def documents_of(spark, texts):
+    return spark.createDataFrame(pa.table({"tokens": texts}))
+
+
+def test_planted_topics_and_their_shares_are_recovered(spark):
     chance = random.Random(1)
     texts = [chance.choices(theme, k=6) for theme in ("abcde", "vwxyz") for _ in range(500)]
     texts += [list("aabcde")] * 1_000 + [[], ["typo"]]
-    documents = spark.createDataFrame([(text,) for text in texts], "tokens array<string>")
-    model = topics.TopicModel(documents, topics=2, vocabulary_size=100)
+    documents = documents_of(spark, texts)
+    fit = topics.fit_topics(documents, topics=2, vocabulary_size=100)
 
     terms = defaultdict(str)
-    for topic, _, term, _ in sorted(rows_of(model.top_terms(5)), key=lambda row: row[2]):
+    for topic, _, term, _ in sorted(rows_of(fit.model.top_terms(5)), key=lambda row: row[2]):
         terms[topic] += term
     # Under a prior of 1/2, a text of six words gives its own topic 6.5 of 7 parts.
     larger = 0.75 * 6.5 / 7 + 0.25 * 0.5 / 7
-    shares = {terms[topic]: share for topic, share in rows_of(model.shares())}
+    shares = {terms[topic]: share for topic, share in enumerate(fit.shares)}
     assert shares == pytest.approx({"abcde": larger, "vwxyz": 1 - larger}, abs=0.001)
-    untagged = [row for row in rows_of(model.tag(documents)) if row[2] is None]
-    assert sorted(untagged) == [((), 0, None, None), (("typo",), 0, None, None)]
+    untagged = [row for row in rows_of(fit.model.tag(documents)) if row[2] is None]
+    assert sorted(untagged) == [((), 0, None, None, None), (("typo",), 0, None, None, None)]
+
+
+def test_every_iteration_sums_all_tokens(spark, monkeypatch):
+    chance, sums = random.Random(2), []
+
+    def recorded(*arguments):
+        sums.append(sum_over_batches(*arguments))
+        return sums[-1]
+
+    monkeypatch.setattr(topics, "sum_over_batches", recorded)
+    texts = [sorted(chance.sample(string.ascii_letters, 4)) for _ in range(6_000)] + [["a"]] * 500
+    assert len(set(map(tuple, texts))) > 5_000
+    topics.fit_topics(documents_of(spark, texts), topics=3, vocabulary_size=100, iterations=4)
+    assert [counts.sum() for counts in sums[:4]] == pytest.approx([24_500] * 4)
+
+
+def test_a_mixture_has_settled_and_does_not_depend_on_its_batch():
+    chance = np.random.default_rng(3)
+    odds, columns = chance.random((30, 5)) ** 4, chance.integers(30, size=(8, 6))
+    counts = chance.integers(1, 40, size=(8, 6)).astype(float)
+    together, _ = infer(
+        SparseRows(np.arange(48) // 6, columns.ravel(), counts.ravel(), 8), odds, 0.2
+    )
+    for mixture, own, uses in zip(together, columns, counts):
+        assert infer(
+            SparseRows(np.zeros(6, int), own, uses, 1), odds, 0.2
+        )[0][0] == pytest.approx(mixture)
+        parts = np.exp(digamma(mixture * (uses.sum() + 1))) * odds[own]
+        updated = 0.2 + (uses / parts.sum(axis=1)) @ parts
+        assert updated / updated.sum() == pytest.approx(mixture, abs=1e-4)
 
 
 def test_topic_table_and_summary(spark, medium_data, workspace):
@@ -62,14 +98,27 @@ def test_missing_preprocessed_table_is_named(spark, small_data, tmp_path):
         model_topics(spark, small_data, table=f"{tmp_path}/absent.parquet")
 
 
-def test_leading_topics_follow_the_categories_they_never_saw(spark, medium_data):
+def test_leading_topics_follow_the_categories_they_never_saw(spark, medium_data, workspace):
     corpus = rows_of(run_sql(medium_data, query(CORPUS, " SELECT unique_key, tokens FROM corpus")))
     holders = Counter(token for _, tokens in corpus for token in set(tokens))
     known = Counter((key, sum(holders[token] >= 10 for token in tokens)) for key, tokens in corpus)
 
-    rows = ticket_topics(spark, medium_data).collect()
+    rows = ticket_topics(spark, medium_data, workspace).collect()
     tagged = [row for row in rows if row.topic_id is not None]
     assert Counter((row.unique_key, row.known_tokens) for row in rows) == known
     assert tagged == [row for row in rows if row.known_tokens]
     assert all(0 <= row.topic_id < 25 and 0.04 <= row.topic_weight <= 1 for row in tagged)
     assert purity_gain([(row.topic_id, row.label) for row in tagged]) >= 2
+
+    feed = dict(rows_of(run_sql(medium_data, query(FEED, " SELECT unique_key, tokens FROM feed"))))
+    new = tag_feed_topics(spark, medium_data, workspace).dropna(subset="unique_key").collect()
+    assert versions(workspace) == {"topic_model": 1}
+    assert all(
+        row.known_tokens == sum(holders[t] >= 10 for t in feed[row.unique_key]) for row in new
+    )
+    assert all(row[3:] == (None, None, None) for row in new if not row.known_tokens)
+    new = [row for row in new if row.known_tokens]
+    assert all(np.argmax(row.mixture) == row.topic_id and len(row.topic_terms) == 10 for row in new)
+    assert np.sum([row.mixture for row in new], axis=1) == pytest.approx(1)
+    assert np.mean([bool({*row.topic_terms} & {*feed[row.unique_key]}) for row in new]) >= 0.5
+    assert purity_gain([(row.topic_id, row.label) for row in new]) >= 1.5

@@ -9,7 +9,9 @@ import numpy as np
 
 from ticketloom.functions.vectors import SparseRows
 
-_UPDATES = 10
+# A bag has settled once an update moves its topic counts by less than this on average.
+_SETTLED = 1e-3
+_MAX_UPDATES = 1_000
 
 # With very many topics, the odds of a term that was not seen would all underflow to zero.
 _LEAST_ODDS = 1e-100
@@ -29,12 +31,29 @@ def term_odds(term_counts: np.ndarray) -> np.ndarray:
 
 
 def infer(bags: SparseRows, odds: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each bag's topic mixture, and each entry's count divided by topic. No bag may be empty."""
-    starts = np.flatnonzero(np.diff(bags.rows, prepend=-1))
-    entry_odds, leaning = odds[bags.columns], np.ones((bags.height, odds.shape[1]))
-    for _ in range(_UPDATES):
-        divided = leaning[bags.rows] * entry_odds
-        divided *= (bags.values / divided.sum(axis=1))[:, None]
-        topic_counts = prior + np.add.reduceat(divided, starts)
-        leaning = np.exp(digamma(topic_counts))
+    """Each bag's topic mixture, and each entry's count divided by topic. No bag may be empty.
+
+    A bag is updated until it has settled, whatever the others in its batch do.
+    """
+    entry_odds = odds[bags.columns]
+    divided = entry_odds * (bags.values / entry_odds.sum(axis=1))[:, None]
+    lengths = np.bincount(bags.rows)
+    topic_counts = prior + np.add.reduceat(divided, np.cumsum(lengths) - lengths)
+
+    rows, entries, counts = np.arange(bags.height), np.arange(len(bags.rows)), topic_counts
+    for update in range(1, _MAX_UPDATES + 1):
+        parts = np.repeat(np.exp(digamma(counts)), lengths, axis=0)
+        parts *= entry_odds
+        parts *= (bags.values[entries] / parts.sum(axis=1))[:, None]
+        counts, before = prior + np.add.reduceat(parts, np.cumsum(lengths) - lengths), counts
+        is_moving = (np.abs(counts - before).mean(axis=1) > _SETTLED) & (update < _MAX_UPDATES)
+        if is_moving.all():
+            continue
+        goes_on = np.repeat(is_moving, lengths)
+        topic_counts[rows[~is_moving]] = counts[~is_moving]
+        divided[entries[~goes_on]] = parts[~goes_on]
+        if not is_moving.any():
+            break
+        rows, counts, lengths = rows[is_moving], counts[is_moving], lengths[is_moving]
+        entries, entry_odds = entries[goes_on], entry_odds[goes_on]
     return topic_counts / topic_counts.sum(axis=1, keepdims=True), divided

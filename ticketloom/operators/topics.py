@@ -1,136 +1,151 @@
 """Topics of the ticket texts, by latent Dirichlet allocation.
 
 MLlib's LDA takes no weights, so it would infer a menu phrase's mixture again for each of its
-millions of copies. Here Spark first folds the tickets into their different bags of terms, and every
-iteration is one weighted sum over those.
+millions of copies. Here Spark first folds the tickets into their different bags of tokens, and
+every iteration is one weighted sum over all of those.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.expressions import once
-from ticketloom.functions.hashing import SEED, fingerprint, uniform
+from ticketloom.functions.expressions import constant, once, total
+from ticketloom.functions.hashing import SEED, uniform
 from ticketloom.functions.mixtures import infer, term_odds
-from ticketloom.functions.vectors import SparseRows, as_lists, largest
+from ticketloom.functions.vectors import SparseRows, as_lists, as_matrix, largest
 from ticketloom.operators.batch_sums import SLICE_ROWS, sum_over_batches
-from ticketloom.operators.joins import join_lookup
-from ticketloom.operators.ranking import all_rows
 from ticketloom.operators.small_tables import columns_table
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
+from ticketloom.operators.tokens import join_by_tokens
 
 ITERATIONS = 20
 
-# An iteration takes at least about this many bags, and a task at least this many of them.
-MIN_BAGS_PER_ITERATION = 5_000
-MIN_BAGS_PER_TASK = 1_000
+# With fewer bags than this, starting a task takes longer than its part of an iteration.
+_MIN_BAGS_PER_TASK = 1_000
 
 _SEEDS_PER_TOPIC = 20
 _SEED_TILT = 10.0
 
 
+@dataclass(frozen=True)
 class TopicModel:
-    """Topics fitted to the `tokens` of a table of documents.
+    """A vocabulary, and each term's smoothed count in each topic."""
 
-    The early iterations take turns through the documents, an even share each, and the last takes
-    them all. Each topic starts from a common text, and the prior on mixtures starts flat and falls
-    to 1 / topics. Otherwise a short text would stick to whichever topic it happened to meet first.
-    """
+    terms: list[str]
+    term_counts: np.ndarray
 
-    def __init__(
-        self,
-        documents: DataFrame,
-        topics: int,
-        vocabulary_size: int,
-        min_documents: int = MIN_DOCUMENTS,
-        iterations: int = ITERATIONS,
-    ):
-        texts = documents.groupBy("tokens").agg(F.count("*").alias("copies")).checkpoint()
-        chosen = vocabulary(texts, vocabulary_size, min_documents, F.col("copies"))
-        self.terms = [row.term for row in sorted(chosen.select("term_index", "term").collect())]
-        self._prior = 1 / topics
-        self._texts = _with_bags(texts, self.terms)
-        self._term_counts = np.random.default_rng(SEED).uniform(0.9, 1.1, (len(self.terms), topics))
-        if self.terms:
-            self._fit(iterations)
-
-    def top_terms(self, count: int) -> DataFrame:
-        """(topic_id, rank, term, weight), with ranks from 0."""
-        weights = (self._term_counts / self._term_counts.sum(axis=0)).T
-        best = largest(weights, count)
-        topic_ids, ranks = np.indices(best.shape, np.int32)
+    @classmethod
+    def from_table(cls, table: DataFrame, topics: int) -> TopicModel:
+        """Load what `to_table` gave."""
+        rows = table.toArrow().sort_by("term_index")
+        return cls(rows["term"].to_pylist(), as_matrix(rows["counts"]).reshape(-1, topics))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """(term_index, term, counts)."""
         columns = {
-            "topic_id": topic_ids.ravel(),
-            "rank": ranks.ravel(),
-            "term": pa.array(self.terms, pa.string()).take(best.ravel()),
-            "weight": weights[topic_ids, best].ravel(),
+            "term_index": np.arange(len(self.terms)),
+            "term": pa.array(self.terms, pa.string()),
+            "counts": as_lists(self.term_counts),
         }
-        return columns_table(self._texts.sparkSession, columns)
-
-    def shares(self) -> DataFrame:
-        """(topic_id, share): each topic's portion of the documents' summed mixtures."""
-        each_topic = F.posexplode(self._mixture()).alias("topic_id", "part")
-        parts = self._texts.select("copies", each_topic)
-        masses = parts.groupBy("topic_id").agg(F.sum(F.col("copies") * F.col("part")).alias("mass"))
-        share = F.col("mass") / F.sum("mass").over(all_rows())
-        return masses.select("topic_id", share.alias("share"))
-
-    def tag(self, documents: DataFrame) -> DataFrame:
-        """Add to the fitted documents `known_tokens` and, if any, `topic_id` and `topic_weight`."""
-        text_id, weight = fingerprint("tokens").alias("_text_id"), F.array_max("mixture")
+        return columns_table(spark, columns)
+
+    def top_terms(self, count: int) -> pa.Table:
+        """(topic_id, rank, term, weight) in that order, with ranks from 0."""
+        weights = (self.term_counts / self.term_counts.sum(axis=0)).T
+        best = largest(weights, count)
+        topic_ids, ranks = np.indices(best.shape, np.int32)
+        return pa.table(
+            {
+                "topic_id": topic_ids.ravel(),
+                "rank": ranks.ravel(),
+                "term": pa.array(self.terms, pa.string()).take(best.ravel()),
+                "weight": weights[topic_ids, best].ravel(),
+            }
+        )
+
+    def tag(
+        self, documents: DataFrame, *, mixtures: bool = False, top_terms: int = 10
+    ) -> DataFrame:
+        """Add `known_tokens` to any rows with `tokens`, inferring each different text once.
+
+        Rows with a known token also get their leading `topic_id` with its `topic_weight` and
+        `topic_terms`, and if asked for their whole `mixture`.
+        """
+        odds = term_odds(self.term_counts) if self.terms else None
+        prior = 1 / self.term_counts.shape[1]
+
+        @F.arrow_udf("array<double>")
+        def mixture(bags: pa.Array) -> pa.Array:
+            parts = (bags.slice(start, SLICE_ROWS) for start in range(0, len(bags), SLICE_ROWS))
+            inferred = [infer(SparseRows.from_arrow(part), odds, prior)[0] for part in parts]
+            return as_lists(np.vstack(inferred))
+
+        texts = _with_bags(documents.select("tokens").distinct(), self.terms)
         known = F.aggregate("bag.values", F.lit(0.0), lambda so_far, count: so_far + count)
-        leading = self._texts.withColumn("mixture", once(self._mixture())).select(
-            text_id,
+        weight = F.array_max("mixture")
+        leading = texts.withColumn("mixture", once(mixture("bag"))).select(
+            "tokens",
             known.cast("int").alias("known_tokens"),
             (F.array_position("mixture", weight) - 1).cast("int").alias("topic_id"),
             weight.alias("topic_weight"),
+            *(["mixture"] if mixtures else []),
+        )
+        lists = [[self.terms[at] for at in best] for best in largest(self.term_counts.T, top_terms)]
+        tagged = join_by_tokens(documents, leading).fillna(0, ["known_tokens"])
+        return tagged.withColumn(
+            "topic_terms", F.get(constant(lists, "array<array<string>>"), "topic_id")
         )
-        tagged = join_lookup(documents.select("*", text_id), leading.checkpoint(), ["_text_id"])
-        return tagged.drop("_text_id").fillna(0, ["known_tokens"])
-
-    def _fit(self, iterations: int) -> None:
-        bags = self._texts.groupBy("bag").agg(F.sum("copies").alias("copies")).checkpoint()
-        count = bags.count()
-        cores = bags.sparkSession.sparkContext.defaultParallelism
-        tasks = max(bags.rdd.getNumPartitions(), min(cores, count // MIN_BAGS_PER_TASK))
-        bags = bags.repartition(tasks, "bag").withColumn("draw", uniform("bag")).checkpoint()
-        self._seed(bags)
-        share = min(1.0, max(1 / iterations, MIN_BAGS_PER_ITERATION / count))
-        for turn, prior in enumerate(np.linspace(self._prior, 1.0, iterations)[::-1], start=1):
-            batch = bags if turn == iterations else _share_of(bags, share, turn)
-            summand = partial(_expected_counts, odds=term_odds(self._term_counts), prior=prior)
-            counts = sum_over_batches(batch, tasks, summand)
-            self._term_counts = self._prior + counts.reshape(self._term_counts.shape)
-
-    def _seed(self, bags: DataFrame) -> None:
-        """Tilt each topic towards the terms of a bag of its own. Bags are drawn by their weight."""
-        topics = self._term_counts.shape[1]
-        drawn = bags.orderBy(F.col("draw") / F.col("copies")).limit(_SEEDS_PER_TOPIC * topics)
-        seeds: list[list[int]] = []
-        taken: set[int] = set()
-        for (terms,) in drawn.select("bag.indices").collect():
-            if taken.isdisjoint(terms):
-                seeds.append(terms)
-                taken.update(terms)
-        for topic, terms in enumerate(seeds[:topics]):
-            self._term_counts[terms, topic] *= _SEED_TILT
-
-    def _mixture(self) -> Column:
-        odds, prior = term_odds(self._term_counts) if self.terms else None, self._prior
 
-        @F.arrow_udf("array<double>")
-        def mixture(bags: pa.Array) -> pa.Array:
-            parts = (bags.slice(start, SLICE_ROWS) for start in range(0, len(bags), SLICE_ROWS))
-            mixtures = [infer(SparseRows.from_arrow(part), odds, prior)[0] for part in parts]
-            return as_lists(np.vstack(mixtures))
 
-        return mixture("bag")
+class TopicFit(NamedTuple):
+    """A model, the number of its documents, and each topic's share of their summed mixtures."""
+
+    model: TopicModel
+    documents: int
+    shares: np.ndarray
+
+
+def fit_topics(
+    documents: DataFrame,
+    topics: int,
+    vocabulary_size: int,
+    min_documents: int = MIN_DOCUMENTS,
+    iterations: int = ITERATIONS,
+) -> TopicFit:
+    """Fit topics to the `tokens` of all documents.
+
+    Each topic starts from a common text, and the prior on mixtures starts flat and falls to
+    1 / topics. Otherwise a short text would stick to whichever topic it happened to meet first.
+    """
+    folded = documents.groupBy(F.sort_array("tokens").alias("tokens"))
+    texts = folded.agg(F.count("*").alias("copies")).checkpoint()
+    different, copies = texts.agg(F.count("*"), total("copies")).first()
+    chosen = vocabulary(texts, vocabulary_size, min_documents, F.col("copies"))
+    terms = [row.term for row in sorted(chosen.select("term_index", "term").collect())]
+    if not terms:
+        return TopicFit(TopicModel([], np.empty((0, topics))), copies, np.zeros(topics))
+
+    bags, tasks = _with_bags(texts, terms).drop("tokens"), texts.rdd.getNumPartitions()
+    cores = min(texts.sparkSession.sparkContext.defaultParallelism, different // _MIN_BAGS_PER_TASK)
+    if tasks < cores:
+        bags, tasks = bags.repartition(cores), cores
+    bags = bags.checkpoint()
+
+    counts, final_prior = _starting_counts(bags, len(terms), topics), 1 / topics
+    for prior in np.linspace(final_prior, 1.0, iterations)[::-1]:
+        summand = partial(_expected_counts, odds=term_odds(counts), prior=prior)
+        counts = final_prior + sum_over_batches(bags, tasks, summand).reshape(counts.shape)
+    summand = partial(_summed_mixtures, odds=term_odds(counts), prior=final_prior)
+    masses = sum_over_batches(bags, tasks, summand)
+    return TopicFit(TopicModel(terms, counts), copies, masses / masses.sum())
 
 
 def _with_bags(texts: DataFrame, terms: list[str]) -> DataFrame:
@@ -140,16 +155,26 @@ def _with_bags(texts: DataFrame, terms: list[str]) -> DataFrame:
     return counted.where(F.size("bag.indices") > 0)
 
 
-def _share_of(bags: DataFrame, share: float, turn: int) -> DataFrame:
-    """The copies whose turn it is. Over 1 / share turns, each copy comes exactly once."""
-
-    def seen_after(turns: int) -> Column:
-        return F.floor(F.col("copies") * (share * turns) + F.col("draw"))
-
-    return bags.withColumn("copies", seen_after(turn) - seen_after(turn - 1)).where("copies > 0")
+def _starting_counts(bags: DataFrame, terms: int, topics: int) -> np.ndarray:
+    """Nearly even topics, each tilted towards a bag of its own. Bags are drawn by their weight."""
+    drawn = bags.orderBy(uniform("bag") / F.col("copies")).limit(_SEEDS_PER_TOPIC * topics)
+    seeds: list[list[int]] = []
+    taken: set[int] = set()
+    for (positions,) in drawn.select("bag.indices").collect():
+        if taken.isdisjoint(positions):
+            seeds.append(positions)
+            taken.update(positions)
+    counts = np.random.default_rng(SEED).uniform(0.9, 1.1, (terms, topics))
+    for topic, positions in enumerate(seeds[:topics]):
+        counts[positions, topic] *= _SEED_TILT
+    return counts
 
 
 def _expected_counts(batch: pa.RecordBatch, odds: np.ndarray, prior: float) -> np.ndarray:
     bags = SparseRows.from_arrow(batch["bag"])
     weighted = infer(bags, odds, prior)[1].T * batch["copies"].to_numpy()[bags.rows]
     return np.column_stack([np.bincount(bags.columns, topic, len(odds)) for topic in weighted])
+
+
+def _summed_mixtures(batch: pa.RecordBatch, odds: np.ndarray, prior: float) -> np.ndarray:
+    return batch["copies"].to_numpy() @ infer(SparseRows.from_arrow(batch["bag"]), odds, prior)[0]

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.ranking import ranked_list
 from ticketloom.operators.sampling import sample_exactly
 from ticketloom.operators.tfidf import MIN_DOCUMENTS, vocabulary
 from ticketloom.operators.tokens import having_tokens
-from ticketloom.operators.topics import ITERATIONS, TopicModel
+from ticketloom.operators.topics import ITERATIONS, TopicModel, fit_topics
 from ticketloom.project import TEXT_INPUTS, Project
 from ticketloom.sources.workspace import Output
 
 VOCABULARY_SIZE = 2_000
 
 
+@dataclass(frozen=True)
+class TaggingSettings:
+    """How the saved model that tags tickets is fitted."""
+
+    topics: int = 25
+    vocabulary_size: int = 10_000
+    min_documents: int = MIN_DOCUMENTS
+    iterations: int = ITERATIONS
+
+
 def topic_vocabulary(
     spark: SparkSession,
     data_dir: str,
@@ -57,13 +69,14 @@ def model_topics(
         documents = having_tokens(tickets, 2).select("tokens")
         if sample_size is not None:
             documents = sample_exactly(documents, sample_size)
-        model = TopicModel(documents, topics, vocabulary_size, min_documents, iterations)
-        described = model.top_terms(top_terms).join(model.shares(), "topic_id")
-        stored = output.write_table("topic_terms", described.coalesce(1))
+        fit = fit_topics(documents, topics, vocabulary_size, min_documents, iterations)
+        terms = fit.model.top_terms(top_terms)
+        described = terms.append_column("share", [fit.shares[terms["topic_id"].to_numpy()]])
+        stored = output.write_table("topic_terms", spark.createDataFrame(described).coalesce(1))
 
         by_topic = stored.groupBy("topic_id", "share").agg(ranked_list("term").alias("terms"))
         listed = sorted(by_topic.collect(), key=lambda topic: (-topic.share, topic.topic_id))
-        output.facts.update(documents=documents.count(), terms=len(model.terms))
+        output.facts.update(documents=fit.documents, terms=len(fit.model.terms))
         summary = {**output.facts, "settings": settings, "topics": [row.asDict() for row in listed]}
         output.write_json("summary", summary)
 
@@ -77,11 +90,38 @@ def ticket_topics(
     data_dir: str,
     workspace: str | None = None,
     *,
-    topics: int = 25,
-    vocabulary_size: int = 10_000,
-    iterations: int = ITERATIONS,
+    settings: TaggingSettings = TaggingSettings(),
+) -> DataFrame:
+    """Fit topics to all tickets, save the model, and tag each ticket with its leading topic."""
+    project = Project(spark, data_dir, workspace)
+    tagged = ensure_topic_model(project, settings).tag(project.corpus())
+    return tagged.select("unique_key", "label", "known_tokens", "topic_id", "topic_weight")
+
+
+def tag_feed_topics(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    table: str | None = None,
+    settings: TaggingSettings = TaggingSettings(),
 ) -> DataFrame:
-    """Fit topics to all tickets and tag each ticket with its leading one."""
-    tickets = Project(spark, data_dir, workspace).corpus().select("unique_key", "label", "tokens")
-    model = TopicModel(tickets, topics, vocabulary_size, iterations=iterations)
-    return model.tag(tickets).drop("tokens")
+    """Tag the tickets of the feed, or of another `table`, with the topics of the saved model."""
+    project = Project(spark, data_dir, workspace)
+    tagged = ensure_topic_model(project, settings).tag(project.new_tickets(table), mixtures=True)
+    return tagged.select(
+        "unique_key", "label", "known_tokens", "topic_id", "mixture", "topic_terms"
+    )
+
+
+def ensure_topic_model(project: Project, settings: TaggingSettings) -> TopicModel:
+    """The saved model of the stored tickets. It is fitted only if there is no complete one."""
+
+    def build(output: Output) -> None:
+        fit = fit_topics(project.corpus(labels=False), **asdict(settings))
+        output.write_table("terms", fit.model.to_table(project.spark))
+        output.write_json("settings", asdict(settings))
+
+    stamp = project.stamp(*TEXT_INPUTS, **asdict(settings))
+    saved = project.workspace.ensure("topic_model", stamp, build)
+    return TopicModel.from_table(saved.table("terms"), settings.topics)

@@ -82,6 +82,11 @@ class Project:
             tickets = self.add_label(tickets)
         return tickets if "tokens" in tickets.columns else self.add_tokens(tickets)
 
+    def new_tickets(self, path: str | None = None) -> DataFrame:
+        """The tickets of the feed, or of any table of texts, with `label` and `tokens`."""
+        tickets = read_table(self.spark, path) if path else self.table("ticket_feed")
+        return self.add_tokens(self.add_label(normalize(tickets)))
+
     def add_label(self, tickets: DataFrame) -> DataFrame:
         """Add the canonical `label` of each row's `problem`."""
         return with_label(tickets, self.table("label_map"))
