@@ -130,3 +130,16 @@ def test_comparison_marks_the_best_k_of_each_space(spark, medium_data):
     for space in ("word", "sentence"):
         [best] = [row for row in rows if row[f"best_for_{space}s"]]
         assert all(0 < row[f"{space}_silhouette"] <= best[f"{space}_silhouette"] for row in rows)
+
+
+def test_new_tickets_are_placed_in_the_issues_of_their_equals(spark, medium_data):
+    discovered = discovery.discover_latent_issues(spark, medium_data)
+    known = dict(discovered.select("unique_key", "cluster").collect())
+    table = f"{medium_data}/tickets_historic.parquet"
+    again = discovery.place_feed_in_issues(spark, medium_data, table=table).collect()
+    assert all(row.cluster == known.get(row.unique_key) for row in again)
+
+    rows = discovery.place_feed_in_issues(spark, medium_data).collect()
+    assert len(rows) == len(read(medium_data, "ticket_feed"))
+    assert all((row.cluster is None) == (row[-1] is None) == (row.n_tokens < 2) for row in rows)
+    assert purity_gain([(row.cluster, row.label) for row in rows if row.n_tokens >= 2]) >= 1.25

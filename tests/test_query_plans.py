@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from ticketloom.plans import audit, clusters, features, geography, labels, preprocess, resolution
+from ticketloom.plans import (
+    audit,
+    clusters,
+    discovery,
+    features,
+    geography,
+    labels,
+    preprocess,
+    resolution,
+)
+from ticketloom.project import Project
 
 
 @pytest.fixture
@@ -45,3 +55,13 @@ def test_texts_are_tokenised_once_and_inside_the_jvm(plan_of):
 
 def test_top_lists_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(clusters.cluster_top_terms))
+
+
+def test_issues_come_from_one_fold_and_no_vector_crosses_per_ticket(plan_of, monkeypatch):
+    corpus, reads = Project.corpus, []
+    monkeypatch.setattr(Project, "corpus", lambda *a, **k: reads.append(1) or corpus(*a, **k))
+    plan = plan_of(discovery.discover_latent_issues)
+    # Once to fold it, and once to hand each ticket the cluster of its text.
+    assert len(reads) == 2 and not re.search(r"Python|\bExchange", plan)
+    plan = plan_of(discovery.place_feed_in_issues)
+    assert len(reads) == 2 and len(re.findall(r"\) ArrowEvalPython", plan)) == 1

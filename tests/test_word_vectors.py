@@ -4,12 +4,19 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql, setting
+from tests.support import rows_of, run_sql, setting, versions
 from ticketloom.functions.vectors import unit_rows
 from ticketloom.operators.joins import BROADCAST_SETTING
-from ticketloom.operators.word_vectors import WordVectors, deal_sentences, learn_word_vectors
+from ticketloom.operators.word_vectors import (
+    SkipGram,
+    WordVectors,
+    deal_sentences,
+    fold_texts,
+    learn_word_vectors,
+)
 from ticketloom.plans import words
 from ticketloom.plans.common_sql import CORPUS, query
 
@@ -79,12 +86,24 @@ def test_unknown_tokens_shrink_the_mean(spark, limit):
     assert sorted(row[1:] for row in rows_of(embedded)) == expected
 
 
-def test_words_beyond_the_trained_ones_take_after_their_context(spark):
-    sentences = with_tokens(spark, ["ab"] * 30 + ["cd"] * 20 + ["ax"] * 6 + ["yz"] * 5 + ["qr"])
-    vectors = {row.word: row.vector for row in learn_word_vectors(sentences, 8, 4).collect()}
-    assert set(vectors) == set("abcdxyz")
-    assert vectors["x"] == pytest.approx(np.array(vectors["a"]) / 2, abs=1e-5)
-    assert any(vectors["y"])
+def test_exactly_the_words_with_five_uses_are_trained_or_the_job_fails(spark, monkeypatch):
+    sentences = with_tokens(spark, ["ab"] * 30 + ["cd"] * 20 + ["ax"] * 6 + ["yz"] * 5 + ["qr"] * 4)
+    texts, fit, models = fold_texts(sentences).checkpoint(), Word2Vec.fit, []
+    monkeypatch.setattr(Word2Vec, "fit", lambda *given: models.append(fit(*given)) or models[0])
+    vectors = learn_word_vectors(texts, SkipGram(vector_size=8)).collect()
+    trained = {word: list(vector) for word, vector in models[0].getVectors().collect()}
+    assert {row.word: row.vector for row in vectors} == trained and set(trained) == set("abcdxyz")
+    with pytest.raises(ValueError, match="7 words need .* raise min_occurrences"):
+        learn_word_vectors(texts, SkipGram(vector_size=10**9))
+
+
+def test_changed_settings_reach_the_vectors_and_force_a_refit(spark, small_data, workspace):
+    for size, builds in ((4, 1), (4, 1), (6, 2)):
+        settings = SkipGram(vector_size=size, window=2, min_occurrences=30)
+        rows = words.word_vectors(spark, small_data, workspace, settings=settings).collect()
+        assert {len(row.vector) for row in rows} == {size}
+        assert min(row.occurrences for row in rows) >= 30
+        assert versions(workspace)["word_vectors"] == builds
 
 
 def test_every_copy_is_dealt_once_evenly_and_alike_for_any_layout(spark):
@@ -99,10 +118,3 @@ def test_every_copy_is_dealt_once_evenly_and_alike_for_any_layout(spark):
     assert Counter(tokens for tokens, _ in dealt) == copies
     hot = Counter(task for tokens, task in dealt if tokens == ("a", "b"))
     assert sorted(hot.values()) == [750, 750, 750, 751]
-
-
-@pytest.mark.xfail(reason="MLlib's Word2Vec differs between fits once it has more than one task")
-def test_vectors_do_not_depend_on_layout(spark):
-    sentences = with_tokens(spark, ["abc", "cde"] * 2_000 + ["ab" * 10] * 3_000)
-    mixed = sentences.orderBy("tokens").repartition(3)
-    assert_same_rows(learn_word_vectors(sentences, 4), learn_word_vectors(mixed, 4))

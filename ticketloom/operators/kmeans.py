@@ -55,6 +55,11 @@ class Centers:
 
     def assign(self, rows: DataFrame, vector: str) -> DataFrame:
         """Add the nearest centre's `cluster_id`, ties to the lowest, and the `squared_distance`."""
+        assigned = rows.withColumn("_closest", once(self.closest(F.col(vector))))
+        return assigned.select(*rows.columns, "_closest.*")
+
+    def closest(self, vector: Column) -> Column:
+        """What `assign` adds, as a struct."""
         ids, centers = self.ids, self.matrix
 
         @F.arrow_udf("struct<cluster_id: bigint, squared_distance: double>")
@@ -66,8 +71,7 @@ class Centers:
                 ["cluster_id", "squared_distance"],
             )
 
-        assigned = rows.withColumn("_closest", once(closest(vector)))
-        return assigned.select(*rows.columns, "_closest.*")
+        return closest(vector)
 
 
 @dataclass(frozen=True)

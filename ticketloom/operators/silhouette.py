@@ -10,9 +10,13 @@ from ticketloom.functions.vectors import squared_distances, squared_lengths
 from ticketloom.operators.kmeans import Clustering, nearest
 from ticketloom.operators.points import Points, weighted_sample
 
-# Points that stand for each cluster in the plain-distance estimate, and the most over all clusters.
-LANDMARKS_PER_CLUSTER = 256
-MAX_LANDMARKS = 32_768
+# The plain-distance estimate starts with this many points for each cluster, and doubles them until
+# it moves by less than a quarter of its allowed error.
+FIRST_LANDMARKS = 128
+ALLOWED_ERROR = 0.01
+
+# Every task gets all the points.
+MAX_LANDMARK_BYTES = 2**30
 
 
 def silhouette_sums(points: Points, clusterings: Sequence[Clustering]) -> list[np.ndarray]:
@@ -36,16 +40,25 @@ def silhouette_sums(points: Points, clusterings: Sequence[Clustering]) -> list[n
 
 
 def estimate_plain_silhouette(
-    points: Points, clustering: Clustering, landmarks: int = LANDMARKS_PER_CLUSTER
+    points: Points, clustering: Clustering, landmarks: int = FIRST_LANDMARKS
 ) -> float:
     """Estimate the mean silhouette of all rows under plain Euclidean distance.
 
     Every row is measured against a weighted sample of each cluster. How far the sample's mean
     squared distance is off is known exactly, and correcting by that removes most of the error.
     """
+    estimates = []
+    while len(estimates) < 2 or abs(estimates[-1] - estimates[-2]) > ALLOWED_ERROR / 4:
+        estimates.append(_estimate(points, clustering, landmarks * 2 ** len(estimates)))
+    return estimates[-1]
+
+
+def _estimate(points: Points, clustering: Clustering, landmarks: int) -> float:
+    point_bytes = clustering.centers.matrix[0].nbytes
+    if np.minimum(clustering.sizes, landmarks).sum() * point_bytes > MAX_LANDMARK_BYTES:
+        raise ValueError(f"There are too many clusters for an estimate within {ALLOWED_ERROR}.")
     assigned = clustering.centers.assign(points.rows, "vector")
-    per_cluster = min(landmarks, MAX_LANDMARKS // len(clustering.sizes))
-    samples = weighted_sample(assigned, per_cluster, "cluster_id")
+    samples = weighted_sample(assigned, landmarks, "cluster_id")
 
     def summed(matrix: np.ndarray, copies: np.ndarray) -> np.ndarray:
         distances = np.sqrt(_mean_squares(matrix, clustering))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,20 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import total
-from ticketloom.functions.hashing import SEED, fingerprint, uniform
+from ticketloom.functions.hashing import SEED, fingerprint
 from ticketloom.functions.vectors import SparseRows, as_lists, as_matrix
 from ticketloom.operators.joins import fits_broadcast, join_lookup
 from ticketloom.operators.matching import Matcher
 from ticketloom.operators.small_tables import names_table
 from ticketloom.operators.tfidf import term_counts
+from ticketloom.session import heap_bytes
 
-# Skip-gram settings: values per vector, words of context on each side, fewest uses of a word.
 VECTOR_SIZE = 100
-WINDOW = 5
-MIN_OCCURRENCES = 5
 
-# MLlib holds all trained vectors in every task, so their number needs a bound.
-MAX_TRAINED_WORDS = 250_000
+# While it trains, MLlib holds two weights per value in each process, and a few copies in transit.
+_BYTES_PER_VALUE = 32
 
 # Tasks train apart and are then averaged, which blurs the vectors if each sees little. So their
 # number grows only with the square root of the text, until a task would take too long.
@@ -38,46 +37,53 @@ _WORDS_FOR_ONE_TASK = 50_000
 _MAX_TASK_WORDS = 20_000_000
 
 
-def learn_word_vectors(
-    sentences: DataFrame, size: int = VECTOR_SIZE, max_trained_words: int = MAX_TRAINED_WORDS
-) -> DataFrame:
-    """(word, occurrences, vector) for every common word of the `tokens`.
+@dataclass(frozen=True)
+class SkipGram:
+    """Values per vector, words of context on each side, and the fewest uses of a learned word."""
 
-    If there are more than `max_trained_words` of them, the most frequent are trained, and each of
-    the others gets the mean vector of the sentences that it occurs in.
+    vector_size: int = VECTOR_SIZE
+    window: int = 5
+    min_occurrences: int = 5
+
+
+def fold_texts(sentences: DataFrame) -> DataFrame:
+    """The different `tokens`, each with its number of `copies`."""
+    return sentences.groupBy("tokens").agg(F.count("*").alias("copies"))
+
+
+def learn_word_vectors(texts: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
+    """(word, occurrences, vector) for every common word of a stored result of `fold_texts`.
 
     MLlib's tasks race on shared weights, so two fits differ unless the text is small enough for one
     task. Store the result and build on that.
     """
-    texts = sentences.groupBy("tokens").agg(F.count("*").alias("copies")).checkpoint()
     counts = (
         texts.select("copies", F.explode("tokens").alias("word"))
         .groupBy("word")
         .agg(F.sum("copies").alias("occurrences"))
-        .where(F.col("occurrences") >= MIN_OCCURRENCES)
+        .where(F.col("occurrences") >= settings.min_occurrences)
         .checkpoint()
     )
     words, uses = counts.agg(F.count("*"), total("occurrences")).first()
     if not words:
         return counts.withColumn("vector", F.lit(None).cast("array<double>"))
-    min_count = MIN_OCCURRENCES
-    if words > max_trained_words:
-        frequent = counts.orderBy(F.desc("occurrences")).limit(max_trained_words + 1)
-        min_count = frequent.agg(F.min("occurrences")).first()[0] + 1
+    needed = words * settings.vector_size * _BYTES_PER_VALUE
+    if needed > heap_bytes(texts.sparkSession):
+        raise ValueError(
+            f"Vectors for {words} words need {needed // 2**20} MB in every Spark process. "
+            "Give them more memory, or raise min_occurrences."
+        )
 
     tasks = math.ceil(max(math.sqrt(uses / _WORDS_FOR_ONE_TASK), uses / _MAX_TASK_WORDS))
     model = Word2Vec(
         inputCol="tokens",
-        vectorSize=size,
-        windowSize=WINDOW,
-        minCount=min_count,
+        vectorSize=settings.vector_size,
+        windowSize=settings.window,
+        minCount=settings.min_occurrences,
         numPartitions=tasks,
         seed=SEED,
     ).fit(deal_sentences(texts, tasks))
     vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-    if words > max_trained_words:
-        rare = counts.where(F.col("occurrences") < min_count).select("word")
-        vectors = vectors.union(_from_context(rare, texts, WordVectors(vectors, size)))
     return counts.join(vectors, "word")
 
 
@@ -101,13 +107,18 @@ class WordVectors:
         self.size = size
         self._table = table.select("word", "vector")
 
-    def embed(self, tickets: DataFrame) -> DataFrame:
+    def embed(
+        self, tickets: DataFrame, then: Callable[[Column], Column] = lambda vector: vector
+    ) -> DataFrame:
         """Add `known_tokens` and `vector`: the sum of their vectors over the count of all tokens.
 
+        With `then`, the column holds what that makes of the vector. A Python function gets it in
+        the same worker, so that it never crosses to the JVM.
+
         A table that measures small is broadcast and needs no shuffle; a larger one is joined.
         """
         if self._broadcast is None:
-            return self._embed_by_join(tickets)
+            return self._embed_by_join(tickets).withColumn("vector", then(F.col("vector")))
         shared = self._broadcast
 
         @F.arrow_udf("int")
@@ -120,7 +131,7 @@ class WordVectors:
             words, matrix = shared.value
             return as_lists(_word_shares(tokens, words).times(matrix))
 
-        added = {"known_tokens": known_tokens("tokens"), "vector": mean_vector("tokens")}
+        added = {"known_tokens": known_tokens("tokens"), "vector": then(mean_vector("tokens"))}
         return tickets.withColumns(added)
 
     def synonyms(self, probes: Sequence[str], top: int) -> DataFrame:
@@ -142,7 +153,7 @@ class WordVectors:
         table = self._table.toArrow()
         matrix = np.asfortranarray(as_matrix(table["vector"]).reshape(-1, self.size))
         context = self._table.sparkSession.sparkContext
-        return context.broadcast((table["word"].combine_chunks(), matrix))
+        return context.broadcast((pd.Index(table["word"].to_numpy(), object), matrix))
 
     def _embed_by_join(self, tickets: DataFrame) -> DataFrame:
         text_id = fingerprint("tokens").alias("_text_id")
@@ -165,28 +176,13 @@ class WordVectors:
         )
 
 
-def _word_shares(tokens: pa.ListArray, words: pa.Array) -> SparseRows:
+def _word_shares(tokens: pa.ListArray, words: pd.Index) -> SparseRows:
     """Per text, the share of its tokens that each use of a known word makes up."""
-    positions = pc.index_in(tokens.flatten(), words)
-    rows = tokens.value_parent_indices().filter(positions.is_valid()).to_numpy()
+    coded = tokens.flatten().dictionary_encode()
+    positions = words.get_indexer(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    rows = tokens.value_parent_indices().to_numpy()[positions >= 0]
     shares = 1 / tokens.value_lengths().to_numpy()[rows]
-    return SparseRows(rows, positions.drop_null().to_numpy(), shares, len(tokens))
-
-
-def _from_context(words: DataFrame, texts: DataFrame, trained: WordVectors) -> DataFrame:
-    uses = trained.embed(texts).select("copies", "vector", F.explode("tokens").alias("word"))
-    copies = F.col("copies").cast("double")
-    sums = (
-        join_lookup(uses, words, ["word"], "semi")
-        .groupBy("word")
-        .agg(_weighted_sum(copies).alias("sum"), F.sum(copies).alias("uses"))
-    )
-
-    def coordinate(value: Column, position: Column) -> Column:
-        # A trace of noise gives a direction even to a word that has no trained word around it.
-        return value / F.col("uses") + (uniform("word", position) - 0.5) * 1e-6
-
-    return sums.select("word", F.transform("sum", coordinate).alias("vector"))
+    return SparseRows(rows, positions[positions >= 0], shares, len(tokens))
 
 
 def _weighted_sum(weight: Column) -> Column:

@@ -14,9 +14,10 @@ from ticketloom.operators.points import Points
 from ticketloom.operators.ranking import ranked_list
 from ticketloom.operators.silhouette import silhouette_sums
 from ticketloom.operators.small_tables import columns_table
-from ticketloom.operators.word_vectors import WordVectors
-from ticketloom.plans.words import WORD_VECTORS, ensure_word_vectors, sentences
-from ticketloom.project import Project
+from ticketloom.operators.tokens import join_by_tokens
+from ticketloom.operators.word_vectors import SkipGram, WordVectors
+from ticketloom.plans.words import MIN_SENTENCE_TOKENS, WORD_VECTORS, ensure_word_vectors, sentences
+from ticketloom.project import CORPUS_INPUTS, Project
 from ticketloom.session import concurrently
 from ticketloom.sources.files import digest
 from ticketloom.sources.workspace import Output
@@ -55,9 +56,9 @@ class Sweep:
 
         self.output = project.workspace.ensure(name, digest(stamp, ks), build)
 
-    def assign(self, rows: DataFrame, vector: str) -> DataFrame:
-        """Add each row's `cluster_id` under the best k."""
-        return Centers.from_table(self.output.table("saved_centers")).assign(rows, vector)
+    def centers(self) -> Centers:
+        """The centres of the best k."""
+        return Centers.from_table(self.output.table("saved_centers"))
 
     def memberships(self, members: DataFrame) -> DataFrame:
         """Assigned tickets as (unique_key, label, cluster, k, silhouette)."""
@@ -80,21 +81,42 @@ class Sweep:
 
 
 class _WordSpace:
-    """The stored word vectors, and the sweep over the tickets' means of them."""
+    """The stored word vectors, and the sweep over the tickets' means of them.
 
-    def __init__(self, project: Project, ks: Sequence[int]):
-        stored = ensure_word_vectors(project)
-        self._vectors = WordVectors(stored.table(WORD_VECTORS))
+    The corpus is folded once, into `labelled` (tokens, label, copies) and from there into `texts`.
+    """
+
+    def __init__(self, project: Project, ks: Sequence[int], settings: SkipGram):
+        def fold(output: Output) -> None:
+            groups = sentences(project, labels=True).groupBy("tokens", "label")
+            labelled = output.write_table("labelled", groups.agg(F.count("*").alias("copies")))
+            output.write_table(
+                "texts", labelled.groupBy("tokens").agg(F.sum("copies").alias("copies"))
+            )
+
+        folded = project.workspace.ensure("folded_sentences", project.stamp(*CORPUS_INPUTS), fold)
+        self.labelled, self._texts = folded.table("labelled"), folded.table("texts")
+        stored = ensure_word_vectors(project, settings, self._texts)
+        self._vectors = WordVectors(stored.table(WORD_VECTORS), settings.vector_size)
+        self._workspace = project.workspace
 
         def points() -> Points:
-            texts = sentences(project).groupBy("tokens").count()
-            return Points(self._vectors.embed(texts), "vector", weight="count")
+            return Points(self._vectors.embed(self._texts), "vector", weight="copies")
 
         self.sweep = Sweep(project, "word_sweep", stored.path, points, ks)
 
-    def assign(self, tickets: DataFrame) -> DataFrame:
-        """Add the `cluster_id` of each row's `tokens`."""
-        return self.sweep.assign(self._vectors.embed(tickets), "vector").drop("vector")
+    def place(self, tickets: DataFrame) -> DataFrame:
+        """Add `known_tokens`, `cluster_id` and `squared_distance` to any rows with `tokens`."""
+        placed = self._vectors.embed(tickets, then=self.sweep.centers().closest)
+        return placed.select("*", "vector.*").drop("vector")
+
+    def look_up(self, tickets: DataFrame) -> DataFrame:
+        """Add the `cluster_id` to rows of the corpus, whose different texts are placed once."""
+        name, stamp = "text_clusters", digest(self.sweep.output.path)
+        stored = self._workspace.ensure_table(
+            name, stamp, lambda: self.place(self._texts).select("tokens", "cluster_id")
+        )
+        return join_by_tokens(tickets, stored.table(name))
 
 
 def discover_latent_issues(
@@ -103,12 +125,13 @@ def discover_latent_issues(
     workspace: str | None = None,
     *,
     ks: Sequence[int] = CLUSTER_COUNTS,
+    settings: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Cluster tickets by their word vectors, to find issues that cut across the categories."""
     project = Project(spark, data_dir, workspace)
-    space = _WordSpace(project, ks)
+    space = _WordSpace(project, ks, settings)
     _ensure_issue_report(project, space)
-    return space.sweep.memberships(space.assign(sentences(project, labels=True)))
+    return space.sweep.memberships(space.look_up(sentences(project, labels=True)))
 
 
 def latent_issue_profiles(
@@ -117,10 +140,34 @@ def latent_issue_profiles(
     workspace: str | None = None,
     *,
     ks: Sequence[int] = CLUSTER_COUNTS,
+    settings: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Describe each discovered issue by its size, top terms, top categories and label entropy."""
-    clusters = ensure_latent_issues(Project(spark, data_dir, workspace), ks).table("clusters")
-    return clusters.withColumn("top_labels", F.col("top_labels.label"))
+    report = ensure_latent_issues(Project(spark, data_dir, workspace), ks, settings)
+    return report.table("clusters").withColumn("top_labels", F.col("top_labels.label"))
+
+
+def place_feed_in_issues(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    table: str | None = None,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    settings: SkipGram = SkipGram(),
+) -> DataFrame:
+    """Place the tickets of the feed, or of another `table`, in the issues already discovered."""
+    project = Project(spark, data_dir, workspace)
+    placed = _WordSpace(project, ks, settings).place(project.new_tickets(table))
+    has_context = F.size("tokens") >= MIN_SENTENCE_TOKENS
+    return placed.select(
+        "unique_key",
+        "label",
+        F.size("tokens").alias("n_tokens"),
+        "known_tokens",
+        F.when(has_context, F.col("cluster_id").cast("int")).alias("cluster"),
+        F.when(has_context, F.col("squared_distance")).alias("squared_distance"),
+    )
 
 
 def cluster_sentence_vectors(
@@ -141,12 +188,13 @@ def embedding_space_comparison(
     workspace: str | None = None,
     *,
     ks: Sequence[int] = CLUSTER_COUNTS,
+    settings: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Compare how well word vectors and sentence embeddings cluster, by the same measure."""
     project = Project(spark, data_dir, workspace)
     by_words, by_sentences = concurrently(
         spark,
-        lambda: _WordSpace(project, ks).sweep.output,
+        lambda: _WordSpace(project, ks, settings).sweep.output,
         lambda: _sentence_sweep(project, ks).output,
     )
     words = by_words.table("sweep").toDF("k", "word_silhouette")
@@ -162,9 +210,11 @@ def embedding_space_comparison(
     )
 
 
-def ensure_latent_issues(project: Project, ks: Sequence[int] = CLUSTER_COUNTS) -> Output:
+def ensure_latent_issues(
+    project: Project, ks: Sequence[int] = CLUSTER_COUNTS, settings: SkipGram = SkipGram()
+) -> Output:
     """The stored word vectors, their sweep, and its report, which is returned."""
-    return _ensure_issue_report(project, _WordSpace(project, ks))
+    return _ensure_issue_report(project, _WordSpace(project, ks, settings))
 
 
 def ensure_sentence_clusters(project: Project, ks: Sequence[int] = CLUSTER_COUNTS) -> Output:
@@ -174,10 +224,9 @@ def ensure_sentence_clusters(project: Project, ks: Sequence[int] = CLUSTER_COUNT
 
 def _ensure_issue_report(project: Project, space: _WordSpace) -> Output:
     def build(output: Output) -> None:
-        texts = sentences(project, labels=True).groupBy("label", "tokens").count()
-        members = space.assign(texts).checkpoint()
-        counts = profiles.label_counts(members, weight="count")
-        terms = profiles.top_terms(members, weight="count").groupBy("cluster_id")
+        members = space.look_up(space.labelled).checkpoint()
+        counts = profiles.label_counts(members, weight="copies")
+        terms = profiles.top_terms(members, weight="copies").groupBy("cluster_id")
         spread = profiles.label_entropy(counts).select("cluster_id", "entropy", "is_widest")
         described = (
             profiles.overview(counts)
@@ -212,7 +261,7 @@ def _ensure_sentence_space(project: Project, ks: Sequence[int]) -> tuple[Sweep,
     )
 
     def build(output: Output) -> None:
-        assigned = sweep.assign(stored.table("sentence_vectors"), "embedding")
+        assigned = sweep.centers().assign(stored.table("sentence_vectors"), "embedding")
         members = output.write_table("ticket_vectors", assigned)
         sweep.write_summary(profiles.overview(profiles.label_counts(members)), output)
 

@@ -3,33 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.tokens import having_tokens
-from ticketloom.operators.word_vectors import WordVectors, learn_word_vectors
+from ticketloom.operators.word_vectors import SkipGram, WordVectors, fold_texts, learn_word_vectors
 from ticketloom.project import TEXT_INPUTS, Project
 from ticketloom.sources.workspace import Output
 
 WORD_VECTORS = "word_vectors"
+MIN_SENTENCE_TOKENS = 2
 
 # Words from different categories, and one that no ticket uses.
 PROBE_WORDS = ("mouse", "stereo", "crater", "dripping", "mural", "branch", "zeppelin")
 
 
-def word_vectors(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    settings: SkipGram = SkipGram(),
+) -> DataFrame:
     """Learn a skip-gram vector for every common word, and store them as a table."""
-    return ensure_word_vectors(Project(spark, data_dir, workspace)).table(WORD_VECTORS)
+    return ensure_word_vectors(Project(spark, data_dir, workspace), settings).table(WORD_VECTORS)
 
 
 def ticket_word_vectors(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    settings: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Give each ticket of two tokens or more the mean of its word vectors."""
     project = Project(spark, data_dir, workspace)
-    vectors = WordVectors(ensure_word_vectors(project).table(WORD_VECTORS))
-    return vectors.embed(sentences(project)).select(
+    stored = ensure_word_vectors(project, settings).table(WORD_VECTORS)
+    embedded = WordVectors(stored, settings.vector_size).embed(sentences(project))
+    return embedded.select(
         "unique_key", F.size("tokens").alias("n_tokens"), "known_tokens", "vector"
     )
 
@@ -41,18 +54,26 @@ def word_synonyms(
     *,
     probes: Sequence[str] = PROBE_WORDS,
     limit: int = 5,
+    settings: SkipGram = SkipGram(),
 ) -> DataFrame:
     """List the words nearest to each probe word, to see whether the vectors make sense."""
-    return WordVectors(word_vectors(spark, data_dir, workspace)).synonyms(probes, limit)
+    stored = word_vectors(spark, data_dir, workspace, settings=settings)
+    return WordVectors(stored, settings.vector_size).synonyms(probes, limit)
 
 
 def sentences(project: Project, *, labels: bool = False) -> DataFrame:
     """The tickets in which a word has any context."""
-    return having_tokens(project.corpus(labels=labels), 2)
+    return having_tokens(project.corpus(labels=labels), MIN_SENTENCE_TOKENS)
 
 
-def ensure_word_vectors(project: Project) -> Output:
-    """The stored word vectors."""
-    return project.workspace.ensure_table(
-        WORD_VECTORS, project.stamp(*TEXT_INPUTS), lambda: learn_word_vectors(sentences(project))
-    )
+def ensure_word_vectors(
+    project: Project, settings: SkipGram = SkipGram(), texts: DataFrame | None = None
+) -> Output:
+    """The stored word vectors. A caller that has the folded `sentences` passes them as `texts`."""
+
+    def learn() -> DataFrame:
+        folded = fold_texts(sentences(project)).checkpoint() if texts is None else texts
+        return learn_word_vectors(folded, settings)
+
+    stamp = project.stamp(*TEXT_INPUTS, **asdict(settings))
+    return project.workspace.ensure_table(WORD_VECTORS, stamp, learn)
