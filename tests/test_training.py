@@ -12,8 +12,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.ml.regression import LinearRegression
 
-from tests.support import macro_f1, newest, rows_of, run_sql
-from ticketloom.operators.classifier import classifier_tables, classify, fit_classifier
+from tests.support import macro_f1, newest, read, rows_of, run_sql, versions
+from ticketloom.operators import regressor
+from ticketloom.operators.classifier import (
+    ClassifierSettings,
+    classifier_tables,
+    classify,
+    fit_classifier,
+)
 from ticketloom.operators.regressor import (
     RegressionData,
     predict,
@@ -22,7 +28,7 @@ from ticketloom.operators.regressor import (
 )
 from ticketloom.operators.scoring import TableClassifier
 from ticketloom.plans import classification, classification_sql, regression, regression_sql
-from ticketloom.plans.common_sql import SPLIT
+from ticketloom.plans.common_sql import SPLIT, labelled
 from ticketloom.plans.resolution_sql import RESOLUTION_HOURS
 
 COLUMNS = (
@@ -83,6 +89,65 @@ def test_folded_regressor_equals_the_plain_fit_and_its_export(spark, examples):
     assert [row.exported for row in both] == pytest.approx([row.own for row in both])
 
 
+def test_each_of_many_agencies_gets_its_own_weight(spark, monkeypatch):
+    rows = [("x", [], f"agency{n}", None, 1, 1, float(n % 100)) for n in range(1_200)] * 2
+    tickets = spark.createDataFrame(rows, COLUMNS).coalesce(1).checkpoint()
+    model = RegressionData(tickets, "hours").fit()
+    tables = regressor_tables(spark, model)
+    assert tables["feature_weights"].where("feature = 'agency'").count() == 1_200
+    both = predict_from_tables(*tables.values(), predict(model, tickets, "own"), "exported")
+    assert all(
+        abs(row.own - row.hours) + abs(row.exported - row.hours) < 1 for row in both.collect()
+    )
+    monkeypatch.setattr(regressor, "MAX_MODEL_BYTES", 10_000)
+    with pytest.raises(ValueError, match="would take more"):
+        RegressionData(tickets, "hours")
+
+
+def test_settings_reach_their_models_and_each_is_fitted_once(spark, medium_data, workspace):
+    rows = classification.compare_classifier_settings(spark, medium_data, workspace).collect()
+    runs = {row.run: row for row in rows}
+    default = runs.pop("default")
+    sides = Counter(
+        row[2] for row in rows_of(run_sql(medium_data, classification_sql.CLASSIFIER_SPLIT))
+    )
+    assert default[1:7] == (16_384, 10, 0.01, 0.2, sides["train"], sides["test"])
+    assert [row[name] for name, row in runs.items()] == [4_096, 50, 0.1, 0.3]
+    assert all(
+        row.macro_f1 >= 0.75 and row.train_rows + row.test_rows == sides.total() for row in rows
+    )
+    assert runs[
+        "min_docs"
+    ].active_buckets < default.active_buckets != runs["buckets"].active_buckets
+    assert runs["penalty"].mean_confidence < default.mean_confidence != runs[
+        "min_docs"
+    ].mean_confidence
+    assert runs["test_fraction"].test_rows > 1.3 * default.test_rows
+
+    fitted = versions(workspace)
+    settings = ClassifierSettings(buckets=4_096)
+    classification.export_classifier(spark, medium_data, workspace, settings=settings)
+    assert versions(workspace) - fitted == {"classifier_export": 1}
+    assert len(read(newest(workspace, "classifier_export"), "served_idf")) == 4_096
+
+
+def test_embeddings_tell_the_category_of_held_out_tickets(spark, medium_data, workspace):
+    source = labelled("ticket_vectors")
+    sql = f"SELECT unique_key, label, {SPLIT} FROM ({source}) WHERE label IS NOT NULL"
+    tickets = rows_of(run_sql(medium_data, sql))
+    sizes = Counter(label for _, label, _ in tickets)
+    leading = sorted(sizes, key=lambda label: (-sizes[label], label))[:20]
+    held_out = Counter(row[:2] for row in tickets if row[1] in leading and row[2] == "test")
+    for _ in range(2):
+        rows = rows_of(classification.train_embedding_classifier(spark, medium_data, workspace))
+    assert Counter(row[:2] for row in rows) == held_out and max(versions(workspace).values()) == 1
+    assert np.mean([label == predicted for _, label, predicted, _ in rows]) >= 0.75
+    summary = json.loads(
+        (newest(workspace, "embedding_classifier_report") / "summary.json").read_text()
+    )
+    assert summary["macro_f1"] == pytest.approx(macro_f1(row[1:3] for row in rows))
+
+
 def test_classifier_of_one_class_and_no_common_term(spark):
     rows = spark.createDataFrame([("only", ["word"])], "label string, tokens array<string>")
     exported = TableClassifier(*classifier_tables(spark, fit_classifier(rows)).values())

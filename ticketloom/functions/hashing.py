@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
+TEST_FRACTION = 0.2
 
 
-def holdout_side(key: Column | str, test_fraction: float = 0.2) -> Column:
+def holdout_side(key: Column | str, test_fraction: float = TEST_FRACTION) -> Column:
     """'test' or 'train', by the MD5 of the key, so that any other system can repeat the split."""
     per_mille = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long") % 1000
     return F.when(per_mille < round(1000 * test_fraction), "test").otherwise("train")

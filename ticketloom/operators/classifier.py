@@ -1,32 +1,51 @@
-"""The category classifier: multinomial logistic regression over hashed TF-IDF."""
+"""The category classifier: multinomial logistic regression over hashed TF-IDF or embeddings."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant
+from ticketloom.functions.hashing import TEST_FRACTION
 from ticketloom.functions.vectors import as_lists
-from ticketloom.operators.examples import fold
+from ticketloom.operators.examples import FoldedExamples, fold
 from ticketloom.operators.scoring import MAX_WEIGHTS
 from ticketloom.operators.small_tables import collect_bounded, columns_table
-from ticketloom.operators.tfidf import CLASSIFIER_BUCKETS, fit_text_features, text_feature_idf
+from ticketloom.operators.tfidf import (
+    CLASSIFIER_BUCKETS,
+    MIN_DOCUMENTS,
+    fit_text_features,
+    text_feature_idf,
+)
 
 # Strength of the L2 penalty, and the most iterations of the optimiser.
 PENALTY = 0.01
 ITERATIONS = 20
 
 
+@dataclass(frozen=True)
+class ClassifierSettings:
+    """The hash width, the fewest tickets that give a bucket weight, the penalty and the holdout."""
+
+    buckets: int = CLASSIFIER_BUCKETS
+    min_docs: int = MIN_DOCUMENTS
+    penalty: float = PENALTY
+    test_fraction: float = TEST_FRACTION
+
+
 def fit_classifier(
     train: DataFrame,
     buckets: int = CLASSIFIER_BUCKETS,
     penalty: float = PENALTY,
     iterations: int = ITERATIONS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> PipelineModel:
     """Learn `label` from `tokens`.
 
@@ -34,10 +53,32 @@ def fit_classifier(
     which would drop or reject tickets filed under a category that it has not seen.
     """
     examples = fold(train, ["label", "tokens"])
-    classes = examples.rows.select("label").distinct()
-    labels = sorted(row.label for row in collect_bounded(classes, MAX_WEIGHTS // buckets, "labels"))
-    features = fit_text_features(examples.rows, buckets, "_features")
+    features = fit_text_features(examples.rows, buckets, "_features", min_documents)
+    return _fit_softmax(examples, features, buckets, penalty, iterations)
+
 
+def fit_embedding_classifier(
+    train: DataFrame, penalty: float = PENALTY, iterations: int = ITERATIONS
+) -> PipelineModel:
+    """Learn `label` from `embedding`. The model reads the rows of `with_embedding_features`."""
+    examples = fold(train, ["label", "embedding"])
+    width = examples.rows.select(F.size("embedding")).first()[0]
+    featured = replace(examples, rows=with_embedding_features(examples.rows))
+    return _fit_softmax(featured, [], width, penalty, iterations)
+
+
+def with_embedding_features(tickets: DataFrame) -> DataFrame:
+    """Add each `embedding` as the vector that MLlib reads."""
+    return tickets.withColumn("_features", array_to_vector(F.col("embedding")))
+
+
+def _fit_softmax(
+    examples: FoldedExamples, features: list[
+        Transformer
+    ], width: int, penalty: float, iterations: int
+) -> PipelineModel:
+    classes = examples.rows.select("label").distinct()
+    labels = sorted(row.label for row in collect_bounded(classes, MAX_WEIGHTS // width, "labels"))
     position = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
     numbered = examples.rows.select("*", position.cast("double").alias("_class", metadata=nominal))

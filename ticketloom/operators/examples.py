@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticketloom.functions.hashing import holdout_side
+from ticketloom.functions.hashing import TEST_FRACTION, holdout_side
 from ticketloom.functions.times import HOURS_PER_YEAR, entry_features
 from ticketloom.operators.durations import resolved
 from ticketloom.operators.labels import keep_leading_labels
@@ -23,9 +23,9 @@ from ticketloom.operators.tokens import having_tokens
 _MIN_EXAMPLES_PER_TASK = 30_000
 
 
-def with_split(tickets: DataFrame) -> DataFrame:
+def with_split(tickets: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Add `split`. It goes by `unique_key`, so no ticket is on both sides."""
-    return tickets.withColumn("split", holdout_side("unique_key"))
+    return tickets.withColumn("split", holdout_side("unique_key", test_fraction))
 
 
 def train_side(examples: DataFrame) -> DataFrame:

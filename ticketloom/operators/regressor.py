@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import constant
 from ticketloom.operators.examples import fold
-from ticketloom.operators.ranking import most_frequent
-from ticketloom.operators.small_tables import collect_bounded, columns_table
+from ticketloom.operators.joins import join_lookup, table_bytes
+from ticketloom.operators.small_tables import columns_table
 from ticketloom.operators.tfidf import (
     REGRESSOR_BUCKETS,
     fit_text_features,
@@ -28,10 +28,9 @@ ITERATIONS = 50
 CATEGORIES = ("agency", "borough")
 NUMBERS = ("hour_of_day", "day_of_week")
 
-# Categories are typed by hand. Beyond this many values, the rarest are treated like unseen ones.
-MAX_CATEGORY_VALUES = 1_000
-
-_MAX_TABLE_ROWS = 2**16
+# Every executor gets a copy of the model, with all its category values.
+MAX_MODEL_BYTES = 256 * 2**20
+_BYTES_PER_WEIGHT = 64
 
 
 class RegressionData:
@@ -42,10 +41,11 @@ class RegressionData:
         self._examples = fold(train, ["tokens", *categories, *NUMBERS], target)
         self._text = fit_text_features(self._examples.rows, REGRESSOR_BUCKETS, "_text")
         cells = self._examples.rows.unpivot("copies", list(categories), "feature", "value").dropna()
-        frequent = most_frequent(cells, "value", MAX_CATEGORY_VALUES, ["feature"], weight="copies")
-        self._values: dict[str, list[str]] = {name: [] for name in categories}
-        for row in sorted(frequent.collect()):
-            self._values[row.feature].append(row.value)
+        size = F.sum(F.octet_length("value") + _BYTES_PER_WEIGHT)
+        values = cells.drop("copies").distinct()
+        features = values.groupBy("feature").agg(F.min("value"), size).collect()
+        _check_size(sum(size for _, _, size in features))
+        self._first_values = {feature: value for feature, value, _ in features}
 
     def fit(
         self,
@@ -56,13 +56,16 @@ class RegressionData:
         """A plain MLlib pipeline, in which null and unseen categories simply add nothing."""
         indexes = [f"_{name}_index" for name in categories]
         flags = [f"_{name}_flags" for name in categories]
-        known = self._examples.rows.select([self._known_value(name) for name in categories])
+        # An encoder needs at least one value, even for a column that is null throughout.
+        filled = self._examples.rows.fillna(
+            {n: self._first_values.get(n, "none") for n in categories}
+        )
         indexer = StringIndexer(
             inputCols=list(categories),
             outputCols=indexes,
             handleInvalid="keep",
             stringOrderType="alphabetAsc",
-        ).fit(known)
+        ).fit(filled)
         encoder = OneHotEncoder(inputCols=indexes, outputCols=flags)
         stages = [
             *self._text,
@@ -80,11 +83,6 @@ class RegressionData:
         ).fit(PipelineModel(stages).transform(self._examples.rows))
         return PipelineModel([*stages, regression])
 
-    def _known_value(self, name: str) -> Column:
-        # An encoder needs at least one value, even for a column that is null throughout.
-        values = self._values[name] or ["none"]
-        return F.when(F.col(name).isin(values), F.col(name)).otherwise(values[0]).alias(name)
-
 
 def predict(model: PipelineModel, tickets: DataFrame, name: str) -> DataFrame:
     """Add the model's prediction of its target as `name`."""
@@ -123,21 +121,25 @@ def regressor_tables(spark: SparkSession, model: PipelineModel) -> dict[str, Dat
 def predict_from_tables(
     text_weights: DataFrame, feature_weights: DataFrame, tickets: DataFrame, name: str
 ) -> DataFrame:
-    """Like `predict`, but from `regressor_tables` alone, as one SQL expression."""
-    by_bucket = sorted(collect_bounded(text_weights, _MAX_TABLE_ROWS, "text weights"))
+    """Like `predict`, but from `regressor_tables` alone."""
+    _check_size(table_bytes(text_weights))
+    by_bucket = sorted(text_weights.collect())
     per_token = constant([row.idf * row.weight for row in by_bucket], "array<double>")
     products = F.zip_with("_text.indices", "_text.values", lambda at, tf: per_token[at] * tf)
     prediction = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-    categories: dict[str, dict[str, float]] = {}
-    for row in collect_bounded(feature_weights, _MAX_TABLE_ROWS, "feature weights"):
-        if row.value is not None:
-            categories.setdefault(row.feature, {})[row.value] = row.weight
+    rows = with_buckets(tickets, len(by_bucket), "_text")
+
+    own_weight = F.max(F.when(F.isnull("value"), F.col("weight")))
+    for feature, weight in sorted(feature_weights.groupBy("feature").agg(own_weight).collect()):
+        if weight is None:
+            by_value = feature_weights.where(F.col("feature") == feature).select("value", "weight")
+            rows = join_lookup(rows, by_value.toDF(feature, f"_{feature}_weight"), [feature])
+            prediction += F.zeroifnull(f"_{feature}_weight")
         else:
-            prediction += row.weight * (1 if row.feature == "intercept" else F.col(row.feature))
-    for feature, weights in categories.items():
-        weight = F.try_element_at(constant(weights, "map<string,double>"), feature)
-        prediction += F.coalesce(weight, F.lit(0.0))
+            prediction += weight * (1 if feature == "intercept" else F.col(feature))
+    return rows.select(*tickets.columns, prediction.alias(name))
+
 
-    hashed = with_buckets(tickets, len(by_bucket), "_text")
-    return hashed.select(*tickets.columns, prediction.alias(name))
+def _check_size(model_bytes: int) -> None:
+    if model_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"The regressor would take more than {MAX_MODEL_BYTES // 2**20} MB.")

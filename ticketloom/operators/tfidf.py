@@ -82,14 +82,16 @@ def with_tfidf(counts: DataFrame, key: str, min_documents: int = MIN_DOCUMENTS)
     return weighted.withColumn("weight", F.col("tf") * F.col("idf")).drop("position", "idf")
 
 
-def fit_text_features(examples: DataFrame, buckets: int, output: str) -> list[Transformer]:
+def fit_text_features(
+    examples: DataFrame, buckets: int, output: str, min_documents: int = MIN_DOCUMENTS
+) -> list[Transformer]:
     """Pipeline stages from `tokens` to TF-IDF, for examples that each stand for `copies` tickets.
 
     Buckets with an idf of 0 are cut out. They could never get a weight, and without them an
     optimiser has far less to send to the executors in each iteration.
     """
     counts = bucket_counts(examples, buckets, "copies")
-    frequencies = inverse_frequencies(counts, "bucket", weight=F.col("copies"))
+    frequencies = inverse_frequencies(counts, "bucket", min_documents, F.col("copies"))
     used = sorted(frequencies.where(F.col("idf") > 0).select("bucket", "idf").collect())
     indices, idf = zip(*(used or [(0, 0.0)]))
     return [

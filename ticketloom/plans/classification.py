@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from dataclasses import asdict, replace
+from functools import cache, partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators import metrics
 from ticketloom.operators.baselines import label_keywords, predict_by_keywords, predict_majority
 from ticketloom.operators.classifier import (
+    PENALTY,
+    ClassifierSettings,
     classifier_labels,
     classifier_tables,
     classify,
     fit_classifier,
+    fit_embedding_classifier,
+    with_embedding_features,
 )
-from ticketloom.operators.examples import classification_examples, held_out, train_side
-from ticketloom.operators.labels import leading_labels
+from ticketloom.operators.examples import classification_examples, held_out, train_side, with_split
+from ticketloom.operators.labels import keep_leading_labels, leading_labels
+from ticketloom.operators.tfidf import bucket_counts
 from ticketloom.project import CORPUS_INPUTS, Project
 from ticketloom.session import concurrently
 from ticketloom.sources.files import digest
 from ticketloom.sources.models import StoredModel
 from ticketloom.sources.workspace import Output
 
+_RUN = pa.schema(
+    {
+        "run": pa.string(),
+        **dict.fromkeys(("buckets", "min_docs"), pa.int32()),
+        **dict.fromkeys(("penalty", "test_fraction"), pa.float64()),
+        **dict.fromkeys(("train_rows", "test_rows"), pa.int64()),
+        "active_buckets": pa.int32(),
+        **dict.fromkeys(("accuracy", "macro_f1", "mean_confidence"), pa.float64()),
+    }
+)
+
 
 def classifier_split(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Choose the tickets that are fit for classification and hold out about a fifth of them."""
@@ -55,33 +73,49 @@ def keyword_baseline(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 def train_category_classifier(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
     """Train, save, export and evaluate the classifier. Returns its held-out predictions."""
-    return ensure_classifier(Project(spark, data_dir, workspace)).table("predictions")
+    return ensure_classifier(Project(spark, data_dir, workspace), settings).table("predictions")
 
 
 def baseline_comparison(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
     """Set the trained classifier beside both baselines, on the same tickets and measures."""
-    comparison = ensure_classifier(Project(spark, data_dir, workspace)).table("comparison")
-    return comparison.drop("weighted_f1")
+    report = ensure_classifier(Project(spark, data_dir, workspace), settings)
+    return report.table("comparison").drop("weighted_f1")
 
 
 def trained_class_metrics(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
     """Give the newly trained classifier's held-out precision, recall and F1 per category."""
-    return ensure_classifier(Project(spark, data_dir, workspace)).table("class_metrics")
+    return ensure_classifier(Project(spark, data_dir, workspace), settings).table("class_metrics")
 
 
 def export_classifier(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    settings: ClassifierSettings = ClassifierSettings(),
 ) -> DataFrame:
     """Publish the trained classifier as tables, and score the held-out tickets from both forms."""
     project = Project(spark, data_dir, workspace)
-    examples, model = _ensure_model(project)
+    examples, model = _ensure_model(project, settings)
     exported = project.served_classifier(_ensure_export(project, model).path)
 
     def named(predictions: DataFrame, source: str) -> DataFrame:
@@ -92,9 +126,68 @@ def export_classifier(
     return named(exported.predict(by_model), "exported").drop("tokens", "split")
 
 
-def ensure_classifier(project: Project) -> Output:
+def compare_classifier_settings(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    buckets: int = 4_096,
+    min_docs: int = 50,
+    penalty: float = 0.1,
+    test_fraction: float = 0.3,
+) -> DataFrame:
+    """Train with the default settings, and with each changed in turn, and judge every run."""
+    project, default = Project(spark, data_dir, workspace), ClassifierSettings()
+    changes = asdict(ClassifierSettings(buckets, min_docs, penalty, test_fraction))
+    runs = {"default": default} | {
+        name: replace(default, **{name: changes[name]}) for name in changes
+    }
+    _stored_examples(project)
+    different = list(set(runs.values()))
+    judged = concurrently(spark, *(partial(_judge, project, settings) for settings in different))
+    rows = [{"run": run, **asdict(s), **judged[different.index(s)]} for run, s in runs.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _RUN))
+
+
+def train_embedding_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, penalty: float = PENALTY
+) -> DataFrame:
+    """Learn the category from sentence embeddings. Returns the model's held-out predictions."""
+    project = Project(spark, data_dir, workspace)
+
+    @cache
+    def examples() -> DataFrame:
+        return with_split(keep_leading_labels(project.add_label(project.table("ticket_vectors"))))
+
+    model = StoredModel(
+        project.workspace,
+        "embedding_classifier_model",
+        project.stamp("ticket_vectors", "label_map"),
+        lambda: fit_embedding_classifier(train_side(examples()), penalty),
+        {"penalty": penalty},
+    )
+
+    def build(output: Output) -> None:
+        classified = classify(model.pipeline, with_embedding_features(held_out(examples())))
+        columns = ("unique_key", "label", "predicted_category", "confidence")
+        predictions = output.write_table("predictions", classified.select(*columns))
+        counts = metrics.confusion_counts(predictions)
+        by_label = output.write_table(
+            "class_metrics", metrics.class_metrics(counts).drop("correct")
+        )
+        output.facts.update(metrics.overall_metrics(counts).first().asDict())
+        f1 = dict(sorted(by_label.select("label", "f1").collect()))
+        output.write_json("summary", {**output.facts, "f1": f1})
+
+    report = project.workspace.ensure("embedding_classifier_report", digest(model.path), build)
+    return report.table("predictions")
+
+
+def ensure_classifier(
+    project: Project, settings: ClassifierSettings = ClassifierSettings()
+) -> Output:
     """The saved model, its export, and its report, which is returned."""
-    examples, model = _ensure_model(project)
+    examples, model = _ensure_model(project, settings)
     write_report = partial(_write_report, examples, model)
     report, _ = concurrently(
         project.spark,
@@ -113,11 +206,42 @@ def _by_keywords(examples: DataFrame) -> DataFrame:
     return predict_by_keywords(held_out(examples), label_keywords(train_side(examples)))
 
 
-def _ensure_model(project: Project) -> tuple[DataFrame, StoredModel]:
+def _stored_examples(project: Project) -> DataFrame:
     name, stamp = "classifier_examples", project.stamp(*CORPUS_INPUTS)
-    examples = project.workspace.ensure_table(name, stamp, lambda: _examples(project)).table(name)
-    fit = partial(fit_classifier, train_side(examples))
-    return examples, StoredModel(project.workspace, "classifier_model", stamp, fit)
+    return project.workspace.ensure_table(name, stamp, lambda: _examples(project)).table(name)
+
+
+def _ensure_model(project: Project, settings: ClassifierSettings) -> tuple[DataFrame, StoredModel]:
+    """The examples and the model of these settings, which no model of other settings replaces."""
+    examples, name = _stored_examples(project), "classifier_model"
+    if settings != ClassifierSettings():
+        examples = with_split(examples, settings.test_fraction)
+        name += f"_{digest(asdict(settings))}"
+    fit = partial(
+        fit_classifier,
+        train_side(examples),
+        settings.buckets,
+        settings.penalty,
+        min_documents=settings.min_docs,
+    )
+    stamp = project.stamp(*CORPUS_INPUTS)
+    return examples, StoredModel(project.workspace, name, stamp, fit, asdict(settings))
+
+
+def _judge(project: Project, settings: ClassifierSettings) -> dict:
+    examples, model = _ensure_model(project, settings)
+    train = train_side(examples)
+    uses = bucket_counts(train, settings.buckets).groupBy("bucket").count()
+    pair = {"true_label": F.col("label"), "predicted_label": F.col("predicted_category")}
+    cells = classify(model.pipeline, held_out(examples)).withColumns(pair).groupBy(*pair)
+    counts = cells.agg(F.count("*").alias("tickets"), F.sum("confidence").alias("sum")).checkpoint()
+    measures = metrics.overall_metrics(counts).withColumnRenamed("tickets", "test_rows")
+    return {
+        **measures.first().asDict(),
+        "train_rows": train.count(),
+        "active_buckets": uses.where(F.col("count") >= settings.min_docs).count(),
+        "mean_confidence": counts.agg(F.sum("sum") / F.sum("tickets")).first()[0],
+    }
 
 
 def _ensure_export(project: Project, model: StoredModel) -> Output:

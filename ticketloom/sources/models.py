@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.ml import PipelineModel
 
+from ticketloom.sources.files import digest
 from ticketloom.sources.workspace import Output, Workspace
 
 
 class StoredModel:
-    """A pipeline that is fitted and saved, unless a complete one with this stamp is there."""
+    """A pipeline that is fitted and saved, unless one with this stamp and settings is there."""
 
     def __init__(
-        self, workspace: Workspace, name: str, stamp: str, fit: Callable[[], PipelineModel]
+        self,
+        workspace: Workspace,
+        name: str,
+        stamp: str,
+        fit: Callable[[], PipelineModel],
+        settings: Mapping[str, object] | None = None,
     ):
         self._pipeline: PipelineModel | None = None
 
         def build(output: Output) -> None:
             self._pipeline = fit()
             self._pipeline.save(f"{output.path}/model")
+            if settings:
+                output.write_json("settings", settings)
 
-        self.path = f"{workspace.ensure(name, stamp, build).path}/model"
+        self.path = f"{workspace.ensure(name, digest(stamp, settings), build).path}/model"
 
     @property
     def pipeline(self) -> PipelineModel:
