@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import newest, rows_of, run_sql
+from ticketloom.operators import sampling
 from ticketloom.operators.sampling import sample_exactly, sample_fraction
 from ticketloom.plans.common_sql import CORPUS, query
 from ticketloom.plans.samples import encoder_sample, stratified_sample, uniform_sample
@@ -35,7 +36,7 @@ def corpus_rows(data, columns, condition):
 
 @pytest.mark.parametrize(
     "draw",
-    [lambda rows: sample_fraction(rows, 0.2), lambda rows: sample_exactly(rows, 1_800)],
+    [lambda rows: sample_fraction(rows, 0.2, "key"), lambda rows: sample_exactly(rows, 1_800)],
     ids=["fraction", "exact"],
 )
 def test_sample_is_fair_and_ignores_layout(rows, draw):
@@ -44,6 +45,14 @@ def test_sample_is_fair_and_ignores_layout(rows, draw):
     assert Counter(rows_of(draw(rows.orderBy(F.desc("key")).repartition(7)))) == Counter(sample)
 
 
+def test_only_the_rows_of_heavy_keys_are_shuffled(rows, monkeypatch, capsys):
+    monkeypatch.setattr(sampling, "HEAVY_SHARE", 0.05)
+    assert sampling._heavy_hashes(rows.select(F.col("key").alias("_hash"))).collect() == [(0,)]
+    assert sample_fraction(rows, 0.2, "key").where("key = 0").count() == 600
+    sample_fraction(rows.where("key > 0"), 0.2, "key").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("size", "drawn"), [(0, 0), (1, 1), (4_321, 4_321), (10**6, 9_000)])
 def test_exact_sample_has_its_size(rows, size, drawn):
     assert sample_exactly(rows, size).count() == drawn

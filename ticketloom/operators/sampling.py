@@ -3,15 +3,18 @@
 Hashing a row would keep or drop all of its exact copies together, and a large group of copies
 would then distort the sample. So copies are counted first. The n copies of a row with the hash u
 in (0, 1) get the priorities u/n, (1 + u)/n, ..., (n - 1 + u)/n, and a sample is the rows with the
-lowest priorities. Only fingerprints are shuffled for this; the drawn rows are fetched afterwards.
+lowest priorities.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +24,42 @@ from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.small_tables import collect_bounded
 
 MAX_STRATA = 1_000
+HEAVY_SHARE = 2e-5
 
+_BATCHES_AT_ONCE = 200
 
-def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Keep every row with the same chance, which keeps the proportions of every grouping."""
-    # A row without copies can decide for itself, so only repeated rows have to be looked up.
-    repeated = _count_copies(rows, seed).where(F.col("copies") > 1)
-    drawn = repeated.select("_row", _copies_below(F.lit(fraction)).alias("_drawn"))
-    marked = _with_drawn(rows, drawn.where(F.col("_drawn") > 0), "left")
-    by_itself = F.when(uniform("_row", seed=seed) < fraction, 1)
-    return _repeated(marked.withColumn("_drawn", F.coalesce("_drawn", by_itself)))
+
+def sample_fraction(rows: DataFrame, fraction: float, key: str, seed: int = SEED) -> DataFrame:
+    """Keep every row with the same chance, which keeps the proportions of every grouping.
+
+    Rows decide for themselves, without a shuffle. Copies are counted only among the rows whose
+    `key` holds more than HEAVY_SHARE of the table; other copies are kept or dropped together.
+    """
+    draw = uniform(fingerprint(*rows.columns), seed=seed)
+    heavy = F.broadcast(_heavy_hashes(rows.select(F.xxhash64(key).alias("_hash"))))
+    if heavy.isEmpty():
+        return rows.where(draw < fraction)
+    is_heavy = F.xxhash64(key) == F.col("_hash")
+    different = rows.join(heavy, is_heavy, "semi").groupBy(rows.columns)
+    drawn = different.agg(F.ceil(F.count("*") * fraction - draw).alias("_drawn"))
+    return rows.join(heavy, is_heavy, "anti").where(draw < fraction).union(_repeated(drawn))
+
+
+def _heavy_hashes(hashes: DataFrame) -> DataFrame:
+    """The values of `_hash` with more than HEAVY_SHARE of the rows: fewer than 1 / HEAVY_SHARE.
+
+    Such a value exceeds that share in some stretch of the rows too, so only those are counted.
+    """
+    share = HEAVY_SHARE
+
+    def locally_heavy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while stretch := [batch["_hash"].to_numpy() for batch in islice(batches, _BATCHES_AT_ONCE)]:
+            values, counts = np.unique(np.concatenate(stretch), return_counts=True)
+            yield pa.record_batch({"_hash": values[counts > share * counts.sum()]})
+
+    candidates = hashes.mapInArrow(locally_heavy, "_hash bigint").distinct().checkpoint()
+    counts = join_lookup(hashes, candidates, ["_hash"], "semi").groupBy("_hash").count()
+    return counts.where(F.col("count") > max(1, share * hashes.count())).drop("count").checkpoint()
 
 
 def sample_exactly(

@@ -26,7 +26,7 @@ def stratified_sample(
     def rows() -> DataFrame:
         tickets = project.tickets()
         fraction = min(1 / 5, max_rows / max(1, tickets.count()))
-        return sample_fraction(tickets.where(F.col("problem").isNotNull()), fraction)
+        return sample_fraction(tickets.where(F.col("problem").isNotNull()), fraction, "unique_key")
 
     stamp = project.stamp(*RAW_SOURCES, max_rows=max_rows)
     stored = project.workspace.ensure_table("ticket_sample", stamp, rows, ["year"])
