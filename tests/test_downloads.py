@@ -4,12 +4,18 @@ import csv
 import io
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, make_data, rows_of, run_sql, versions
+from tests.support import assert_same_rows, make_data, read, rows_of, run_sql, versions
 from ticketloom.plans import downloads
-from ticketloom.plans.downloads import consolidate_export_pages, pages_to_refetch
-from ticketloom.plans.downloads_sql import CONSOLIDATED_PAGES, PAGES_TO_REFETCH
+from ticketloom.plans.downloads import (
+    append_downloaded_tickets,
+    consolidate_export_pages,
+    pages_to_refetch,
+)
+from ticketloom.plans.downloads_sql import CONSOLIDATED_PAGES, PAGES_TO_REFETCH, TICKET_STORE
 from ticketloom.sources.workspace import Workspace
 
 HEADER = "unique_key,descriptor\n"
@@ -65,8 +71,11 @@ def test_whatever_a_csv_writer_wrote_comes_back(spark, tmp_path):
     assert records(consolidate_export_pages(spark, pages(tmp_path, *bodies))) == sorted(expected)
 
 
-def test_stopped_run_goes_on_without_holes_or_overlap(spark, medium_data, workspace, monkeypatch):
+def test_stopped_run_goes_on_without_holes_or_overlap(spark, tmp_path, workspace, monkeypatch):
     store_part = downloads._store_part
+    part_bytes = downloads.PART_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    numbers = range(part_bytes // 40_000 + 2)
+    data = pages(tmp_path, *((n, 1, f"unique_key,other\n{n},{'x' * 40_000}\n") for n in numbers))
 
     def stop_at_second_part(*arguments):
         if versions(workspace)["raw_tickets"]:
@@ -75,11 +84,41 @@ def test_stopped_run_goes_on_without_holes_or_overlap(spark, medium_data, worksp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(downloads, "_store_part", stop_at_second_part)
-        consolidate_export_pages(spark, medium_data, workspace, pages_per_part=30)
+        consolidate_export_pages(spark, data, workspace)
     for _ in range(2):
-        table = consolidate_export_pages(spark, medium_data, workspace, pages_per_part=30)
-        assert_same_rows(table, run_sql(medium_data, CONSOLIDATED_PAGES))
-        assert versions(workspace)["raw_tickets"] == 3
+        table = consolidate_export_pages(spark, data, workspace)
+        assert records(table) == [(number, 1, str(number), None) for number in numbers]
+        assert versions(workspace)["raw_tickets"] == 2
+
+
+def test_small_parts_give_the_same_table(spark, medium_data, workspace):
+    size = sum(len(body or "") for body in read(medium_data, "export_pages")["body"].to_pylist())
+    table = consolidate_export_pages(spark, medium_data, workspace, part_bytes=size // 3)
+    assert_same_rows(table, run_sql(medium_data, CONSOLIDATED_PAGES))
+    assert versions(workspace)["raw_tickets"] == 3
+
+
+def test_deliveries_in_any_order_and_twice_give_the_same_store(spark, tmp_path, workspace):
+    dated = "unique_key,created_date,descriptor\n9,2021-03-04,mice\n"
+    later = [(1, 2, HEADER + "1,new\n"), (2, 1, HEADER + "2,b\n,c\n"), (3, 1, dated), (4, 1, dated)]
+    earlier = [(1, 1, HEADER + "1,old\n"), (2, 2, HEADER + "2,cut"), (3, 2, HEADER), (4, 3, dated)]
+    data, other = pages(tmp_path / "data", *later), pages(tmp_path / "other", *earlier)
+    expected = run_sql(pages(tmp_path / "all", *earlier, *later), TICKET_STORE)
+    append_downloaded_tickets(spark, data, workspace)
+    for _ in range(2):
+        store = append_downloaded_tickets(
+            spark, data, workspace, delivery=f"{other}/export_pages.parquet"
+        )
+        assert_same_rows(store, expected)
+        assert (
+            versions(workspace)["ticket_store"], versions(workspace)["ticket_store_pages"]
+        ) == (1, 2)
+    assert Workspace(spark, workspace).latest("ticket_store_pages").facts["rows"] == 1
+
+    lexicon = {"word": ["mice"], "is_stop": [False], "lemma": ["vermin"]}
+    pq.write_table(pa.table(lexicon), f"{data}/lexicon.parquet")
+    added = append_downloaded_tickets(spark, data, workspace).where("page_no > 2")
+    assert rows_of(added.select("page_no", "year", "tokens")) == [(4, 2021, ("vermin",))]
 
 
 def test_refetched_page_replaces_only_itself(spark, tmp_path, workspace):

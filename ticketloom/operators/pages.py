@@ -31,8 +31,9 @@ def audit_pages(downloads: DataFrame) -> DataFrame:
         *DOWNLOAD,
         csv_text.defect(F.col("body"), F.col("skeleton")).alias("defect"),
         (F.regexp_count("skeleton", F.lit("\n")) - 1).alias("records"),
+        F.octet_length("body").alias("bytes"),
     )
-    sound = F.when(F.col("defect").isNull(), F.struct("attempt", "checksum", "records"))
+    sound = F.when(F.col("defect").isNull(), F.struct("attempt", "checksum", "records", "bytes"))
     pages = verdicts.groupBy("page_no").agg(
         F.max(sound).alias("chosen"),
         F.max("attempt").alias("last_attempt"),

@@ -18,8 +18,8 @@ def _parsed(column: str, pattern: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({value}, '{pattern}') THEN try_cast({value} AS {kind}) END"
 
 
-def normalized(source: str, problem: str, detail: str, location_type: str) -> str:
-    """A raw source in the common schema."""
+def normalized(source: str, problem: str, detail: str, location_type: str, *carried: str) -> str:
+    """A raw source in the common schema, and any `carried` columns."""
     time = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?"
     decimal = r"[+-]?(\d+\.?\d*|\.\d+)"
     return f"""
@@ -30,7 +30,7 @@ def normalized(source: str, problem: str, detail: str, location_type: str) -> st
            {location_type} AS location_type, incident_zip, borough,
            {_parsed("latitude", decimal, "DOUBLE")} AS latitude,
            {_parsed("longitude", decimal, "DOUBLE")} AS longitude,
-           status, resolution_description
+           {", ".join(["status", "resolution_description", *carried])}
     FROM {source}"""
 
 

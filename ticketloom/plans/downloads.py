@@ -1,10 +1,9 @@
-"""From downloaded CSV pages to one raw ticket table."""
+"""From downloaded CSV pages to one raw ticket table, and on to preprocessed tickets."""
 
 from __future__ import annotations
 
 import logging
 import math
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,23 @@ from pyspark.sql import functions as F
 from ticketloom.functions.expressions import total
 from ticketloom.operators.joins import broadcast_if_small, join_lookup
 from ticketloom.operators.pages import DOWNLOAD, audit_pages, page_records, with_checksum
-from ticketloom.project import Project
+from ticketloom.plans.preprocess import PREPROCESSED_COLUMNS, ensure_preprocessed, preprocessed
+from ticketloom.project import PREPROCESSED, Project
+from ticketloom.sources.tables import SCHEMAS, read_table
+from ticketloom.sources.tickets import normalize
 from ticketloom.sources.workspace import Output
 
 log = logging.getLogger(__name__)
 
 RAW_TICKETS = "raw_tickets"
+TICKET_STORE = "ticket_store"
+STORED_PAGES = "ticket_store_pages"
 
-# The most work that a stop can cost: some hundred gigabytes of typical pages.
-PAGES_PER_PART = 100_000_000
+# By default a part takes the cluster a few seconds to parse, and a stop costs no more than that.
+PART_BYTES_PER_CORE = 2 * 2**20
+
+# Where a stored ticket came from, if from a page.
+_ORIGIN = {"page_no": "bigint", "record_no": "int", "attempt": "int"}
 
 
 def consolidate_export_pages(
@@ -29,7 +36,7 @@ def consolidate_export_pages(
     data_dir: str,
     workspace: str | None = None,
     *,
-    pages_per_part: int = PAGES_PER_PART,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """Turn downloaded CSV pages into one all-text ticket table.
 
@@ -39,11 +46,11 @@ def consolidate_export_pages(
     project = Project(spark, data_dir, workspace)
     downloads = project.table("export_pages")
     audit = ensure_page_audit(project).table("pages")
-    chosen = audit.where(F.col("records") > 0).select(*DOWNLOAD, "records")
+    chosen = audit.where(F.col("records") > 0).select(*DOWNLOAD, "records", "bytes")
 
     earlier = list(project.workspace.versions(RAW_TICKETS, project.stamp()))
     done = _stacked(earlier, "downloads", like=chosen)
-    portions = _in_portions(chosen.join(done, list(DOWNLOAD), "anti"), pages_per_part)
+    portions = _in_portions(chosen.join(done, list(DOWNLOAD), "anti"), part_bytes)
     added = [_store_part(project, downloads, pages) for pages in portions]
 
     records = _stacked(earlier + added, "records", like=page_records(downloads))
@@ -59,6 +66,55 @@ def pages_to_refetch(spark: SparkSession, data_dir: str, workspace: str | None =
     return pages.where(F.isnull("attempt")).select("page_no", "last_attempt", "last_defect")
 
 
+def append_downloaded_tickets(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    delivery: str | None = None,
+    part_bytes: int | None = None,
+) -> DataFrame:
+    """Add the pages of export_pages, or of a further `delivery`, to the preprocessed tickets.
+
+    The store keeps each page's highest sound attempt, whatever the order of the deliveries and
+    however often one comes. Only pages with a higher attempt than the stored one are parsed, and
+    nothing stored is rewritten. Returns all tickets of the store.
+    """
+    project = Project(spark, data_dir, workspace)
+    start = ensure_preprocessed(project)
+    no_origin = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
+    rows = _with_year(start.table(PREPROCESSED).withColumns(no_origin))
+    base = project.workspace.ensure_table(TICKET_STORE, start.stamp, lambda: rows, ["year"])
+
+    if delivery:
+        downloads = read_table(spark, delivery, SCHEMAS["export_pages"])
+        audit = audit_pages(downloads).checkpoint()
+    else:
+        downloads, audit = project.table("export_pages"), ensure_page_audit(project).table("pages")
+    sound = audit.where(F.col("attempt").isNotNull()).select(*DOWNLOAD, "records", "bytes")
+
+    def beside_stored(pages: DataFrame, parts: list[Output]) -> DataFrame:
+        stored = _stacked(parts, "downloads", like=sound).groupBy("page_no")
+        return pages.join(stored.agg(F.max("attempt").alias("stored")), "page_no", "left")
+
+    parts = list(project.workspace.versions(STORED_PAGES))
+    rules = project.stamp("lexicon", "label_map")
+    newer = beside_stored(sound, parts).where("stored IS NULL OR attempt > stored").drop("stored")
+    parts += [
+        _store_pages(project, downloads, some, rules) for some in _in_portions(newer, part_bytes)
+    ]
+
+    added = _stacked([part for part in parts if part.facts["rules"] == rules], "tickets", like=rows)
+    # A delivery may be gone when the lexicon or the label map changes, but its texts are here.
+    if stale := [part for part in parts if part.facts["rules"] != rules]:
+        redone = preprocessed(project, _stacked(stale, "tickets", like=rows), *_ORIGIN)
+        added = added.union(_with_year(redone))
+    listed = _stacked(parts, "downloads", like=sound)
+    replaced = beside_stored(listed, parts).where("attempt < stored")
+    current = join_lookup(added, replaced.checkpoint(), ["page_no", "attempt"], "anti")
+    return base.table(TICKET_STORE).union(current).drop("attempt")
+
+
 def ensure_page_audit(project: Project) -> Output:
     """The verdict on every page, as the table `pages`."""
 
@@ -73,12 +129,17 @@ def ensure_page_audit(project: Project) -> Output:
 
 
 def _stacked(parts: list[Output], table: str, like: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, (part.table(table) for part in parts), like.limit(0))
+    """One table of all parts, read in a single scan."""
+    if not parts:
+        return like.limit(0)
+    reader = like.sparkSession.read.schema(like.schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*(part.table_path(table) for part in parts)).select(like.columns)
 
 
-def _in_portions(pages: DataFrame, size: int) -> list[DataFrame]:
-    """Ranges of about `size` pages each."""
-    count = math.ceil(pages.count() / size)
+def _in_portions(pages: DataFrame, size: int | None) -> list[DataFrame]:
+    """Ranges of pages of about `size` bytes each."""
+    size = size or PART_BYTES_PER_CORE * pages.sparkSession.sparkContext.defaultParallelism
+    count = math.ceil(pages.agg(total("bytes")).first()[0] / size)
     if count <= 1:
         return [pages] * count
     pages, number = pages.checkpoint(), F.col("page_no")
@@ -90,13 +151,30 @@ def _in_portions(pages: DataFrame, size: int) -> list[DataFrame]:
     return [pages.where((number > low) & (number <= high)) for low, high in pairwise(limits)]
 
 
+def _list_pages(downloads: DataFrame, pages: DataFrame, part: Output) -> DataFrame:
+    """Note in a part which downloads it holds, and return their records."""
+    listed = part.write_table("downloads", pages)
+    first, last, rows = listed.agg(F.min("page_no"), F.max("page_no"), total("records")).first()
+    part.facts["rows"] = rows
+    in_range = with_checksum(downloads.where(F.col("page_no").between(first, last)))
+    return page_records(in_range.join(broadcast_if_small(listed), list(DOWNLOAD), "semi"))
+
+
 def _store_part(project: Project, downloads: DataFrame, pages: DataFrame) -> Output:
     def build(part: Output) -> None:
-        listed = part.write_table("downloads", pages)
-        first, last, rows = listed.agg(F.min("page_no"), F.max("page_no"), total("records")).first()
-        in_range = with_checksum(downloads.where(F.col("page_no").between(first, last)))
-        bodies = in_range.join(broadcast_if_small(listed), list(DOWNLOAD), "semi")
-        part.write_table("records", page_records(bodies))
-        part.facts["rows"] = rows
+        part.write_table("records", _list_pages(downloads, pages, part))
 
     return project.workspace.publish(RAW_TICKETS, project.stamp(), build)
+
+
+def _store_pages(project: Project, downloads: DataFrame, pages: DataFrame, rules: str) -> Output:
+    def build(part: Output) -> None:
+        typed = normalize(_list_pages(downloads, pages, part), *_ORIGIN)
+        part.write_table("tickets", _with_year(preprocessed(project, typed, *_ORIGIN)), ["year"])
+        part.facts["rules"] = rules
+
+    return project.workspace.publish(STORED_PAGES, "", build)
+
+
+def _with_year(tickets: DataFrame) -> DataFrame:
+    return tickets.select(*PREPROCESSED_COLUMNS, F.year("created_date").alias("year"), *_ORIGIN)

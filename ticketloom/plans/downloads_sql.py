@@ -1,6 +1,6 @@
 """The results of `downloads`, in DuckDB SQL."""
 
-from ticketloom.plans.common_sql import query
+from ticketloom.plans.common_sql import TICKETS, labelled, normalized, query, tokenised
 from ticketloom.sources.tickets import TICKET_COLUMNS, source_names
 
 # Every field of every download, numbered by record and by place within the record.
@@ -36,14 +36,29 @@ _VALUES = ", ".join(
     for name in TICKET_COLUMNS
 )
 
-CONSOLIDATED_PAGES = query(
-    _DOWNLOADS,
-    f"""
+_RECORDS = f"""
     SELECT page_no, f.record_no, {_VALUES}
     FROM (SELECT page_no, max(attempt) AS attempt FROM downloads WHERE defect IS NULL GROUP BY ALL)
     JOIN fields f USING (page_no, attempt) JOIN fields h USING (page_no, attempt, place)
     WHERE h.record_no = 0 AND f.record_no > 0
-    GROUP BY page_no, f.record_no""",
+    GROUP BY page_no, f.record_no"""
+
+CONSOLIDATED_PAGES = query(_DOWNLOADS, _RECORDS)
+
+_TYPED = normalized("records", "problem", "problem_detail", "location_type", "page_no", "record_no")
+
+TICKET_STORE = query(
+    TICKETS,
+    _DOWNLOADS,
+    f"""
+records AS ({_RECORDS}),
+together AS (SELECT * FROM tickets UNION ALL BY NAME {_TYPED}),
+labelled AS ({labelled("together")})""",
+    f"""
+    SELECT unique_key, created_date, closed_date, agency, problem, label AS label_canonical,
+           problem_detail, borough, incident_zip, latitude, longitude, status, tokens,
+           year(created_date)::INT AS year, page_no, record_no
+    FROM ({tokenised("labelled")})""",
 )
 
 PAGES_TO_REFETCH = query(

@@ -71,12 +71,19 @@ def missing_base_forms(
     return missing_lemmas(vocabulary_audit(spark, data_dir, workspace), min_occurrences)
 
 
+def preprocessed(project: Project, tickets: DataFrame, *carried: str) -> DataFrame:
+    """Typed tickets with their label and tokens, as PREPROCESSED_COLUMNS and the `carried` ones."""
+    corpus = project.add_tokens(project.add_label(tickets))
+    return corpus.withColumn(
+        "label_canonical", F.col("label")
+    ).select(*PREPROCESSED_COLUMNS, *carried)
+
+
 def ensure_preprocessed(project: Project) -> Output:
     """The stored preprocessed table. Its summary is an output of its own, written afterwards."""
 
     def rows() -> DataFrame:
-        corpus = project.add_tokens(project.add_label(ensure_tickets(project).table(TICKETS)))
-        return corpus.withColumnRenamed("label", "label_canonical").select(*PREPROCESSED_COLUMNS)
+        return preprocessed(project, ensure_tickets(project).table(TICKETS))
 
     stored = project.workspace.ensure_table(PREPROCESSED, project.stamp(*CORPUS_INPUTS), rows)
 

@@ -38,11 +38,11 @@ def source_names(column: str) -> list[str]:
     return [column, OLDER_NAMES[column]] if column in OLDER_NAMES else [column]
 
 
-def normalize(raw: DataFrame) -> DataFrame:
+def normalize(raw: DataFrame, *carried: str) -> DataFrame:
     """A source of either layout in the common schema.
 
-    Missing columns become typed nulls and further ones are dropped. Unreadable times and
-    coordinates become null without costing the row. Normalising twice changes nothing.
+    Missing columns become typed nulls and further ones are dropped, unless `carried`. Unreadable
+    times and coordinates become null without costing the row. Normalising twice changes nothing.
     """
     types = dict(raw.dtypes)
 
@@ -54,7 +54,8 @@ def normalize(raw: DataFrame) -> DataFrame:
             return _PARSERS[wanted](source)
         return F.col(source).cast(wanted)
 
-    return raw.select([typed(name, kind).alias(name) for name, kind in TICKET_COLUMNS.items()])
+    columns = [typed(name, kind).alias(name) for name, kind in TICKET_COLUMNS.items()]
+    return raw.select(*columns, *carried)
 
 
 def combine(sources: Iterable[DataFrame]) -> DataFrame:
