@@ -87,7 +87,8 @@ def district_profiles(
     project = Project(spark, data_dir, workspace)
     districts = project.table("districts")
     placed = DistrictMap(districts).place(project.corpus(tokens=False)).dropna(subset="district")
-    placed = with_hours(placed, MAX_PLAUSIBLE_HOURS)
+    timed = with_hours(placed, MAX_PLAUSIBLE_HOURS).select("district", "label", "resolution_hours")
+    placed = timed.checkpoint()
 
     # One pass gives the volumes, the label counts and the first half of the medians.
     counts = hour_histogram(placed, "district", "label").checkpoint()

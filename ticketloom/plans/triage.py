@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ticketloom.functions.expressions import constant
 from ticketloom.functions.text import known_name
 from ticketloom.functions.times import HOURS_PER_DAY, speed_bracket
 from ticketloom.operators.durations import median_hours, resolved, with_typical_hours
@@ -14,13 +17,27 @@ from ticketloom.operators.joins import join_lookup
 from ticketloom.operators.pulse import PULSE_SIZE, agreeing, newest_tickets
 from ticketloom.operators.ranking import all_rows, ranked_list
 from ticketloom.operators.scoring import UNCLASSIFIED
+from ticketloom.operators.small_tables import empty_table
 from ticketloom.plans.geography import ensure_borough_profiles
 from ticketloom.plans.regression import ResolutionModels
 from ticketloom.project import BOROUGHS, Project
 from ticketloom.session import concurrently
-from ticketloom.sources.tables import read_table
+from ticketloom.sources.tables import RAW_SOURCES, read_table
 from ticketloom.sources.tickets import normalize
 
+log = logging.getLogger(__name__)
+
+# The outputs that a typed request is answered from, each with its table and the columns it needs.
+_CONTEXT = {
+    "regression_medians": (
+        "regression_medians", "label string, rows_used long, median_hours double"
+    ),
+    "borough_profiles": (
+        "profiles",
+        "borough string, kind string, rank int, name string, lift double, tickets long",
+    ),
+}
+
 
 def serve_text_report(
     spark: SparkSession,
@@ -44,11 +61,14 @@ def serve_text_report(
     ]
     answers = model.rank(_requests(project, text, table), 3).select("unique_key", *guesses)
 
-    history = resolved(project.corpus(tokens=False).where(F.col("label").isin(model.labels)))
-    medians = median_hours(history, "label").select(
-        F.col("label").alias("label_1"), "rows_used", "median_hours"
-    )
-    timed = join_lookup(answers, medians.checkpoint(), ["label_1"]).fillna(0, ["rows_used"])
+    def medians() -> DataFrame:
+        history = resolved(project.corpus(tokens=False).where(F.col("label").isin(model.labels)))
+        return median_hours(history, "label").select("label", "rows_used", "median_hours")
+
+    name, stamp = "served_medians", project.stamp(*RAW_SOURCES, "label_map", labels=model.labels)
+    stored = project.workspace.ensure_table(name, stamp, medians).table(name)
+    timed = join_lookup(answers, stored.withColumnRenamed("label", "label_1"), ["label_1"])
+    timed = timed.fillna(0, ["rows_used"])
     return timed.withColumn("median_days", F.col("median_hours") / HOURS_PER_DAY)
 
 
@@ -59,43 +79,66 @@ def triage_requests(
     *,
     model_dir: str | None = None,
     table: str | None = None,
+    text: str | None = None,
+    borough: str | None = None,
     boroughs: Sequence[str] = BOROUGHS,
 ) -> DataFrame:
-    """Give each new request a category, a runner-up, an expected time and its borough's profile."""
-    project = Project(spark, data_dir, workspace)
-    model = project.served_classifier(model_dir)
-    medians, profiles = concurrently(
-        spark,
-        lambda: ResolutionModels(project).medians(),
-        lambda: ensure_borough_profiles(project, boroughs).table("profiles"),
-    )
+    """Give each new request a category, a runner-up, an expected time and its borough's profile.
 
+    The requests are those of the feed, of another `table`, or a single `text` from a `borough`.
+    """
+    project = Project(spark, data_dir, workspace)
+    ranked = project.served_classifier(model_dir).rank(_requests(project, text, table, borough), 2)
     ranking = F.when(F.size("tokens") > 0, F.col("ranking"))
-    answers = model.rank(_requests(project, table=table), 2).select(
+    answers = ranked.select(
         "unique_key",
         known_name("borough", boroughs).alias("borough"),
         ranking[0].label.alias("predicted_category"),
         ranking[0].probability.alias("confidence"),
         F.get(ranking, 1).label.alias("runner_up"),
     )
-    hours = F.when(F.col("predicted_category").isNotNull(), F.col("expected_hours"))
-    medians = medians.withColumnRenamed("label", "predicted_category")
-    timed = with_typical_hours(answers, medians, "predicted_category", "expected_hours")
-    timed = timed.withColumns(
-        {
-            "expected_hours": hours,
-            "expected_days": hours / HOURS_PER_DAY,
-            "speed": speed_bracket(hours),
-        }
-    )
+    described = _with_context(answers, *_ensure_context(project, boroughs))
+    return described.drop("borough", "borough_lifts")
 
-    kind, rank = F.col("kind"), F.col("rank")
-    context = profiles.groupBy("borough").agg(
-        F.max("tickets").alias("borough_tickets"),
-        ranked_list("name", (kind == "label") & (rank <= 3)).alias("borough_labels"),
-        ranked_list("name", (kind == "term") & (rank <= 10)).alias("borough_terms"),
+
+def triage_typed_request(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    model_dir: str | None = None,
+    text: str | None = None,
+    borough: str | None = None,
+    boroughs: Sequence[str] = BOROUGHS,
+) -> DataFrame:
+    """Answer a typed request with five categories, an expected time and its borough's profile.
+
+    A `text` is answered from what the workspace has published, and no ticket is read. What is not
+    there is named in the column `missing`, and the rest is still given. Without a text, the outputs
+    are published first and each search phrase is answered. Without a `borough`, each one is asked.
+    """
+    project = Project(spark, data_dir, workspace)
+    if text is None:
+        requests = project.table("probe_phrases").select("probe_id", "phrase")
+        (medians, profiles), missing = _ensure_context(project, boroughs), []
+    else:
+        requests = spark.range(1).select(F.lit(None).cast("long"), F.lit(text))
+        medians, profiles, absent = _published_context(project)
+        missing = [constant(absent, "array<string>").alias("missing")]
+
+    tokenised = project.add_tokens(requests.toDF("probe_id", "problem_detail"))
+    ranking = F.when(F.size("tokens") > 0, F.col("ranking"))
+    asked = [known_name(F.lit(name), boroughs) for name in ([borough] if borough else boroughs)]
+    answers = project.served_classifier(model_dir).rank(tokenised, 5).select(
+        "probe_id",
+        F.explode(F.array(*asked)).alias("borough"),
+        "tokens",
+        ranking["label"].alias("labels"),
+        ranking["probability"].alias("probabilities"),
+        ranking[0].label.alias("predicted_category"),
     )
-    return join_lookup(timed, context, ["borough"]).drop("borough", "is_fallback")
+    described = _with_context(answers, medians, profiles)
+    return described.drop("predicted_category", "expected_days").select("*", *missing)
 
 
 def live_pulse(
@@ -124,9 +167,58 @@ def live_pulse(
     )
 
 
-def _requests(project: Project, text: str | None = None, table: str | None = None) -> DataFrame:
+def _requests(
+    project: Project, text: str | None, table: str | None, borough: str | None = None
+) -> DataFrame:
     if text is not None:
-        requests = project.spark.range(1).select(F.lit(text).alias("problem_detail"))
+        typed = {"problem_detail": F.lit(text), "borough": F.lit(borough)}
+        requests = project.spark.range(1).withColumns(typed)
     else:
         requests = read_table(project.spark, table) if table else project.table("ticket_feed")
     return project.add_tokens(normalize(requests))
+
+
+def _ensure_context(project: Project, boroughs: Sequence[str]) -> list[DataFrame]:
+    """The medians and the borough profiles, brought up to date."""
+    return concurrently(
+        project.spark,
+        lambda: ResolutionModels(project).medians(),
+        lambda: ensure_borough_profiles(project, boroughs).table("profiles"),
+    )
+
+
+def _published_context(project: Project) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The medians and the borough profiles as they stand, and the names of any absent."""
+    tables, absent = [], []
+    for name, (table, schema) in _CONTEXT.items():
+        if output := project.workspace.latest(name):
+            tables.append(output.table(table))
+        else:
+            log.warning("%s is not published yet; run_all_phases builds it", name)
+            tables.append(empty_table(project.spark, StructType.fromDDL(schema)))
+            absent.append(name)
+    return *tables, absent
+
+
+def _with_context(answers: DataFrame, medians: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add how long each `predicted_category` takes, and what each `borough` typically reports."""
+    hours = F.when(F.col("predicted_category").isNotNull(), F.col("expected_hours"))
+    medians = medians.withColumnRenamed("label", "predicted_category")
+    timed = with_typical_hours(answers, medians, "predicted_category", "expected_hours")
+    timed = timed.drop("is_fallback").withColumns(
+        {
+            "expected_hours": hours,
+            "expected_days": hours / HOURS_PER_DAY,
+            "speed": speed_bracket(hours),
+        }
+    )
+
+    is_label = (F.col("kind") == "label") & (F.col("rank") <= 3)
+    is_term = (F.col("kind") == "term") & (F.col("rank") <= 10)
+    context = profiles.groupBy("borough").agg(
+        F.max("tickets").alias("borough_tickets"),
+        ranked_list("name", is_label).alias("borough_labels"),
+        ranked_list("name", is_term).alias("borough_terms"),
+        ranked_list("lift", is_term).alias("borough_lifts"),
+    )
+    return join_lookup(timed, context, ["borough"])

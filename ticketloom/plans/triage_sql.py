@@ -1,9 +1,18 @@
 """The results of `triage`, in DuckDB SQL."""
 
-from ticketloom.plans.common_sql import BOROUGH, CLASSIFIED_FEED, CORPUS, lower_median, query
+from ticketloom.plans.common_sql import (
+    BOROUGH,
+    CLASSIFIED_FEED,
+    CORPUS,
+    lower_median,
+    query,
+    scores,
+    tokenised,
+)
 from ticketloom.plans.geography_sql import PROFILES
 from ticketloom.plans.regression_sql import TIMED_EXAMPLES
 from ticketloom.plans.resolution_sql import LABEL_MEDIANS, SPEED
+from ticketloom.project import BOROUGHS
 
 TEXT_REPORT = query(
     CORPUS,
@@ -20,17 +29,13 @@ TEXT_REPORT = query(
     LEFT JOIN label_medians m ON m.label = a.label""",
 )
 
-TRIAGED_REQUESTS = query(
-    CORPUS,
-    CLASSIFIED_FEED,
-    TIMED_EXAMPLES,
-    PROFILES,
-    f"""
+_ANSWERS = f"""{TIMED_EXAMPLES}, {PROFILES},
 train AS (SELECT label, resolution_hours AS hours FROM timed_examples WHERE split = 'train'),
 context AS (
     SELECT borough AS area, max(tickets) AS borough_tickets,
            coalesce(list(name ORDER BY rank) FILTER (kind = 'label'), [])[:3] AS borough_labels,
-           coalesce(list(name ORDER BY rank) FILTER (kind = 'term'), [])[:10] AS borough_terms
+           coalesce(list(name ORDER BY rank) FILTER (kind = 'term'), [])[:10] AS borough_terms,
+           coalesce(list(lift ORDER BY rank) FILTER (kind = 'term'), [])[:10] AS borough_lifts
     FROM profiles GROUP BY borough),
 answers AS (
     SELECT a.tokens, a.label AS predicted_category, a.probability AS confidence,
@@ -39,7 +44,12 @@ answers AS (
     FROM scores a LEFT JOIN scores b ON b.tokens = a.tokens AND b.rank = 2
     LEFT JOIN (SELECT label, {lower_median("hours")} AS own FROM train GROUP BY label) m
         ON m.label = a.label
-    WHERE a.rank = 1 AND len(a.tokens) > 0)""",
+    WHERE a.rank = 1 AND len(a.tokens) > 0)"""
+
+TRIAGED_REQUESTS = query(
+    CORPUS,
+    CLASSIFIED_FEED,
+    _ANSWERS,
     f"""
     SELECT unique_key, predicted_category, confidence, runner_up, expected_hours,
            expected_hours / 24 AS expected_days, {SPEED.format("expected_hours")} AS speed,
@@ -48,6 +58,26 @@ answers AS (
     LEFT JOIN answers USING (tokens) LEFT JOIN context USING (area)""",
 )
 
+TYPED_REQUESTS = query(
+    CORPUS,
+    f"""
+phrases AS ({tokenised("(SELECT probe_id, phrase AS problem_detail FROM probe_phrases)")})""",
+    scores("phrases"),
+    _ANSWERS,
+    """
+likeliest AS (
+    SELECT tokens, list(label ORDER BY rank) AS labels,
+           list(probability ORDER BY rank) AS probabilities
+    FROM scores WHERE rank <= 5 AND len(tokens) > 0 GROUP BY tokens)""",
+    f"""
+    SELECT probe_id, area AS borough, tokens, labels, probabilities, expected_hours,
+           {SPEED.format("expected_hours")} AS speed,
+           borough_tickets, borough_labels, borough_terms, borough_lifts
+    FROM (SELECT *, unnest({list(BOROUGHS)}) AS area FROM phrases)
+    LEFT JOIN likeliest USING (tokens) LEFT JOIN answers USING (tokens)
+    LEFT JOIN context USING (area)""",
+)
+
 NEWEST = f"""{CLASSIFIED_FEED},
 newest AS (
     SELECT row_number() OVER (
