@@ -41,6 +41,7 @@ from ticketloom.plans import (
 SQL = {
     downloads.consolidate_export_pages: downloads_sql.CONSOLIDATED_PAGES,
     downloads.pages_to_refetch: downloads_sql.PAGES_TO_REFETCH,
+    downloads.append_downloaded_tickets: downloads_sql.TICKET_STORE,
     ingest.normalize_source: ingest_sql.NORMALIZED_SOURCE,
     ingest.ingest_tickets: ingest_sql.INGESTED_TICKETS,
     ingest.tickets_per_year: ingest_sql.TICKETS_PER_YEAR,
@@ -73,6 +74,7 @@ SQL = {
     audit.serve_batch_report: audit_sql.BATCH_REPORT,
     triage.serve_text_report: triage_sql.TEXT_REPORT,
     triage.triage_requests: triage_sql.TRIAGED_REQUESTS,
+    triage.triage_typed_request: triage_sql.TYPED_REQUESTS,
     triage.live_pulse: triage_sql.LIVE_PULSE,
     geography.borough_profiles: geography_sql.BOROUGH_PROFILES,
     geography.borough_headline: geography_sql.BOROUGH_HEADLINE,
@@ -82,6 +84,7 @@ SQL = {
     trends.term_spikes: trends_sql.TERM_SPIKES,
     trends.term_spikes_zero_filled: trends_sql.ZERO_FILLED_TERM_SPIKES,
     trends.borough_term_spikes: trends_sql.BOROUGH_TERM_SPIKES,
+    trends.daily_volume_anomalies: trends_sql.DAILY_VOLUME_ANOMALIES,
     clusters.assign_clusters: clusters_sql.ASSIGNED_CLUSTERS,
     clusters.cluster_top_terms: clusters_sql.CLUSTER_TOP_TERMS,
     clusters.cluster_label_crosstab: clusters_sql.CLUSTER_LABEL_CROSSTAB,

@@ -1,14 +1,16 @@
-"""Emerging issues: terms whose recent use stands out against their history."""
+"""Emerging issues: terms and volumes that stand out against their history."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import once
 from ticketloom.functions.text import known_name
 from ticketloom.operators.spikes import SpikeRule, find_spikes, time_span
+from ticketloom.operators.volumes import VolumeRule, daily_counts, with_anomalies
 from ticketloom.project import BOROUGHS, Project
 
 
@@ -51,3 +53,19 @@ def borough_term_spikes(
     tickets = tickets.withColumn("borough", once(known_name("borough", boroughs)))
     span = time_span(project.tickets())
     return find_spikes(tickets.dropna(subset="borough"), span, rule, ["borough"], zero_fill=True)
+
+
+def daily_volume_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    rule: VolumeRule = VolumeRule(),
+    boroughs: Sequence[str] = BOROUGHS,
+) -> DataFrame:
+    """Follow the daily tickets of the city, each borough and each category, and flag spikes."""
+    tickets = Project(spark, data_dir, workspace).corpus(tokens=False)
+    series = {
+        "city": F.lit("all"), "label": F.col("label"), "borough": known_name("borough", boroughs)
+    }
+    return with_anomalies(daily_counts(tickets, series).checkpoint(), rule)

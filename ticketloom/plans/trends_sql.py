@@ -1,6 +1,6 @@
 """The results of `trends`, in DuckDB SQL."""
 
-from ticketloom.plans.common_sql import BOROUGH, CORPUS, query
+from ticketloom.plans.common_sql import BOROUGH, CORPUS, LABELLED, query
 
 
 def spikes(source: str, zero_fill: bool = False, area: str = "'city'") -> str:
@@ -44,3 +44,25 @@ BOROUGH_TERM_SPIKES = query(
     spikes("corpus", zero_fill=True, area=BOROUGH),
     " SELECT area AS borough, * EXCLUDE (area) FROM spikes",
 )
+
+DAILY_VOLUME_ANOMALIES = query(
+    LABELLED,
+    f"""
+counts AS (
+    SELECT kind, name, day, count(*) AS tickets
+    FROM (SELECT unnest(['city', 'label', 'borough']) AS kind,
+                 unnest(['all', label, area]) AS name, created_date::DATE AS day
+          FROM (SELECT *, {BOROUGH} AS area FROM labelled))
+    WHERE name IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+histories AS (
+    SELECT c.kind, c.name, c.day, avg(coalesce(h.tickets, 0)) AS hist_mean,
+           stddev_samp(coalesce(h.tickets, 0)) AS hist_sd
+    FROM (SELECT *, day - unnest(range(1, 31))::INT AS earlier FROM counts
+          WHERE day - 30 >= (SELECT min(day) FROM counts)) c
+    LEFT JOIN counts h ON h.kind = c.kind AND h.name = c.name AND h.day = c.earlier
+    GROUP BY ALL)""",
+    """
+    SELECT *, (tickets - hist_mean) / nullif(hist_sd, 0) AS z_score,
+           coalesce(tickets >= 50 AND round(z_score, 6) > 3, false) AS is_spike
+    FROM counts LEFT JOIN histories USING (kind, name, day)""",
+)
