@@ -1,18 +1,26 @@
 """Token ids come back from their files exactly, and any one of them from a few small reads."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import document, frame, odd_rows, prose, tokenizer_path
 from tests.support import read
 from ticketloom.llm import queries
 from ticketloom.llm.direct_codes import CodeReader, encode
+from ticketloom.llm.text_encoder import TextEncoder
 from ticketloom.llm.token_store import TokenStore, write_tokens
 
+FRAGMENTS = st.sampled_from(
+    [*"aeTS '.,!=7\n\t\xa0éÉßΣİ\u0301\u0338", "'ll", "the", "<|endoftext|>", "<|EndOfText|>"]
+)
+
 
 class CountingFile:
     def __init__(self, content):
@@ -62,6 +70,22 @@ def test_frequent_ids_take_little_room_and_a_cut_file_is_refused():
         CodeReader(pa.BufferReader(content[:-1]))
 
 
+@pytest.fixture(scope="module")
+def both_encoders():
+    definition = Path(tokenizer_path(queries.WORD_TOKENIZER)).read_text()
+    return TextEncoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text() | st.lists(FRAGMENTS, max_size=40).map("".join), max_size=5))
+@example([" ".join(f"{chr(point)} a{chr(point)}{chr(point + 1)}" for point in range(0x530))])
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(both_encoders, texts):
+    encoder, library = both_encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder._by_word
+    assert encoder.encode([text.encode() for text in texts]).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_files_hold_the_corpus_in_id_order(spark, tmp_path, many_tasks, name):
     texts = [prose(seed, seed % 40) for seed in range(150)]

@@ -6,7 +6,6 @@ Both directions are one pass over the rows, without a shuffle.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,6 @@ LONG_WORD = 512
 
 _CACHED_WORDS = 250_000
 _NO_PAIR = np.iinfo(np.int32).max
-_WORDS = re.compile(" *[^ ]+| +")
 
 # Neither byte occurs in UTF-8. The first marks a control piece, the second any other stray byte.
 _CONTROL_MARK, _STRAY_BYTE = b"\xff", b"\xfe"
@@ -94,7 +92,7 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel):
         self._size = len(model.pieces)
-        self._prefix = " " if model.dummy_prefix else ""
+        self._prefix = b" " if model.dummy_prefix else b""
         typed = list(enumerate(zip(model.pieces, model.types)))
         ids = {piece.replace(SPACE, " "): at for at, (piece, kind) in typed if kind == NORMAL}
         bytes_ = sorted((piece, at) for at, (piece, kind) in typed if kind == BYTE)
@@ -120,18 +118,16 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes], cache: WordCache) -> pa.ListArray:
         """The ids of texts in UTF-8."""
-        return cache.encode([self._words(text) for text in texts], self._encode_words)
+        spaced = [text and self._prefix + text.replace(SPACE.encode(), b" ") for text in texts]
+        return cache.encode(spaced, self._is_cut, self._encode_words)
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         """`encode` for each batch, with one cache for all."""
         cache = WordCache(_CACHED_WORDS)
         return (self.encode(texts.to_pylist(), cache) for texts in batches)
 
-    def _words(self, text: bytes) -> list[str]:
-        if not text:
-            return []
-        spaced = self._prefix + text.decode(errors="replace").replace(SPACE, " ")
-        return [spaced] if self._spans_words else _WORDS.findall(spaced)
+    def _is_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return (after == ord(" ")) & (before != ord(" ")) & (not self._spans_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))

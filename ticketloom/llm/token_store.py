@@ -6,7 +6,6 @@ table names it, so a task that fails or runs twice does no harm.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -16,20 +15,18 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ticketloom.llm import direct_codes
 from ticketloom.llm.spread import in_all_tasks
 from ticketloom.llm.storage import broadcast_with_code, store, task_uri
 from ticketloom.llm.text import utf8
-from ticketloom.llm.word_cache import WordCache, id_lists, offsets_of
+from ticketloom.llm.text_encoder import TextEncoder
+from ticketloom.llm.word_cache import id_lists, offsets_of
 from ticketloom.session import prepare
 from ticketloom.sources.files import Files
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 256
 _TOKENS_PER_READ = 2**18
 _LOCATIONS = "doc_id bigint, file string, offset bigint, n_tokens bigint, part int, start bigint"
 
@@ -125,42 +122,6 @@ def write_tokens(
     return TokenStore(spark, folder)
 
 
-class TextEncoder:
-    """A tokenizer that each Python worker loads once, with the words that the worker has seen.
-
-    A model that marks word ends drops white space, and so can encode each different word once.
-    Other models get the texts whole.
-    """
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._cache = WordCache(_CACHED_WORDS)
-        self._tokenizer = None
-
-    def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of texts in UTF-8."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        decoded = [text.decode(errors="replace") for text in texts]
-        if self._by_word:
-            words = [text.replace("\n", " ").split(" ") for text in decoded]
-            return self._cache.encode(words, self._encode_words)
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.intp(encoding.word_ids), minlength=len(some)))
-        return np.int32(ids), np.concatenate(lengths)
-
-
 class _PartWriter:
     """Fills the files of one task, document by document."""
 

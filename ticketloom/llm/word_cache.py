@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import chain, filterfalse
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# Takes bytes and the bytes that follow them, and says between which a new word begins.
+CutRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Takes words, and returns all their ids in a row and the number of ids of each word.
 WordEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -32,19 +36,35 @@ class WordCache:
 
     def __init__(self, capacity: int):
         self._capacity = capacity
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes], is_cut: CutRule, encode: WordEncoder) -> pa.ListArray:
+        """The ids of texts in UTF-8. Only their different words are handled one by one."""
+        content = np.frombuffer(b"".join(texts), np.uint8)
+        text_edges = offsets_of(list(map(len, texts)))
+        is_edge = np.zeros(len(content) + 1, bool)
+        is_edge[1:-1] = is_cut(content[:-1], content[1:])
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
 
-    def encode(self, texts: list[list[str]], encode_words: WordEncoder) -> pa.ListArray:
-        """The ids of texts that are given as lists of words."""
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        by_word = pa.array(self._packed_ids(different, encode), pa.binary()).take(words.indices)
+        by_text = pa.ListArray.from_arrays(np.searchsorted(edges, text_edges), by_word)
+        encoded = pc.binary_join(by_text, b"").to_pylist()
+        lengths = [len(text) // _ID_BYTES for text in encoded]
+        return id_lists(np.frombuffer(b"".join(encoded), np.int32), lengths)
+
+    def _packed_ids(self, words: list[bytes], encode: WordEncoder) -> list[bytes]:
         known = self._ids
         if len(known) > self._capacity:
             for _ in range(len(known) - self._capacity * 3 // 4):
                 known.popitem()
-        if new := list(set(filterfalse(known.__contains__, chain.from_iterable(texts)))):
-            ids, lengths = encode_words(new)
+        found = list(map(known.get, words))
+        if new := [at for at, ids in enumerate(found) if ids is None]:
+            ids, lengths = encode([words[at].decode(errors="replace") for at in new])
             packed, edges = ids.astype(np.int32).tobytes(), offsets_of(lengths) * _ID_BYTES
-            spans = map(slice, edges[:-1].tolist(), edges[1:].tolist())
-            known.update(zip(new, map(packed.__getitem__, spans)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
-        lengths = [len(text) // _ID_BYTES for text in encoded]
-        return id_lists(np.frombuffer(b"".join(encoded), np.int32), lengths)
+            for at, (first, end) in zip(new, pairwise(edges.tolist())):
+                found[at] = known[words[at]] = packed[first:end]
+        return found
