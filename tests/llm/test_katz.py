@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ticketloom.llm.katz import (
     fit_katz,
     good_turing_discounts,
 )
+from ticketloom.llm.ngrams import ngram_shards
 
 BEGIN, END = "<begin> ", "<end> "
 
@@ -96,6 +98,15 @@ def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, order):
     assert_scores(result, model, rows)
 
 
+def test_ngrams_that_end_in_a_frequent_pair_are_spread_over_the_shards():
+    first_words = np.arange(1, 50_001)
+    after_hot, after_rare = (
+        ngram_shards([np.full_like(first_words, word), np.full_like(first_words, 2), first_words], 50)
+        for word in (1, 9_999)
+    )
+    assert np.bincount(after_hot).max() < 1_200 and len(set(after_rare)) == 1
+
+
 def test_the_probabilities_after_any_context_sum_to_one():
     model = PlainKatz([prose(seed, 30, vocabulary=40) for seed in range(60)], 3)
     words = list(model.after[()])

@@ -62,7 +62,7 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 
 def good_turing_discounts(counts_of_counts: Sequence[float]) -> list[int]:
-    """By count, in UNITs, what Katz's discount takes off it. The last entry is for all higher counts.
+    """By count, in UNITs, what Katz's discount takes off it. The last is for all higher counts.
 
     `counts_of_counts[r]` is the number of n-grams seen r times. Where these are too few to give a
     ratio between 0 and 1, the least discount applies.
@@ -157,6 +157,7 @@ def _fit(blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens:
     if order < 2:
         raise ValueError("Backing off needs an order of 2 or more.")
     spark = blocks.sparkSession
+    Files(spark).create_folder(folder)
     tokens = int(_sum_over(blocks, lambda columns: Block(*columns).is_training().sum(), 1)[0])
     count = max(spark.sparkContext.defaultParallelism, math.ceil(1.5 * tokens / block_tokens))
     shards = _Shards(task_uri(spark, folder), order, count, tokens)
@@ -176,7 +177,8 @@ def _fit(blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens:
         freed = of_words @ shards.discount(1, np.arange(width)) / UNIT
         shards = replace(shards, unknown_mass=freed / tokens)
 
-    _keep(deliver(dispatch(grams, shards.sum_contexts), shards.normalise), f"{folder}/backoffs")
+    endings = deliver(dispatch(grams, shards.ask_endings), shards.answer_endings)
+    _keep(deliver(deliver(endings, shards.sum_contexts), shards.normalise), f"{folder}/backoffs")
     Files(spark).create(f"{folder}/model.json", json.dumps(asdict(shards)).encode())
     return shards
 
@@ -197,8 +199,8 @@ class _Shards:
     """What the task of a model's shard does. Its tables hold, per shard:
 
     - words: its words by falling count, and their counts.
-    - ngrams: its sorted n-grams of the highest order and their counts, from which the lower orders
-      follow, and then the ids and counts of the words in their last two places.
+    - ngrams: its sorted n-grams and their counts. A lower order is the sum of the rows that end in
+      it, and has a row of its own only where those lie apart.
     - backoffs: per order below the highest, the log10 weight of each of its n-grams as a context.
     """
 
@@ -221,54 +223,65 @@ class _Shards:
         return [(delivery.recipient, [totals["word"].to_numpy(), totals["count_sum"].to_numpy()])]
 
     def identify_words(self, delivery: Delivery) -> Iterator[Parcel]:
-        return delivery.reply(self._about_words(delivery))
+        return delivery.reply(self._about_words(delivery)[:1])
 
     def answer_words(self, delivery: Delivery) -> Iterator[Parcel]:
         return delivery.reply(self._about_words(delivery, self._backoffs(delivery.recipient)[0]))
 
     def sum_ngrams(self, delivery: Delivery) -> list[Parcel]:
-        *grams, counts, last_counts, previous_counts = delivery.columns
-        is_new = ngrams.run_starts(grams[:2])
-        (ids,), position = ngrams.distinct([np.concatenate([grams[0][is_new], grams[1][is_new]])])
-        word_counts = np.empty(len(ids), np.int64)
-        word_counts[position] = np.concatenate([last_counts[is_new], previous_counts[is_new]])
-        return [(delivery.recipient, [*ngrams.summed(grams, counts), ids, word_counts])]
+        *grams, counts = delivery.columns
+        return [(delivery.recipient, ngrams.summed(grams, counts))]
 
     def counts_of_counts(self, table: Columns) -> np.ndarray:
         levels = (self._level(table, order) for order in range(2, self.order + 1))
         return np.concatenate([_counts_of_counts(counts) for _, counts in levels])
 
-    def sum_contexts(self, table: Columns) -> Iterator[Parcel]:
-        """Tell each context what its n-grams here give up, and what they hold one order lower."""
-        lower, lower_counts = table[-2:-1], table[-1]
+    def ask_endings(self, shard: int, table: Columns) -> Iterator[Parcel]:
+        endings = self._foreign_endings(table)
+        return deal(ngrams.ngram_shards(endings, self.count), endings)
+
+    def answer_endings(self, delivery: Delivery) -> Iterator[Parcel]:
+        grams, counts = self._contexts(delivery.recipient, self._ngrams(delivery.recipient))
+        return delivery.reply([counts[ngrams.find(grams, delivery.columns)]])
+
+    def sum_contexts(self, delivery: Delivery) -> Iterator[Parcel]:
+        """Tell each context what its n-grams here give up, and what they hold one order lower.
+
+        The shard also tells each of its own contexts the count of that context's ending.
+        """
+        shard, table = delivery.recipient, self._ngrams(delivery.recipient)
+        foreign = self._foreign_endings(table)
+        sent = dealing_order(ngrams.ngram_shards(foreign, self.count))
+        foreign, foreign_counts = [column[sent] for column in foreign], delivery.columns[0]
+        lengths = np.count_nonzero(foreign, axis=0)
+
+        own, own_counts = [np.int64([])], np.int64([])
         for order in range(2, self.order + 1):
-            grams, counts = self._level(table, order)
-            shorter = lower_counts[ngrams.find(lower, grams[:-1])]
-            covered = shorter * UNIT - self.discount(order - 1, shorter)
-            *contexts, freed, covered = ngrams.summed(grams[1:], self.discount(order, counts), covered)
-            unused = [np.full(len(freed), NO_WORD)] * (self.order - order)
-            owners = ngrams.ngram_shards(contexts, self.count)
-            yield from deal(owners, [*contexts, *unused, freed, covered])
-            lower, lower_counts = grams, counts
+            rows = lengths == order - 1
+            lower = ngrams.stacked([own, [each[rows] for each in foreign[: order - 1]]], order - 1)
+            lower_counts = np.concatenate([own_counts, foreign_counts[rows]])
+            own, own_counts = self._level(table, order)
+            ending = lower_counts[ngrams.find(lower, own[:-1])]
+
+            freed = self.discount(order, own_counts)
+            covered = ending * UNIT - self.discount(order - 1, ending)
+            *contexts, freed, covered = ngrams.summed(own[1:], freed, covered)
+            report = [*ngrams.stacked([contexts], self.order - 1), freed, covered, 0 * freed]
+            yield from deal(ngrams.ngram_shards(contexts, self.count), report)
+            if order < self.order:
+                yield shard, [*ngrams.stacked([own], self.order - 1), 0 * ending, 0 * ending, ending]
 
     def normalise(self, delivery: Delivery) -> list[Parcel]:
         """A context's weight is the mass it frees over the lower-order mass of its unseen words."""
-        *contexts, freed, covered = delivery.columns
-        lengths = np.count_nonzero(contexts, axis=0)
-        shard, table, weights = delivery.recipient, self._ngrams(delivery.recipient), []
-        counts, shorter = self._words(shard)[1], self.tokens
-        grams = [ngrams.word_ids(np.arange(len(counts)), shard, self.count)]
-        for order in range(1, self.order):
-            if order > 1:
-                lower, lower_counts = (grams, counts) if order > 2 else (table[-2:-1], table[-1])
-                grams, counts = self._level(table, order)
-                shorter = lower_counts[ngrams.find(lower, grams[:-1])]
-            rows = np.flatnonzero(lengths == order)
-            found = ngrams.find(grams, [column[rows] for column in contexts[:order]])
-            left = ngrams.sums_at(found, freed[rows], len(counts)) / counts
-            unseen = (shorter * UNIT - ngrams.sums_at(found, covered[rows], len(counts))) / shorter
-            weights.append(_as_bits(np.log10(left / unseen, where=left > 0, out=np.zeros(len(left)))))
-        return [(shard, weights)]
+        grams, counts = self._contexts(delivery.recipient, self._ngrams(delivery.recipient))
+        found, lengths = ngrams.find(grams, delivery.columns[:-3]), np.count_nonzero(grams, axis=0)
+        freed, covered, ending = (
+            ngrams.sums_at(found, amounts, len(counts)) for amounts in delivery.columns[-3:]
+        )
+        ending[lengths == 1] = self.tokens
+        weights = (freed / counts) / ((ending * UNIT - covered) / ending)
+        bits = _as_bits(np.log10(weights, where=freed > 0, out=np.zeros(len(counts))))
+        return [(delivery.recipient, [bits[lengths == order] for order in range(1, self.order)])]
 
     def answer_ngrams(self, delivery: Delivery) -> Iterator[Parcel]:
         """Per order from 2 up, the count of each n-gram, and but for the highest its weight.
@@ -295,17 +308,36 @@ class _Shards:
         return [_or_zero(column, found) for column in (ids, counts, *more)]
 
     def _level(self, table: Columns, order: int) -> tuple[Columns, np.ndarray]:
-        """The shard's n-grams of one order, with their counts."""
-        first = np.flatnonzero(ngrams.run_starts(table[:order]))
-        counts = np.add.reduceat(table[self.order], first)
-        is_whole = table[order - 1][first] != NO_WORD
-        return [column[first[is_whole]] for column in table[:order]], counts[is_whole]
+        """The shard's own n-grams of one order from 2 up, with their counts."""
+        *grams, counts = table
+        is_own = grams[order - 1] != NO_WORD
+        if order < self.order:
+            is_own &= ~ngrams.lies_apart(grams, order, self.count)
+        first = np.flatnonzero(ngrams.run_starts(grams[:order]))
+        sums = np.add.reduceat(counts * is_own, first)
+        first = first[sums > 0]
+        return [column[first] for column in grams[:order]], sums[sums > 0]
+
+    def _contexts(self, shard: int, table: Columns) -> tuple[Columns, np.ndarray]:
+        """The shard's words and n-grams below the highest order, with their counts."""
+        counts = self._words(shard)[1]
+        words = [ngrams.word_ids(np.arange(len(counts)), shard, self.count)], counts
+        grams, counts = zip(words, *(self._level(table, order) for order in range(2, self.order)))
+        return ngrams.stacked(grams, self.order - 1), np.concatenate(counts)
+
+    def _foreign_endings(self, table: Columns) -> Columns:
+        """What the shard's n-grams back off to but do not lie with: words, and frequent endings."""
+        endings = [[table[0][ngrams.run_starts(table[:1])]]]
+        for order in range(2, self.order):
+            rows = np.flatnonzero(ngrams.lies_apart(table, order, self.count))
+            endings.append(ngrams.distinct([column[rows] for column in table[:order]])[0])
+        return ngrams.stacked(endings, self.order - 1)
 
     def _words(self, shard: int) -> Columns:
         return read_partition(f"{self.uri}/words", shard) or [np.empty(0, object), np.int64([])]
 
     def _ngrams(self, shard: int) -> Columns:
-        return read_partition(f"{self.uri}/ngrams", shard) or [np.int64([])] * (self.order + 3)
+        return read_partition(f"{self.uri}/ngrams", shard) or [np.int64([])] * (self.order + 1)
 
     def _backoffs(self, shard: int) -> Columns:
         return read_partition(f"{self.uri}/backoffs", shard) or [np.int64([])] * (self.order - 1)
@@ -318,34 +350,28 @@ class _Blocks:
     uri: str
     shards: _Shards
 
-    def count_words(self, columns: Columns) -> Iterator[Parcel]:
+    def count_words(self, number: int, columns: Columns) -> Iterator[Parcel]:
         block = Block(*columns)
         counts = np.bincount(block.tokens[block.is_training()], minlength=len(block.words))
         words = block.words[counts > 0]
         return deal(ngrams.word_shards(words, self.shards.count), [words, counts[counts > 0]])
 
-    def ask_words(self, columns: Columns) -> Iterator[Parcel]:
+    def ask_words(self, number: int, columns: Columns) -> Iterator[Parcel]:
         words = Block(*columns).words
         return deal(ngrams.word_shards(words, self.shards.count), [words])
 
     def count_ngrams(self, delivery: Delivery) -> Iterator[Parcel]:
         block = self._block(delivery.recipient)
-        ids, word_counts = self._by_word(block, delivery)
-        rows = np.flatnonzero(block.is_training())
-        grams, position = ngrams.distinct([each[rows] for each in block.ngrams(ids, self.shards.order)])
-        example = np.empty(len(grams[0]), np.int64)
-        example[position] = rows
-        of_words = [word_counts[block.tokens[example - back]] for back in (0, 1)]
-        owners = ngrams.ngram_shards(grams, self.shards.count)
-        return deal(owners, [*grams, np.bincount(position), *of_words])
+        (ids,), rows = self._by_word(block, delivery), np.flatnonzero(block.is_training())
+        training = [column[rows] for column in block.ngrams(ids, self.shards.order)]
+        grams, position = ngrams.distinct(ngrams.with_endings(training, self.shards.count)[0])
+        return deal(ngrams.ngram_shards(grams, self.shards.count), [*grams, np.bincount(position)])
 
     def note_words(self, delivery: Delivery) -> list[Parcel]:
-        answers = self._by_word(self._block(delivery.recipient), delivery)
-        return [(delivery.recipient, [np.int64([delivery.recipient]), *answers])]
+        return [(delivery.recipient, self._by_word(self._block(delivery.recipient), delivery))]
 
-    def ask_ngrams(self, noted: Columns) -> Iterator[Parcel]:
-        (number,), ids, *_ = noted
-        grams, _ = ngrams.distinct(self._block(number).ngrams(ids, self.shards.order))
+    def ask_ngrams(self, number: int, words: Columns) -> Iterator[Parcel]:
+        grams, _, _ = self._questions(self._block(number), words[0])
         return deal(ngrams.ngram_shards(grams, self.shards.count), grams)
 
     def score(self, delivery: Delivery) -> pa.Table:
@@ -378,21 +404,31 @@ class _Blocks:
         )
 
     def _by_token(self, block: Block, delivery: Delivery) -> tuple[list, list]:
-        """By order from 0: the count and the backoff weight of the n-gram that ends at each token."""
-        _, ids, word_counts, word_backoffs = read_partition(f"{self.uri}/words", delivery.recipient)
+        """By order from 0: the count and backoff weight of the n-gram that ends at each token."""
+        ids, word_counts, word_backoffs = read_partition(f"{self.uri}/words", delivery.recipient)
         counts = [self.shards.tokens, word_counts[block.tokens]]
         backoffs = [math.log10(self.shards.unknown_mass), _from_bits(word_backoffs)[block.tokens]]
 
-        grams, position = ngrams.distinct(block.ngrams(ids, self.shards.order))
-        sent = dealing_order(ngrams.ngram_shards(grams, self.shards.count))
-        asked, row = [column[sent] for column in grams], _inverse(sent)[position]
+        grams, position, apart = self._questions(block, ids)
+        owners = ngrams.ngram_shards(grams, self.shards.count)
+        sent = dealing_order(owners)
+        asked = [column[sent] for column in (owners, *grams)]
+        edges = np.cumsum([len(block.tokens), *map(len, apart.values())])
+        own_rows, *ending_rows = np.split(_inverse(sent)[position], edges[:-1])
+
         answers = iter(delivery.columns)
-        for order in range(2, self.shards.order + 1):
-            answer = (np.cumsum(ngrams.run_starts(asked[:order])) - 1)[row]
+        for (order, tokens), rows in zip(apart.items(), ending_rows):
+            answer_of_row = np.cumsum(ngrams.run_starts(asked[: 1 + order])) - 1
+            answer = answer_of_row[own_rows]
+            answer[tokens] = answer_of_row[rows]
             counts.append(next(answers)[answer])
-            if order < self.shards.order:
-                backoffs.append(_from_bits(next(answers))[answer])
-        return counts, backoffs
+            backoffs.append(_from_bits(next(answers))[answer])
+        return [*counts, next(answers)[own_rows]], backoffs
+
+    def _questions(self, block: Block, ids: np.ndarray) -> tuple[Columns, np.ndarray, dict]:
+        """The different n-grams and endings of a block, as `distinct` and `with_endings` give."""
+        grams, apart = ngrams.with_endings(block.ngrams(ids, self.shards.order), self.shards.count)
+        return *ngrams.distinct(grams), apart
 
     def _by_word(self, block: Block, delivery: Delivery) -> Columns:
         row = _inverse(dealing_order(ngrams.word_shards(block.words, self.shards.count)))

@@ -24,6 +24,11 @@ BOUNDARY = b""
 # The id of words that were not trained, and of places before a document's opening boundary.
 NO_WORD = 0
 
+# Beyond the first few words of every shard, none is frequent enough to fill a shard.
+_FREQUENT_PER_SHARD = 4
+
+_MIXER = 0x2545F4914F6CDD1D
+
 
 class Block(NamedTuple):
     """Whole documents, whose `tokens` lie in a row as positions in the block's own `words`."""
@@ -82,14 +87,43 @@ def word_ids(positions: np.ndarray, shard: int, shards: int) -> np.ndarray:
 
 
 def ngram_shards(grams: Columns, shards: int) -> np.ndarray:
-    """The shard that owns each n-gram: that of its word, or a hash of its last two words.
+    """The shard that owns each n-gram. Shorter ones may be filled up with NO_WORD.
 
-    An n-gram thus lies with all that it backs off to, but no frequent word draws its n-grams together.
+    From three words up, an n-gram lies with the one that it backs off to, unless it `lies_apart`.
     """
     if len(grams) == 1:
         return (grams[0] - 1) % shards
-    mixed = (grams[0] * 0x2545F4914F6CDD1D + grams[1]) * 0x5851F42D4C957F2D
-    return (mixed >> 32 & 0x7FFFFFFF) * shards >> 31
+    mixed = (grams[0] * _MIXER + grams[1]) * _MIXER
+    for order in range(2, len(grams)):
+        mixed = np.where(lies_apart(grams, order, shards), (mixed + grams[order]) * _MIXER, mixed)
+    owners = (mixed >> 33 & 0x7FFFFFFF) * shards >> 31
+    words = np.flatnonzero(np.logical_and.reduce([ids == NO_WORD for ids in grams[1:]]))
+    owners[words] = ngram_shards([grams[0][words]], shards)
+    return owners
+
+
+def lies_apart(grams: Columns, order: int, shards: int) -> np.ndarray:
+    """Whether each n-gram is stored away from its last `order` words.
+
+    So it is if these are all frequent, because such an ending could draw in any number of n-grams.
+    """
+    is_apart = grams[order] != NO_WORD
+    for ids in grams[:order]:
+        is_apart &= (ids != NO_WORD) & (ids <= _FREQUENT_PER_SHARD * shards)
+    return is_apart
+
+
+def with_endings(grams: Columns, shards: int) -> tuple[Columns, dict[int, np.ndarray]]:
+    """The n-grams and then each ending that they lie apart from; and by order, whose these are."""
+    apart = {order: np.flatnonzero(lies_apart(grams, order, shards)) for order in range(2, len(grams))}
+    endings = ([column[rows] for column in grams[:order]] for order, rows in apart.items())
+    return stacked([grams, *endings], len(grams)), apart
+
+
+def stacked(parts: Iterable[Columns], order: int) -> Columns:
+    """N-grams of any orders in a row, filled up to one order."""
+    filled = ([*part, *[np.full(len(part[0]), NO_WORD)] * (order - len(part))] for part in parts)
+    return [np.concatenate(columns) for columns in zip(*filled)]
 
 
 def distinct(grams: Columns) -> tuple[Columns, np.ndarray]:

@@ -95,13 +95,13 @@ def deliver(parcels: DataFrame, handle: Callable[[Delivery], Iterable[Parcel]])
     return receive(parcels, lambda delivery: as_rows(delivery.recipient, handle(delivery)), PARCEL)
 
 
-def dispatch(table: DataFrame, handle: Callable[[Columns], Iterable[Parcel]]) -> DataFrame:
-    """Let each row of a stored table send the parcels that `handle` makes of it."""
+def dispatch(table: DataFrame, handle: Callable[[int, Columns], Iterable[Parcel]]) -> DataFrame:
+    """Let each row of a stored table send the parcels that `handle` makes of its content."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sender, columns in opened(batch):
-                yield from as_rows(sender, handle(columns)).to_batches()
+                yield from as_rows(sender, handle(sender, columns)).to_batches()
 
     return table.mapInArrow(send, PARCEL)
 

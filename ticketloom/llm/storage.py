@@ -46,7 +46,7 @@ def store(rows: DataFrame, folder: str | None = None, split_by: Sequence[str] =
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let the writes in this block drop their shuffle files as they end, unless the session objects.
+    """Let writes in this block drop their shuffle files as they end, unless the session objects.
 
     Otherwise the files stay until some garbage collection, and those of several passes add up.
     """
@@ -71,9 +71,9 @@ class _Pickled(bytes):
 
 
 def task_uri(spark: SparkSession, path: str) -> str:
-    """A path with its file system spelled out, so that a task opens the place that Spark means."""
+    """Where an existing folder really lies, so that a task opens the place that Spark means."""
     context = spark.sparkContext
     target = context._jvm.org.apache.hadoop.fs.Path(path)
-    uri = target.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(target).toUri()
+    uri = target.getFileSystem(context._jsc.hadoopConfiguration()).resolvePath(target).toUri()
     scheme, _, rest = uri.toASCIIString().partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
