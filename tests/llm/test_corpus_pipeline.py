@@ -13,7 +13,9 @@ from ticketloom.llm.queries import PIECE_MODEL
 
 def data_folder(folder, documents, labels):
     documents.write.parquet(f"{folder}/documents.parquet")
-    columns = {"doc_id": pa.array(labels, pa.int64()), "quality": pa.array(labels.values(), "int32")}
+    columns = {
+        "doc_id": pa.array(labels, pa.int64()), "quality": pa.array(labels.values(), "int32")
+    }
     pq.write_table(pa.table(columns), folder / "labels.parquet")
     return str(folder)
 

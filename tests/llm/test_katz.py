@@ -46,7 +46,9 @@ class PlainKatz:
 
     def probability(self, context, word):
         if count := self.after[context][word]:
-            return (count - self.discounts[len(context)][min(count, 6)] / UNIT) / self.total[context]
+            return (
+                count - self.discounts[len(context)][min(count, 6)] / UNIT
+            ) / self.total[context]
         lower = self.probability(context[1:], word) if context else 1 / (len(self.after[()]) + 1)
         return self.weight(context) * lower
 
@@ -93,7 +95,9 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
 def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, order):
     rows = [document(seed, prose(seed % 170, seed % 50, vocabulary=300)) for seed in range(200)]
     trains = F.col("doc_id") % 4 > 0
-    result = fit_and_score(frame(spark, rows), trains, f"{tmp_path}/m", order=order, block_tokens=500)
+    result = fit_and_score(
+        frame(spark, rows), trains, f"{tmp_path}/m", order=order, block_tokens=500
+    )
     model = PlainKatz([row["text"] for row in rows if row["doc_id"] % 4], order)
     assert_scores(result, model, rows)
 
@@ -101,7 +105,9 @@ def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, order):
 def test_ngrams_that_end_in_a_frequent_pair_are_spread_over_the_shards():
     first_words = np.arange(1, 50_001)
     after_hot, after_rare = (
-        ngram_shards([np.full_like(first_words, word), np.full_like(first_words, 2), first_words], 50)
+        ngram_shards(
+            [np.full_like(first_words, word), np.full_like(first_words, 2), first_words], 50
+        )
         for word in (1, 9_999)
     )
     assert np.bincount(after_hot).max() < 1_200 and len(set(after_rare)) == 1

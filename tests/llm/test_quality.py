@@ -23,12 +23,16 @@ def network():
 @pytest.fixture
 def training_sets(monkeypatch):
     seen = []
-    monkeypatch.setattr(quality.ByteNetwork, "fit", lambda _, *texts, prior_odds: seen.append(texts))
+    monkeypatch.setattr(
+        quality.ByteNetwork, "fit", lambda _, *texts, prior_odds: seen.append(texts)
+    )
     return seen
 
 
 def test_gradients_match_finite_differences():
-    network, chance = ByteNetwork(NetworkSettings(chunk_bytes=24, filters=4)), np.random.default_rng(1)
+    network, chance = ByteNetwork(
+        NetworkSettings(chunk_bytes=24, filters=4)
+    ), np.random.default_rng(1)
     network.weights = {k: chance.normal(0, 0.3, v.shape) for k, v in network.weights.items()}
     chunks, labels = chance.integers(0, 20, (6, 24)), np.array([1.0, 0.0, 1.0])
     loss, gradients = network.gradients(chunks, labels)
@@ -71,7 +75,9 @@ def test_held_out_labels_are_not_learned(spark, small_data, training_sets):
 
 
 def test_the_sample_keeps_to_its_bounds(spark, small_data, training_sets):
-    tables = (spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("documents", "labels"))
+    tables = (
+        spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("documents", "labels")
+    )
     fit_quality_classifier(*tables, texts_per_class=5, bytes_per_class=6_000)
     for side in training_sets[0]:
         assert 0 < len(set(side)) == len(side) <= 5 and sum(map(len, side)) <= 6_000
@@ -88,7 +94,9 @@ def test_odd_rows_are_all_scored_in_one_pass(network, odd):
 
 
 def test_without_both_classes_the_odds_decide(spark, odd, empty):
-    labels = spark.sql("SELECT * FROM VALUES (1, 1), (4, 1), (5, NULL), (NULL, 0) t(doc_id, quality)")
+    labels = spark.sql(
+        "SELECT * FROM VALUES (1, 1), (4, 1), (5, NULL), (NULL, 0) t(doc_id, quality)"
+    )
     scores = fit_quality_classifier(odd, labels).score(odd).collect()
     assert [row.score for row in scores] == pytest.approx([0.75] * len(odd_rows()))
     assert fit_quality_classifier(empty, labels).score(empty).collect() == []

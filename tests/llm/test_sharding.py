@@ -43,7 +43,9 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 def test_rows_lie_in_curve_order_and_a_hot_cell_is_cut(spark, tmp_path, many_tasks):
     given = corpus(hot_share=0.35)
-    shards = write_shards(frame(spark, given), str(tmp_path), DIMENSIONS, shards=7, file_bytes=20_000)
+    shards = write_shards(
+        frame(spark, given), str(tmp_path), DIMENSIONS, shards=7, file_bytes=20_000
+    )
     rows = shards.read().collect()
     assert_gapless(rows)
     assert set(Counter(row.shard for row in rows).values()) == {214, 215}
@@ -63,7 +65,9 @@ def test_bounds_on_any_dimension_skip_files(spark, tmp_path):
     shards = ShardSet(spark, str(tmp_path))
     sizes = [part.bytes for part in shards.manifest().collect()]
     assert len(sizes) == 24 and max(sizes) - min(sizes) <= 800
-    for name, bounds in {"source": ("s00", "s03"), "lang": ("l6", "l6"), "n_chars": (0, 50)}.items():
+    for name, bounds in {
+        "source": ("s00", "s03"), "lang": ("l6", "l6"), "n_chars": (0, 50)
+    }.items():
         assert shards.parts_within({name: bounds}).count() <= 14
         expected = [row["doc_id"] for row in given if bounds[0] <= row[name] <= bounds[1]]
         assert sorted(row.doc_id for row in shards.read({name: bounds}).collect()) == expected
@@ -83,6 +87,8 @@ def test_the_query_reads_every_text_back(spark, small_data):
     assert_gapless(rows)
     sizes = Counter(row.shard for row in rows)
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
-    texts = {row["doc_id"]: row["text"].encode() for row in read(small_data, "documents").to_pylist()}
+    texts = {
+        row["doc_id"]: row["text"].encode() for row in read(small_data, "documents").to_pylist()
+    }
     expected = {(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()}
     assert {row[:3] for row in rows} == expected

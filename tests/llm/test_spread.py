@@ -37,6 +37,5 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, many_tasks):
 
 
 def test_binary_search_finds_the_last_bound(spark):
-    bounds = [F.lit(bound) for bound in (2, 4, 4, 7, 8)]
-    found = spark.range(10).select(last_not_above(bounds, F.col("id"))).collect()
+    found = spark.range(10).select(last_not_above([2, 4, 4, 7, 8], "int", F.col("id"))).collect()
     assert [position for (position,) in found] == [0, 0, 0, 0, 2, 2, 2, 3, 4, 4]

@@ -118,7 +118,9 @@ def test_odd_rows_are_all_stored(odd, empty, tmp_path):
 def test_the_query_checks_the_whole_table(spark, small_data):
     documents = read(small_data, "documents").sort_by("doc_id").to_pydict()
     expected, start = [], 0
-    for doc_id, ids in zip(documents["doc_id"], library_ids(queries.WORD_TOKENIZER, documents["text"])):
+    for doc_id, ids in zip(
+        documents["doc_id"], library_ids(queries.WORD_TOKENIZER, documents["text"])
+    ):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
     assert sorted(queries.stored_token_ids(spark, small_data).collect()) == expected

@@ -18,7 +18,9 @@ def record(kind, name, page, minute, status, headers, body=b"", fields=()):
     if page is not None:
         lines.append(f"WARC-Target-URI: http://example.org/{page}")
     if minute is not None:
-        lines.append(f"WARC-Date: {(datetime(2024, 2, 1) + timedelta(minutes=minute)).isoformat()}Z")
+        lines.append(
+            f"WARC-Date: {(datetime(2024, 2, 1) + timedelta(minutes=minute)).isoformat()}Z"
+        )
     lines.append(f"Content-Length: {len(block)}")
     return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
 
@@ -78,8 +80,12 @@ def test_validators_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     body = b"\xff\x00binary\r\n\r\n" * 20_000
-    stored = ["Content-Length: 9", "Vary: a", "vary: b", "Server: old,\r\n\tfolded", "X-Hop: 1", MONDAY]
-    fresh = [MONDAY, "VARY: c", "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 2", "Age: 7"]
+    stored = [
+        "Content-Length: 9", "Vary: a", "vary: b", "Server: old,\r\n\tfolded", "X-Hop: 1", MONDAY
+    ]
+    fresh = [
+        MONDAY, "VARY: c", "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 2", "Age: 7"
+    ]
     records = [response("full", "é", 1, *stored, body=body), revisit("again", "é#top", 2, *fresh)]
     (row,) = resolve(spark, records).collect()
     assert (row.status, row.original_id, bytes(row.payload)) == (200, "full", body)
@@ -105,7 +111,9 @@ def test_odd_records_have_defined_outcomes(spark):
         *[revisit("twice", "p", 5, MONDAY)] * 2,
     ]
     rows = resolve(spark, records).select("record_id", "outcome", "original_id", "payload")
-    unresolved = [(name, "no_original", None, None) for name in ("no date", "no url", "simultaneous")]
+    unresolved = [
+        (name, "no_original", None, None) for name in ("no date", "no url", "simultaneous")
+    ]
     assert sorted(rows.collect()) == [*unresolved, *[("twice", "resolved", "b", b"")] * 2]
     assert resolve(spark, []).collect() == []
 
@@ -119,7 +127,9 @@ def test_a_busy_url_matches_brute_force_across_ranges(spark, many_tasks):
     records = [(response if full else revisit)(*place, MONDAY) for *place, full in events]
     expected = {}
     for name, page, minute, full in events:
-        earlier = [(t, other) for other, p, t, whole in events if whole and p == page and t < minute]
+        earlier = [
+            (t, other) for other, p, t, whole in events if whole and p == page and t < minute
+        ]
         if not full:
             expected[name] = max(earlier)[1].encode() if earlier else None
     rows = resolve(spark, records).select("record_id", "payload").collect()

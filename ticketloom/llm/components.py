@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     parts = max(cores, math.ceil(hung.count() / links_per_task))
     homes = {f"{end}_home": F.pmod(F.xxhash64(end), F.lit(parts)) for end in ("node", "parent")}
 
-    # The two homes of a link take turns at keeping it, so links do not multiply from round to round.
+    # The two homes of a link take turns at keeping it, so that links do not multiply.
     for moved_end in itertools.cycle(("parent", "node")):
         dealt = hung.select("node", "parent").withColumns(homes)
         dealt = dealt.withColumn("part", F.explode(F.array_distinct(F.array(*homes))))

@@ -39,7 +39,9 @@ def encode(ids: np.ndarray) -> bytes:
     """The content of a file with these ids."""
     frequencies = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
     for first in range(0, len(ids), _COUNTED_AT_ONCE):
-        frequencies += np.bincount(ids[first : first + _COUNTED_AT_ONCE], minlength=len(frequencies))
+        frequencies += np.bincount(
+            ids[first : first + _COUNTED_AT_ONCE], minlength=len(frequencies)
+        )
     symbols = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     renumbered = np.zeros(len(frequencies), np.uint16 if len(symbols) <= 2**16 else np.uint32)
     renumbered[symbols] = np.arange(len(symbols))

@@ -5,7 +5,8 @@ contiguous range, and has one page of entries. The directory maps the first `dep
 its bucket. An overfull bucket splits on its next bit, for which the directory doubles if it has to.
 An insert rewrites only the pages that it touches.
 
-The hash only routes. A bucket's task compares the bytes, and chains different texts that share a key.
+The hash only routes. A bucket's task compares the bytes, and chains different texts that share a
+key.
 """
 
 from __future__ import annotations
@@ -81,8 +82,8 @@ class HashIndex:
 
         The columns are `doc_id`, `identity`, the largest id of its equals as `keep_id`, their rows
         as `group_size`, `kept`, and the normalised text's `text_sha256`. Null and empty texts are
-        equal. Null ids rank lowest. Repeated rows count as copies and get the same answer. An insert
-        that stops half-way leaves the index as it was.
+        equal. Null ids rank lowest. Repeated rows count as copies and get the same answer. An
+        insert that stops half-way leaves the index as it was.
         """
         text = F.col("text")
         key = F.shiftrightunsigned(self._hash_text(text), 64 - KEY_BITS) + 2**KEY_BITS
@@ -98,7 +99,8 @@ class HashIndex:
 
     def _add(self, rows: DataFrame) -> DataFrame:
         """Publish the index with these rows in it, and return the entries of the new pages."""
-        keys = store(rows.groupBy("key").agg(F.count("*").alias("count"), F.max("size").alias("size")))
+        by_key = rows.groupBy("key")
+        keys = store(by_key.agg(F.count("*").alias("count"), F.max("size").alias("size")))
         buckets = self.buckets()
         touched = store(buckets.join(_route(keys, buckets).select("bucket").distinct(), "bucket"))
         held = self.entries(touched)
@@ -170,7 +172,9 @@ def _route(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     """Add the `bucket` of each `key`, with its `depth`, by way of the directory."""
     depth = _global_depth(buckets)
     first, end = (F.expr(f"shiftleft(bucket + {step}, {depth} - depth)") for step in (0, 1))
-    directory = buckets.select("bucket", "depth", F.explode(F.sequence(first, end - 1)).alias("slot"))
+    directory = buckets.select(
+        "bucket", "depth", F.explode(F.sequence(first, end - 1)).alias("slot")
+    )
     slotted = rows.withColumn("slot", _prefix("key", KEY_BITS, depth))
     return slotted.join(broadcast_if_small(directory), "slot").drop("slot")
 
@@ -180,7 +184,7 @@ def _merged() -> list[Column]:
 
 
 def _fold_hot_texts(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows as entries. Texts with very many copies are merged where they lie, before routing."""
+    """The rows as entries. Texts with very many copies are merged before any shuffle."""
     one = F.lit(1).cast("long").alias("group_size")
     entries = rows.select("key", "text", F.col("identity").alias("keeper"), one)
     hot = F.broadcast(hot_keys(keys).select("key"))

@@ -3,11 +3,11 @@
 Every n-gram of the training texts is kept. A seen n-gram has its Good-Turing discounted count over
 the count of its context. An unseen one has the probability under the next shorter context, times a
 backoff weight that makes each context's probabilities sum to one. What the words' own discounts
-free is shared evenly by the unknown words, of which as many are assumed as there are known, plus one.
+free is shared evenly by the unknown words, taken to be one more than the known ones.
 
-Texts are tokenised once into blocks. Blocks and shards of the model then exchange parcels, with each
-different word or n-gram once per block. The stored tables are never shuffled or broadcast: a task
-reads the one partition that it works on.
+Texts are tokenised once into blocks. Blocks and shards of the model then exchange parcels, with
+each different word or n-gram once per block. The stored tables are never shuffled or broadcast: a
+task reads the one partition that it works on.
 """
 
 from __future__ import annotations
@@ -90,8 +90,8 @@ class KatzModel:
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end token,
         which a null or empty text has alone. The other columns are `doc_id`, `n_tokens`, the tokens
-        seen in training as `n_known`, the score under word counts plus one half as `base_score`, and
-        `train_tokens`. A model that learned from nothing scores every text 0.
+        seen in training as `n_known`, the score under word counts plus one half as `base_score`,
+        and `train_tokens`. A model that learned from nothing scores every text 0.
         """
         with scratch_folder(self._spark, "blocks") as scratch:
             blocks = _tokenise(documents, F.lit(False), scratch, block_tokens)
@@ -134,7 +134,8 @@ def _tokenise(documents: DataFrame, trains: Column, scratch: str, block_tokens:
             yield from as_rows(number, [(number, block)]).to_batches()
 
     texts = documents.select(F.col("doc_id").cast("long"), utf8(), trains.eqNullSafe(True))
-    return _keep(texts.toDF("doc_id", "text", "trains").mapInArrow(cut, PARCEL), f"{scratch}/blocks")
+    blocks = texts.toDF("doc_id", "text", "trains").mapInArrow(cut, PARCEL)
+    return _keep(blocks, f"{scratch}/blocks")
 
 
 def _keep(parcels: DataFrame, folder: str) -> DataFrame:
@@ -163,7 +164,8 @@ def _fit(blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens:
     shards = _Shards(task_uri(spark, folder), order, count, tokens)
     corpus = _Blocks(task_uri(spark, scratch), shards)
 
-    words = _keep(deliver(dispatch(blocks, corpus.count_words), shards.sum_words), f"{folder}/words")
+    words = deliver(dispatch(blocks, corpus.count_words), shards.sum_words)
+    words = _keep(words, f"{folder}/words")
     with_ids = deliver(dispatch(blocks, corpus.ask_words), shards.identify_words)
     grams = deliver(deliver(with_ids, corpus.count_ngrams), shards.sum_ngrams)
     grams = _keep(grams, f"{folder}/ngrams")
@@ -269,7 +271,8 @@ class _Shards:
             report = [*ngrams.stacked([contexts], self.order - 1), freed, covered, 0 * freed]
             yield from deal(ngrams.ngram_shards(contexts, self.count), report)
             if order < self.order:
-                yield shard, [*ngrams.stacked([own], self.order - 1), 0 * ending, 0 * ending, ending]
+                nothing = np.zeros_like(ending)
+                yield shard, [*ngrams.stacked([own], self.order - 1), nothing, nothing, ending]
 
     def normalise(self, delivery: Delivery) -> list[Parcel]:
         """A context's weight is the mass it frees over the lower-order mass of its unseen words."""

@@ -33,8 +33,10 @@ _SOURCES_PER_TASK = 100_000
 _UNIT = 2**20
 
 
-def weights_in_turn(documents: DataFrame, pattern: list[float], source: str = "source") -> DataFrame:
-    """A `weight` for each source: the pattern, repeating, in order of their names with null last."""
+def weights_in_turn(
+    documents: DataFrame, pattern: list[float], source: str = "source"
+) -> DataFrame:
+    """A `weight` for each source: the pattern, repeating, in order of name with null last."""
     sources = documents.select(F.col(source).alias("name")).distinct()
     ranked = with_running_totals(sources, [F.asc_nulls_last("name")], {"rank": F.lit(1)})
     weight = F.get(F.lit(list(map(float, pattern))), (F.col("rank") % len(pattern)).cast("int"))
@@ -72,9 +74,12 @@ def plan_mix(
     units = store(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")))
     histogram = store(units.groupBy("source", "size").agg(F.sum("rows").alias("rows")))
 
-    sizes = histogram.groupBy("source").agg(F.sum(F.col("rows") * F.col("size")).alias("source_size"))
+    sizes = histogram.groupBy("source").agg(
+        F.sum(F.col("rows") * F.col("size")).alias("source_size")
+    )
     given = weights.groupBy(key).agg(F.max("weight").cast("double").alias("weight"))
-    weighted = sizes.join(given, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0)))
+    weight = F.greatest("weight", F.lit(0))
+    weighted = sizes.join(given, "source", "left").withColumn("weight", weight)
     tilts = _solve_tilts(histogram, _with_targets(store(weighted), share, max_copies), max_copies)
 
     rated = join_lookup(units, tilts, ["source"]).withColumn("rate", _rate(max_copies))

@@ -1,7 +1,7 @@
 """Blocks of tokenised documents, and n-grams as columns of word ids.
 
-The columns of an n-gram run backwards from its last word. So the first k columns are the k-gram that
-it backs off to, and sorted n-grams are sorted at every lower order too.
+The columns of an n-gram run backwards from its last word. So the first k columns are the k-gram
+that it backs off to, and sorted n-grams are sorted at every lower order too.
 """
 
 from __future__ import annotations
@@ -73,7 +73,9 @@ def blocks_of(documents: Iterable[tuple[int | None, bytes, bool]], size: int) ->
             return
         has_id, ids, trains, lengths = np.int64(rows).T.copy()
         halves = ids.view(np.uint32).astype(np.int64)
-        yield Block(has_id, halves, trains, lengths, np.int64(tokens), np.fromiter(positions, object))
+        yield Block(
+            has_id, halves, trains, lengths, np.int64(tokens), np.fromiter(positions, object)
+        )
 
 
 def word_shards(words: np.ndarray, shards: int) -> np.ndarray:
@@ -115,7 +117,9 @@ def lies_apart(grams: Columns, order: int, shards: int) -> np.ndarray:
 
 def with_endings(grams: Columns, shards: int) -> tuple[Columns, dict[int, np.ndarray]]:
     """The n-grams and then each ending that they lie apart from; and by order, whose these are."""
-    apart = {order: np.flatnonzero(lies_apart(grams, order, shards)) for order in range(2, len(grams))}
+    apart = {
+        order: np.flatnonzero(lies_apart(grams, order, shards)) for order in range(2, len(grams))
+    }
     endings = ([column[rows] for column in grams[:order]] for order, rows in apart.items())
     return stacked([grams, *endings], len(grams)), apart
 

@@ -51,7 +51,7 @@ class SentencePiece:
         self._decoder = broadcast_with_code(spark, PieceDecoder(model))
 
     def encode(self, documents: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
-        """Add the ids of each whole text, without begin or end ids. A null or empty text has none."""
+        """Add each whole text's ids, without begin or end ids. A null or empty text has none."""
         encoder = self._encoder
 
         @F.arrow_udf("array<int>")
@@ -81,7 +81,9 @@ class SentencePiece:
         @F.arrow_udf("ids array<int>, decoded string")
         def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in encoder.value.encode_batches(batches):
-                yield pa.StructArray.from_arrays([ids, decoder.value.decode(ids)], ["ids", "decoded"])
+                yield pa.StructArray.from_arrays(
+                    [ids, decoder.value.decode(ids)], ["ids", "decoded"]
+                )
 
         both = documents.withColumn("ids", there_and_back(utf8(text)))
         return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
@@ -227,7 +229,9 @@ class PieceDecoder:
                 return bytes.fromhex(piece[3:5]).replace(_CONTROL_MARK, _STRAY_BYTE)
             if kind == CONTROL:
                 return _CONTROL_MARK
-            return (model.unknown_surface if kind == UNKNOWN else piece.replace(SPACE, " ")).encode()
+            if kind == UNKNOWN:
+                return model.unknown_surface.encode()
+            return piece.replace(SPACE, " ").encode()
 
         self._size = len(model.pieces)
         self._unknown = model.types.index(UNKNOWN)
@@ -235,7 +239,9 @@ class PieceDecoder:
         # The second half is for the piece that opens a text, whose space the encoder added.
         prefix = SPACE if model.dummy_prefix else ""
         opening = [piece.removeprefix(prefix) for piece in model.pieces]
-        self._surfaces = pa.array(map(surface, model.pieces + opening, 2 * model.types), pa.binary())
+        self._surfaces = pa.array(
+            map(surface, model.pieces + opening, 2 * model.types), pa.binary()
+        )
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

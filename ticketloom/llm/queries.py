@@ -89,7 +89,9 @@ def stored_token_ids(
 ) -> DataFrame:
     """Write all token ids as directly addressable codes, and check each document from the files."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    stored = write_tokens(_documents(spark, data_dir), new_folder(spark, "tokens"), tokenizer, END_ID)
+    stored = write_tokens(
+        _documents(spark, data_dir), new_folder(spark, "tokens"), tokenizer, END_ID
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
     return stored.read(packed=True).select("doc_id", "start", "n_tokens", checksum)
 

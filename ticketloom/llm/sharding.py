@@ -100,7 +100,7 @@ def write_shards(
 
     row = F.struct("*").alias("row")
     keyed = documents.drop("shard", "part", "slot").select(values, tie, row).select("*", curve)
-    placed = keyed.select("*", _place(parts).alias("place")).select("curve", "tie", "row", "place.*")
+    placed = keyed.withColumn("place", _place(parts)).select("curve", "tie", "row", "place.*")
     in_file = Window.partitionBy("shard", "part").orderBy("curve", "tie")
     slot = F.col("first_slot") + F.row_number().over(in_file) - 1
 
@@ -121,10 +121,10 @@ def _cell(metadata: DataFrame, rows: int, bits: int, dimension: str) -> Column:
     cell = F.expr(f"lower * {2**bits} div {max(rows, 1)}")
     lowest = ranked.groupBy(cell).agg(F.min("value").cast("string")).dropna().collect()
 
-    bounds: list[Column] = []
+    bounds: list[str] = []
     for number, text in sorted(lowest):
-        bounds += [F.lit(text).cast(counts.schema["value"].dataType)] * (number + 1 - len(bounds))
-    return last_not_above(bounds, value)
+        bounds += [text] * (number + 1 - len(bounds))
+    return last_not_above(bounds, dict(counts.dtypes)["value"], value)
 
 
 def _curve(cells: Sequence[Column], bits: int) -> Column:
@@ -148,7 +148,9 @@ def _cut(metadata: DataFrame, shards: int, balance: str, whole: int, file_bytes:
             F.sum("bytes").alias("bytes"),
         ]
 
-    keys = metadata.groupBy("curve", "tie").agg(F.count("*").alias("rows"), *box("values", "values"))
+    keys = metadata.groupBy("curve", "tie").agg(
+        F.count("*").alias("rows"), *box("values", "values")
+    )
     before = {"rows_before": F.col("rows"), "bytes_before": F.col("bytes")}
     shard = F.expr(f"CAST({balance}_before AS DECIMAL(38)) * {shards} div {max(whole, 1)}")
     part = shard + F.expr(f"bytes_before div {file_bytes}")
@@ -168,7 +170,8 @@ def _cut(metadata: DataFrame, shards: int, balance: str, whole: int, file_bytes:
 
 def _place(parts: DataFrame) -> Column:
     """The file of a row's `curve` and `tie`: the last one that begins at or before them."""
-    cuts = parts.select("curve", "tie", "shard", "part", "first_slot").limit(MAX_FILES + 1).toArrow()
+    firsts = parts.select("curve", "tie", "shard", "part", "first_slot")
+    cuts = firsts.limit(MAX_FILES + 1).toArrow()
     if len(cuts) > MAX_FILES:
         raise ValueError(f"That makes more than {MAX_FILES} files; raise file_bytes.")
     cuts = cuts.sort_by("part")

@@ -49,9 +49,9 @@ def near_duplicates(
     """Group documents whose fingerprints are connected by steps of `max_distance` bits or fewer.
 
     One row per input row: `doc_id`, `identity`, `fingerprint`, the group's smallest id as
-    `component_id`, its rows as `group_size`, and `kept` for the document with that id. Texts without
-    words have fingerprint 0 and link like any other. Null ids rank last, and repeated rows get the
-    same answer. `max_bucket` only divides the work; it never changes the result.
+    `component_id`, its rows as `group_size`, and `kept` for the document with that id. Texts
+    without words have fingerprint 0 and link like any other. Null ids rank last, and repeated rows
+    get the same answer. `max_bucket` only divides the work; it never changes the result.
     """
     prepare(documents.sparkSession)
 

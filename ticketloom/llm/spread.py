@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ticketloom.functions.expressions import constant
 from ticketloom.llm.storage import store
 from ticketloom.operators.joins import HOT_KEYS, broadcast_if_small
 
@@ -15,7 +16,7 @@ MIN_HOT_ROWS = 100
 
 
 def in_all_tasks(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle rows that are small for the work in them, so adaptive execution must merge no tasks."""
+    """Shuffle rows that are small for the work in them, and let no tasks be merged for that."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
@@ -50,7 +51,8 @@ def with_running_totals(
         )
         .where("_ranges > 0")
     )
-    joined = ranged.join(F.broadcast(carried), F.struct("_range", "_group") == F.col("_into"), "left")
+    goes_on = F.struct("_range", "_group") == F.col("_into")
+    joined = ranged.join(F.broadcast(carried), goes_on, "left")
     earlier_rows = _earlier(Window.partitionBy("_range", "_group").orderBy(*order))
     totals = {
         name: F.zeroifnull(F.sum(weight).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
@@ -72,7 +74,9 @@ def join_spread(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     facts are read twice, so they should be a stored table.
     """
     hot = hot_keys(facts.groupBy(F.xxhash64(key).alias("key")).count())
-    slices = F.broadcast(hot.select(F.col("key").alias("_hot"), F.ceil(F.sqrt("count")).alias("_n")))
+    slices = F.broadcast(
+        hot.select(F.col("key").alias("_hot"), F.ceil(F.sqrt("count")).alias("_n"))
+    )
     count = F.coalesce("_n", F.lit(1))
 
     def sliced(rows: DataFrame, number: Column) -> DataFrame:
@@ -103,9 +107,12 @@ def one_row_each(rows: DataFrame, identity: Column, wanted: DataFrame) -> DataFr
     return chosen.select("row.*")
 
 
-def last_not_above(bounds: Sequence[Column], value: Column) -> Column:
-    """By binary search, the position of the last ascending bound that is at most `value`, or 0."""
-    array = F.array(*bounds)
+def last_not_above(bounds: Sequence[str | int], kind: str, value: Column) -> Column:
+    """By binary search, the position of the last ascending bound that is at most `value`, or 0.
+
+    The bounds are cast to the type `kind`.
+    """
+    array = constant(list(map(str, bounds)), "array<string>").cast(f"array<{kind}>")
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
 
     def advance(position: Column, step: Column) -> Column:

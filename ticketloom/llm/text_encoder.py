@@ -31,7 +31,9 @@ _WORD_SPLITTERS = [
 
 # Small Latin, Greek and Cyrillic letters, a run of which such a tokenizer leaves as one word.
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿά-ώа-џ]+")
-_FOLDED = bytes.maketrans(f"{string.ascii_uppercase}\n".encode(), f"{string.ascii_lowercase} ".encode())
+_FOLDED = bytes.maketrans(
+    f"{string.ascii_uppercase}\n".encode(), f"{string.ascii_lowercase} ".encode()
+)
 
 
 class TextEncoder:
@@ -49,7 +51,9 @@ class TextEncoder:
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
             and not any(token["normalized"] for token in steps["added_tokens"])
         )
-        self._added = [token["content"].encode().translate(_FOLDED) for token in steps["added_tokens"]]
+        self._added = [
+            token["content"].encode().translate(_FOLDED) for token in steps["added_tokens"]
+        ]
         self._cache = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:

@@ -70,8 +70,8 @@ class TokenStore:
                 yield run.append_column("ids", (_packed if packed else id_lists)(ids, lengths))
 
         by_file = in_all_tasks(spans, "file").sortWithinPartitions("file", "offset")
-        schema = spans.withColumn("ids", F.lit(None).cast("binary" if packed else "array<int>")).schema
-        return by_file.mapInArrow(fetch, schema)
+        kind = "binary" if packed else "array<int>"
+        return by_file.mapInArrow(fetch, spans.withColumn("ids", F.lit(None).cast(kind)).schema)
 
 
 def write_tokens(
@@ -111,7 +111,9 @@ def write_tokens(
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    located = store(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, _LOCATIONS))
+    located = store(
+        ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, _LOCATIONS)
+    )
 
     # One row per task: the ids of all the tasks before it.
     sizes = located.groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -160,7 +162,9 @@ class _PartWriter:
 
 
 def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.array([span.tobytes() for span in np.split(ids, np.cumsum(lengths)[:-1])], pa.binary())
+    return pa.array(
+        [span.tobytes() for span in np.split(ids, np.cumsum(lengths)[:-1])], pa.binary()
+    )
 
 
 def _adjoining(spans: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

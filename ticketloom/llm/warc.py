@@ -115,7 +115,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         & ~F.col("truncated").eqNullSafe(True)
         & F.col("payload").isNotNull()
     )
-    is_revisit = (F.col("record_type") == "revisit") & F.col("profile").contains(NOT_MODIFIED_PROFILE)
+    is_not_modified = F.col("profile").contains(NOT_MODIFIED_PROFILE)
+    is_revisit = (F.col("record_type") == "revisit") & is_not_modified
     response = F.struct("status", "headers", "payload_digest", "payload")
     capture = F.struct("date", "record_id", F.xxhash64("target_uri", response).alias("content"))
     kinds = records.select(
@@ -130,7 +131,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     events = events.where(F.col("revisit").isNotNull() | (F.col("capture").isNotNull() & is_placed))
 
     revisits = store(_with_latest_capture(events))
-    wanted = events.groupBy("capture").count().join(revisits.select("capture").distinct(), "capture")
+    wanted = events.groupBy("capture").count()
+    wanted = wanted.join(revisits.select("capture").distinct(), "capture")
+    # The one-row generator keeps Catalyst from copying the parsing into the join's filters.
     originals = one_row_each(
         kinds.select(F.inline(F.array(F.struct("capture", "response")))),
         F.col("capture"),

@@ -47,7 +47,8 @@ class WordCache:
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        uses = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = uses.dictionary_encode()
 
         different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         by_word = pa.array(self._packed_ids(different, encode), pa.binary()).take(words.indices)
