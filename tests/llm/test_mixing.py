@@ -44,7 +44,7 @@ def test_rates_are_exponential_tilts_that_meet_the_targets(inputs, many_tasks):
     for source, rows in by_source.items():
         expected, taken = (sum(row.size * row[name] for row in rows) for name in ("rate", "copies"))
         assert expected == pytest.approx(targets[source], abs=0.5)
-        assert abs(taken - targets[source]) <= max(row.size for row in rows)
+        assert abs(taken - targets[source]) <= max(row.size for row in rows) / 2 + 1
         assert all(abs(row.copies - row.rate) < 1 and row.copies <= 3 for row in rows)
         tilts = [math.log(row.rate) / row.size for row in rows if row.size and 0 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
@@ -70,7 +70,7 @@ def test_the_query_has_the_targets_of_its_sql(spark, small_data):
     assert_same_rows(targets, run_sql(small_data, queries_sql.MIX_TARGETS))
     sources = mix.group_by(["source_size", "target"]).aggregate([("taken", "sum"), ("size", "max")])
     for source in sources.to_pylist():
-        assert abs(source["taken_sum"] - source["target"]) <= source["size_max"]
+        assert abs(source["taken_sum"] - source["target"]) <= source["size_max"] / 2 + 1
 
 
 def test_odd_rows_are_repeated_as_planned(odd, empty):

@@ -57,7 +57,7 @@ def plan_mix(
 
     The sources divide `share` times the corpus's size by their `weight`. A target stops at
     `max_copies` times its source's size, and the excess goes to the others by weight. A source
-    takes its target to within about half its largest document. `size` defaults to the word count.
+    takes its target to within half its largest document. `size` defaults to the word count.
 
     One row per input row: `doc_id`, `identity`, `size`, `source_size`, `target`, `rate` and
     `copies`. Null is a source like any other, and one without a positive weight is left out of the
@@ -176,10 +176,10 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round systematically: up wherever the running sum of the fractions passes a half.
 
-    Neighbours in the order are alike in size, so their rounding errors cancel in tokens too.
+    The order is by falling size, so the rounding errors of neighbours cancel in tokens too.
     """
     scaled = F.round(F.col("rate") * _UNIT).cast("long")
-    order = [F.col("size") * F.col("rows"), F.xxhash64("identity", F.lit(seed)), "identity"]
+    order = [-F.col("size") * F.col("rows"), F.xxhash64("identity", F.lit(seed)), "identity"]
     summed = with_running_totals(rated, order, {"fractions": scaled % _UNIT}, within="source")
     carried = (F.col("fractions") + _UNIT // 2) % _UNIT
     return summed.withColumn("copies", F.floor((carried + scaled) / _UNIT).cast("int"))
