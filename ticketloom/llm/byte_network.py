@@ -109,7 +109,7 @@ class ByteNetwork:
         for first in range(0, len(text), _CHUNKS_AT_ONCE):
             part = slice(first, first + _CHUNKS_AT_ONCE)
             chunks = laid.chunks(text[part], offset[part], laid.lengths[text[part]])
-            log_odds[part] = self._judge(self._responses(chunks).max(axis=0))[1]
+            log_odds[part] = self._dense_layers(self._responses(chunks).max(axis=0))[1]
         return _sigmoid(np.bincount(text, log_odds, len(texts)) / counts)
 
     def fit(self, positive: Sequence[bytes], negative: Sequence[bytes], prior_odds: float) -> None:
@@ -126,7 +126,7 @@ class ByteNetwork:
         weights, width = self.weights, self.settings.filter_bytes
         responses = self._responses(chunks)
         pooled = responses.max(axis=0)
-        hidden, log_odds = self._judge(pooled)
+        hidden, log_odds = self._dense_layers(pooled)
         text_odds = log_odds.reshape(len(labels), -1).mean(axis=1)
         loss = np.mean(np.logaddexp(0, text_odds) - labels * text_odds)
 
@@ -154,7 +154,7 @@ class ByteNetwork:
         windows = self.weights["embedding"].take(symbols, axis=0).reshape(-1, len(filters))
         return (windows @ filters).reshape(len(symbols), len(chunks), -1)
 
-    def _judge(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _dense_layers(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.tanh(pooled @ self.weights["hidden"] + self.weights["hidden_bias"])
         return hidden, hidden @ self.weights["output"] + self.weights["output_bias"]
 
