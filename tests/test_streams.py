@@ -100,7 +100,7 @@ def test_a_very_large_lexicon_streams(spark, tmp_path, small_data):
 
 
 def test_archived_files_pass_the_row_check_and_a_doubled_row_fails_it(
-    spark, data, tmp_path, workspace, monkeypatch
+    spark, data, tmp_path, workspace, monkeypatch, caplog
 ):
     (watched := tmp_path / "in coming").mkdir()
 
@@ -110,7 +110,10 @@ def test_archived_files_pass_the_row_check_and_a_doubled_row_fails_it(
 
     deliver("1")
     (watched / "1.csv").unlink()
-    assert deliver("2").count() == 2
+    assert deliver("2").count() == 2 and "archived too early" not in caplog.text
+    for note in Path(workspace).glob("streams/*/*/rows_in/*.json"):
+        note.unlink()
+    assert deliver("2").count() == 2 and "archived too early" in caplog.text
     append = sinks.append_to_table
     twice = F.explode(F.array_repeat("unique_key", 2))
     monkeypatch.setattr(

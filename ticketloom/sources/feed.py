@@ -36,7 +36,8 @@ def watch_feed(
 
 def read_feed(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """All that lies in a folder now, or in the given files."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(paths)
+    literal = list(map(literal_path, [paths] if isinstance(paths, str) else paths))
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(literal)
 
 
 def committed_files(spark: SparkSession, checkpoint: str, after: int) -> tuple[int, list[str]]:
@@ -47,7 +48,7 @@ def committed_files(spark: SparkSession, checkpoint: str, after: int) -> tuple[i
         return last, []
     taken = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
     files = taken.where(taken.batchId.between(after + 1, last)).select("path").distinct()
-    return last, [literal_path(unquote(file.path)) for file in files.collect()]
+    return last, [unquote(file.path) for file in files.collect()]
 
 
 def write_feed(tickets: DataFrame, folder: str) -> int:

@@ -79,7 +79,8 @@ class FeedJob:
         while not query.awaitTermination(_COUNTING_SECONDS):
             self._rows_in()
         table = self._project.spark.read.schema(rows.schema).parquet(path)
-        rows_in, rows_out = self._rows_in(), table.count()
+        rows_out = table.count()
+        rows_in = self._rows_in(rows_out)
         if rows_out != rows_in:
             raise RuntimeError(f"{self._name} was given {rows_in} rows but stored {rows_out}.")
         log.info("%d rows came in, and %s holds as many", rows_in, path)
@@ -102,19 +103,29 @@ class FeedJob:
     def _path(self, name: str) -> str:
         return f"{self._project.workspace.root}/{self.home}/{name}"
 
-    def _rows_in(self) -> int:
-        """The rows of all committed batches. Once counted, their files may be archived."""
+    def _rows_in(self, rows_out: int | None = None) -> int | None:
+        """The rows of all committed batches. Once counted, their files may be archived.
+
+        If files went before that, their rows are unknown, and counting goes on from `rows_out`.
+        """
         if self._replayed_rows is not None:
             return self._replayed_rows
         workspace, name = self._project.workspace, f"{self.home}/rows_in"
         earlier = workspace.latest(name)
         counted, rows = (earlier.facts["batch"], earlier.facts["total"]) if earlier else (-1, 0)
         committed, files = committed_files(workspace.spark, self._path("checkpoint"), counted)
-        if files:
+        if not files:
+            return rows
+        if all(map(workspace.files.exists, files)):
             rows += read_feed(workspace.spark, files, self._schema).count()
-            workspace.publish(name, "", lambda note: note.facts.update(batch=committed, total=rows))
-            if earlier:
-                workspace.discard(earlier)
+        elif rows_out is None:
+            return None
+        else:
+            log.warning("%s cannot check batches whose files were archived too early", self._name)
+            rows = rows_out
+        workspace.publish(name, "", lambda note: note.facts.update(batch=committed, total=rows))
+        if earlier:
+            workspace.discard(earlier)
         return rows
 
     def _ensure_replay(self, name: str) -> Output:
