@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars of its own, and a class loader per session slows the start of every query.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default type, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Tickets carry placeholder dates before 1900, which must reach Parquet unshifted.
