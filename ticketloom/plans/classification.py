@@ -136,7 +136,7 @@ def compare_classifier_settings(
     penalty: float = 0.1,
     test_fraction: float = 0.3,
 ) -> DataFrame:
-    """Train with the default settings, and with each changed in turn, and judge every run."""
+    """Train with the default settings, and with each changed in turn, and measure every run."""
     project, default = Project(spark, data_dir, workspace), ClassifierSettings()
     changes = asdict(ClassifierSettings(buckets, min_docs, penalty, test_fraction))
     runs = {"default": default} | {
@@ -144,8 +144,8 @@ def compare_classifier_settings(
     }
     _stored_examples(project)
     different = list(set(runs.values()))
-    judged = concurrently(spark, *(partial(_judge, project, settings) for settings in different))
-    rows = [{"run": run, **asdict(s), **judged[different.index(s)]} for run, s in runs.items()]
+    results = concurrently(spark, *(partial(_evaluate, project, each) for each in different))
+    rows = [{"run": run, **asdict(s), **results[different.index(s)]} for run, s in runs.items()]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _RUN))
 
 
@@ -228,7 +228,7 @@ def _ensure_model(project: Project, settings: ClassifierSettings) -> tuple[DataF
     return examples, StoredModel(project.workspace, name, stamp, fit, asdict(settings))
 
 
-def _judge(project: Project, settings: ClassifierSettings) -> dict:
+def _evaluate(project: Project, settings: ClassifierSettings) -> dict:
     examples, model = _ensure_model(project, settings)
     train = train_side(examples)
     uses = bucket_counts(train, settings.buckets).groupBy("bucket").count()
