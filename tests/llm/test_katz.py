@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import document, frame, odd_rows, prose, words_of
 from tests.support import read
 from ticketloom.llm import queries
-from ticketloom.llm.katz import (
-    LEAST_DISCOUNT,
-    UNIT,
-    KatzModel,
-    fit_and_score,
-    fit_katz,
-    good_turing_discounts,
-)
+from ticketloom.llm.discounts import LEAST_DISCOUNT, UNIT, good_turing_discounts
+from ticketloom.llm.katz import KatzModel, fit_and_score, fit_katz
 from ticketloom.llm.ngrams import ngram_shards
 
 BEGIN, END = "<begin> ", "<end> "

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             return hung.where("at_home").select("node", "root")
 
 
-def _contraction(moved_end: str, parts: int):
+def _contraction(moved_end: str, parts: int) -> Callable[[pa.Table], pa.Table]:
     def contract(links: pa.Table) -> pa.Table:
         def both(suffix: str) -> np.ndarray:
             return np.concatenate([links[end + suffix].to_numpy() for end in ("node", "parent")])

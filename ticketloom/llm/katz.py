@@ -14,76 +14,37 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm import ngrams
-from ticketloom.llm.ngrams import NO_WORD, Block
-from ticketloom.llm.parcels import (
-    PARCEL,
-    Columns,
-    Delivery,
-    Parcel,
-    as_rows,
-    deal,
-    dealing_order,
-    deliver,
-    dispatch,
-    opened,
-    read_partition,
-    receive,
-)
+from ticketloom.llm.discounts import HISTOGRAM_SIZE, UNIT, count_histogram, good_turing_discounts
+from ticketloom.llm.katz_tasks import CorpusBlocks, ModelShards
+from ticketloom.llm.ngrams import Block, blocks_of
+from ticketloom.llm.parcels import PARCEL, Columns, as_rows, deliver, dispatch, opened, receive
 from ticketloom.llm.storage import scratch_folder, shuffles_released, store, task_uri
 from ticketloom.llm.text import utf8
-from ticketloom.llm.word_cache import offsets_of
 from ticketloom.operators.batch_sums import sum_over_batches
 from ticketloom.session import prepare
 from ticketloom.sources.files import Files
 
 BLOCK_TOKENS = 2_000_000
 
-# Counts above this are taken as reliable.
-MAX_DISCOUNTED = 5
-
-# Discounts are whole multiples of 1 / UNIT, so the sums behind the backoff weights are exact.
-UNIT = 2**16
-
-# A count that Good-Turing leaves whole still gives up this much, so every context can back off.
-LEAST_DISCOUNT = UNIT // 256
-
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def good_turing_discounts(counts_of_counts: Sequence[float]) -> list[int]:
-    """By count, in UNITs, what Katz's discount takes off it. The last is for all higher counts.
-
-    `counts_of_counts[r]` is the number of n-grams seen r times. Where these are too few to give a
-    ratio between 0 and 1, the least discount applies.
-    """
-    n, discounts = counts_of_counts, [0] + [LEAST_DISCOUNT] * (MAX_DISCOUNTED + 1)
-    reliable = (MAX_DISCOUNTED + 1) * n[MAX_DISCOUNTED + 1]
-    for r in range(1, MAX_DISCOUNTED + 1):
-        if n[r] and n[1] > reliable:
-            discount = round(UNIT * (r - (r + 1) * n[r + 1] / n[r]) / (1 - reliable / n[1]))
-            if LEAST_DISCOUNT < discount < r * UNIT:
-                discounts[r] = discount
-    return discounts
-
-
 class KatzModel:
     """A model that `fit_katz` left in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = prepare(spark)
         facts = json.loads(Files(spark).read(f"{folder}/model.json"))
-        self._shards = _Shards(**facts | {"uri": task_uri(spark, folder)})
+        self._shards = ModelShards(**facts | {"uri": task_uri(spark, folder)})
 
     def score(self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         """One row per input row, with the log10 probability of its whole text as `score`.
@@ -130,7 +91,7 @@ def _tokenise(documents: DataFrame, trains: Column, scratch: str, block_tokens:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(ngrams.blocks_of(rows, block_tokens), first):
+        for number, block in enumerate(blocks_of(rows, block_tokens), first):
             yield from as_rows(number, [(number, block)]).to_batches()
 
     texts = documents.select(F.col("doc_id").cast("long"), utf8(), trains.eqNullSafe(True))
@@ -154,15 +115,17 @@ def _sum_over(table: DataFrame, measure: Callable[[Columns], np.ndarray], size:
     return np.zeros(size) if sums is None else sums
 
 
-def _fit(blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens: int) -> _Shards:
+def _fit(
+    blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens: int
+) -> ModelShards:
     if order < 2:
         raise ValueError("Backing off needs an order of 2 or more.")
     spark = blocks.sparkSession
     Files(spark).create_folder(folder)
     tokens = int(_sum_over(blocks, lambda columns: Block(*columns).is_training().sum(), 1)[0])
     count = max(spark.sparkContext.defaultParallelism, math.ceil(1.5 * tokens / block_tokens))
-    shards = _Shards(task_uri(spark, folder), order, count, tokens)
-    corpus = _Blocks(task_uri(spark, scratch), shards)
+    shards = ModelShards(task_uri(spark, folder), order, count, tokens)
+    corpus = CorpusBlocks(task_uri(spark, scratch), shards)
 
     words = deliver(dispatch(blocks, corpus.count_words), shards.sum_words)
     words = _keep(words, f"{folder}/words")
@@ -170,8 +133,8 @@ def _fit(blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens:
     grams = deliver(deliver(with_ids, corpus.count_ngrams), shards.sum_ngrams)
     grams = _keep(grams, f"{folder}/ngrams")
 
-    width = MAX_DISCOUNTED + 3
-    of_words = _sum_over(words, lambda columns: _counts_of_counts(columns[1]), width)
+    width = HISTOGRAM_SIZE
+    of_words = _sum_over(words, lambda columns: count_histogram(columns[1]), width)
     of_grams = _sum_over(grams, shards.counts_of_counts, width * (order - 1)).reshape(-1, width)
     discounts = [good_turing_discounts(counts.tolist()) for counts in (of_words, *of_grams)]
     shards = replace(shards, vocabulary=int(of_words.sum()), discounts=discounts)
@@ -185,279 +148,12 @@ def _fit(blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens:
     return shards
 
 
-def _score(blocks: DataFrame, scratch: str, shards: _Shards) -> DataFrame:
+def _score(blocks: DataFrame, scratch: str, shards: ModelShards) -> DataFrame:
     spark = blocks.sparkSession
-    corpus = _Blocks(task_uri(spark, scratch), shards)
+    corpus = CorpusBlocks(task_uri(spark, scratch), shards)
     answers = deliver(dispatch(blocks, corpus.ask_words), shards.answer_words)
     known = _keep(deliver(answers, corpus.note_words), f"{scratch}/words")
     answers = deliver(dispatch(known, corpus.ask_ngrams), shards.answer_ngrams)
     with shuffles_released(spark):
         scores = store(receive(answers, corpus.score, _SCORES))
     return scores.withColumn("train_tokens", F.lit(shards.tokens).cast("long"))
-
-
-@dataclass(frozen=True)
-class _Shards:
-    """What the task of a model's shard does. Its tables hold, per shard:
-
-    - words: its words by falling count, and their counts.
-    - ngrams: its sorted n-grams and their counts. A lower order is the sum of the rows that end in
-      it, and has a row of its own only where those lie apart.
-    - backoffs: per order below the highest, the log10 weight of each of its n-grams as a context.
-    """
-
-    uri: str
-    order: int
-    count: int
-    tokens: int
-    vocabulary: int = 0
-    discounts: list[list[int]] | None = None
-    unknown_mass: float = 1.0
-
-    def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
-        return np.take(self.discounts[order - 1], counts, mode="clip")
-
-    def sum_words(self, delivery: Delivery) -> list[Parcel]:
-        words, counts = delivery.columns
-        table = pa.table({"word": pa.array(words, pa.large_binary()), "count": counts})
-        totals = table.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        totals = totals.sort_by([("count_sum", "descending"), ("word", "ascending")])
-        return [(delivery.recipient, [totals["word"].to_numpy(), totals["count_sum"].to_numpy()])]
-
-    def identify_words(self, delivery: Delivery) -> Iterator[Parcel]:
-        return delivery.reply(self._about_words(delivery)[:1])
-
-    def answer_words(self, delivery: Delivery) -> Iterator[Parcel]:
-        return delivery.reply(self._about_words(delivery, self._backoffs(delivery.recipient)[0]))
-
-    def sum_ngrams(self, delivery: Delivery) -> list[Parcel]:
-        *grams, counts = delivery.columns
-        return [(delivery.recipient, ngrams.summed(grams, counts))]
-
-    def counts_of_counts(self, table: Columns) -> np.ndarray:
-        levels = (self._level(table, order) for order in range(2, self.order + 1))
-        return np.concatenate([_counts_of_counts(counts) for _, counts in levels])
-
-    def ask_endings(self, shard: int, table: Columns) -> Iterator[Parcel]:
-        endings = self._foreign_endings(table)
-        return deal(ngrams.ngram_shards(endings, self.count), endings)
-
-    def answer_endings(self, delivery: Delivery) -> Iterator[Parcel]:
-        grams, counts = self._contexts(delivery.recipient, self._ngrams(delivery.recipient))
-        return delivery.reply([counts[ngrams.find(grams, delivery.columns)]])
-
-    def sum_contexts(self, delivery: Delivery) -> Iterator[Parcel]:
-        """Tell each context what its n-grams here give up, and what they hold one order lower.
-
-        The shard also tells each of its own contexts the count of that context's ending.
-        """
-        shard, table = delivery.recipient, self._ngrams(delivery.recipient)
-        foreign = self._foreign_endings(table)
-        sent = dealing_order(ngrams.ngram_shards(foreign, self.count))
-        foreign, foreign_counts = [column[sent] for column in foreign], delivery.columns[0]
-        lengths = np.count_nonzero(foreign, axis=0)
-
-        own, own_counts = [np.int64([])], np.int64([])
-        for order in range(2, self.order + 1):
-            rows = lengths == order - 1
-            lower = ngrams.stacked([own, [each[rows] for each in foreign[: order - 1]]], order - 1)
-            lower_counts = np.concatenate([own_counts, foreign_counts[rows]])
-            own, own_counts = self._level(table, order)
-            ending = lower_counts[ngrams.find(lower, own[:-1])]
-
-            freed = self.discount(order, own_counts)
-            covered = ending * UNIT - self.discount(order - 1, ending)
-            *contexts, freed, covered = ngrams.summed(own[1:], freed, covered)
-            report = [*ngrams.stacked([contexts], self.order - 1), freed, covered, 0 * freed]
-            yield from deal(ngrams.ngram_shards(contexts, self.count), report)
-            if order < self.order:
-                nothing = np.zeros_like(ending)
-                yield shard, [*ngrams.stacked([own], self.order - 1), nothing, nothing, ending]
-
-    def normalise(self, delivery: Delivery) -> list[Parcel]:
-        """A context's weight is the mass it frees over the lower-order mass of its unseen words."""
-        grams, counts = self._contexts(delivery.recipient, self._ngrams(delivery.recipient))
-        found, lengths = ngrams.find(grams, delivery.columns[:-3]), np.count_nonzero(grams, axis=0)
-        freed, covered, ending = (
-            ngrams.sums_at(found, amounts, len(counts)) for amounts in delivery.columns[-3:]
-        )
-        ending[lengths == 1] = self.tokens
-        weights = (freed / counts) / ((ending * UNIT - covered) / ending)
-        bits = _as_bits(np.log10(weights, where=freed > 0, out=np.zeros(len(counts))))
-        return [(delivery.recipient, [bits[lengths == order] for order in range(1, self.order)])]
-
-    def answer_ngrams(self, delivery: Delivery) -> Iterator[Parcel]:
-        """Per order from 2 up, the count of each n-gram, and but for the highest its weight.
-
-        A lower-order n-gram that a block asks for in adjoining rows is answered in the first alone.
-        """
-        table, backoffs = self._ngrams(delivery.recipient), self._backoffs(delivery.recipient)
-        answers = []
-        for order in range(2, self.order + 1):
-            grams, counts = self._level(table, order)
-            is_asked = ngrams.run_starts(delivery.columns[:order])
-            is_asked[delivery.first_rows()] = True
-            found = ngrams.find(grams, [column[is_asked] for column in delivery.columns[:order]])
-            known = [counts, *backoffs[order - 1 : order]]
-            answers.append(delivery.reply([_or_zero(column, found) for column in known], is_asked))
-        for parts in zip(*answers):
-            yield parts[0][0], [column for _, columns in parts for column in columns]
-
-    def _about_words(self, delivery: Delivery, *more: np.ndarray) -> Columns:
-        words, counts = self._words(delivery.recipient)
-        asked, known = (pa.array(each, pa.large_binary()) for each in (delivery.columns[0], words))
-        found = pc.index_in(asked, known).fill_null(-1).to_numpy()
-        ids = ngrams.word_ids(np.arange(len(words)), delivery.recipient, self.count)
-        return [_or_zero(column, found) for column in (ids, counts, *more)]
-
-    def _level(self, table: Columns, order: int) -> tuple[Columns, np.ndarray]:
-        """The shard's own n-grams of one order from 2 up, with their counts."""
-        *grams, counts = table
-        is_own = grams[order - 1] != NO_WORD
-        if order < self.order:
-            is_own &= ~ngrams.lies_apart(grams, order, self.count)
-        first = np.flatnonzero(ngrams.run_starts(grams[:order]))
-        sums = np.add.reduceat(counts * is_own, first)
-        first = first[sums > 0]
-        return [column[first] for column in grams[:order]], sums[sums > 0]
-
-    def _contexts(self, shard: int, table: Columns) -> tuple[Columns, np.ndarray]:
-        """The shard's words and n-grams below the highest order, with their counts."""
-        counts = self._words(shard)[1]
-        words = [ngrams.word_ids(np.arange(len(counts)), shard, self.count)], counts
-        grams, counts = zip(words, *(self._level(table, order) for order in range(2, self.order)))
-        return ngrams.stacked(grams, self.order - 1), np.concatenate(counts)
-
-    def _foreign_endings(self, table: Columns) -> Columns:
-        """What the shard's n-grams back off to but do not lie with: words, and frequent endings."""
-        endings = [[table[0][ngrams.run_starts(table[:1])]]]
-        for order in range(2, self.order):
-            rows = np.flatnonzero(ngrams.lies_apart(table, order, self.count))
-            endings.append(ngrams.distinct([column[rows] for column in table[:order]])[0])
-        return ngrams.stacked(endings, self.order - 1)
-
-    def _words(self, shard: int) -> Columns:
-        return read_partition(f"{self.uri}/words", shard) or [np.empty(0, object), np.int64([])]
-
-    def _ngrams(self, shard: int) -> Columns:
-        return read_partition(f"{self.uri}/ngrams", shard) or [np.int64([])] * (self.order + 1)
-
-    def _backoffs(self, shard: int) -> Columns:
-        return read_partition(f"{self.uri}/backoffs", shard) or [np.int64([])] * (self.order - 1)
-
-
-@dataclass(frozen=True)
-class _Blocks:
-    """What the task of a block of documents does."""
-
-    uri: str
-    shards: _Shards
-
-    def count_words(self, number: int, columns: Columns) -> Iterator[Parcel]:
-        block = Block(*columns)
-        counts = np.bincount(block.tokens[block.is_training()], minlength=len(block.words))
-        words = block.words[counts > 0]
-        return deal(ngrams.word_shards(words, self.shards.count), [words, counts[counts > 0]])
-
-    def ask_words(self, number: int, columns: Columns) -> Iterator[Parcel]:
-        words = Block(*columns).words
-        return deal(ngrams.word_shards(words, self.shards.count), [words])
-
-    def count_ngrams(self, delivery: Delivery) -> Iterator[Parcel]:
-        block = self._block(delivery.recipient)
-        (ids,), rows = self._by_word(block, delivery), np.flatnonzero(block.is_training())
-        training = [column[rows] for column in block.ngrams(ids, self.shards.order)]
-        grams, position = ngrams.distinct(ngrams.with_endings(training, self.shards.count)[0])
-        return deal(ngrams.ngram_shards(grams, self.shards.count), [*grams, np.bincount(position)])
-
-    def note_words(self, delivery: Delivery) -> list[Parcel]:
-        return [(delivery.recipient, self._by_word(self._block(delivery.recipient), delivery))]
-
-    def ask_ngrams(self, number: int, words: Columns) -> Iterator[Parcel]:
-        grams, _, _ = self._questions(self._block(number), words[0])
-        return deal(ngrams.ngram_shards(grams, self.shards.count), grams)
-
-    def score(self, delivery: Delivery) -> pa.Table:
-        block, shards = self._block(delivery.recipient), self.shards
-        counts, backoffs = self._by_token(block, delivery)
-        places = block.places()
-
-        def log_probability(order: int) -> np.ndarray:
-            """Of each token, after the `order` - 1 tokens before it."""
-            if order == 0:
-                return np.full(len(places), -math.log10(shards.vocabulary + 1))
-            lower = log_probability(order - 1)
-            kept = counts[order] - shards.discount(order, counts[order]) / UNIT
-            # A token's context is the shorter n-gram that ends at the token before it.
-            own = np.roll(backoffs[order - 1], 1) + lower
-            context = np.maximum(np.roll(counts[order - 1], 1), 1)
-            np.log10(kept / context, where=kept > 0, out=own)
-            return np.where(places >= order - 2, own, lower)
-
-        base = np.log10((counts[1] + 0.5) / (shards.tokens + 0.5 * (shards.vocabulary + 1)))
-        starts = offsets_of(block.lengths)[:-1]
-        return pa.table(
-            {
-                "doc_id": pa.array(block.doc_ids(), mask=block.has_id == 0),
-                "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(counts[1] > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(log_probability(shards.order), starts),
-            }
-        )
-
-    def _by_token(self, block: Block, delivery: Delivery) -> tuple[list, list]:
-        """By order from 0: the count and backoff weight of the n-gram that ends at each token."""
-        ids, word_counts, word_backoffs = read_partition(f"{self.uri}/words", delivery.recipient)
-        counts = [self.shards.tokens, word_counts[block.tokens]]
-        backoffs = [math.log10(self.shards.unknown_mass), _from_bits(word_backoffs)[block.tokens]]
-
-        grams, position, apart = self._questions(block, ids)
-        owners = ngrams.ngram_shards(grams, self.shards.count)
-        sent = dealing_order(owners)
-        asked = [column[sent] for column in (owners, *grams)]
-        edges = np.cumsum([len(block.tokens), *map(len, apart.values())])
-        own_rows, *ending_rows = np.split(_inverse(sent)[position], edges[:-1])
-
-        answers = iter(delivery.columns)
-        for (order, tokens), rows in zip(apart.items(), ending_rows):
-            answer_of_row = np.cumsum(ngrams.run_starts(asked[: 1 + order])) - 1
-            answer = answer_of_row[own_rows]
-            answer[tokens] = answer_of_row[rows]
-            counts.append(next(answers)[answer])
-            backoffs.append(_from_bits(next(answers))[answer])
-        return [*counts, next(answers)[own_rows]], backoffs
-
-    def _questions(self, block: Block, ids: np.ndarray) -> tuple[Columns, np.ndarray, dict]:
-        """The different n-grams and endings of a block, as `distinct` and `with_endings` give."""
-        grams, apart = ngrams.with_endings(block.ngrams(ids, self.shards.order), self.shards.count)
-        return *ngrams.distinct(grams), apart
-
-    def _by_word(self, block: Block, delivery: Delivery) -> Columns:
-        row = _inverse(dealing_order(ngrams.word_shards(block.words, self.shards.count)))
-        return [column[row] for column in delivery.columns]
-
-    def _block(self, number: int) -> Block:
-        return Block(*read_partition(f"{self.uri}/blocks", number))
-
-
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-
-
-def _or_zero(column: np.ndarray, found: np.ndarray) -> np.ndarray:
-    return np.append(column, 0)[found]
-
-
-def _inverse(order: np.ndarray) -> np.ndarray:
-    positions = np.empty(len(order), np.int64)
-    positions[order] = np.arange(len(order))
-    return positions
-
-
-def _as_bits(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.float32).view(np.uint32).astype(np.int64)
-
-
-def _from_bits(bits: np.ndarray) -> np.ndarray:
-    return bits.astype(np.uint32).view(np.float32)
