@@ -96,6 +96,13 @@ def rank_histories(history: DataFrame, rule: SpikeRule, groups: Sequence[str] =
     return top_per_group(scored, groups, order, rule.limit).drop("rank")
 
 
+def rank_spikes(
+    counts: DataFrame, rule: SpikeRule, groups: Sequence[str] = (), periods: int | None = None
+) -> DataFrame:
+    """The spikes in `period_counts`."""
+    return rank_histories(term_histories(counts, groups, periods), rule, groups)
+
+
 def find_spikes(
     tickets: DataFrame,
     span: tuple[int, int] | None,
@@ -107,5 +114,4 @@ def find_spikes(
     earliest, latest = span or (0, 0)
     periods = latest // rule.window - earliest // rule.window + 1
     counts = period_counts(term_uses(tickets, groups), latest - rule.window, rule, groups)
-    history = term_histories(counts, groups, periods if zero_fill else None)
-    return rank_histories(history, rule, groups)
+    return rank_spikes(counts, rule, groups, periods if zero_fill else None)
