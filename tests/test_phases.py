@@ -58,7 +58,8 @@ def test_rerun_builds_only_what_was_lost_and_what_follows_from_it(spark, small_d
         manifest_of(newest(workspace, lost)).unlink()
     assert_same_rows(run_all_phases(spark, small_data, workspace), report)
     rebuilt = set(versions(workspace) - before)
-    assert rebuilt == {"regressor_v1", "regressor_report", "word_sweep", "latent_issues"}
+    from_sweep = {"word_sweep", "text_clusters", "latent_issues"}
+    assert rebuilt == {"regressor_v1", "regressor_report", *from_sweep}
 
 
 def test_single_phase(spark, small_data, workspace):

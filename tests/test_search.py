@@ -72,9 +72,9 @@ def test_crowded_cells_are_divided_again(spark, monkeypatch):
     keys = [str(number) for number in range(len(matrix))]
     tickets = tickets_of(spark, keys, matrix)
 
-    index = TicketIndex.build(tickets, max_cell_rows=120)
+    index = TicketIndex.build(tickets, max_cell_rows=30)
     assert index.tree.levels > 1
-    assert max(size for _, size in index.members.groupBy("cell").count().collect()) <= 120
+    assert max(size for _, size in index.members.groupBy("cell").count().collect()) <= 30
     monkeypatch.setattr(matching, "BLOCK_ROWS", 100)
     assert_good_neighbours(index.neighbours(tickets), keys, matrix)
 
