@@ -250,9 +250,10 @@ class CorpusBlocks:
         grams, position, apart = self._questions(block, ids)
         owners = ngrams.ngram_shards(grams, self.shards.count)
         sent = dealing_order(owners)
-        asked = [column[sent] for column in (owners, *grams)]
+        asked = [column[sent] for column in (owners, *grams[:-1])]
         edges = np.cumsum([len(block.tokens), *map(len, apart.values())])
         own_rows, *ending_rows = np.split(_inverse(sent)[position], edges[:-1])
+        del grams, position, owners, sent
 
         answers = iter(delivery.columns)
         for (order, tokens), rows in zip(apart.items(), ending_rows):

@@ -97,7 +97,8 @@ def ngram_shards(grams: Columns, shards: int) -> np.ndarray:
         return (grams[0] - 1) % shards
     mixed = (grams[0] * _MIXER + grams[1]) * _MIXER
     for order in range(2, len(grams)):
-        mixed = np.where(lies_apart(grams, order, shards), (mixed + grams[order]) * _MIXER, mixed)
+        rows = np.flatnonzero(lies_apart(grams, order, shards))
+        mixed[rows] = (mixed[rows] + grams[order][rows]) * _MIXER
     owners = (mixed >> 33 & 0x7FFFFFFF) * shards >> 31
     words = np.flatnonzero(np.logical_and.reduce([ids == NO_WORD for ids in grams[1:]]))
     owners[words] = ngram_shards([grams[0][words]], shards)
@@ -173,6 +174,11 @@ def run_starts(grams: Columns) -> np.ndarray:
 def _row_codes(grams: Columns) -> np.ndarray:
     """One number per row, in the rows' order. Nothing is hashed, so nothing collides."""
     codes = grams[0]
+    # Renumbering the first column from a table, where that is small, often saves the extra sort.
+    if len(grams) > 2 and (size := codes.max(initial=0) + 1) < 16 * len(codes):
+        is_used = np.zeros(size, bool)
+        is_used[codes] = True
+        codes = np.cumsum(is_used, dtype=np.int32)[codes].astype(np.int64)
     for column in grams[1:]:
         base = int(column.max(initial=0)) + 1
         if (int(codes.max(initial=0)) + 1) * base >= 2**63:
