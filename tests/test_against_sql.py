@@ -41,6 +41,7 @@ from ticketloom.plans import (
 SQL = {
     downloads.consolidate_export_pages: downloads_sql.CONSOLIDATED_PAGES,
     downloads.pages_to_refetch: downloads_sql.PAGES_TO_REFETCH,
+    downloads.download_outcomes: downloads_sql.DOWNLOAD_OUTCOMES,
     downloads.append_downloaded_tickets: downloads_sql.TICKET_STORE,
     ingest.normalize_source: ingest_sql.NORMALIZED_SOURCE,
     ingest.ingest_tickets: ingest_sql.INGESTED_TICKETS,

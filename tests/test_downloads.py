@@ -13,6 +13,7 @@ from ticketloom.plans import downloads
 from ticketloom.plans.downloads import (
     append_downloaded_tickets,
     consolidate_export_pages,
+    download_outcomes,
     pages_to_refetch,
 )
 from ticketloom.plans.downloads_sql import CONSOLIDATED_PAGES, PAGES_TO_REFETCH, TICKET_STORE
@@ -128,3 +129,26 @@ def test_refetched_page_replaces_only_itself(spark, tmp_path, workspace):
     table = consolidate_export_pages(spark, data, workspace)
     assert records(table) == [(1, 1, "1", "a"), (2, 1, "2", "new"), (3, 1, "4", "d")]
     assert Workspace(spark, workspace).latest("raw_tickets").facts["rows"] == 2
+
+
+def test_pulls_with_the_same_page_numbers_stay_apart(spark, tmp_path, workspace):
+    first, again = HEADER + "2,é\n", HEADER + "3,c\n"
+    pulls = {
+        "export_pages": [(1, 1, HEADER + "1,a\n"), (2, 1, HEADER)],
+        "backfill_pages": [(1, 1, "cut"), (1, 2, first), (1, 3, again), (2, 1, None)],
+    }
+    columns = ("page_no", "attempt", "body")
+    tables = {pull: [dict(zip(columns, row)) for row in rows] for pull, rows in pulls.items()}
+    data = make_data(tmp_path, **tables)
+
+    main, backfill = (consolidate_export_pages(spark, data, workspace, pull=p) for p in pulls)
+    assert (records(main), records(backfill)) == ([(1, 1, "1", "a")], [(1, 1, "3", "c")])
+    missing = [rows_of(pages_to_refetch(spark, data, workspace, pull=pull)) for pull in pulls]
+    assert missing == [[], [(2, 1, "no body")]]
+    assert sorted(rows_of(download_outcomes(spark, data))) == [
+        ("backfill_pages", 1, "breaks off", 1, 3),
+        ("backfill_pages", 1, "no body", 1, 0),
+        ("backfill_pages", 2, "first sound", 1, 27),
+        ("backfill_pages", 3, "sound again", 1, 26),
+        ("export_pages", 1, "first sound", 2, 48),
+    ]

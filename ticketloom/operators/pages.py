@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions import csv_text
-from ticketloom.functions.expressions import once
+from ticketloom.functions.expressions import once, total
 from ticketloom.sources.tickets import TICKET_COLUMNS, source_names
 
 # How the export writes a missing value.
@@ -21,20 +21,41 @@ def with_checksum(downloads: DataFrame) -> DataFrame:
     return downloads.withColumn("checksum", F.xxhash64("body"))
 
 
-def audit_pages(downloads: DataFrame) -> DataFrame:
-    """One row per page: its last sound download, if it has one, and how its last attempt went.
-
-    Bodies are checked where they are read; only the verdicts are shuffled.
-    """
+def check_downloads(downloads: DataFrame) -> DataFrame:
+    """Each download without its body: its `defect` if any, its `records` and its `bytes`."""
     checked = with_checksum(downloads).withColumn("skeleton", once(csv_text.skeleton("body")))
-    verdicts = checked.select(
+    return checked.select(
         *DOWNLOAD,
         csv_text.defect(F.col("body"), F.col("skeleton")).alias("defect"),
         (F.regexp_count("skeleton", F.lit("\n")) - 1).alias("records"),
         F.octet_length("body").alias("bytes"),
     )
+
+
+def attempt_outcomes(downloads: DataFrame) -> DataFrame:
+    """The `downloads` and their `bytes` by `attempt` and `outcome`.
+
+    The outcome is the defect, or "first sound" for the download that secured its page, or "sound
+    again" for a later one.
+    """
+    sound_attempt = F.when(F.col("defect").isNull(), F.col("attempt"))
+    is_first = F.col("attempt") == F.min(sound_attempt).over(Window.partitionBy("page_no"))
+    outcome = F.coalesce("defect", F.when(is_first, "first sound").otherwise("sound again"))
+    return (
+        check_downloads(downloads)
+        .withColumn("outcome", outcome)
+        .groupBy("attempt", "outcome")
+        .agg(F.count("*").alias("downloads"), total("bytes").alias("bytes"))
+    )
+
+
+def audit_pages(downloads: DataFrame) -> DataFrame:
+    """One row per page: its last sound download, if it has one, and how its last attempt went.
+
+    Bodies are checked where they are read; only the verdicts are shuffled.
+    """
     sound = F.when(F.col("defect").isNull(), F.struct("attempt", "checksum", "records", "bytes"))
-    pages = verdicts.groupBy("page_no").agg(
+    pages = check_downloads(downloads).groupBy("page_no").agg(
         F.max(sound).alias("chosen"),
         F.max("attempt").alias("last_attempt"),
         F.max_by("defect", "attempt").alias("last_defect"),

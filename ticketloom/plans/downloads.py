@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,23 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.expressions import total
 from ticketloom.operators.joins import broadcast_if_small, join_lookup
-from ticketloom.operators.pages import DOWNLOAD, audit_pages, page_records, with_checksum
+from ticketloom.operators.pages import (
+    DOWNLOAD,
+    attempt_outcomes,
+    audit_pages,
+    page_records,
+    with_checksum,
+)
 from ticketloom.plans.preprocess import PREPROCESSED_COLUMNS, ensure_preprocessed, preprocessed
 from ticketloom.project import PREPROCESSED, Project
-from ticketloom.sources.tables import SCHEMAS, read_table
+from ticketloom.sources.tables import PULLS, SCHEMAS, read_table
 from ticketloom.sources.tickets import normalize
 from ticketloom.sources.workspace import Output
 
 log = logging.getLogger(__name__)
 
+MAIN_PULL = "export_pages"
+
 RAW_TICKETS = "raw_tickets"
 TICKET_STORE = "ticket_store"
 STORED_PAGES = "ticket_store_pages"
@@ -36,22 +46,24 @@ def consolidate_export_pages(
     data_dir: str,
     workspace: str | None = None,
     *,
+    pull: str = MAIN_PULL,
     part_bytes: int | None = None,
 ) -> DataFrame:
     """Turn downloaded CSV pages into one all-text ticket table.
 
     Each page contributes its last sound download. The table is stored in parts that each list the
     downloads in them, so a run that follows a stop, or a new download, parses only what is missing.
+    `pull` names the table of pages, and each pull has a raw table of its own.
     """
     project = Project(spark, data_dir, workspace)
-    downloads = project.table("export_pages")
-    audit = ensure_page_audit(project).table("pages")
+    downloads, name = project.table(pull), _of_pull(RAW_TICKETS, pull)
+    audit = ensure_page_audit(project, pull).table("pages")
     chosen = audit.where(F.col("records") > 0).select(*DOWNLOAD, "records", "bytes")
 
-    earlier = list(project.workspace.versions(RAW_TICKETS, project.stamp()))
+    earlier = list(project.workspace.versions(name, project.stamp()))
     done = _stacked(earlier, "downloads", like=chosen)
     portions = _in_portions(chosen.join(done, list(DOWNLOAD), "anti"), part_bytes)
-    added = [_store_part(project, downloads, pages) for pages in portions]
+    added = [_store_part(project, name, downloads, pages) for pages in portions]
 
     records = _stacked(earlier + added, "records", like=page_records(downloads))
     if earlier:
@@ -60,12 +72,30 @@ def consolidate_export_pages(
     return records.drop("attempt", "checksum")
 
 
-def pages_to_refetch(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def pages_to_refetch(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, *, pull: str = MAIN_PULL
+) -> DataFrame:
     """List the pages without a sound download, with what was wrong with their last attempt."""
-    pages = ensure_page_audit(Project(spark, data_dir, workspace)).table("pages")
+    pages = ensure_page_audit(Project(spark, data_dir, workspace), pull).table("pages")
     return pages.where(F.isnull("attempt")).select("page_no", "last_attempt", "last_defect")
 
 
+def download_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    *,
+    pulls: Sequence[str] = PULLS,
+) -> DataFrame:
+    """Count how the attempts of each pull ended, to show how many retries are worth making."""
+    project = Project(spark, data_dir, workspace)
+    counts = (
+        attempt_outcomes(project.table(pull)).select(F.lit(pull).alias("pull"), "*")
+        for pull in pulls
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def append_downloaded_tickets(
     spark: SparkSession,
     data_dir: str,
@@ -115,19 +145,23 @@ def append_downloaded_tickets(
     return base.table(TICKET_STORE).union(current).drop("attempt")
 
 
-def ensure_page_audit(project: Project) -> Output:
-    """The verdict on every page, as the table `pages`."""
+def ensure_page_audit(project: Project, pull: str = MAIN_PULL) -> Output:
+    """The verdict on every page of a pull, as the table `pages`."""
 
     def build(output: Output) -> None:
-        pages = output.write_table("pages", audit_pages(project.table("export_pages")))
+        pages = output.write_table("pages", audit_pages(project.table(pull)))
         output.facts["pages_to_refetch"] = pages.where(F.isnull("attempt")).count()
 
-    audit = project.workspace.ensure("page_audit", project.stamp("export_pages"), build)
+    audit = project.workspace.ensure(_of_pull("page_audit", pull), project.stamp(pull), build)
     if missing := audit.facts["pages_to_refetch"]:
         log.warning("%d pages must be fetched again; pages_to_refetch lists them", missing)
     return audit
 
 
+def _of_pull(output: str, pull: str) -> str:
+    return output if pull == MAIN_PULL else f"{output}_of_{pull}"
+
+
 def _stacked(parts: list[Output], table: str, like: DataFrame) -> DataFrame:
     """One table of all parts, read in a single scan."""
     if not parts:
@@ -160,11 +194,11 @@ def _list_pages(downloads: DataFrame, pages: DataFrame, part: Output) -> DataFra
     return page_records(in_range.join(broadcast_if_small(listed), list(DOWNLOAD), "semi"))
 
 
-def _store_part(project: Project, downloads: DataFrame, pages: DataFrame) -> Output:
+def _store_part(project: Project, name: str, downloads: DataFrame, pages: DataFrame) -> Output:
     def build(part: Output) -> None:
         part.write_table("records", _list_pages(downloads, pages, part))
 
-    return project.workspace.publish(RAW_TICKETS, project.stamp(), build)
+    return project.workspace.publish(name, project.stamp(), build)
 
 
 def _store_pages(project: Project, downloads: DataFrame, pages: DataFrame, rules: str) -> Output:

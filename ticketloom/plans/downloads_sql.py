@@ -1,14 +1,15 @@
 """The results of `downloads`, in DuckDB SQL."""
 
 from ticketloom.plans.common_sql import TICKETS, labelled, normalized, query, tokenised
+from ticketloom.sources.tables import PULLS
 from ticketloom.sources.tickets import TICKET_COLUMNS, source_names
 
 # Every field of every download, numbered by record and by place within the record.
-_DOWNLOADS = r"""
+_DOWNLOADS_OF = r"""
 cut AS (
     SELECT page_no, attempt, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS n
     FROM (SELECT *, regexp_extract_all(body, '("[^"]*"|[^",\n])*[,\n]') AS pieces
-          FROM export_pages)),
+          FROM {pull})),
 numbered AS (
     SELECT *, piece[:-2] AS written,
            count(*) FILTER (piece[-1] = chr(10)) OVER (
@@ -27,10 +28,12 @@ downloads AS (
                 WHEN NOT ends_with(body, chr(10)) THEN 'breaks off'
                 WHEN len(string_split(body, '"')) % 2 = 0 THEN 'open quote'
                 WHEN widths > 1 THEN 'wrong field count' END AS defect
-    FROM export_pages
+    FROM {pull}
     LEFT JOIN (SELECT page_no, attempt, count(DISTINCT width) AS widths FROM fields GROUP BY ALL)
     USING (page_no, attempt))"""
 
+_DOWNLOADS = _DOWNLOADS_OF.format(pull="export_pages")
+
 _VALUES = ", ".join(
     f"max(nullif(nullif(f.value, ''), 'N/A')) FILTER (h.value IN {source_names(name)}) AS {name}"
     for name in TICKET_COLUMNS
@@ -67,3 +70,17 @@ PAGES_TO_REFETCH = query(
     SELECT page_no, max(attempt) AS last_attempt, arg_max(defect, attempt) AS last_defect
     FROM downloads GROUP BY page_no HAVING count(defect) = count(*)""",
 )
+
+_OUTCOMES_OF = query(
+    _DOWNLOADS_OF,
+    """
+    SELECT '{pull}' AS pull, attempt,
+           coalesce(defect, if(attempt = secured_at, 'first sound', 'sound again')) AS outcome,
+           count(*) AS downloads, coalesce(sum(strlen(body)), 0)::BIGINT AS bytes
+    FROM downloads JOIN {pull} USING (page_no, attempt)
+    LEFT JOIN (SELECT page_no, min(attempt) AS secured_at FROM downloads
+               WHERE defect IS NULL GROUP BY ALL) USING (page_no)
+    GROUP BY ALL""",
+)
+
+DOWNLOAD_OUTCOMES = " UNION ALL ".join(f"({_OUTCOMES_OF.format(pull=pull)})" for pull in PULLS)

@@ -10,8 +10,11 @@ from ticketloom.sources.geojson import POLYGONS_TYPE, read_districts
 # Raw ticket extracts differ in layout, so their columns are read from the files.
 RAW_SOURCES = ("tickets_current", "tickets_historic")
 
+# The tables of downloaded pages. Each pull numbers its own pages.
+PULLS = ("export_pages", "backfill_pages")
+
 SCHEMAS = {
-    "export_pages": "page_no bigint, attempt int, body string",
+    **dict.fromkeys(PULLS, "page_no bigint, attempt int, body string"),
     "ticket_feed": (
         "unique_key string, created_date timestamp, agency string, problem string, "
         "problem_detail string, borough string, latitude double, longitude double"
