@@ -59,6 +59,13 @@ def test_rows_lie_in_curve_order_and_a_hot_cell_is_cut(spark, tmp_path, many_tas
     assert max(part.bytes for part in parts) <= 20_400
 
 
+def test_documents_without_ids_are_cut_evenly_too(spark, tmp_path):
+    given = [corpus()[0] | {"doc_id": None, "text": str(number)} for number in range(40)]
+    rows = write_shards(frame(spark, given), str(tmp_path), ["lang"], shards=4).read().collect()
+    assert_gapless(rows)
+    assert Counter(row.shard for row in rows) == dict.fromkeys(range(4), 10)
+
+
 def test_bounds_on_any_dimension_skip_files(spark, tmp_path):
     given = corpus()
     write_shards(frame(spark, given), str(tmp_path), DIMENSIONS, shards=24, balance="bytes")

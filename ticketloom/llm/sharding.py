@@ -80,8 +80,8 @@ def write_shards(
     `balance="rows"` the shards' counts are at most one apart; with "bytes" each is within one
     document of its share. `slot` numbers a shard's rows from 0 without gaps.
 
-    Rows that share both cell and id, null or not, stay together and can tip the balance by their
-    number. An empty table gives no files.
+    A hash of the text stands in for a null id. Rows that share both cell and id stay together and
+    can tip the balance by their number. An empty table gives no files.
     """
     if balance not in ("rows", "bytes") or shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Shards need a balance of rows or bytes, and a curve of 1 to 63 bits.")
@@ -89,7 +89,7 @@ def write_shards(
         raise ValueError("A dimension cannot be named shard, part or slot.")
     spark = prepare(documents.sparkSession)
     values = F.struct(*dimensions).alias("values")
-    tie = F.zeroifnull(F.col("doc_id").cast("long")).alias("tie")
+    tie = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("tie")
 
     metadata = store(documents.select(values, tie, document_size().alias("bytes")))
     totals = metadata.agg(F.count("*").alias("rows"), total("bytes").alias("bytes")).first()
