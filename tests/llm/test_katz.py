@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import document, frame, odd_rows, prose, words_of
 from tests.support import read
-from ticketloom.llm import queries
+from ticketloom.llm import katz, queries
 from ticketloom.llm.discounts import LEAST_DISCOUNT, UNIT, good_turing_discounts
 from ticketloom.llm.katz import KatzModel, fit_and_score, fit_katz
 from ticketloom.llm.ngrams import ngram_shards
@@ -85,8 +85,10 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
     assert good_turing_discounts([0, 3, 0, 0, 0, 0, 9]) == [0] + [LEAST_DISCOUNT] * 6
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, order):
+@pytest.mark.parametrize("order, relayed", [(2, False), (4, False), (3, True)])
+def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, monkeypatch, order, relayed):
+    if relayed:
+        monkeypatch.setattr(katz, "MAX_DIRECT_SHARDS", 0)
     rows = [document(seed, prose(seed % 170, seed % 50, vocabulary=300)) for seed in range(200)]
     trains = F.col("doc_id") % 4 > 0
     result = fit_and_score(

@@ -1,0 +1,31 @@
+"""Relays change how many rows are shuffled, and nothing about what arrives."""
+
+import numpy as np
+import pyarrow as pa
+
+from ticketloom.llm import relays
+from ticketloom.llm.parcels import as_rows, deal, opened
+
+
+def test_answers_come_back_in_order_from_far_fewer_rows(spark, monkeypatch):
+    tasks, deliver, shuffled = 64, relays.deliver, []
+    rows = [as_rows(n << 32, [(n << 32, [np.arange(200) * 7 + n])]) for n in range(tasks)]
+    table = spark.createDataFrame(pa.concat_tables(rows)).coalesce(3)
+    steps = (
+        lambda _, columns: deal(columns[0] % tasks, columns),
+        lambda asked: asked.reply([np.cumsum(asked.columns[0])], asked.columns[0] % 3 > 0),
+        lambda answers: [(answers.recipient, [*answers.columns, answers.first_rows()])],
+    )
+
+    def noting(parcels, step):
+        shuffled.append(parcels)
+        return deliver(parcels, step)
+
+    def result(groups):
+        parcels = opened(relays.exchange(table, *steps, groups=groups).toArrow())
+        return {sender: [column.tolist() for column in columns] for sender, columns in parcels}
+
+    direct = result(groups=1)
+    monkeypatch.setattr(relays, "deliver", noting)
+    assert len(direct) == tasks and result(groups=8) == direct
+    assert all(hop.count() <= tasks * 8 for hop in shuffled[:2])

@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from ticketloom.llm.discounts import HISTOGRAM_SIZE, UNIT, count_histogram, good_turing_discounts
 from ticketloom.llm.katz_tasks import CorpusBlocks, ModelShards
 from ticketloom.llm.ngrams import Block, blocks_of
-from ticketloom.llm.parcels import PARCEL, Columns, as_rows, deliver, dispatch, opened, receive
+from ticketloom.llm.parcels import PARCEL, Columns, as_rows, opened
+from ticketloom.llm.relays import exchange
 from ticketloom.llm.storage import scratch_folder, shuffles_released, store, task_uri
 from ticketloom.llm.text import utf8
 from ticketloom.operators.batch_sums import sum_over_batches
@@ -35,6 +37,9 @@ from ticketloom.sources.files import Files
 
 BLOCK_TOKENS = 2_000_000
 
+# With more shards, a parcel for each would cost more than a second shuffle by way of relays.
+MAX_DIRECT_SHARDS = 4_096
+
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -64,8 +69,8 @@ def fit_katz(
 ) -> KatzModel:
     """Learn from all rows, repeated ones each time, and store the model in a new folder.
 
-    A task holds about `block_tokens` tokens or n-grams, at some 150 bytes each. Every block sends a
-    parcel to every shard, so choose blocks as large as the executors allow.
+    A task holds about `block_tokens` tokens or n-grams, at some 150 bytes each. Larger blocks repeat
+    fewer n-grams between them, so choose them as large as the executors allow.
     """
     with scratch_folder(documents.sparkSession, "blocks") as scratch:
         blocks = _tokenise(documents, F.lit(True), scratch, block_tokens)
@@ -115,6 +120,11 @@ def _sum_over(table: DataFrame, measure: Callable[[Columns], np.ndarray], size:
     return np.zeros(size) if sums is None else sums
 
 
+def _exchange_for(shards: ModelShards) -> Callable[..., DataFrame]:
+    groups = math.isqrt(shards.count) if shards.count > MAX_DIRECT_SHARDS else 1
+    return partial(exchange, groups=groups)
+
+
 def _fit(
     blocks: DataFrame, scratch: str, folder: str, order: int, block_tokens: int
 ) -> ModelShards:
@@ -125,13 +135,11 @@ def _fit(
     tokens = int(_sum_over(blocks, lambda columns: Block(*columns).is_training().sum(), 1)[0])
     count = max(spark.sparkContext.defaultParallelism, math.ceil(1.5 * tokens / block_tokens))
     shards = ModelShards(task_uri(spark, folder), order, count, tokens)
-    corpus = CorpusBlocks(task_uri(spark, scratch), shards)
+    corpus, send = CorpusBlocks(task_uri(spark, scratch), shards), _exchange_for(shards)
 
-    words = deliver(dispatch(blocks, corpus.count_words), shards.sum_words)
-    words = _keep(words, f"{folder}/words")
-    with_ids = deliver(dispatch(blocks, corpus.ask_words), shards.identify_words)
-    grams = deliver(deliver(with_ids, corpus.count_ngrams), shards.sum_ngrams)
-    grams = _keep(grams, f"{folder}/ngrams")
+    words = _keep(send(blocks, corpus.count_words, shards.sum_words), f"{folder}/words")
+    counting = (corpus.ask_words, shards.identify_words, corpus.count_ngrams, shards.sum_ngrams)
+    grams = _keep(send(blocks, *counting), f"{folder}/ngrams")
 
     width = HISTOGRAM_SIZE
     of_words = _sum_over(words, lambda columns: count_histogram(columns[1]), width)
@@ -142,18 +150,18 @@ def _fit(
         freed = of_words @ shards.discount(1, np.arange(width)) / UNIT
         shards = replace(shards, unknown_mass=freed / tokens)
 
-    endings = deliver(dispatch(grams, shards.ask_endings), shards.answer_endings)
-    _keep(deliver(deliver(endings, shards.sum_contexts), shards.normalise), f"{folder}/backoffs")
+    weighing = (shards.ask_endings, shards.answer_endings, shards.sum_contexts, shards.normalise)
+    _keep(send(grams, *weighing), f"{folder}/backoffs")
     Files(spark).create(f"{folder}/model.json", json.dumps(asdict(shards)).encode())
     return shards
 
 
 def _score(blocks: DataFrame, scratch: str, shards: ModelShards) -> DataFrame:
     spark = blocks.sparkSession
-    corpus = CorpusBlocks(task_uri(spark, scratch), shards)
-    answers = deliver(dispatch(blocks, corpus.ask_words), shards.answer_words)
-    known = _keep(deliver(answers, corpus.note_words), f"{scratch}/words")
-    answers = deliver(dispatch(known, corpus.ask_ngrams), shards.answer_ngrams)
+    corpus, send = CorpusBlocks(task_uri(spark, scratch), shards), _exchange_for(shards)
+    known = send(blocks, corpus.ask_words, shards.answer_words, corpus.note_words)
+    known = _keep(known, f"{scratch}/words")
+    scores = send(known, corpus.ask_ngrams, shards.answer_ngrams, corpus.score, schema=_SCORES)
     with shuffles_released(spark):
-        scores = store(receive(answers, corpus.score, _SCORES))
+        scores = store(scores)
     return scores.withColumn("train_tokens", F.lit(shards.tokens).cast("long"))

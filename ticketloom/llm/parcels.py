@@ -67,11 +67,18 @@ def dealing_order(recipients: np.ndarray) -> np.ndarray:
 class Delivery:
     """All parcels for one recipient, with their `columns` joined in the order of the senders."""
 
-    def __init__(self, rows: pa.Table):
-        self.recipient: int = rows["recipient"][0].as_py()
-        self._senders, parts = zip(*opened(rows.sort_by("sender")))
-        self._edges = offsets_of([len(columns[0]) for columns in parts])
-        self.columns = [np.concatenate(column) for column in zip(*parts)]
+    def __init__(
+        self, recipient: int, senders: Sequence[int], sizes: Sequence[int], columns: Columns
+    ):
+        self.recipient, self.columns = recipient, columns
+        self._senders, self._edges = senders, offsets_of(sizes)
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Delivery:
+        """The delivery that one recipient's rows make up."""
+        senders, parts = zip(*opened(rows.sort_by("sender")))
+        joined = [np.concatenate(column) for column in zip(*parts)]
+        return cls(rows["recipient"][0].as_py(), senders, [len(part[0]) for part in parts], joined)
 
     def reply(self, answers: Columns, is_answered: np.ndarray | None = None) -> Iterator[Parcel]:
         """Return to each sender the answers to its rows: to all, or to the marked ones."""
@@ -87,7 +94,7 @@ class Delivery:
 def receive(parcels: DataFrame, handle: Callable[[Delivery], pa.Table], schema: str) -> DataFrame:
     """Shuffle parcels to their recipients, each of which returns the rows that `handle` gives."""
     by_recipient = in_all_tasks(parcels, "recipient").groupBy("recipient")
-    return by_recipient.applyInArrow(lambda rows: handle(Delivery(rows)), schema)
+    return by_recipient.applyInArrow(lambda rows: handle(Delivery.of(rows)), schema)
 
 
 def deliver(parcels: DataFrame, handle: Callable[[Delivery], Iterable[Parcel]]) -> DataFrame:

@@ -1,0 +1,95 @@
+"""Exchanging parcels among more tasks than can all write to one another.
+
+If each of n senders writes to each of n recipients, there are n² parcels, and in the end they hold
+a row each. So both sides are put into √n groups, and each pair of groups gets a relay. A sender
+hands a relay one bundle for the whole group, and the relay hands each recipient one bundle. That
+takes a second shuffle, but a task now writes √n rows, and a relay holds as much as a recipient.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from ticketloom.llm.parcels import Columns, Delivery, Parcel, deliver, dispatch, receive
+from ticketloom.llm.word_cache import offsets_of
+
+# 2**64 over the golden ratio: multiplying by it scatters addresses that follow one another.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def exchange(
+    table: DataFrame, *steps: Callable, groups: int = 1, schema: str | None = None
+) -> DataFrame:
+    """`dispatch` a stored table by the first step, and `deliver` to each further step in turn.
+
+    The result is the parcels of the last step, or with a `schema` its rows. With several `groups`
+    the parcels go by way of relays, and every step gets the same deliveries as without them.
+    """
+    first, *middle, last = steps
+    if groups > 1:
+        first, last = partial(_send, first, groups), partial(_open, last)
+        relayed = (partial(_open_and_send, step, groups) for step in middle)
+        middle = [_forward, *(hop for step in relayed for hop in (step, _forward))]
+    parcels = reduce(deliver, middle, dispatch(table, first))
+    return receive(parcels, last, schema) if schema else deliver(parcels, last)
+
+
+class _Bundle:
+    """Parcels as the columns of one: senders, recipients, each column's sizes, and the content."""
+
+    def __init__(self, columns: Columns):
+        self.senders, self.recipients, *rest = columns
+        self.sizes, self.content = rest[: len(rest) // 2], rest[len(rest) // 2 :]
+
+    def sorted_by(self, keys: np.ndarray) -> _Bundle:
+        order = np.argsort(keys, kind="stable")
+        sizes = [each[order] for each in self.sizes]
+        content = []
+        for column, before, after in zip(self.content, self.sizes, sizes):
+            moves = offsets_of(before)[order] - offsets_of(after)[:-1]
+            content.append(column[np.arange(len(column)) + np.repeat(moves, after)])
+        return _Bundle([self.senders[order], self.recipients[order], *sizes, *content])
+
+    def split_by(self, addresses: np.ndarray) -> Iterable[Parcel]:
+        bundle = self.sorted_by(addresses)
+        addresses, counts = np.unique(addresses, return_counts=True)
+        cuts = offsets_of(counts)[1:-1]
+        parts = [np.split(row, cuts) for row in (bundle.senders, bundle.recipients, *bundle.sizes)]
+        for column, sizes in zip(bundle.content, bundle.sizes):
+            parts.append(np.split(column, offsets_of(sizes)[cuts]))
+        return zip(addresses.tolist(), zip(*parts))
+
+
+def _to_relays(sender: int, parcels: Iterable[Parcel], groups: int) -> Iterable[Parcel]:
+    if not (parcels := list(parcels)):
+        return []
+    recipients, contents = zip(*parcels)
+    addresses, by_column = np.int64([[sender] * len(parcels), recipients]), list(zip(*contents))
+    sizes = (np.fromiter(map(len, parts), np.int64) for parts in by_column)
+    bundle = _Bundle([*addresses, *sizes, *map(np.concatenate, by_column)])
+    origin, destination = (addresses.view(np.uint64) * _SCATTER >> 32).view(np.int64) % groups
+    return bundle.split_by(origin * groups + destination)
+
+
+def _send(step: Callable, groups: int, sender: int, columns: Columns) -> Iterable[Parcel]:
+    return _to_relays(sender, step(sender, columns), groups)
+
+
+def _forward(delivery: Delivery) -> Iterable[Parcel]:
+    bundle = _Bundle(delivery.columns)
+    return bundle.split_by(bundle.recipients)
+
+
+def _open(step: Callable, delivery: Delivery) -> object:
+    bundle = _Bundle(delivery.columns)
+    bundle = bundle.sorted_by(bundle.senders)
+    senders = bundle.senders.tolist()
+    return step(Delivery(delivery.recipient, senders, bundle.sizes[0], bundle.content))
+
+
+def _open_and_send(step: Callable, groups: int, delivery: Delivery) -> Iterable[Parcel]:
+    return _to_relays(delivery.recipient, _open(step, delivery), groups)
