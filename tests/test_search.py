@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, read, rows_of, run_sql
 from ticketloom.functions.vectors import as_matrix, unit_rows
 from ticketloom.operators import matching, neighbours
-from ticketloom.operators.neighbours import FIRST_REACH, TicketIndex
+from ticketloom.operators.neighbours import FIRST_REACH, MAX_REACH, TicketIndex
 from ticketloom.plans import search, search_sql
 
 
@@ -116,3 +116,24 @@ def test_one_key_with_nearly_all_embeddings(spark, others, pairs, monkeypatch):
     index = replace(TicketIndex.build(tickets), reach=2, max_reach=4)
     assert_good_neighbours(index.neighbours(tickets), keys, matrix)
     assert sum(pairs) < len(matrix) ** 2 / 4
+
+
+@pytest.mark.parametrize(
+    "max_reach, tolerance, least_share",
+    [(MAX_REACH, 0.02, 0.9), (FIRST_REACH, 1e-6, 1)],
+    ids=["reach grows", "exact beyond max_reach"],
+)
+def test_phrases_find_good_matches_among_many_cells(spark, max_reach, tolerance, least_share):
+    vectors = np.random.default_rng(5).normal(size=(12_250, 48)).astype(np.float32)
+    phrases, matrix = np.split(vectors, [250])
+    index = TicketIndex.build(tickets_of(spark, map(str, range(len(matrix))), matrix))
+    assert index.tree.pivots.count() > MAX_REACH and len(phrases) > neighbours.TRIAL_QUERIES
+    columns = "probe_id long, embedding array<float>"
+    probes = spark.createDataFrame(list(enumerate(phrases.tolist())), columns)
+
+    rows = replace(index, max_reach=max_reach).search(probes).collect()
+    places = [(probe, rank) for probe in range(len(phrases)) for rank in (1, 2, 3)]
+    assert sorted((row.probe_id, row.rank) for row in rows) == places
+    bars = np.sort(unit_rows(phrases) @ unit_rows(matrix).T)[:, -3] - tolerance
+    good = sum(row.similarity >= bars[row.probe_id] for row in rows)
+    assert good >= least_share * len(places)

@@ -18,7 +18,7 @@ from ticketloom.operators.vector_index import MAX_CELL_ROWS, CellTree, grow_tree
 NEIGHBOURS = 3
 
 # A match is good if it is at most TOLERANCE below the worst true one. The reach of a search is
-# doubled until that holds for TARGET_RECALL of the matches of TRIAL_QUERIES tickets.
+# doubled until that holds for TARGET_RECALL of the matches of TRIAL_QUERIES tickets or phrases.
 TOLERANCE = 0.02
 TARGET_RECALL = 0.95
 LEAST_RECALL = 0.9
@@ -29,12 +29,13 @@ FIRST_REACH = 6
 MAX_REACH = 192
 
 # Phrases lie further from the tickets than tickets do from each other, and there are few of them.
-PHRASE_REACH = 32
+FIRST_PHRASE_REACH = 32
 
 # A query whose cells hold nothing but its own key falls back on this many entries of many keys.
 RESERVE_ROWS = 1_000
 
 _BETWEEN_TICKETS = Matcher(NEIGHBOURS, ["query_key", "query_id"], apart=("query_key", "unique_key"))
+_FOR_PHRASES = Matcher(NEIGHBOURS, ["probe_id"])
 
 
 @dataclass(frozen=True)
@@ -75,34 +76,29 @@ class TicketIndex:
 
         If even `max_reach` misses LEAST_RECALL, that is an error.
         """
-        trial = self._own_queries().orderBy(uniform("query_key", "query_id")).limit(TRIAL_QUERIES)
-        trial = trial.checkpoint()
-        truth = (
-            _BETWEEN_TICKETS.everywhere(trial, self._entries())
-            .groupBy("query_key", "query_id")
-            .agg(F.min("similarity").alias("worst"), F.count("*").alias("matches"))
-            .collect()
-        )
-        bars = {(row.query_key, row.query_id): row.worst - TOLERANCE for row in truth}
-        matches, reach = sum(row.matches for row in truth), self.reach
-        while True:
-            found = self._complete_search(_BETWEEN_TICKETS, trial, self._entries(), reach).collect()
-            good = sum(row.similarity >= bars[row.query_key, row.query_id] for row in found)
-            if good >= (TARGET_RECALL if reach < self.max_reach else LEAST_RECALL) * matches:
-                return replace(self, reach=reach)
-            if reach >= self.max_reach:
-                raise ValueError(
-                    f"At a reach of {reach}, only {good / matches:.0%} of the matches are good. "
-                    "Raise max_reach to search further."
-                )
-            reach = min(2 * reach, self.max_reach)
+        queries = self._own_queries()
+        reach, recall = self._least_reach(_BETWEEN_TICKETS, queries, self._entries(), self.reach)
+        if recall < LEAST_RECALL:
+            raise ValueError(
+                f"At a reach of {reach}, only {recall:.0%} of the matches are good. "
+                "Raise max_reach to search further."
+            )
+        return replace(self, reach=reach)
 
     def search(self, probes: DataFrame) -> DataFrame:
-        """(probe_id, rank, unique_key, problem_detail, similarity) for (probe_id, embedding)."""
+        """(probe_id, rank, unique_key, problem_detail, similarity) for (probe_id, embedding).
+
+        A trial of the probes themselves sets the reach. If even `max_reach` misses TARGET_RECALL,
+        all probes are searched exactly.
+        """
         queries = probes.select("probe_id", packed("embedding").alias("vector")).checkpoint()
         holders = self.members.select("cell", "vector", F.inline("holders"))
         rows = holders.withColumn("problem_detail", F.explode("texts")).drop("texts")
-        return self._complete_search(Matcher(NEIGHBOURS, ["probe_id"]), queries, rows, PHRASE_REACH)
+        first_reach = min(FIRST_PHRASE_REACH, self.max_reach)
+        reach, recall = self._least_reach(_FOR_PHRASES, queries, rows, first_reach)
+        if recall < TARGET_RECALL:
+            return _FOR_PHRASES.everywhere(queries, rows)
+        return self._complete_search(_FOR_PHRASES, queries, rows, reach)
 
     def neighbours(self, tickets: DataFrame) -> DataFrame:
         """(unique_key, rank, neighbour_key, similarity) for each indexed key and embedding.
@@ -136,6 +132,33 @@ class TicketIndex:
             "vector",
         )
 
+    def _least_reach(
+        self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int
+    ) -> tuple[int, float]:
+        """Double `reach` until a trial of the queries meets TARGET_RECALL, or up to `max_reach`.
+
+        The result is that reach and the share of good matches at it.
+        """
+        keys = list(matcher.query_keys)
+        trial = queries.orderBy(uniform(*keys)).limit(TRIAL_QUERIES).checkpoint()
+        query = F.struct(*keys).alias("query")
+        truth = (
+            matcher.everywhere(trial, targets)
+            .groupBy(keys)
+            .agg(query, F.min("similarity").alias("worst"), F.count("*").alias("matches"))
+            .collect()
+        )
+        bars = {row.query: row.worst - TOLERANCE for row in truth}
+        matches = sum(row.matches for row in truth)
+        while True:
+            found = self._complete_search(matcher, trial, targets, reach)
+            found = found.select(query, "similarity").collect()
+            good = sum(row.similarity >= bars[row.query] for row in found)
+            recall = good / matches if matches else 1.0
+            if recall >= TARGET_RECALL or reach >= self.max_reach:
+                return reach, recall
+            reach = min(2 * reach, self.max_reach)
+
     def _complete_search(
         self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int
     ) -> DataFrame:
