@@ -108,8 +108,7 @@ def test_reach_grows_for_vectors_without_structure_but_not_to_all_pairs(spark, p
 
 
 @pytest.mark.parametrize("others", [["a", "b"], []], ids=["two other keys", "no other key"])
-def test_one_key_with_nearly_all_embeddings(spark, others, pairs, monkeypatch):
-    monkeypatch.setattr(neighbours, "RESERVE_ROWS", 10)
+def test_one_key_with_nearly_all_embeddings(spark, others, pairs):
     matrix = np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)
     keys = others + ["hot"] * (len(matrix) - len(others))
     tickets = tickets_of(spark, keys, matrix)
@@ -137,3 +136,23 @@ def test_phrases_find_good_matches_among_many_cells(spark, max_reach, tolerance,
     bars = np.sort(unit_rows(phrases) @ unit_rows(matrix).T)[:, -3] - tolerance
     good = sum(row.similarity >= bars[row.probe_id] for row in rows)
     assert good >= least_share * len(places)
+
+
+def test_keys_that_fill_all_their_cells_get_their_true_neighbours(spark):
+    # Two strays lie among the entries of "a", "b" lies beside them, and "c" beside all other keys.
+    keys = ["stray 1", "stray 2", *"a" * 400, *"b" * 400, *"c" * 400, *map(str, range(3_000))]
+    axes = np.eye(16)
+    centres = [axes[0], axes[0] + axes[1], axes[2], axes[2] + axes[3]]
+    noise = 0.05 * np.random.default_rng(6).normal(size=(len(keys), 16))
+    matrix = (np.repeat(centres, [402, 400, 400, 3_000], axis=0) + noise).astype(np.float32)
+    tickets = tickets_of(spark, keys, matrix)
+    rows = rows_of(replace(TicketIndex.build(tickets), reach=2, max_reach=4).neighbours(tickets))
+
+    owners, vectors, wrong = np.array(keys), unit_rows(matrix.astype(float)), 0
+    for key in "abc":
+        best = -np.sort(-vectors[owners == key] @ vectors[owners != key].T)
+        for rank in (1, 2, 3):
+            found = sorted(row[-1] for row in rows if row[:2] == (key, rank))
+            wrong += np.sum(np.abs(found - np.sort(best[:, rank - 1])) > 1e-6)
+    strays = sum(row[0] == "a" and row[2].startswith("stray") for row in rows)
+    assert (strays, wrong) == (800, 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.expressions import once
 from ticketloom.functions.hashing import fingerprint, uniform
 from ticketloom.functions.vectors import packed
-from ticketloom.operators.joins import join_lookup
+from ticketloom.operators.joins import broadcast_if_small, join_lookup
 from ticketloom.operators.matching import Matcher
 from ticketloom.operators.ranking import ranked_list, top_per_group
 from ticketloom.operators.vector_index import MAX_CELL_ROWS, CellTree, grow_tree
@@ -31,9 +31,6 @@ MAX_REACH = 192
 # Phrases lie further from the tickets than tickets do from each other, and there are few of them.
 FIRST_PHRASE_REACH = 32
 
-# A query whose cells hold nothing but its own key falls back on this many entries of many keys.
-RESERVE_ROWS = 1_000
-
 _BETWEEN_TICKETS = Matcher(NEIGHBOURS, ["query_key", "query_id"], apart=("query_key", "unique_key"))
 _FOR_PHRASES = Matcher(NEIGHBOURS, ["probe_id"])
 
@@ -162,7 +159,7 @@ class TicketIndex:
     def _complete_search(
         self, matcher: Matcher, queries: DataFrame, targets: DataFrame, reach: int
     ) -> DataFrame:
-        """Search. Queries that find too few targets try the furthest reach, then the reserve."""
+        """Search. Queries that find too few targets try the furthest reach, then all targets."""
         keys = list(matcher.query_keys)
         found = matcher.within_cells(self.tree.visits(queries, reach), targets).checkpoint()
         filled = found.where(F.col("rank") == matcher.top).select(keys)
@@ -173,7 +170,7 @@ class TicketIndex:
         if reach < self.max_reach:
             retried = self._complete_search(matcher, again, targets, self.max_reach)
         else:
-            retried = matcher.everywhere(again, _reserve(targets))
+            retried = _exact_search(matcher, again, targets)
         return found.join(short, keys, "anti").unionByName(retried)
 
 
@@ -187,11 +184,20 @@ def exact_matches(probes: DataFrame, tickets: DataFrame, top: int = NEIGHBOURS)
     return matcher.everywhere(queries, targets)
 
 
-def _reserve(targets: DataFrame) -> DataFrame:
-    """RESERVE_ROWS targets at most: one of each key, then a second of each, and so on."""
-    draw = uniform("unique_key", "vector")
-    ranked = top_per_group(targets, ["unique_key"], [draw], RESERVE_ROWS)
-    return ranked.orderBy("rank", draw).limit(RESERVE_ROWS).select(targets.columns).checkpoint()
+def _exact_search(matcher: Matcher, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Like `matcher.everywhere`, without ever comparing the entries of one key with each other.
+
+    It is for queries whose own key fills all the cells they visit. Such keys are few and large, so
+    each is made a cell that its own queries skip, and all other keys share one more.
+    """
+    if not matcher.apart:
+        return matcher.everywhere(queries, targets)
+    asker, owner = matcher.apart
+    crowded = queries.select(F.col(asker).alias(owner), F.xxhash64(asker).alias("cell"))
+    crowded = crowded.distinct().checkpoint()
+    placed = join_lookup(targets.drop("cell"), crowded, [owner]).fillna({"cell": 0})
+    cells = broadcast_if_small(placed.select("cell").distinct().checkpoint())
+    return matcher.within_cells(queries.join(cells, F.col("cell") != F.xxhash64(asker)), placed)
 
 
 def _with_vector_id(tickets: DataFrame) -> DataFrame:
