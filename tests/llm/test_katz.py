@@ -1,5 +1,6 @@
 """The partitioned Katz model equals a plain recursive one, and its probabilities sum to one."""
 
+import json
 import math
 import zlib
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import document, frame, odd_rows, prose, words_of
 from tests.support import read
-from ticketloom.llm import katz, queries
+from ticketloom.llm import parcels, queries
 from ticketloom.llm.discounts import LEAST_DISCOUNT, UNIT, good_turing_discounts
 from ticketloom.llm.katz import KatzModel, fit_and_score, fit_katz
 from ticketloom.llm.ngrams import ngram_shards
@@ -85,10 +86,8 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
     assert good_turing_discounts([0, 3, 0, 0, 0, 0, 9]) == [0] + [LEAST_DISCOUNT] * 6
 
 
-@pytest.mark.parametrize("order, relayed", [(2, False), (4, False), (3, True)])
-def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, monkeypatch, order, relayed):
-    if relayed:
-        monkeypatch.setattr(katz, "MAX_DIRECT_SHARDS", 0)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, order):
     rows = [document(seed, prose(seed % 170, seed % 50, vocabulary=300)) for seed in range(200)]
     trains = F.col("doc_id") % 4 > 0
     result = fit_and_score(
@@ -98,6 +97,29 @@ def test_many_blocks_and_shards_give_the_plain_model(spark, tmp_path, monkeypatc
     assert_scores(result, model, rows)
 
 
+def test_thousands_of_shards_take_no_more_shuffles_than_a_few(spark, tmp_path, monkeypatch):
+    rows = [document(seed, prose(seed, 400, vocabulary=3)) for seed in range(10)]
+    model, shuffle, keys = PlainKatz([row["text"] for row in rows], 2), parcels.in_all_tasks, []
+
+    def noting(table, key):
+        keys.append(key)
+        return shuffle(table, key)
+
+    def shards_and_shuffles(block_tokens):
+        keys.clear()
+        folder = tmp_path / str(block_tokens)
+        result = fit_and_score(
+            frame(spark, rows), F.lit(True), str(folder), order=2, block_tokens=block_tokens
+        )
+        assert_scores(result, model, rows)
+        return json.loads((folder / "model.json").read_text())["count"], len(keys)
+
+    monkeypatch.setattr(parcels, "in_all_tasks", noting)
+    (few, for_few), (many, for_many) = map(shards_and_shuffles, (10_000, 1))
+    assert few < 5_000 < many
+    assert for_many == for_few
+
+
 def test_ngrams_that_end_in_a_frequent_pair_are_spread_over_the_shards():
     first_words = np.arange(1, 50_001)
     after_hot, after_rare = (
