@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -116,6 +117,20 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def collected_bytes(table: DataFrame) -> Iterator[list[int]]:
+    """The size of every binary value that tables of this kind `collect` during a block."""
+    collect, sizes = type(table).collect, []
+
+    def noting(self: DataFrame) -> list:
+        rows = collect(self)
+        sizes.extend(len(value) for row in rows for value in row if isinstance(value, bytes))
+        return rows
+
+    with patch.object(type(table), "collect", noting):
+        yield sizes
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

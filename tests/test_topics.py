@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import newest, purity_gain, rows_of, run_sql, versions
+from tests.support import collected_bytes, newest, purity_gain, rows_of, run_sql, versions
 from ticketloom.functions.mixtures import digamma, infer
 from ticketloom.functions.vectors import SparseRows
 from ticketloom.operators import topics
@@ -62,6 +62,21 @@ def test_every_iteration_sums_all_tokens(spark, monkeypatch):
     assert [counts.sum() for counts in sums[:4]] == pytest.approx([24_500] * 4)
 
 
+def test_an_iteration_collects_one_table_of_counts_however_many_tasks_ran(spark):
+    chance = random.Random(4)
+    documents = documents_of(spark, [chance.sample(string.ascii_letters, 4) for _ in range(6_000)])
+    with collected_bytes(documents) as sizes:
+        fit = topics.fit_topics(documents, topics=3, vocabulary_size=100, iterations=2)
+    assert sizes == [fit.model.term_counts.nbytes] * 2 + [fit.shares.nbytes]
+
+
+def test_partial_sums_are_added_in_the_order_of_their_partitions(spark):
+    values = np.random.default_rng(5).normal(size=(12, 100)) ** 9
+    numbers = spark.range(12, numPartitions=12)
+    summed = sum_over_batches(numbers, 12, lambda batch: values[batch["id"][0].as_py()])
+    assert summed.tolist() == sum(values).tolist()
+
+
 def test_a_mixture_has_settled_and_does_not_depend_on_its_batch():
     chance = np.random.default_rng(3)
     odds, columns = chance.random((30, 5)) ** 4, chance.integers(30, size=(8, 6))

@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The most partial sums that are added up in one place.
 FAN_IN = 64
@@ -15,6 +17,8 @@ FAN_IN = 64
 # Matrices of this many rows stay within the processor's cache.
 SLICE_ROWS = 1_024
 
+_PARTIAL_SUM = "part int, sum binary"
+
 
 def sum_over_batches(
     table: DataFrame,
@@ -24,7 +28,8 @@ def sum_over_batches(
 ) -> np.ndarray | None:
     """Add up `summand` over the batches of a table, flattened; None if the table is empty.
 
-    Each of the table's `partitions` returns one array, and these are added up in a tree.
+    Each of the table's `partitions` returns one array. Executors add these up in a tree, always in
+    the same order, so only the total is collected however many partitions there are.
     """
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,10 +39,11 @@ def sum_over_batches(
     def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _added(np.frombuffer(part) for batch in batches for part in batch["sum"].to_pylist())
 
-    sums = table.mapInArrow(from_rows, "sum binary")
-    while partitions > fan_in:
+    sums = table.mapInArrow(from_rows, _PARTIAL_SUM)
+    while partitions > 1:
         partitions = math.ceil(partitions / fan_in)
-        sums = sums.repartition(partitions).mapInArrow(from_sums, "sum binary")
+        gathered = sums.repartitionById(partitions, F.col("part")).sortWithinPartitions("part")
+        sums = gathered.mapInArrow(from_sums, _PARTIAL_SUM)
     collected = [np.frombuffer(row.sum) for row in sums.collect()]
     return np.sum(collected, axis=0) if collected else None
 
@@ -45,4 +51,5 @@ def sum_over_batches(
 def _added(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(parts, None)
     if first is not None:
-        yield pa.record_batch({"sum": [sum(parts, first).astype(np.float64).tobytes()]})
+        total = sum(parts, first).astype(np.float64).tobytes()
+        yield pa.record_batch({"part": np.int32([TaskContext.get().partitionId()]), "sum": [total]})
