@@ -11,12 +11,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, make_data, read, run_sql
+from tests.support import assert_same_rows, make_data, read, rows_of, run_sql
 from ticketloom.plans import streams, streams_sql
 from ticketloom.sources import feed as feed_files
 from ticketloom.sources.feed import feed_schema, watch_feed, write_feed
 from ticketloom.sources.tables import SCHEMAS
-from ticketloom.streaming import sinks, spikes
+from ticketloom.streaming import feed_job, sinks, spikes
 from ticketloom.streaming.feed_job import Watch
 
 SQL = {
@@ -91,6 +91,37 @@ def test_a_replay_takes_one_file_per_batch(spark, data, workspace, monkeypatch):
     ) == 7
 
 
+def test_a_longer_replay_into_a_view_takes_wider_batches(spark, data, workspace, monkeypatch):
+    monkeypatch.setattr(feed_files, "_MAX_FILE_ROWS", 10)
+    monkeypatch.setattr(spikes, "MIN_ROWS_TO_SETTLE", 150)
+    result = streams.stream_term_spikes(spark, data, workspace)
+    assert len(list(Path(workspace).glob("feed_files/*/feed/*.csv"))) > 30
+    assert 1 < len(commits(workspace)) <= feed_job.REPLAY_BATCHES
+    assert_same_rows(result, run_sql(data, streams_sql.FINAL_SPIKES))
+
+
+def test_a_period_is_read_from_its_total_however_many_uses_are_recent(spark, tmp_path, workspace):
+    times = [datetime(2026, 1, 10) + timedelta(minutes=n) for n in range(200)]
+    history = [
+        {"unique_key": "1", "created_date": at.isoformat(), "problem_detail": "stereo"}
+        for at in times
+    ]
+    data = make_data(tmp_path, ticket_feed=[], tickets_current=history, tickets_historic=[])
+    streams.stream_term_spikes(spark, data, workspace)
+    [stored] = Path(workspace).glob("streams/*/*/log/history/*/uses.parquet")
+    totals = spark.read.parquet(str(stored)).where("day IS NULL")
+    assert rows_of(totals.select("term", "uses")) == [("stereo", 200)]
+
+
+def test_uses_stored_without_totals_give_the_same_changes(spark):
+    rows = [("a", 0, None, None, 5), ("a", 0, 0, 10, 2), ("a", 0, 0, 30, 1)]
+    schema = "term string, period long, day long, at long, uses long"
+    earlier = spikes._separated(spark.createDataFrame(rows, schema))
+    arrived = spikes._separated(spark.createDataFrame([("a", 0, 0, 40, 3)], schema))
+    changes = spikes._changes(earlier, arrived, [0], 5, 20)
+    assert rows_of(changes) == [("a", 3 - 2, 0, 3, 11**2 - 8**2)]
+
+
 def test_a_very_large_lexicon_streams(spark, tmp_path, small_data):
     made_up = itertools.islice(itertools.product("bcdfghjk", repeat=6), 150_000)
     lexicon = [{"word": "zq" + "".join(letters), "is_stop": True} for letters in made_up]

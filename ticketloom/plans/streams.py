@@ -31,7 +31,7 @@ def stream_classify_tickets(
     project = Project(spark, data_dir, workspace)
     model = project.served_classifier(model_dir)
     inputs = project.stamp("lexicon", model=model.fingerprint)
-    job = FeedJob(project, "classified_tickets", watch, inputs)
+    job = FeedJob(project, "classified_tickets", watch, inputs, file_by_file=True)
     classified = model.predict(project.add_tokens(job.feed)).select(
         "unique_key",
         F.col("problem_detail").alias("original_text"),
@@ -55,7 +55,7 @@ def stream_class_probabilities(
     project = Project(spark, data_dir, workspace)
     model = project.served_classifier(model_dir)
     inputs = project.stamp("lexicon", model=model.fingerprint)
-    job = FeedJob(project, "class_probabilities", watch, inputs, labelled=False)
+    job = FeedJob(project, "class_probabilities", watch, inputs, labelled=False, file_by_file=True)
     return job.append(
         model.distribution(project.add_tokens(job.feed)).select(
             "unique_key",

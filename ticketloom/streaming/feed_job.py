@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ log = logging.getLogger(__name__)
 # is small at any volume. Every further partition adds a commit to each batch.
 STATE_PARTITIONS = 4
 
+# Every batch publishes a view, and a file is read by one task. So a longer replay, whose files are
+# all waiting, takes more of them side by side instead of more batches.
+REPLAY_BATCHES = 8
+
 # How often a running stream notes the rows of the files it has taken.
 _COUNTING_SECONDS = 60
 
@@ -31,12 +36,13 @@ class Watch:
     """Which folder to watch, how often, and how many of its files to take per batch.
 
     Without a folder, the table ticket_feed is replayed. Without an interval, the stream stops after
-    the files that are waiting.
+    the files that are waiting. Without a number of files, a batch takes one, except that a replay
+    into a running view takes as many as bring it to its end in `REPLAY_BATCHES` batches.
     """
 
     folder: str | None = None
     interval: str | None = None
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
 
 
 class FeedJob:
@@ -44,6 +50,7 @@ class FeedJob:
 
     On a watched folder, the job carries on across new models and lookup tables, and starts afresh
     only for other `settings`. A replay also starts afresh when the stamp of its `inputs` changes.
+    With `file_by_file`, a replay too takes one file per batch unless the `watch` names a number.
     """
 
     def __init__(
@@ -54,6 +61,7 @@ class FeedJob:
         inputs: str,
         *,
         labelled: bool = True,
+        file_by_file: bool = False,
         settings: object = None,
         state_partitions: int | None = None,
     ):
@@ -70,7 +78,10 @@ class FeedJob:
         spark = project.spark
         if state_partitions:
             spark = sibling_session(spark, {"spark.sql.shuffle.partitions": state_partitions})
-        self.feed = watch_feed(spark, self._folder, self._schema, watch.files_per_batch)
+        files_per_batch = watch.files_per_batch
+        if files_per_batch is None:
+            files_per_batch = 1 if watch.folder or file_by_file else self._replay_share()
+        self.feed = watch_feed(spark, self._folder, self._schema, files_per_batch)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append one row per ticket to a table, and return it if rows out equal rows in."""
@@ -128,6 +139,10 @@ class FeedJob:
             workspace.discard(earlier)
         return rows
 
+    def _replay_share(self) -> int:
+        files = sum(name.endswith(".csv") for name in self._project.files.children(self._folder))
+        return max(1, math.ceil(files / REPLAY_BATCHES))
+
     def _ensure_replay(self, name: str) -> Output:
         project = self._project
 

@@ -23,15 +23,18 @@ _HISTORY = "history"
 
 
 class LiveSpikes:
-    """A running view of the `spikes`, whose work per batch does not grow with the batches before.
+    """A running view of the `spikes`, which a batch changes without counting all uses again.
 
     Each version holds every term's running sums in `terms`. A batch changes these by its own uses,
     which takes the earlier counts of just the periods it touches, and by the uses that leave the
     window, which lie in just the days that the window's edge crosses.
 
-    Uses are kept in three tables at most: the history, the settled part of the feed, both with a
-    folder per period and recent day, and the `fresh` part of the feed in the version itself. That
-    one is settled whenever it has grown to about a day's share.
+    The two are therefore kept in separate rows: a term's `uses` in a period, which have no time,
+    and its `recent` uses, which have a `day` and a time `at` and go once they leave the window.
+
+    They lie in three tables at most: the history, the settled part of the feed, both with a folder
+    per period and recent day, and the `fresh` part of the feed in the version itself. That one is
+    settled once copying it from version to version has cost as much as settling does.
     """
 
     TABLE = "spikes"
@@ -44,14 +47,11 @@ class LiveSpikes:
         """Start from the history."""
         span = time_span(self._history)
         since = span and span[1] - self._rule.window
-        output.facts.update(since=since, entries=[_HISTORY], settled_rows=0)
-        counts = self._counted(self._history)
+        output.facts.update(since=since, entries=[_HISTORY], settled_rows=0, carried_rows=0)
+        counts = self._counted(self._history, since)
         stored = self._settle(_HISTORY, counts, output)
         output.write_table("fresh", empty_table(counts.sparkSession, counts.schema))
-        recent = F.when(F.col("at").isNotNull(), F.col("uses")).otherwise(0)
-        by_period = stored.groupBy("term", "period").agg(
-            F.sum("uses").alias("uses"), F.sum(recent).alias("recent")
-        )
+        by_period = _summed(stored, "term", "period")
         self._publish(term_histories(by_period), output)
 
     def advance(self, previous: Output, batch: DataFrame, output: Output) -> None:
@@ -62,43 +62,43 @@ class LiveSpikes:
         times = batch.select(F.unix_micros("created_date").alias("at"))
         since = F.greatest(F.max("at") - self._rule.window, F.lit(was))
         now, periods = times.agg(since, F.collect_set(self._rule.period())).first()
-        output.facts.update(since=now, entries=entries, settled_rows=previous.facts["settled_rows"])
+        sizes = {name: previous.facts.get(name, 0) for name in ("settled_rows", "carried_rows")}
+        output.facts.update(since=now, entries=entries, **sizes)
 
-        arrived = output.write_table("arrived", self._counted(batch))
-        earlier = fresh = previous.table("fresh")
+        arrived = output.write_table("arrived", self._counted(batch, now))
+        earlier = fresh = _separated(previous.table("fresh"))
         for name in entries:
             earlier = earlier.unionByName(self._entry(name, output))
-        terms = previous.table("terms")
-        changed = terms.unionByName(_changes(earlier, arrived, periods, was, now))
-        sums = (F.sum(name).alias(name) for name in terms.columns[1:])
-        self._publish(changed.groupBy("term").agg(*sums), output)
+        changed = previous.table("terms").unionByName(_changes(earlier, arrived, periods, was, now))
+        self._publish(_summed(changed, "term"), output)
         self._keep(fresh.unionByName(arrived), output)
 
-    def _counted(self, tickets: DataFrame) -> DataFrame:
-        day = F.expr(f"`at` div {MICROS_PER_DAY}").alias("day")
-        uses = term_uses(tickets).select("term", self._rule.period(), day, "at")
-        return uses.withColumn("uses", F.lit(1).cast("long"))
+    def _counted(self, tickets: DataFrame, since: int | None) -> DataFrame:
+        at = F.when(F.col("at") >= since, F.col("at")).alias("at")
+        uses = term_uses(tickets).select("term", self._rule.period(), at, F.lit(1).alias("uses"))
+        return _summed(_separated(uses), "term", "period", "day", "at")
 
     def _keep(self, fresh: DataFrame, output: Output) -> None:
-        days_share = output.facts["settled_rows"] // self._rule.window_days
-        if fresh.count() >= max(MIN_ROWS_TO_SETTLE, days_share):
-            for name in output.facts["entries"][1:]:
+        facts, rows = output.facts, fresh.count()
+        facts["carried_rows"] += rows
+        if rows >= MIN_ROWS_TO_SETTLE and facts["carried_rows"] >= facts["settled_rows"]:
+            for name in facts["entries"][1:]:
                 fresh = fresh.unionByName(self._entry(name, output))
-            name = f"through-{output.facts['batch']}"
-            rows = self._settle(name, fresh, output).count()
-            output.facts.update(entries=[_HISTORY, name], settled_rows=rows)
+            totals = _summed(fresh.where(F.col("day").isNull()), "term", "period", "day", "at")
+            merged = totals.unionByName(fresh.where(F.col("at") >= facts["since"]))
+            name = f"through-{facts['batch']}"
+            rows = self._settle(name, merged, output).count()
+            facts.update(entries=[_HISTORY, name], settled_rows=rows, carried_rows=0)
             fresh = empty_table(fresh.sparkSession, fresh.schema)
         output.write_table("fresh", fresh)
 
     def _settle(self, name: str, counts: DataFrame, output: Output) -> DataFrame:
-        """Store uses by period, and by day and exact time only if they are still in the window."""
-        is_recent = F.col("at") >= output.facts["since"]
-        times = [F.when(is_recent, F.col(column)).alias(column) for column in ("day", "at")]
-        merged = counts.groupBy("term", "period", *times).agg(F.sum("uses").alias("uses"))
+        """Store counts by period and day, with as few files in a folder as its size allows."""
+        gathered = counts.hint("rebalance", "period", "day")
         entry = output.workspace.publish(
             f"{self._log_name}/{name}",
             output.stamp,
-            lambda entry: entry.write_table("uses", merged, split_by=["period", "day"]),
+            lambda entry: entry.write_table("uses", gathered, split_by=["period", "day"]),
         )
         self._opened[name] = entry, entry.table("uses")
         return self._entry(name, output)
@@ -109,26 +109,49 @@ class LiveSpikes:
             if entry is None:
                 raise RuntimeError(f"{self._log_name} has lost its entry {name}.")
             self._opened[name] = entry, entry.table("uses")
-        return self._opened[name][1]
+        return _separated(self._opened[name][1])
 
     def _publish(self, terms: DataFrame, output: Output) -> None:
         stored = output.write_table("terms", terms)
         output.write_table(self.TABLE, rank_histories(stored, self._rule))
 
 
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def _separated(counts: DataFrame) -> DataFrame:
+    """Split each row with a time into one of `uses` and one of `recent` uses, unless that is done.
+
+    A restarted stream may find tables that were stored without the split.
+    """
+    if "recent" in counts.columns:
+        return counts
+    has_time, uses = F.col("at").isNotNull(), F.col("uses")
+    times = F.when(has_time, F.array("at", F.lit(None)))
+    return counts.withColumn("at", F.explode_outer(times)).select(
+        "term",
+        "period",
+        F.expr(f"`at` div {MICROS_PER_DAY}").alias("day"),
+        "at",
+        F.when(has_time, 0).otherwise(uses).alias("uses"),
+        F.when(has_time, uses).otherwise(0).alias("recent"),
+    )
+
+
 def _changes(
     earlier: DataFrame, arrived: DataFrame, periods: list[int], was: int | None, now: int | None
 ) -> DataFrame:
     """What to add to `term_histories` as uses arrive in `periods` and the window's start moves."""
-    at, uses, nothing = F.col("at"), F.col("uses"), F.lit(0)
+    at, day, nothing = F.col("at"), F.col("day"), F.lit(0)
     edge_days = [F.expr(f"{start or 0} div {MICROS_PER_DAY}") for start in (was, now)]
-    expired = earlier.where(F.col("day").between(*edge_days) & (at >= was) & (at < now))
-    in_window = F.when(at >= now, uses).otherwise(0)
+    expired = earlier.where(F.lit(was != now) & day.between(*edge_days) & (at >= was) & (at < now))
     rows = (
-        earlier.where(F.col("period").isin(periods))
-        .select("term", "period", uses, nothing, nothing)
-        .union(arrived.select("term", "period", nothing, uses, in_window))
-        .union(expired.select("term", "period", nothing, nothing, -uses))
+        earlier.where(day.isNull() & F.col("period").isin(periods))
+        .select("term", "period", "uses", nothing, nothing)
+        .union(arrived.select("term", "period", nothing, "uses", "recent"))
+        .union(expired.select("term", "period", nothing, nothing, -F.col("recent")))
         .toDF("term", "period", "before", "added", "recent")
     )
     before, added = (F.sum(name).cast("decimal(18,0)") for name in ("before", "added"))
