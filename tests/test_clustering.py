@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import newest, purity_gain, read, rows_of
+from tests.support import collected_bytes, newest, purity_gain, read, rows_of, setting
 from ticketloom.functions.vectors import as_matrix
 from ticketloom.operators.batch_sums import sum_over_batches
 from ticketloom.operators.kmeans import Centers, measure, nearest, refine, starting_centers
@@ -44,6 +44,26 @@ def test_sums_are_the_same_through_a_tree(spark):
     assert sum_over_batches(numbers.where("id < 0"), 9, count_and_sum) is None
 
 
+def test_a_sweep_collects_no_more_from_many_partitions_than_from_one(spark):
+    matrix = np.random.default_rng(6).normal(size=(600, 8)).astype(np.float32)
+    starts = [Centers(np.arange(k), matrix[:k].astype(float)) for k in (2, 5)]
+
+    def sweep(partitions):
+        with (
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+            setting(spark, "spark.sql.shuffle.partitions", partitions),
+        ):
+            points = points_of(spark, matrix)
+        assert points.rows.rdd.getNumPartitions() == partitions
+        with collected_bytes(points.rows) as sizes:
+            sums = silhouette_sums(points, refine(points, starts, iterations=2))
+        return sum(sizes), np.concatenate(sums)
+
+    (from_one, expected), (from_many, found) = map(sweep, (1, 12))
+    assert from_many == from_one > 0
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_ties_go_to_the_first_centre():
     chance = np.random.default_rng(0)
     centers = np.tile(chance.normal(size=(3, 384)), (7, 1))
