@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import document, frame, odd_rows, prose, words_of
 from tests.support import read
-from ticketloom.llm import parcels, queries
+from ticketloom.llm import ngrams, parcels, queries
 from ticketloom.llm.discounts import LEAST_DISCOUNT, UNIT, good_turing_discounts
 from ticketloom.llm.katz import KatzModel, fit_and_score, fit_katz
 from ticketloom.llm.ngrams import ngram_shards
@@ -120,6 +120,40 @@ def test_thousands_of_shards_take_no_more_shuffles_than_a_few(spark, tmp_path, m
     assert for_many == for_few
 
 
+@pytest.mark.parametrize("bits", [3, 20, 40])
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_ids_of_any_width_are_counted_and_found_without_indirect_sorts(monkeypatch, bits, order):
+    chance = np.random.default_rng(bits)
+    ids = np.append(chance.integers(2**bits, size=6), [0, 1, 2**bits - 2, 2**bits - 1])
+    grams, wanted = (list(chance.choice(ids, (order, size))) for size in (3_000, 500))
+    rows = list(zip(*grams))
+    expected = sorted(Counter(rows).items())
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "argsort")
+        different, position = ngrams.distinct(grams)
+        assert list(zip(*ngrams.counted(grams))) == [(*row, count) for row, count in expected]
+    assert list(zip(*different)) == [row for row, _ in expected]
+    assert [expected[at][0] for at in position] == rows
+    for size in (0, 5, len(expected)):
+        chosen = chance.permutation(len(expected))[:size]
+        places = {expected[row][0]: at for at, row in enumerate(chosen)}
+        found = ngrams.find([column[chosen] for column in different], wanted)
+        assert found.tolist() == [places.get(row, -1) for row in zip(*wanted)]
+
+
+@pytest.mark.parametrize("size", [1, 7, 1_000])
+def test_packed_blocks_hold_the_plain_words_and_end_once_full(size):
+    # Made up for the test: odd white space, and bytes that are not UTF-8.
+    texts = [b"", b" \t", b" A\x0bb\x0c\r\nc ", b"\xff\x00 \x1c\x85\xc2\xa0 \xc3\x84", b"a"] * 3
+    cut = ngrams.blocks_of([(at, text, True) for at, text in enumerate(texts)], size)
+    packed = parcels.as_rows(0, enumerate(cut))
+    blocks = [ngrams.Block(*columns) for _, columns in parcels.opened(packed)]
+    words = [word for block in blocks for word in block.words.take(block.tokens).tolist()]
+    assert words == [word for text in texts for word in (*text.lower().split(), b"")]
+    assert all(block.lengths[:-1].sum() < size for block in blocks)
+    assert all(block.lengths.sum() >= size for block in blocks[:-1])
+
+
 def test_ngrams_that_end_in_a_frequent_pair_are_spread_over_the_shards():
     first_words = np.arange(1, 50_001)
     after_hot, after_rare = (

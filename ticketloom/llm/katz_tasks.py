@@ -42,10 +42,10 @@ class ModelShards:
     def sum_words(self, delivery: Delivery) -> list[Parcel]:
         """The shard's part of the table of words."""
         words, counts = delivery.columns
-        table = pa.table({"word": pa.array(words, pa.large_binary()), "count": counts})
-        totals = table.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        totals = totals.sort_by([("count_sum", "descending"), ("word", "ascending")])
-        return [(delivery.recipient, [totals["word"].to_numpy(), totals["count_sum"].to_numpy()])]
+        coded = words.dictionary_encode()
+        totals = ngrams.sums_at(coded.indices.to_numpy(), counts, len(coded.dictionary))
+        order = np.argsort(-totals, kind="stable")
+        return [(delivery.recipient, [coded.dictionary.take(order), totals[order]])]
 
     def identify_words(self, delivery: Delivery) -> Iterator[Parcel]:
         """The id of each word asked for."""
@@ -134,8 +134,7 @@ class ModelShards:
 
     def _about_words(self, delivery: Delivery, *more: np.ndarray) -> Columns:
         words, counts = self._words(delivery.recipient)
-        asked, known = (pa.array(each, pa.large_binary()) for each in (delivery.columns[0], words))
-        found = pc.index_in(asked, known).fill_null(-1).to_numpy()
+        found = pc.index_in(delivery.columns[0], words).fill_null(-1).to_numpy()
         ids = ngrams.word_ids(np.arange(len(words)), delivery.recipient, self.count)
         return [_or_zero(column, found) for column in (ids, counts, *more)]
 
@@ -143,12 +142,13 @@ class ModelShards:
         """The shard's own n-grams of one order from 2 up, with their counts."""
         *grams, counts = table
         is_own = grams[order - 1] != NO_WORD
-        if order < self.order:
-            is_own &= ~ngrams.lies_apart(grams, order, self.count)
-        first = np.flatnonzero(ngrams.run_starts(grams[:order]))
-        sums = np.add.reduceat(counts * is_own, first)
-        first = first[sums > 0]
-        return [column[first] for column in grams[:order]], sums[sums > 0]
+        if order == self.order:
+            rows = np.flatnonzero(is_own)
+            return [column[rows] for column in grams], counts[rows]
+        rows = np.flatnonzero(is_own & ~ngrams.lies_apart(grams, order, self.count))
+        own = [column[rows] for column in grams[:order]]
+        first = np.flatnonzero(ngrams.run_starts(own))
+        return [column[first] for column in own], np.add.reduceat(counts[rows], first)
 
     def _contexts(self, shard: int, table: Columns) -> tuple[Columns, np.ndarray]:
         """The shard's words and n-grams below the highest order, with their counts."""
@@ -162,11 +162,12 @@ class ModelShards:
         endings = [[table[0][ngrams.run_starts(table[:1])]]]
         for order in range(2, self.order):
             rows = np.flatnonzero(ngrams.lies_apart(table, order, self.count))
-            endings.append(ngrams.distinct([column[rows] for column in table[:order]])[0])
+            endings.append(ngrams.counted([column[rows] for column in table[:order]])[:-1])
         return ngrams.stacked(endings, self.order - 1)
 
     def _words(self, shard: int) -> Columns:
-        return read_partition(f"{self.uri}/words", shard) or [np.empty(0, object), np.int64([])]
+        stored = read_partition(f"{self.uri}/words", shard)
+        return stored or [pa.array([], pa.large_binary()), np.int64([])]
 
     def _ngrams(self, shard: int) -> Columns:
         return read_partition(f"{self.uri}/ngrams", shard) or [np.int64([])] * (self.order + 1)
@@ -186,7 +187,7 @@ class CorpusBlocks:
         """Send each word's uses in training texts to its shard."""
         block = Block(*columns)
         counts = np.bincount(block.tokens[block.is_training()], minlength=len(block.words))
-        words = block.words[counts > 0]
+        words = block.words.filter(counts > 0)
         return deal(ngrams.word_shards(words, self.shards.count), [words, counts[counts > 0]])
 
     def ask_words(self, number: int, columns: Columns) -> Iterator[Parcel]:
@@ -198,9 +199,8 @@ class CorpusBlocks:
         """Given its words' ids, send each n-gram's uses in training texts to its shard."""
         block = self._block(delivery.recipient)
         (ids,), rows = self._by_word(block, delivery), np.flatnonzero(block.is_training())
-        training = [column[rows] for column in block.ngrams(ids, self.shards.order)]
-        grams, position = ngrams.distinct(ngrams.with_endings(training, self.shards.count)[0])
-        return deal(ngrams.ngram_shards(grams, self.shards.count), [*grams, np.bincount(position)])
+        *grams, counts = self._counted(block, ids, rows)
+        return deal(ngrams.ngram_shards(grams, self.shards.count), [*grams, counts])
 
     def note_words(self, delivery: Delivery) -> list[Parcel]:
         """Keep the answers about the block's words, in the order of those words."""
@@ -208,7 +208,7 @@ class CorpusBlocks:
 
     def ask_ngrams(self, number: int, words: Columns) -> Iterator[Parcel]:
         """Send each different n-gram to its shard."""
-        grams, _, _ = self._questions(self._block(number), words[0])
+        grams = self._counted(self._block(number), words[0], slice(None))[:-1]
         return deal(ngrams.ngram_shards(grams, self.shards.count), grams)
 
     def score(self, delivery: Delivery) -> pa.Table:
@@ -266,8 +266,17 @@ class CorpusBlocks:
 
     def _questions(self, block: Block, ids: np.ndarray) -> tuple[Columns, np.ndarray, dict]:
         """The different n-grams and endings of a block, as `distinct` and `with_endings` give."""
+        ids, original = ngrams.narrowed(ids, self.shards.count)
         grams, apart = ngrams.with_endings(block.ngrams(ids, self.shards.order), self.shards.count)
-        return *ngrams.distinct(grams), apart
+        grams, position = ngrams.distinct(grams)
+        return [original[column] for column in grams], position, apart
+
+    def _counted(self, block: Block, ids: np.ndarray, tokens: np.ndarray | slice) -> Columns:
+        """The different n-grams and endings at these tokens in sorted order, and their counts."""
+        ids, original = ngrams.narrowed(ids, self.shards.count)
+        grams = [column[tokens] for column in block.ngrams(ids, self.shards.order)]
+        *grams, counts = ngrams.counted(ngrams.with_endings(grams, self.shards.count)[0])
+        return [*(original[column] for column in grams), counts]
 
     def _by_word(self, block: Block, delivery: Delivery) -> Columns:
         row = _inverse(dealing_order(ngrams.word_shards(block.words, self.shards.count)))

@@ -7,20 +7,16 @@ that it backs off to, and sorted n-grams are sorted at every lower order too.
 from __future__ import annotations
 
 import zlib
-from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from ticketloom.llm.parcels import Columns
 from ticketloom.llm.word_cache import offsets_of
 
-# The token that ends a document, and stands before its first word. No real word is empty.
-BOUNDARY = b""
-
 # The id of words that were not trained, and of places before a document's opening boundary.
 NO_WORD = 0
 
@@ -29,16 +25,22 @@ _FREQUENT_PER_SHARD = 4
 
 _MIXER = 0x2545F4914F6CDD1D
 
+# The bits of an int64 that is not negative.
+_KEY_BITS = 63
+
 
 class Block(NamedTuple):
-    """Whole documents, whose `tokens` lie in a row as positions in the block's own `words`."""
+    """Whole documents, whose `tokens` lie in a row as positions in the block's own `words`.
+
+    The empty word is the boundary: it ends a document, and stands before its first word.
+    """
 
     has_id: np.ndarray
     doc_id_halves: np.ndarray
     trains: np.ndarray
     lengths: np.ndarray
     tokens: np.ndarray
-    words: np.ndarray
+    words: pa.LargeBinaryArray
 
     def doc_ids(self) -> np.ndarray:
         """The documents' ids; 0 where they have none."""
@@ -54,33 +56,26 @@ class Block(NamedTuple):
 
     def ngrams(self, word_ids: np.ndarray, order: int) -> Columns:
         """The n-gram that ends at each token."""
-        ids, places = word_ids[self.tokens], self.places()
-        return [np.where(places >= back - 1, np.roll(ids, back), NO_WORD) for back in range(order)]
+        grams, starts = [word_ids[self.tokens]], offsets_of(self.lengths)[:-1]
+        for back in range(1, order):
+            grams.append(np.roll(grams[-1], 1))
+            if back > 1:
+                grams[-1][starts] = NO_WORD
+        return grams
 
 
 def blocks_of(documents: Iterable[tuple[int | None, bytes, bool]], size: int) -> Iterator[Block]:
     """Tokenise (id, text, trains) triples. A block ends with the document that fills it."""
     documents = iter(documents)
-    while True:
-        positions, tokens, rows = defaultdict(count().__next__), array("q"), []
-        for doc_id, text, trains in documents:
-            words = [*text.lower().split(), BOUNDARY]
-            tokens.fromlist(list(map(positions.__getitem__, words)))
-            rows.append((doc_id is not None, doc_id or 0, trains, len(words)))
-            if len(tokens) >= size:
-                break
-        if not rows:
-            return
-        has_id, ids, trains, lengths = np.int64(rows).T.copy()
-        halves = ids.view(np.uint32).astype(np.int64)
-        yield Block(
-            has_id, halves, trains, lengths, np.int64(tokens), np.fromiter(positions, object)
-        )
+    while block := _next_block(documents, size):
+        pa.default_memory_pool().release_unused()
+        yield block
 
 
-def word_shards(words: np.ndarray, shards: int) -> np.ndarray:
+def word_shards(words: pa.Array, shards: int) -> np.ndarray:
     """The shard that owns each word."""
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % shards
+    checksums = map(zlib.crc32, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(checksums, np.int64, len(words)) % shards
 
 
 def word_ids(positions: np.ndarray, shard: int, shards: int) -> np.ndarray:
@@ -88,6 +83,13 @@ def word_ids(positions: np.ndarray, shard: int, shards: int) -> np.ndarray:
     return positions * shards + shard + 1
 
 
+def narrowed(ids: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Small stand-ins that sort like the ids, and the id of each. Frequent words keep their own."""
+    kept = np.arange(_FREQUENT_PER_SHARD * shards + 1)
+    (original,), position = distinct([np.concatenate([kept, ids])])
+    return position[len(kept) :], original
+
+
 def ngram_shards(grams: Columns, shards: int) -> np.ndarray:
     """The shard that owns each n-gram. Shorter ones may be filled up with NO_WORD.
 
@@ -133,19 +135,37 @@ def stacked(parts: Iterable[Columns], order: int) -> Columns:
 
 def distinct(grams: Columns) -> tuple[Columns, np.ndarray]:
     """The different rows in sorted order, and the position of each row among them."""
-    codes = _row_codes(grams)
-    order = np.argsort(codes)
-    is_new = run_starts([codes[order]])
+    order, is_new = _sorted_runs(grams)
     position = np.empty(len(order), np.int64)
     position[order] = np.cumsum(is_new) - 1
-    first = order[is_new]
+    first = order.compress(is_new)
     return [column[first] for column in grams], position
 
 
+def counted(grams: Columns) -> Columns:
+    """The different rows in sorted order, followed by how often each occurs."""
+    widths = list(map(_width, grams))
+    if sum(widths) > _KEY_BITS:
+        return summed(grams, np.ones(len(grams[0]), np.int64))
+    keys = grams[0].copy()
+    for column, width in zip(grams[1:], widths[1:]):
+        keys <<= width
+        keys |= column
+    keys.sort()
+    first = np.flatnonzero(run_starts([keys]))
+    keys, columns = keys[first], [np.diff(first, append=len(keys))]
+    for width in reversed(widths):
+        columns.insert(0, keys & (2**width - 1))
+        keys >>= width
+    return columns
+
+
 def summed(grams: Columns, *amounts: np.ndarray) -> Columns:
     """The different rows in sorted order, followed by the sums of each amount."""
-    rows, position = distinct(grams)
-    return [*rows, *(sums_at(position, amount, len(rows[0])) for amount in amounts)]
+    order, is_new = _sorted_runs(grams)
+    starts = np.flatnonzero(is_new)
+    first, sums = order[starts], [np.add.reduceat(amount[order], starts) for amount in amounts]
+    return [*(column[first] for column in grams), *sums]
 
 
 def sums_at(positions: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
@@ -156,32 +176,105 @@ def sums_at(positions: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray
 
 
 def find(table: Columns, wanted: Columns) -> np.ndarray:
-    """The position of each wanted row among the different rows of a table, or -1."""
-    size = len(table[0])
-    rows, position = distinct([np.concatenate(pair) for pair in zip(table, wanted)])
-    found = np.full(len(rows[0]), -1)
-    found[position[:size]] = np.arange(size)
-    return found[position[size:]]
+    """The position of each wanted row among the different rows of a table, or -1.
+
+    Rows may come in any order, but sorted stretches, as parcels have them, are found fastest.
+    """
+    codes, asked, used = table[0], wanted[0], max(_width(table[0]), _width(wanted[0]))
+    for column, other in zip(table[1:], wanted[1:]):
+        width = max(_width(column), _width(other))
+        if used + width > _KEY_BITS:
+            order = np.argsort(codes, kind="stable")
+            is_new = run_starts([codes[order]])
+            asked = _search(codes[order.compress(is_new)], asked) + 1
+            codes = np.empty_like(order)
+            codes[order] = np.cumsum(is_new)
+            used = _width(codes)
+        codes, asked, used = codes << width | column, asked << width | other, used + width
+    order = np.argsort(codes, kind="stable")
+    return np.append(order, -1)[_search(codes[order], asked)]
 
 
 def run_starts(grams: Columns) -> np.ndarray:
     """Whether each row differs from the one before."""
-    is_new = np.ones(len(grams[0]), bool)
-    is_new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in grams])
+    is_new = np.zeros(len(grams[0]), bool)
+    is_new[:1] = True
+    for column in grams:
+        is_new[1:] |= column[1:] != column[:-1]
     return is_new
 
 
-def _row_codes(grams: Columns) -> np.ndarray:
-    """One number per row, in the rows' order. Nothing is hashed, so nothing collides."""
-    codes = grams[0]
-    # Renumbering the first column from a table, where that is small, often saves the extra sort.
-    if len(grams) > 2 and (size := codes.max(initial=0) + 1) < 16 * len(codes):
-        is_used = np.zeros(size, bool)
-        is_used[codes] = True
-        codes = np.cumsum(is_used, dtype=np.int32)[codes].astype(np.int64)
-    for column in grams[1:]:
-        base = int(column.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * base >= 2**63:
-            codes = distinct([codes])[1]
-        codes = codes * base + column
-    return codes
+def _next_block(documents: Iterator[tuple[int | None, bytes, bool]], room: int) -> Block | None:
+    rows, parts = [], []
+    while room > 0:
+        texts, most_tokens = [], 0
+        for doc_id, text, trains in documents:
+            rows.append((doc_id is not None, doc_id or 0, trains))
+            # Splitting yields the boundary after a closing space, and from an empty text.
+            words = text.strip().lower()
+            texts.append(words and words + b" ")
+            most_tokens += len(texts[-1]) // 2 + 1
+            if most_tokens >= room:
+                break
+        if not texts:
+            break
+        unchecked = pa.array(texts, pa.large_binary()).view(pa.large_string())
+        parts.append(pc.ascii_split_whitespace(unchecked))
+        room -= len(parts[-1].values)
+    if not rows:
+        return None
+    has_id, ids, trains = np.int64(rows).T.copy()
+    halves = ids.view(np.uint32).astype(np.int64)
+    lengths = np.concatenate([part.value_lengths() for part in parts], dtype=np.int64)
+    coded = pa.chunked_array([part.values for part in parts]).dictionary_encode().chunks
+    tokens = np.concatenate([chunk.indices for chunk in coded], dtype=np.int64)
+    different = coded[-1].dictionary.view(pa.large_binary())
+    return Block(has_id, halves, trains, lengths, tokens, different)
+
+
+def _sorted_runs(grams: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the rows, and their `run_starts` in that order.
+
+    Sorting numbers is several times faster than sorting positions by them. So a row's leading bits
+    and its position share one number, and only rows that tie are sorted again by their next bits.
+    """
+    unread = [(column, _width(column)) for column in grams]
+    order, is_new = _sort_further(np.zeros(len(grams[0]), np.int64), unread, slice(None))
+    while unread and len(tied := np.flatnonzero(~(is_new & np.roll(is_new, -1)))):
+        rows = order[tied]
+        within, is_new[tied] = _sort_further(np.cumsum(is_new[tied]) - 1, unread, rows)
+        order[tied] = rows[within]
+    return order, is_new
+
+
+def _sort_further(
+    keys: np.ndarray, unread: list[tuple[np.ndarray, int]], rows: np.ndarray | slice
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows by their keys and as many bits as fit beside them, which are taken off `unread`."""
+    position_bits = len(keys).bit_length()
+    room = _KEY_BITS - position_bits - _width(keys)
+    while unread and room:
+        column, width = unread.pop(0)
+        taken = min(width, room)
+        bits = column[rows] >> (width - taken)
+        bits &= 2**taken - 1
+        keys <<= taken
+        keys |= bits
+        room -= taken
+        if taken < width:
+            unread.insert(0, (column, width - taken))
+    keys <<= position_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    order = keys & (2**position_bits - 1)
+    keys >>= position_bits
+    return order, run_starts([keys])
+
+
+def _search(rising: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    found = np.searchsorted(rising, wanted)
+    return np.where(np.append(rising, -1)[found] == wanted, found, -1)
+
+
+def _width(column: np.ndarray) -> int:
+    return int(column.max(initial=0)).bit_length()

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import zstandard
 from pyarrow.fs import FileSelector, FileSystem
@@ -20,8 +21,8 @@ from ticketloom.llm.word_cache import offsets_of
 
 PARCEL = "recipient bigint, sender bigint, columns array<array<binary>>"
 
-# A column holds int64 numbers that are not negative, or words as bytes without a space.
-Columns = Sequence[np.ndarray]
+# A column holds int64 numbers that are not negative, or is an Arrow array of words without a space.
+Columns = Sequence[np.ndarray | pa.LargeBinaryArray]
 Parcel = tuple[int, Columns]
 
 _NUMBERS, _ASCENDING, _WORDS = b"n", b"a", b"w"
@@ -53,7 +54,7 @@ def deal(recipients: np.ndarray, columns: Columns) -> Iterator[Parcel]:
     """Split columns by the recipient of each row. Rows keep their order."""
     order = dealing_order(recipients)
     edges = offsets_of(np.bincount(recipients))
-    columns = [column[order] for column in columns]
+    columns = [column.take(order) for column in columns]
     for recipient in np.flatnonzero(np.diff(edges)).tolist():
         yield recipient, [column[edges[recipient] : edges[recipient + 1]] for column in columns]
 
@@ -71,7 +72,7 @@ class Delivery:
         self.recipient: int = rows["recipient"][0].as_py()
         self._senders, parts = zip(*opened(rows.sort_by("sender")))
         self._edges = offsets_of([len(columns[0]) for columns in parts])
-        self.columns = [np.concatenate(column) for column in zip(*parts)]
+        self.columns = [_joined(column) for column in zip(*parts)]
 
     def reply(self, answers: Columns, is_answered: np.ndarray | None = None) -> Iterator[Parcel]:
         """Return to each sender the answers to its rows: to all, or to the marked ones."""
@@ -117,22 +118,34 @@ def read_partition(table_uri: str, recipient: int) -> Columns | None:
     return None
 
 
-def _pack(column: np.ndarray, compress: Callable) -> list[bytes]:
-    if column.dtype == object:
-        return [_WORDS, compress(b" ".join([*column, b""]))]
-    steps = np.diff(column, prepend=0)
-    kind, values = (_ASCENDING, steps) if steps.min(initial=0) >= 0 else (_NUMBERS, column)
-    planes = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
-    matrix = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)
-    return [kind, *(compress(matrix[:, plane].copy()) for plane in range(planes))]
+def _joined(parts: Columns) -> np.ndarray | pa.Array:
+    return pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
 
 
-def _unpack(packed: list[bytes], decompress: Callable) -> np.ndarray:
-    kind, planes = packed[0], list(map(decompress, packed[1:]))
+def _pack(column: np.ndarray | pa.Array, compress: Callable) -> list[bytes]:
+    if isinstance(column, pa.Array):
+        spaced = pc.binary_join_element_wise(column, *pa.array([b"", b" "], column.type))
+        return [_WORDS, compress(spaced.buffers()[2] or b"")]
+    kind, values = _NUMBERS, column
+    if (column[1:] >= column[:-1]).all():
+        kind, values = _ASCENDING, column.copy()
+        values[1:] -= column[:-1]
+    largest = int(values.max(initial=1))
+    values, shifts = values.astype(np.min_scalar_type(largest)), range(0, largest.bit_length(), 8)
+    return [kind, *(compress((values >> shift).astype(np.uint8)) for shift in shifts)]
+
+
+def _unpack(packed: list[bytes], decompress: Callable) -> np.ndarray | pa.Array:
+    kind, planes = packed[0], [np.frombuffer(decompress(plane), np.uint8) for plane in packed[1:]]
     if kind == _WORDS:
-        return np.fromiter(planes[0].split(b" ")[:-1], object)
-    matrix = np.zeros((len(planes[0]), 8), np.uint8)
-    for plane, content in enumerate(planes):
-        matrix[:, plane] = np.frombuffer(content, np.uint8)
-    values = matrix.view("<i8").ravel()
-    return np.cumsum(values) if kind == _ASCENDING else values
+        is_space = planes[0] == ord(" ")
+        ends = np.flatnonzero(is_space)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(planes[0][~is_space])]
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+    values = planes[-1].astype(np.min_scalar_type(256 ** len(planes) - 1))
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    values = values.astype(np.int64)
+    return values.cumsum(out=values) if kind == _ASCENDING else values
