@@ -50,8 +50,9 @@ def make_data(folder: Path, **tables: list[dict]) -> str:
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
+    corpus = ["documents"] if Path(folder, "documents.parquet").exists() else []
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (*TABLES, *corpus):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
