@@ -97,6 +97,23 @@ def test_exactly_the_words_with_five_uses_are_trained_or_the_job_fails(spark, mo
         learn_word_vectors(texts, SkipGram(vector_size=10**9))
 
 
+def test_learned_vectors_meet_their_counts_without_a_broadcast(spark):
+    texts = fold_texts(with_tokens(spark, ["ab"] * 7 + ["ac"] * 5)).checkpoint()
+    vectors = learn_word_vectors(texts, SkipGram(vector_size=4))
+    assert {row.word: row.occurrences for row in vectors.collect()} == {"a": 12, "b": 7, "c": 5}
+    assert "Broadcast" not in vectors._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("value", "bits"), [(float(np.float32(0.1)), 32), (0.1, 64), (1e300, 64)])
+def test_vectors_are_collected_in_the_narrowest_exact_type(spark, monkeypatch, value, bits):
+    table = spark.createDataFrame([("a", [value, 1.0]), ("b", [0.5, 2.0])], ["word", "vector"])
+    to_arrow, seen = type(table).toArrow, []
+    monkeypatch.setattr(type(table), "toArrow", lambda df: seen.append(to_arrow(df)) or seen[-1])
+    embedded = WordVectors(table, size=2).embed(with_tokens(spark, ["a"]))
+    assert [rows["vector"].type.value_type.bit_width for rows in seen] == [bits]
+    assert embedded.first().vector == [value, 1.0]
+
+
 def test_changed_settings_reach_the_vectors_and_force_a_refit(spark, small_data, workspace):
     for size, builds in ((4, 1), (4, 1), (6, 2)):
         settings = SkipGram(vector_size=size, window=2, min_occurrences=30)

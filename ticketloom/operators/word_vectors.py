@@ -84,7 +84,8 @@ def learn_word_vectors(texts: DataFrame, settings: SkipGram = SkipGram()) -> Dat
         seed=SEED,
     ).fit(deal_sentences(texts, tasks))
     vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-    return counts.join(vectors, "word")
+    # Spark takes vectors for far smaller than they are, and would collect them for a broadcast.
+    return counts.join(vectors.hint("merge"), "word")
 
 
 def deal_sentences(texts: DataFrame, tasks: int) -> DataFrame:
@@ -150,7 +151,7 @@ class WordVectors:
     def _broadcast(self) -> Broadcast | None:
         if not fits_broadcast(self._table):
             return None
-        table = self._table.toArrow()
+        table = _narrowed(self._table).toArrow()
         matrix = np.asfortranarray(as_matrix(table["vector"]).reshape(-1, self.size))
         context = self._table.sparkSession.sparkContext
         return context.broadcast((pd.Index(table["word"].to_numpy(), object), matrix))
@@ -176,6 +177,13 @@ class WordVectors:
         )
 
 
+def _narrowed(table: DataFrame) -> DataFrame:
+    """The table with its `vector` in single precision if that changes no value, as when learned."""
+    narrow = F.col("vector").cast("array<float>")
+    changed = table.where(narrow.cast("array<double>") != F.col("vector"))
+    return table.withColumn("vector", narrow) if changed.isEmpty() else table
+
+
 def _word_shares(tokens: pa.ListArray, words: pd.Index) -> SparseRows:
     """Per text, the share of its tokens that each use of a known word makes up."""
     coded = tokens.flatten().dictionary_encode()
