@@ -16,7 +16,7 @@ from ticketloom.operators.spikes import (
 )
 from ticketloom.sources.workspace import Output
 
-# Fewer fresh rows than this are cheaper to carry along than to settle.
+# Settling costs at least as much as carrying this many fresh rows along, over all batches.
 MIN_ROWS_TO_SETTLE = 100_000
 
 _HISTORY = "history"
@@ -79,9 +79,9 @@ class LiveSpikes:
         return _summed(_separated(uses), "term", "period", "day", "at")
 
     def _keep(self, fresh: DataFrame, output: Output) -> None:
-        facts, rows = output.facts, fresh.count()
-        facts["carried_rows"] += rows
-        if rows >= MIN_ROWS_TO_SETTLE and facts["carried_rows"] >= facts["settled_rows"]:
+        facts = output.facts
+        facts["carried_rows"] += fresh.count()
+        if facts["carried_rows"] >= max(MIN_ROWS_TO_SETTLE, facts["settled_rows"]):
             for name in facts["entries"][1:]:
                 fresh = fresh.unionByName(self._entry(name, output))
             totals = _summed(fresh.where(F.col("day").isNull()), "term", "period", "day", "at")
